@@ -10,7 +10,7 @@ from hireloom.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_mi
 from hireloom.functions.recruiting import is_complete_event
 from hireloom.operators.ranking import exact_median
 from hireloom.operators.sequences import Sequences, following, length, position, previous
-from hireloom.session import checkpoint_and_measure, materialize
+from hireloom.session import checkpoint, materialize, measure
 
 # Ten seconds: a year has about three million of them, and each has ten million microseconds.
 MEDIAN_BUCKET_MICROS = 10_000_000
@@ -88,18 +88,18 @@ def daily_status_backlog(events: DataFrame) -> DataFrame:
         F.struct(F.col("entered").alias("status"), F.lit(1).alias("change")),
         F.struct(F.col("left").alias("status"), F.lit(-1).alias("change")),
     )
-    changes, measured = checkpoint_and_measure(
+    changes = checkpoint(
         day_ends.select("day", F.inline(moves))
         .where(F.col("status").isNotNull())
         .groupBy("status", "day")
-        .agg(F.sum("change").alias("change")),
-        last_day=F.max("day"),
+        .agg(F.sum("change").alias("change"))
     )
+    last_day = measure(changes, day=F.max("day"))["day"]
     so_far = Window.partitionBy("status").orderBy("day")
     levels = changes.withColumns(
         {
             "applications": F.sum("change").over(so_far),
-            "until": F.coalesce(F.lead("day").over(so_far) - 1, F.lit(measured["last_day"])),
+            "until": F.coalesce(F.lead("day").over(so_far) - 1, F.lit(last_day)),
         }
     )
     dates = F.sequence(F.date_from_unix_date("day"), F.date_from_unix_date("until"))
@@ -115,15 +115,14 @@ def status_paths(events: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("event_timestamp", "event_id")).alias("first"), F.max("event_timestamp").alias("last_at"))
     )
     route = F.sort_array(F.collect_list(F.struct("first", "new_status")))["new_status"]
-    paths, measured = checkpoint_and_measure(
+    paths = checkpoint(
         first_visits.groupBy("application_id")
         .agg(
             F.array_join(route, " > ").alias("status_path"),
             elapsed_micros(F.min("first.event_timestamp"), F.max("last_at")).alias("micros"),
         )
         .groupBy("status_path")
-        .agg(F.count("*").alias("applications"), (F.avg("micros") / MICROS_PER_DAY).alias("avg_days")),
-        total=F.sum("applications"),
+        .agg(F.count("*").alias("applications"), (F.avg("micros") / MICROS_PER_DAY).alias("avg_days"))
     )
-    share = F.col("applications") / measured["total"]
+    share = F.col("applications") / measure(paths, total=F.sum("applications"))["total"]
     return paths.select("status_path", "applications", share.alias("share"), "avg_days")

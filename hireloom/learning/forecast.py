@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.analytics.departments import with_department
 from hireloom.functions.numbers import or_zero
-from hireloom.session import checkpoint_and_measure
+from hireloom.session import checkpoint, measure
 
 RECENT_WEEKS = 5
 SHARE_HALF_LIFE_DAYS = 21
@@ -25,13 +25,13 @@ def forecast_applications(jobs: DataFrame, applications: DataFrame, start: date,
     """
     is_history = F.col("apply_date") < start
     weight = F.when(is_history, F.col("actual") * F.pow(0.5, F.datediff(F.lit(start), "apply_date") / SHARE_HALF_LIFE_DAYS))
-    daily, measured = checkpoint_and_measure(
+    daily = checkpoint(
         with_department(applications.where(F.col("apply_date") < start + timedelta(days)), jobs)
         .groupBy("department", "apply_date")
-        .agg(F.count("*").alias("actual")),
-        weight=F.sum(weight),
+        .agg(F.count("*").alias("actual"))
     )
-    shares = daily.where(is_history).groupBy("department").agg((F.sum(weight) / (measured["weight"] or 1)).alias("share"))
+    total_weight = measure(daily, weight=F.sum(weight))["weight"] or 1
+    shares = daily.where(is_history).groupBy("department").agg((F.sum(weight) / total_weight).alias("share"))
     company = F.lit(_company_forecast(daily, start, days))
     return (
         shares.select("department", "share", F.posexplode(company).alias("day_no", "company_total"))

@@ -22,7 +22,7 @@ from hireloom.functions.recruiting import clean_department
 from hireloom.learning.features import hashed, token, tokens, words
 from hireloom.operators.skew import lookup
 from hireloom.plans.models import hire_outcomes
-from hireloom.session import materialize, observed
+from hireloom.session import materialize, measure
 from hireloom.sources.datasets import Datasets
 
 # Ridge penalties, in rows: a feature needs about this much evidence before it counts in full.
@@ -118,8 +118,6 @@ def _job_tokens() -> Column:
 
 def _examples(rows: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """All rows with features, the training rows, and the number and range of their labels."""
-    is_training = F.col("data_split") == "train"
-    label = F.when(is_training, F.col("label"))
-    rows, labels = observed(rows, rows=F.count(label), lowest=F.min(label), highest=F.max(label))
     examples = hashed(materialize(rows))
-    return examples, examples.where(is_training), labels.get
+    training = examples.where(F.col("data_split") == "train")
+    return examples, training, measure(training, rows=F.count("*"), lowest=F.min("label"), highest=F.max("label"))

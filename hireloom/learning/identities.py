@@ -21,7 +21,7 @@ from hireloom.functions.names import folded_name
 from hireloom.functions.recruiting import email_key, phone_key
 from hireloom.operators.sequences import Sequences, previous
 from hireloom.operators.skew import lookup, on_all_cores
-from hireloom.session import materialize, observed
+from hireloom.session import materialize
 
 NAMES = ("first_name", "last_name")
 CONTACTS = ("email", "phone")
@@ -34,9 +34,8 @@ RANDOM_BLOCK_SIZE = 100
 
 def match_identities(candidates: DataFrame, education: DataFrame, min_probability: float = 0.95) -> DataFrame:
     """Each profile's ``person_id``, its best ``match_probability``, and the person's merged profile."""
-    profiles, counted = observed(_comparable_profiles(candidates, education), profiles=F.count("*"))
-    profiles = materialize(profiles)
-    population = counted.get["profiles"]
+    profiles = materialize(_comparable_profiles(candidates, education))
+    population = profiles.count()
     pairs = materialize(_compared(_neighbour_pairs(profiles, population)))
 
     probability = 1 / (1 + F.exp(-_log_odds(pairs, population)))

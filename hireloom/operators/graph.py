@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.skew import HotKeys, lookup
-from hireloom.session import checkpoint_and_measure, materialize
+from hireloom.session import checkpoint, materialize, measure, sql_settings
 
 # Contraction stops once this few edges remain, which one task labels in about a second.
 LAST_TASK_EDGES = 500_000
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 12
+ROWS_PER_PARTITION = 100_000
 
 
 def connected_components(edges: DataFrame, last_task_edges: int = LAST_TASK_EDGES) -> DataFrame:
@@ -81,28 +82,38 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     let every flow die out. Each step adds one more hop. Soon every hop is the last one times the
     same ratio, and the remaining ones are then added at once as a geometric series.
     """
+    spark = seeds.sparkSession
     seeds, edges = materialize(seeds), materialize(edges)
     hot = HotKeys.find(edges, ["source"])
-    edges = hot.scatter(edges, spread_by="node")
-
-    def advance(state: DataFrame, is_first: bool) -> DataFrame:
-        sources = hot.replicate(state.withColumnRenamed("node", "source"))
-        flows = edges.join(sources.hint("shuffle_hash"), hot.join_keys).selectExpr(
-            "node", "weight * value AS value", "weight * hop AS hop", "weight * earlier_hop AS earlier_hop"
-        )
-        fresh = seeds.selectExpr("node", "seed", "0d", "seed" if is_first else "0d")
-        return flows.union(fresh).groupBy("node").sum("value", "hop", "earlier_hop").toDF(*flows.columns)
-
-    state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")
-    for step in range(1, max_steps + 1):
-        state = advance(state, is_first=step == 1)
-        if step % STEPS_PER_CHECKPOINT:
-            continue
-        state, total = checkpoint_and_measure(state, **{name: F.sum(name) for name in state.columns[1:]})
-        if not total["hop"]:
-            return state.select("node", "value")
-        ratio = total["hop"] / total["earlier_hop"]
-        misfit = state.agg(F.sum(F.abs(F.col("hop") - ratio * F.col("earlier_hop")))).first()[0]
-        if ratio < 1 and misfit / (1 - ratio) <= tolerance * total["value"]:
-            return state.select("node", (F.col("value") + F.col("hop") * (ratio / (1 - ratio))).alias("value"))
+    needed = (seeds.count() + edges.count()) // ROWS_PER_PARTITION + 1
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A fixed partitioning survives checkpoints, so the edges are shuffled once and only flows move.
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}):
+        edges = checkpoint(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys))
+        state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")
+        first_seeding, seeding = (seeds.selectExpr("node", "seed", "0d", earlier) for earlier in ("seed", "0d"))
+        for step in range(1, max_steps + 1):
+            state = _one_hop_further(state, edges, hot, seeding if step > 1 else first_seeding)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                state = checkpoint(state)
+                if (remaining := _remaining_hops(state, tolerance)) is not None:
+                    return state.select("node", (F.col("value") + F.col("hop") * remaining).alias("value"))
     raise ArithmeticError(f"Propagation did not converge in {max_steps} steps.")
+
+
+def _one_hop_further(state: DataFrame, edges: DataFrame, hot: HotKeys, seeding: DataFrame) -> DataFrame:
+    """``state`` holds each node's value so far, and what the last two hops added to it."""
+    amounts = ("value", "hop", "earlier_hop")
+    sources = hot.replicate(state.withColumnRenamed("node", "source")).hint("shuffle_hash")
+    flows = edges.join(sources, hot.join_keys).selectExpr("node", *[f"weight * {name} AS {name}" for name in amounts])
+    return flows.union(seeding).groupBy("node").sum(*amounts).toDF("node", *amounts)
+
+
+def _remaining_hops(state: DataFrame, tolerance: float) -> float | None:
+    """All further hops as a multiple of the last, or None while they don't yet shrink evenly."""
+    total = measure(state, value=F.sum("value"), hop=F.sum("hop"), earlier_hop=F.sum("earlier_hop"))
+    if not total["hop"]:
+        return 0.0
+    ratio = total["hop"] / total["earlier_hop"]
+    misfit = measure(state, misfit=F.sum(F.abs(F.col("hop") - ratio * F.col("earlier_hop"))))["misfit"]
+    return ratio / (1 - ratio) if misfit < tolerance * total["value"] * (1 - ratio) else None

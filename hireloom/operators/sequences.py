@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_zero
 from hireloom.operators.skew import MAX_SLICES, slice_sample
-from hireloom.session import checkpoint_and_measure
+from hireloom.session import checkpoint, measure
 
 
 @dataclass(frozen=True)
@@ -149,8 +149,8 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
-    cuts, measured = checkpoint_and_measure(cuts, most=F.max(F.size("_cuts")))
-    return cuts, measured["most"] or 0
+    cuts = checkpoint(cuts)
+    return cuts, measure(cuts, most=F.max(F.size("_cuts")))["most"] or 0
 
 
 def _assign_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

@@ -20,7 +20,7 @@ from hireloom.operators.frames import stack
 from hireloom.plans import raw_rows, screening
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_TABLES, SOURCES, text
-from hireloom.session import concurrently, observed
+from hireloom.session import concurrently, measure
 from hireloom.sources.datasets import Datasets, parquet_path, read_delivery
 from hireloom.sources.quarantine import Quarantine
 from hireloom.sources.storage import Journal, Location, scratch_folder
@@ -204,14 +204,16 @@ def _screen_sources(
     """Screen each source once, into Parquet, whose known size lets the merges choose their joins."""
 
     def screen(name: str) -> ScreenedSource:
-        records, observation = observed(
-            screening.screen(name, stored, delivery),
+        verdicts = screening.screen(name, stored, delivery)
+        verdicts.write.parquet(f"{scratch}/{name}")
+        records = spark.read.schema(verdicts.schema).parquet(f"{scratch}/{name}")
+        counts = measure(
+            records,
             records_read=F.count("*"),
             records_rejected=F.count("reason"),
             unreadable_dates=F.count_if(screening.has_unreadable_date(name)),
         )
-        records.write.parquet(f"{scratch}/{name}")
-        return ScreenedSource(name, spark.read.schema(records.schema).parquet(f"{scratch}/{name}"), **observation.get)
+        return ScreenedSource(name, records, **counts)
 
     sources = concurrently(spark, screen, names)
     for source in sources:

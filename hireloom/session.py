@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,16 +67,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach named aggregates that the next action on ``rows`` computes along the way."""
-    observation = Observation()
-    return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
+def measure(rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
+    """The named aggregates of ``rows``, from one pass."""
+    return rows.agg(*[metric.alias(name) for name, metric in metrics.items()]).collect()[0].asDict()
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and compute the named aggregates in the same pass."""
-    rows, observation = observed(rows, **metrics)
-    return checkpoint(rows), observation.get
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    """Change session settings for the duration of the block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

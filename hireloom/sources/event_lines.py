@@ -9,7 +9,7 @@ from hireloom.functions.dates import parse_timestamp
 from hireloom.functions.json_text import json_fields, last_field
 from hireloom.operators.constraints import RejectedRecords, any_null
 from hireloom.schemas import SRC_EVENT_LINES, SRC_EVENTS
-from hireloom.session import checkpoint_and_measure
+from hireloom.session import materialize
 from hireloom.sources.quarantine import Quarantine
 
 OK = "ok"
@@ -50,8 +50,8 @@ def screen_event_lines(lines: DataFrame, quarantine: str, *, strict: bool = Fals
 
     With ``strict``, a bad line raises RejectedRecords instead.
     """
-    parsed, measured = checkpoint_and_measure(parse_event_lines(lines), bad=F.count_if(F.col("outcome") != OK))
-    if strict and measured["bad"]:
-        raise RejectedRecords(f"The event feed has {measured['bad']} bad line(s).")
+    parsed = materialize(parse_event_lines(lines))
+    if strict and (bad := bad_lines(parsed).count()):
+        raise RejectedRecords(f"The event feed has {bad} bad line(s).")
     Quarantine(lines.sparkSession, quarantine, SRC_EVENT_LINES).add(bad_lines(parsed))
     return parsed.select("record_no", "outcome", *SRC_EVENTS.fields)

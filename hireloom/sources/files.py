@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.json_text import STRICT_JSON
 from hireloom.operators.frames import union_all
-from hireloom.session import checkpoint, checkpoint_and_measure
+from hireloom.session import checkpoint
 from hireloom.sources.storage import readable_path
 
 # One short row per file split is broadcast up to this many splits, about 120 TB of input.
@@ -141,8 +141,8 @@ def _numbered(scanned: DataFrame) -> DataFrame:
         (records_before - F.col("_first") + 1).alias("_shift"),
         F.coalesce(date_in_path, F.to_date("_modified")).alias("file_date"),
     )
-    splits, measured = checkpoint_and_measure(splits, splits=F.count("*"))
-    if measured["splits"] <= MAX_BROADCAST_SPLITS:
+    splits = checkpoint(splits)
+    if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
 
     fields = [name for name in records.columns if not name.startswith("_") and name != "record_no"]

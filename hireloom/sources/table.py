@@ -22,8 +22,11 @@ from hireloom.functions.numbers import or_false
 from hireloom.operators.frames import union_all
 from hireloom.operators.merge import collapse
 from hireloom.schemas import TableSpec
+from hireloom.session import sql_settings
 from hireloom.sources.storage import Journal, Location
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 MAX_PATCHES = 8
 # Patches are folded into the whole table only once they reach this share of its size.
 REWRITE_SHARE = 0.25
@@ -173,9 +176,13 @@ class Table:
         reader = self.spark.read.schema(TableSpec(self.spec.name, version.columns).ddl)
         if not folders:
             return reader.parquet().limit(0)
+        listing = {}
         if version.partition_by:
             reader = reader.option("basePath", f"{self.location}/data")
-        rows = reader.parquet(*map(self._path, folders)).select(*version.columns)
+            # Spark would start one listing task per partition folder.
+            listing = {LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}
+        with sql_settings(self.spark, listing):
+            rows = reader.parquet(*map(self._path, folders)).select(*version.columns)
         return rows.fillna(version.defaults) if version.defaults else rows
 
     def _write(self, version: Version, rows: DataFrame) -> str:
