@@ -14,8 +14,17 @@ from hireloom.session import checkpoint, materialize, measure, sql_settings
 
 # Contraction stops once this few edges remain, which one task labels in about a second.
 LAST_TASK_EDGES = 500_000
-STEPS_PER_CHECKPOINT = 12
-ROWS_PER_PARTITION = 100_000
+STEPS_PER_CHECKPOINT = 6
+ROWS_PER_PARTITION = 20_000
+
+ITERATION_SETTINGS = {
+    # A fixed partitioning survives checkpoints, so the edges are shuffled once and only flows move.
+    "spark.sql.adaptive.enabled": False,
+    # Lets all steps share one compiled class.
+    "spark.sql.codegen.useIdInClassName": False,
+    # Planning a chain of joins otherwise spends most of its time inferring filters.
+    "spark.sql.constraintPropagation.enabled": False,
+}
 
 
 def connected_components(edges: DataFrame, last_task_edges: int = LAST_TASK_EDGES) -> DataFrame:
@@ -87,8 +96,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     hot = HotKeys.find(edges, ["source"])
     needed = (seeds.count() + edges.count()) // ROWS_PER_PARTITION + 1
     partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # A fixed partitioning survives checkpoints, so the edges are shuffled once and only flows move.
-    with sql_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}):
+    with sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
         edges = checkpoint(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys))
         state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")
         first_seeding, seeding = (seeds.selectExpr("node", "seed", "0d", earlier) for earlier in ("seed", "0d"))

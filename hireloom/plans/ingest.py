@@ -20,7 +20,7 @@ from hireloom.operators.frames import stack
 from hireloom.plans import raw_rows, screening
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_TABLES, SOURCES, text
-from hireloom.session import concurrently, measure
+from hireloom.session import concurrently, measure, new_folder
 from hireloom.sources.datasets import Datasets, parquet_path, read_delivery
 from hireloom.sources.quarantine import Quarantine
 from hireloom.sources.storage import Journal, Location, scratch_folder
@@ -94,6 +94,13 @@ def adopt_raw_files(spark: SparkSession, folder: str, layout: Layout) -> None:
             raw_table(spark, layout, name).create(parquet_path(folder, spec))
 
 
+def trial_installation(spark: SparkSession, folder: str) -> Layout:
+    """A new installation in the shared folder that starts from the raw layer in ``folder`` and leaves it untouched."""
+    layout = Layout.under(new_folder(spark, "installation"))
+    adopt_raw_files(spark, folder, layout)
+    return layout
+
+
 def ingest(
     spark: SparkSession, load: Load, layout: Layout, before_commit: Callable[[str], None] | None = None
 ) -> dict[str, LoadedTable]:

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from pyspark.sql import SparkSession
+
+from hireloom.schemas import RAW_TABLES, WAREHOUSE_TABLES
+from hireloom.sources.table import Table
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -18,3 +23,15 @@ class Layout:
     def under(cls, root: str) -> Layout:
         """All namespaces side by side in one folder."""
         return cls(*[f"{root}/{namespace.name}" for namespace in fields(cls)])
+
+    def tables(self, spark: SparkSession) -> list[Table]:
+        """The five raw tables and the four warehouse tables."""
+        raw = [Table(spark, self.raw, spec) for spec in RAW_TABLES.values()]
+        return raw + [Table(spark, self.warehouse, spec) for spec in WAREHOUSE_TABLES]
+
+
+def register_views(spark: SparkSession, layout: Layout) -> None:
+    """Make the installation's existing tables available to ``spark.sql`` under their names, as they are now."""
+    for table in layout.tables(spark):
+        if table.exists():
+            table.read().createOrReplaceTempView(table.spec.name)

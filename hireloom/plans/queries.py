@@ -20,13 +20,13 @@ from hireloom.plans import ingest as loading
 from hireloom.plans import models, warehouse
 from hireloom.plans.event_archive import EventArchive
 from hireloom.plans.incremental import RunningFact
-from hireloom.plans.ingest import Load, LoadedTable
+from hireloom.plans.ingest import Load, LoadedTable, trial_installation
 from hireloom.plans.layout import Layout
 from hireloom.plans.stages import NightlyRun
 from hireloom.plans.warehouse import Warehouse
 from hireloom.quality.checks import compare_states
-from hireloom.schemas import FCT_APPLICATIONS, LIFECYCLE, RAW_EVENTS, RAW_TABLES, WAREHOUSE_TABLES
-from hireloom.session import concurrently, new_folder
+from hireloom.schemas import FCT_APPLICATIONS, LIFECYCLE, RAW_EVENTS, WAREHOUSE_TABLES
+from hireloom.session import concurrently, materialize, new_folder
 from hireloom.sources.database import Database, embedded_database
 from hireloom.sources.datasets import Datasets, read_delivery, read_event_feed, read_raw
 from hireloom.sources.event_lines import screen_event_lines
@@ -36,13 +36,6 @@ BUILD_TIME = datetime(2025, 10, 2)
 LOAD_TIME = datetime(2026, 1, 1)
 
 
-def trial_installation(spark: SparkSession, data_dir: str) -> Layout:
-    """A new installation whose raw layer starts as the one stored in ``data_dir``."""
-    layout = Layout.under(new_folder(spark, "installation"))
-    loading.adopt_raw_files(spark, data_dir, layout)
-    return layout
-
-
 def run_all_stages(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Load, answer the standing questions, build the warehouse and check quality; returns time to hire."""
     nightly = NightlyRun(spark, Load(data_dir, at), trial_installation(spark, data_dir))
@@ -104,13 +97,11 @@ def read_event_lines(spark: SparkSession, data_dir: str, strict: bool = False) -
 def first_load_and_rerun(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Load and build an empty installation, do it again a day later, and compare the nine tables."""
     layout = Layout.under(new_folder(spark, "installation"))
-    tables = [Table(spark, layout.raw, spec) for spec in RAW_TABLES.values()]
-    tables += [Table(spark, layout.warehouse, spec) for spec in WAREHOUSE_TABLES]
 
     def load_and_build(load_time: datetime) -> dict[str, DataFrame]:
         loading.ingest(spark, Load(data_dir, load_time), layout)
         Warehouse(spark, layout.warehouse).refresh(read_raw(spark, layout.raw), load_time)
-        return {table.spec.name: table.read().drop("updated_at") for table in tables}
+        return {table.spec.name: table.read().drop("updated_at") for table in layout.tables(spark)}
 
     first, second = load_and_build(at), load_and_build(at + timedelta(days=1))
     comparison = stack("table_name", {name: compare_states(first[name], second[name]) for name in first})
@@ -207,7 +198,7 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     raw = read_raw(spark, data_dir)
     url = url or spark.conf.get("spark.hireloom.databaseUrl", None)
     database = Database(spark, url) if url else embedded_database(spark)
-    fact = models.application_rows(raw.applications, raw.events)
+    fact = materialize(models.application_rows(raw.applications, raw.events))
     for _ in range(2):
         database.upsert(fact, FCT_APPLICATIONS.name, "application_id")
     return database.read(FCT_APPLICATIONS.name)

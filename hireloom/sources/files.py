@@ -29,7 +29,7 @@ class UnreadableSource(ValueError):
     """A source file can't be read at all, as opposed to holding some bad records."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line of the text files at ``path``, as ``line_text``."""
     lines = spark.read.text(path, recursiveFileLookup=True)
     return _numbered(lines.select(F.col("value").alias("line_text"), *_origin()))

@@ -28,7 +28,9 @@ JOB_HIRE_TIMES = TableSpec(
 )
 
 
-class _DepartmentMetric(StreamJob):
+class DepartmentMetric(StreamJob):
+    """A metric that places events in departments through fixed job and application tables."""
+
     def __init__(self, spark: SparkSession, namespace: str, jobs: DataFrame, applications: DataFrame):
         super().__init__(spark, namespace)
         self.jobs = jobs
@@ -39,7 +41,7 @@ class _DepartmentMetric(StreamJob):
         return narrowed(self.applications.select("application_id", "job_id", "apply_date"), batch.rows, ["application_id"])
 
 
-class DailyStatusCounts(_DepartmentMetric):
+class DailyStatusCounts(DepartmentMetric):
     """Status changes per day, department and new status. A late event corrects its own day."""
 
     name = "daily_status_counts"
@@ -62,7 +64,7 @@ class DailyStatusCounts(_DepartmentMetric):
         return self.table(DAILY_COUNTS).read()
 
 
-class LiveTimeToHire(_DepartmentMetric):
+class LiveTimeToHire(DepartmentMetric):
     """Each job's hires and mean days to hire. A later hire replaces its application's earlier one.
 
     Jobs hold sums that are corrected by differences, so a busy job is never recomputed from its hires.

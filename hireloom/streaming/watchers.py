@@ -48,6 +48,8 @@ class EarlyHireAlerts:
     state partitions, a number that is fixed once the stream has run.
     """
 
+    name = ALERTS.name
+
     def __init__(self, spark: SparkSession, namespace: str, shards: int = 4):
         self.spark = spark
         self.namespace = namespace
@@ -64,11 +66,11 @@ class EarlyHireAlerts:
             .withColumn("days_early", F.datediff("apply_date", F.col("event_timestamp").cast("date")))
             .select(*ALERTS.columns)
         )
-        writer = parquet_sink(alerts, f"{self.namespace}/_streams/{ALERTS.name}/checkpoint", every)
-        writer.start(f"{self.namespace}/{ALERTS.name}").awaitTermination()
+        writer = parquet_sink(alerts, f"{self.namespace}/_streams/{self.name}/checkpoint", every)
+        writer.start(f"{self.namespace}/{self.name}").awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERTS.ddl).parquet(f"{self.namespace}/{ALERTS.name}")
+        return self.spark.read.schema(ALERTS.ddl).parquet(f"{self.namespace}/{self.name}")
 
 
 class OfferOutcomes(StreamJob):
