@@ -7,6 +7,8 @@ derived from the text: the marker is reached in second place only if the text is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ def _marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _before_marker(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"end":"'), _marker(text), F.lit('"}]'))
+def _before_marker(text: Column, opening: str = '{"end":"', closing: str = '"}') -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{opening}"), _marker(text), F.lit(f"{closing}]"))
 
 
 def json_value(text: Column) -> Column:
@@ -44,6 +46,17 @@ def json_fields(text: Column) -> Column:
     return computed_once(F.from_json(_before_marker(text), "array<map<string,string>>", STRICT_JSON), first_if_complete)
 
 
+def json_objects(text: Column, fields: str) -> Column:
+    """The text as an array of structs with the DDL ``fields``, or null unless it is exactly one array of objects."""
+
+    def first_if_complete(pair: Column) -> Column:
+        complete = F.get(F.get(pair, 1), 0)["_end"] == _marker(text)
+        return F.when(complete & F.forall(F.get(pair, 0), lambda element: element.isNotNull()), F.get(pair, 0))
+
+    pair = F.from_json(_before_marker(text, '[{"_end":"', '"}]'), f"array<array<struct<{fields}, _end string>>>", STRICT_JSON)
+    return computed_once(pair, first_if_complete)
+
+
 def last_field(fields: Column, name: str) -> Column:
     """The last (key, value) pair with this key among ``json_fields``, or null if there is none."""
     return F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
@@ -62,6 +75,6 @@ def json_type(text: Column) -> Column:
     )
 
 
-def computed_once(value: Column, use) -> Column:
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with a costly ``value`` evaluated once per row, however often ``use`` reads it."""
     return F.transform(F.array(value), use)[0]

@@ -11,7 +11,8 @@ FEATURES = 1 << 15
 
 def words(text: Column | str) -> Column:
     """The words of a text in any script, without case; empty for null."""
-    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    # Going through upper case also equates letters such as ß with their capital spelling.
+    folded = F.lower(F.coalesce(F.upper(text), F.lit("")))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}+#]+"), 0)
 
 

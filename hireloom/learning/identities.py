@@ -27,15 +27,13 @@ NAMES = ("first_name", "last_name")
 CONTACTS = ("email", "phone")
 FIELDS = (*NAMES, *CONTACTS, "education")
 LEVELS = ("same", "close", "different")
-# How many strangers are assumed to hold a value that only the compared pair was seen with.
-UNSEEN_HOLDERS = {"first_name": 1.0, "last_name": 1.0, "email": 0.01, "phone": 0.01, "education": 1.0}
 RANDOM_BLOCK_SIZE = 100
 
 
 def match_identities(candidates: DataFrame, education: DataFrame, min_probability: float = 0.95) -> DataFrame:
     """Each profile's ``person_id``, its best ``match_probability``, and the person's merged profile."""
     profiles = materialize(_comparable_profiles(candidates, education))
-    population = profiles.count()
+    population = max(profiles.count(), 2)
     pairs = materialize(_compared(_neighbour_pairs(profiles, population)))
 
     probability = 1 / (1 + F.exp(-_log_odds(pairs, population)))
@@ -128,15 +126,15 @@ def _log_odds(pairs: DataFrame, population: int) -> Column:
     anchors = F.array_compact(
         F.array(*[F.when((F.col(name) == "same") & (F.col(f"{name}_holders") == 2), name) for name in CONTACTS])
     )
-    one_person, two_people, anchored_pairs = Counter(), Counter(), 0
+    one_person, two_people, shared_by_strangers, anchored_pairs = Counter(), Counter(), Counter(), 0
     for pattern in pairs.groupBy("is_random", anchors.alias("anchors"), *FIELDS).count().collect():
         if pattern["is_random"]:
             two_people.update({(name, pattern[name]): pattern["count"] for name in FIELDS})
+        elif all(pattern[name] == "different" for name in NAMES):
+            shared_by_strangers.update(dict.fromkeys(pattern["anchors"], pattern["count"]))
         elif pattern["anchors"]:
             anchored_pairs += pattern["count"]
-            # A field can't vouch for itself.
-            vouched = [name for name in FIELDS if pattern["anchors"] != [name]]
-            one_person.update({(name, pattern[name]): pattern["count"] for name in vouched})
+            one_person.update({(name, pattern[name]): pattern["count"] for name in FIELDS})
 
     def likelihood(counts: Counter, name: str, level: str) -> float:
         return (counts[name, level] + 0.5) / (sum(counts[name, each] for each in LEVELS) + 0.5 * len(LEVELS))
@@ -144,10 +142,12 @@ def _log_odds(pairs: DataFrame, population: int) -> Column:
     def weight(name: str, level: str) -> Column:
         by_chance = F.lit(likelihood(two_people, name, level))
         if level == "same":
-            by_chance = (F.col(f"{name}_holders") - 2 + UNSEEN_HOLDERS[name]) / max(population, 1)
+            # Besides the value's other holders: names recur freely, contacts as often as seen to.
+            unseen = 2 * (shared_by_strangers[name] + 1) / population if name in CONTACTS else 1
+            by_chance = (F.col(f"{name}_holders") - 2 + unseen) / population
         return F.when(F.col(name) == level, F.log(likelihood(one_person, name, level) / by_chance)).otherwise(0)
 
-    prior = math.log(2 * (anchored_pairs + 1) / max(population, 2) ** 2)
+    prior = math.log(2 * (anchored_pairs + 1) / population**2)
     return prior + sum(weight(name, level) for name, level in product(FIELDS, LEVELS))
 
 

@@ -8,6 +8,7 @@ position because the last record of a key wins.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -16,13 +17,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.json_text import STRICT_JSON
+from hireloom.functions.json_text import json_objects
 from hireloom.operators.frames import union_all
-from hireloom.session import checkpoint
+from hireloom.session import checkpoint, sql_settings
 from hireloom.sources.storage import readable_path
 
 # One short row per file split is broadcast up to this many splits, about 120 TB of input.
 MAX_BROADCAST_SPLITS = 1_000_000
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+NOT_AN_ARRAY = "is not one valid JSON array of objects"
 
 
 class UnreadableSource(ValueError):
@@ -41,16 +44,22 @@ def read_json_arrays(
     """The objects in files that each hold one JSON array. Other fields are ignored.
 
     Absent ``text_fields`` are null. ``json_fields`` may have any shape and come back as JSON text,
-    'null' if absent. One array can't be split between tasks, so large sources need many files.
+    'null' if absent. One array can't be split between tasks, so a large source must come as many
+    files, each well under 2 GB.
     """
-    schema = ", ".join([f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in json_fields])
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True, **STRICT_JSON)
+    fields = ", ".join([f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in json_fields])
+    # Spark's own multi-line reader would silently drop whatever follows a file's first value.
+    objects = json_objects(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), fields)
+    refusal = F.raise_error(F.concat(F.lit("<<"), "_metadata.file_path", F.lit(f">> {NOT_AN_ARRAY}")))
     as_text = [F.coalesce(F.to_json(name), F.lit("null")).alias(name) for name in json_fields]
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    records = files.select("_metadata", F.inline(F.coalesce(objects, refusal)))
     try:
-        return _numbered(reader.json(path).select(*text_fields, *as_text, *_origin()))
+        with sql_settings(spark, {"spark.sql.variant.allowDuplicateKeys": True}):
+            return _numbered(records.select(*text_fields, *as_text, *_origin()))
     except (Py4JJavaError, PySparkException) as error:
-        if "MALFORMED_RECORD_IN_PARSING" in str(error):
-            raise UnreadableSource(f"A file at {path} isn't a valid JSON array of objects.") from error
+        if refused := re.search(f"<<(.*?)>> {NOT_AN_ARRAY}", str(error)):
+            raise UnreadableSource(f"{refused[1]} {NOT_AN_ARRAY}.") from None
         raise
 
 
@@ -66,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str], *, quoted_li
         for header, files in _files_by_header(spark, path).items()
     ]
     if not layouts:
-        return read_lines(spark, path).limit(0).withColumns(dict.fromkeys(fields, F.col("line_text"))).drop("line_text")
+        layouts = [spark.read.text(path).select(*[F.col("value").alias(name) for name in fields], *_origin()).limit(0)]
     return _numbered(union_all(layouts))
 
 
@@ -88,7 +97,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
 def _read_csv_layout(
     spark: SparkSession, header: str, files: list[str], fields: Sequence[str], quoted_line_breaks: bool
 ) -> DataFrame:
-    names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
+    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
     positions = {name: index for index, name in enumerate(names)}
     if missing := [name for name in fields if name not in positions]:
         raise UnreadableSource(f"The header of {files[0]} lacks the required column(s): {', '.join(missing)}.")

@@ -115,6 +115,11 @@ class Table:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         self.commit(self.stage_replace(rows), **notes)
 
+    def recreate(self, rows: DataFrame) -> None:
+        """Like ``replace``, but the table also takes on the columns of this object's spec."""
+        version = replace(self.current(), columns=self.spec.columns, patches=[], defaults={})
+        self.commit(replace(version, parts=[self._write(version, rows)]))
+
     def patch(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows by key, writing only those rows. ``rows`` has one per key."""
         self.commit(self.stage_patch(rows), **notes)
@@ -201,5 +206,5 @@ class Table:
 def publish(rows: DataFrame, namespace: str, name: str) -> DataFrame:
     """Store ``rows`` as the new content of a result table, and return them as read back."""
     table = Table(rows.sparkSession, namespace, TableSpec.of(name, rows))
-    table.replace(rows)
+    table.recreate(rows)
     return table.read()

@@ -7,11 +7,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.comparing")
-
-from hireloom.operators.skew import MIN_SLICE_ROWS_SETTING
-from hireloom.session import sql_settings
 from tests import made_up
+from tests.running import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -38,11 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast, and hot groups are split."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, 7)
-    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with large_table_paths(spark):
         yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,7 @@ def arrow_table(columns: dict[str, str], rows: list[tuple]) -> pa.Table:
 def frame(spark: SparkSession, columns: str | TableSpec, rows: list[tuple]) -> DataFrame:
     """A DataFrame of a table's columns, or of columns given as 'name type, ...'."""
     types = columns.columns if isinstance(columns, TableSpec) else dict(map(str.split, columns.split(", ")))
-    return spark.createDataFrame(arrow_table(types, rows))
+    return spark.createDataFrame(arrow_table(types, rows), TableSpec("rows", types).ddl)
 
 
 def write_table(path: Path, spec: TableSpec, rows: list[tuple]) -> None:

@@ -5,27 +5,48 @@ import pytest
 from hireloom import plain_sql
 from hireloom.catalog import QUERIES
 from tests.comparing import assert_matches_sql
+from tests.running import large_table_paths, run_selected
 
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, plain_sql.statement(name))
+def compare_all(request, spark, folder):
+    return run_selected(
+        request, lambda name: assert_matches_sql(QUERIES[name](spark, folder), folder, plain_sql.statement(name))
+    )
+
+
+@pytest.fixture(scope="module")
+def on_realistic(request, spark, small_dir):
+    return compare_all(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with large_table_paths(spark):
+        return compare_all(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return compare_all(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_tables(name, on_realistic):
+    on_realistic[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, name, small_dir):
-    check(spark, name, small_dir)
+def test_on_awkward_tables_with_hot_groups_split(name, on_awkward):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_groups_split(spark, name, awkward_dir, as_if_large):
-    check(spark, name, awkward_dir)
+def test_on_empty_tables(name, on_empty):
+    on_empty[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_return_nothing_for_empty_tables(spark, name, empty_dir):
+    assert QUERIES[name](spark, empty_dir).collect() == []
