@@ -160,4 +160,6 @@ def _assign_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
         further = F.col("_slice") + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= F.struct(*order)
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+    # A filter pushed below this point would repeat each step inside the next, doubling with every
+    # one. Exploding a single element changes no row, and filters can't pass it.
+    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))

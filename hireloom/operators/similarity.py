@@ -5,10 +5,11 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import whole_units
+from hireloom.functions.numbers import or_zero
 from hireloom.operators.ranking import top_k
 from hireloom.operators.sequences import Sequences, position
 from hireloom.operators.skew import lookup
@@ -32,34 +33,48 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     the search is exact for small sets. Large sets probe a min-hash sample of their subsets.
     Similarities are always exact, and the work is linear in the number of sets.
     """
-    sets = materialize(sets.toDF("id", "items")).where(F.size("items") > 0)
-    sized = sets.select("id", F.size("items").alias("size"), F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    sets = materialize(sets.toDF("name", "items")).where(F.size("items") > 0).withColumn("id", F.xxhash64("name"))
+    likely = _likely_partners(sets, k)
+
+    pairs = lookup(materialize(likely), sets.toDF("other_name", "other_items", "other"), "other", spread_by="id")
+    shared = F.size(F.array_intersect("items", "other_items"))
+    similarity = shared / (F.size("items") + F.size("other_items") - shared)
+    scored = pairs.join(sets, "id").select("name", "other_name", similarity).toDF("id", "other", "similarity")
+    ranked = top_k(scored, ["id"], [F.desc("similarity"), "other"], k, "rank")
+    return ranked.where(F.col("similarity") > 0)
+
+
+def _likely_partners(sets: DataFrame, k: int) -> DataFrame:
+    """The pairs worth measuring. Ids and items are hashes here; a collision only adds a pair."""
+    hashes = F.transform("items", lambda item: F.xxhash64(item))
+    sized = sets.select("id", F.size("items").alias("size"), hashes.alias("hashes"))
     is_small = F.col("size") <= SMALL_SET
     subsets = _all_subsets(sized.where(is_small)).unionByName(_sampled_subsets(sized.where(~is_small)))
 
-    index = (
+    member = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
+    index = materialize(
         top_k(subsets.drop("shared"), ["subset"], ["size", "id"], k + 1, "place")
         .groupBy("subset")
-        .agg(F.collect_list(F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))).alias("smallest"))
+        .agg(F.collect_list(member).alias("smallest"), F.max(F.when(F.col("place") > k, F.col("size"))).alias("last_size"))
         .where(F.size("smallest") > 1)
     )
-    at_least = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+
+    def at_least(other_size: str) -> Column:
+        return F.col("shared") / (F.col("size") + F.col(other_size) - F.col("shared"))
+
+    # A full entry proves that k partners reach its last one's bound. A small set's bounds are tight
+    # for its best partners, so it drops lower ones. A large set's aren't, so it counts votes.
+    assured = or_zero(F.max(at_least("last_size")).over(Window.partitionBy("id")))
     found = (
-        lookup(subsets, materialize(index), "subset", spread_by="id")
-        .select("id", "size", "shared", F.inline("smallest"))
-        .where(F.col("id") != F.col("other"))
+        lookup(subsets, index, "subset", spread_by="id")
+        .withColumn("assured", assured)
+        .select("id", "size", "shared", "assured", F.inline("smallest"))
+        .where((F.col("id") != F.col("other")) & (~is_small | (at_least("other_size") >= F.col("assured"))))
         .groupBy("id", "size", "other")
-        .agg(F.max(at_least).alias("at_least"), F.sum("shared").alias("votes"))
+        .agg(F.when(is_small, F.max(at_least("other_size"))).otherwise(F.sum("shared")).alias("promise"))
     )
-    # A small set's bounds are tight for its best partners. A large set's aren't, so it checks more.
-    promise = F.when(is_small, F.col("at_least")).otherwise(F.col("votes"))
-    likely = top_k(found, ["id"], [promise.desc(), "other"], k * ORDERINGS, "place").where(~is_small | (F.col("place") <= k))
-
-    pairs = lookup(materialize(likely.select("id", "other")), sets.toDF("other", "other_items"), "other", spread_by="id")
-    shared = F.size(F.array_intersect("items", "other_items"))
-    similarity = shared / (F.size("items") + F.size("other_items") - shared)
-    scored = pairs.join(sets, "id").select("id", "other", similarity.alias("similarity")).where(F.col("similarity") > 0)
-    return top_k(scored, ["id"], [F.desc("similarity"), "other"], k, "rank")
+    best = top_k(found, ["id"], [F.desc("promise"), "other"], k * ORDERINGS, "place")
+    return best.where(~is_small | (F.col("place") <= k)).select("id", "other")
 
 
 def _all_subsets(sized: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import parse_timestamp
 from hireloom.functions.json_text import json_fields, last_field
 from hireloom.operators.constraints import RejectedRecords, any_null
+from hireloom.operators.skew import on_all_cores
 from hireloom.schemas import SRC_EVENT_LINES, SRC_EVENTS
 from hireloom.session import materialize
 from hireloom.sources.quarantine import Quarantine
@@ -50,7 +51,7 @@ def screen_event_lines(lines: DataFrame, quarantine: str, *, strict: bool = Fals
 
     With ``strict``, a bad line raises RejectedRecords instead.
     """
-    parsed = materialize(parse_event_lines(lines))
+    parsed = materialize(parse_event_lines(on_all_cores(lines, "record_no")))
     if strict and (bad := bad_lines(parsed).count()):
         raise RejectedRecords(f"The event feed has {bad} bad line(s).")
     Quarantine(lines.sparkSession, quarantine, SRC_EVENT_LINES).add(bad_lines(parsed))

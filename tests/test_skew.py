@@ -40,6 +40,13 @@ def test_sliced_sequences_equal_plain_windows(rows, as_if_large):
     assert_rows(result.rows, expected)
 
 
+def test_a_group_cut_into_thousands_of_slices_keeps_a_small_plan(spark, as_if_large):
+    rows = spark.range(60_000).withColumn("key", F.lit("hot"))
+    numbered = Sequences.of(rows, ["key"], ["id"]).add(no=position()).rows
+    assert len(physical_plan(numbered)) < 30_000
+    assert numbered.where("no = id + 1").count() == 60_000
+
+
 def test_sequences_skip_slices_that_a_filter_empties(rows, as_if_large):
     rare = F.col("value") < 2
     result = Sequences.of(rows, ["key"], ["time", "id"]).where(rare).add(before=previous("id"), no=position()).rows
