@@ -16,7 +16,7 @@ from hireloom.plans.ingest import ALL_SOURCES, Load, adopt_raw_files, load_repor
 from hireloom.plans.layout import Layout, register_views
 from hireloom.plans.stages import STAGES, NightlyRun
 from hireloom.schemas import FCT_APPLICATIONS
-from hireloom.session import open_session
+from hireloom.session import open_session, scratch_folder
 from hireloom.sources.database import Database
 from hireloom.sources.files import UnreadableSource
 from hireloom.sources.table import Table
@@ -36,8 +36,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "list":
         print("\n".join(f"{name}: {catalog.summary(name)}" for name in catalog.QUERIES))
         return 0
+    spark = spark or open_session(f"hireloom {arguments.command}")
     try:
-        arguments.action(spark or open_session(f"hireloom {arguments.command}"), arguments)
+        with scratch_folder(spark):
+            arguments.action(spark, arguments)
     except (FileNotFoundError, RejectedRecords, UnreadableSource) as error:
         log.error("%s", error)
         return 1

@@ -16,6 +16,10 @@ FINAL_STATUSES = (HIRED, "Rejected", "Withdrawn")
 UNKNOWN_DEPARTMENT = "Unknown"
 MIN_PHONE_DIGITS = 7
 
+# The usual shape of skills, an array of strings without escapes, which needs no JSON parser.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_STRING_ARRAY = rf"\A\[{_PLAIN_STRING}(?:, ?+{_PLAIN_STRING})*+\]\z"
+
 
 def moved_to(*statuses: str) -> Column:
     """Whether an event's new status is exactly one of these, case and padding included."""
@@ -60,7 +64,9 @@ def skill_set(skills: Column) -> Column:
         elements = F.filter(value.try_cast("array<variant>"), is_string).cast("array<string>")
         return F.coalesce(elements, F.when(is_string(value), F.split(value.cast("string"), ",")), F.array())
 
-    cleaned = F.transform(computed_once(json_value(skills), listed), lambda skill: F.lower(F.trim(skill)))
+    plain = F.when(skills.rlike(_PLAIN_STRING_ARRAY), F.regexp_extract_all(skills, F.lit('"([^"]*)"')))
+    found = F.coalesce(plain, computed_once(json_value(skills), listed))
+    cleaned = F.transform(found, lambda skill: F.lower(F.trim(skill)))
     return F.sort_array(F.array_distinct(F.array_remove(cleaned, "")))
 
 

@@ -20,7 +20,7 @@ from hireloom.analytics.hiring import days_to_hire
 from hireloom.analytics.skills import candidate_skills
 from hireloom.functions.recruiting import clean_department
 from hireloom.learning.features import hashed, token, tokens, words
-from hireloom.operators.skew import lookup
+from hireloom.operators.skew import lookup, on_all_cores
 from hireloom.plans.models import hire_outcomes
 from hireloom.session import materialize, measure
 from hireloom.sources.datasets import Datasets
@@ -107,7 +107,7 @@ def predict_days_to_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
 
 def _outcomes_with_job(raw: Datasets) -> DataFrame:
     jobs = raw.jobs.select("job_id", "department", F.array_distinct(words("title")).alias("title_words"))
-    outcomes = hire_outcomes(raw.applications, raw.events)
+    outcomes = hire_outcomes(on_all_cores(raw.applications, "application_id"), raw.events)
     placed = lookup(outcomes, jobs, "job_id", "left", spread_by="application_id", skewed_like=raw.applications)
     return placed.withColumn("department", clean_department())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireloom.analytics.skills import candidate_skills
 from hireloom.learning.features import FEATURES
-from hireloom.session import materialize
+from hireloom.session import materialize, shuffle_partitions
 
 
 def segment_candidates(candidates: DataFrame, segments: int = 12, seed: int = 7) -> DataFrame:
@@ -24,6 +24,8 @@ def segment_candidates(candidates: DataFrame, segments: int = 12, seed: int = 7)
 
     vocabulary = CountVectorizer(inputCol="skills", outputCol="held", vocabSize=FEATURES).fit(profiles)
     vectors = Normalizer(inputCol="held", outputCol="features").transform(vocabulary.transform(profiles))
-    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(vectors.where(has_skills))
+    # The first centres are drawn by position, so a fixed order keeps pools independent of the file layout.
+    in_fixed_order = vectors.where(has_skills).repartition(shuffle_partitions(candidates.sparkSession), "candidate_id")
+    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(in_fixed_order.sortWithinPartitions("candidate_id"))
     segment = F.when(has_skills, F.col("prediction"))
     return model.transform(vectors).select("candidate_id", "skill_count", segment.alias("segment"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_false
-from hireloom.operators.skew import lookup
+from hireloom.operators.skew import fits_broadcast, lookup
 
 
 class RejectedRecords(ValueError):
@@ -29,6 +29,9 @@ def first_violation(**violations: Column) -> Column:
 
 def with_parent_flag(children: DataFrame, parents: DataFrame, key: str, flag: str, spread_by: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``parents`` has the child's ``key``. Parents may repeat."""
+    if fits_broadcast(parents.select(key)):
+        matches = parents.select(F.col(key).alias("_parent")).where(F.col("_parent") == F.col("_child").outer())
+        return children.withColumn("_child", F.col(key)).withColumn(flag, matches.exists()).drop("_child")
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
     flagged = lookup(children, known, key, "left", spread_by=spread_by)
     return flagged.select(*children.columns, or_false(flag).alias(flag))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def stack(label: str, frames: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value, which is then evaluated only once per row.
+
+    Spark copies a column's expression into every filter that it pushes past it. Exploding a single
+    element changes no row, and filters on the result can't pass it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def calendar(rows: DataFrame, day: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and date from the group's earliest ``day`` to its latest."""
     spans = rows.groupBy(*keys).agg(F.sequence(F.min(day), F.max(day)).alias("days"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.skew import HotKeys, lookup
-from hireloom.session import checkpoint, materialize, measure, sql_settings
+from hireloom.session import checkpoint, materialize, measure, shuffle_partitions, sql_settings
 
 # Contraction stops once this few edges remain, which one task labels in about a second.
 LAST_TASK_EDGES = 500_000
@@ -95,7 +95,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     seeds, edges = materialize(seeds), materialize(edges)
     hot = HotKeys.find(edges, ["source"])
     needed = (seeds.count() + edges.count()) // ROWS_PER_PARTITION + 1
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(needed, shuffle_partitions(spark))
     with sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
         edges = checkpoint(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys))
         state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_zero
-from hireloom.operators.skew import MAX_SLICES, slice_sample
+from hireloom.operators.frames import with_computed
+from hireloom.operators.skew import HOT_SLICES, MAX_SLICES, slice_sample
 from hireloom.session import checkpoint, measure
 
 
@@ -34,35 +35,30 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _boxed(column: str) -> Column:
-    """The column inside a struct, which tells a null value from a missing row."""
-    return F.struct(F.col(column).alias("value"))
-
-
 def previous(column: str) -> SequenceFunction:
     """The column's value in the row before, like ``lag``."""
     return SequenceFunction(
-        F.max_by(_boxed(column), "_order"),
+        F.max_by(column, "_order"),
         lambda last, slices: F.lag(last).over(slices),
-        lambda rows, carry: F.coalesce(F.lag(_boxed(column)).over(rows), carry)["value"],
+        lambda rows, carry: F.call_function("lag", column, F.lit(1), carry).over(rows),
     )
 
 
 def following(column: str) -> SequenceFunction:
     """The column's value in the row after, like ``lead``."""
     return SequenceFunction(
-        F.min_by(_boxed(column), "_order"),
+        F.min_by(column, "_order"),
         lambda head, slices: F.lead(head).over(slices),
-        lambda rows, carry: F.coalesce(F.lead(_boxed(column)).over(rows), carry)["value"],
+        lambda rows, carry: F.call_function("lead", column, F.lit(1), carry).over(rows),
     )
 
 
 def first(column: str) -> SequenceFunction:
-    """The column's value in the group's first row."""
+    """The column's value in the group's first row. The carry is a struct, to tell a null value from none."""
     return SequenceFunction(
-        F.min_by(_boxed(column), "_order"),
+        F.min_by(F.struct(column), "_order"),
         lambda head, slices: F.first(head).over(slices),
-        lambda rows, carry: F.coalesce(carry, F.first(_boxed(column)).over(rows))["value"],
+        lambda rows, carry: F.coalesce(carry, F.struct(F.first(column).over(rows).alias(column)))[column],
     )
 
 
@@ -148,6 +144,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
         .limit(MAX_SLICES)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= HOT_SLICES)
     )
     cuts = checkpoint(cuts)
     return cuts, measure(cuts, most=F.max(F.size("_cuts")))["most"] or 0
@@ -160,6 +157,5 @@ def _assign_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
         further = F.col("_slice") + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= F.struct(*order)
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    # A filter pushed below this point would repeat each step inside the next, doubling with every
-    # one. Exploding a single element changes no row, and filters can't pass it.
-    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
+    # Without this, a pushed-down filter would hold a copy of each step inside the next.
+    return with_computed(rows.drop("_cuts"), "_slice", F.col("_slice"))

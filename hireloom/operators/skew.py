@@ -15,26 +15,29 @@ from pyspark.sql import functions as F
 
 Names = str | Sequence[str]
 
-# A group with fewer rows than this is never split: one task handles it in a moment.
+# A group of at least HOT_SLICES slices is hot, and is split. A smaller one takes a task only a moment.
 MIN_SLICE_ROWS_SETTING = "spark.hireloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
+HOT_SLICES = 3
 
 # Slices grow with the table so that there are never many more than this. That bounds everything
 # collected or broadcast about hot groups, whatever the size of the data.
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 16
 
+MIN_TASK_BYTES = 128 * 1024
+
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A bounded sample for finding hot groups, and how many of its rows stand for one slice.
 
-    None if the whole input fits in one slice. The sample only decides how work is divided; results
+    None if the input is too small to have one. The sample only decides how work is divided; results
     never depend on it.
     """
     total = rows.count()
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(smallest, math.ceil(total / MAX_SLICES))
-    if total <= slice_rows:
+    if total < HOT_SLICES * slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
@@ -52,10 +55,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table that is too small to fill the cores by itself, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes():
-        return rows
-    return rows.repartition(cores, key)
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    scan_tasks = size // _sql_settings(rows).filesOpenCostInBytes() + 1
+    return rows.repartition(tasks, key) if tasks > scan_tasks else rows
 
 
 def _sql_settings(rows: DataFrame):
@@ -64,7 +67,7 @@ def _sql_settings(rows: DataFrame):
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than a slice of rows, by hash, and the number of shards to spread them over."""
+    """The hot keys of a table, by hash, and the number of shards to spread them over."""
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
@@ -76,7 +79,7 @@ class HotKeys:
         if sampled is None:
             return cls(tuple(keys))
         sample, per_slice = sampled
-        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > per_slice)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= HOT_SLICES * per_slice)
         hot = counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect()
         shards = math.ceil(hot[0]["count"] / per_slice) if hot else 1
         return cls(tuple(keys), tuple(row["hash"] for row in hot), shards)

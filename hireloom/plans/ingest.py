@@ -20,10 +20,10 @@ from hireloom.operators.frames import stack
 from hireloom.plans import raw_rows, screening
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_TABLES, SOURCES, text
-from hireloom.session import concurrently, measure, new_folder
+from hireloom.session import concurrently, materialize, measure, new_folder, scratch_folder
 from hireloom.sources.datasets import Datasets, parquet_path, read_delivery
 from hireloom.sources.quarantine import Quarantine
-from hireloom.sources.storage import Journal, Location, scratch_folder
+from hireloom.sources.storage import Journal, Location
 from hireloom.sources.table import Table, Version, publish
 
 log = logging.getLogger(__name__)
@@ -88,9 +88,11 @@ def source_quarantine(spark: SparkSession, namespace: str, name: str) -> Quarant
 
 
 def adopt_raw_files(spark: SparkSession, folder: str, layout: Layout) -> None:
-    """Start an installation from the ``raw_*.parquet`` files in ``folder``, without copying them."""
+    """Start an installation from the raw tables in ``folder``, without copying or ever changing their files."""
     for name, spec in RAW_TABLES.items():
-        if Location(spark, parquet_path(folder, spec)).exists():
+        if (original := Table(spark, folder, spec)).exists():
+            raw_table(spark, layout, name).create_from(original)
+        elif Location(spark, parquet_path(folder, spec)).exists():
             raw_table(spark, layout, name).create(parquet_path(folder, spec))
 
 
@@ -154,8 +156,8 @@ def validate(stored: Datasets, delivery: Datasets, accepted: str, quarantine: st
         publish(source.records.where(F.col("reason").isNull()).select(*spec.columns), accepted, spec.name)
         return publish(screening.rejected(source.records).drop("parsed_at"), quarantine, spec.name)
 
-    with scratch_folder(spark, "screened") as scratch:
-        sources = _screen_sources(spark, stored, delivery, ALL_SOURCES, scratch, strict)
+    with scratch_folder(spark):
+        sources = _screen_sources(spark, stored, delivery, ALL_SOURCES, strict)
         rejected = concurrently(spark, write_sides, sources)
     return stack("dataset", {name: rows.select("record_no", "reason") for name, rows in zip(ALL_SOURCES, rejected)})
 
@@ -178,8 +180,8 @@ def _run(
             source_quarantine(spark, layout.quarantine, source.name).add(screening.rejected(source.records))
         return _stage_changes(raw_table(spark, layout, source.name), stored[source.name], source, load.load_time)
 
-    with scratch_folder(spark, "screened") as scratch:
-        sources = _screen_sources(spark, stored, delivery, names, scratch, load.strict)
+    with scratch_folder(spark):
+        sources = _screen_sources(spark, stored, delivery, names, load.strict)
         _begin(spark, load, layout, load_no)
         staged = concurrently(spark, write, sources)
 
@@ -206,14 +208,12 @@ def _begin(spark: SparkSession, load: Load, layout: Layout, load_no: int) -> Non
 
 
 def _screen_sources(
-    spark: SparkSession, stored: Datasets, delivery: Datasets, names: Sequence[str], scratch: str, strict: bool
+    spark: SparkSession, stored: Datasets, delivery: Datasets, names: Sequence[str], strict: bool
 ) -> list[ScreenedSource]:
     """Screen each source once, into Parquet, whose known size lets the merges choose their joins."""
 
     def screen(name: str) -> ScreenedSource:
-        verdicts = screening.screen(name, stored, delivery)
-        verdicts.write.parquet(f"{scratch}/{name}")
-        records = spark.read.schema(verdicts.schema).parquet(f"{scratch}/{name}")
+        records = materialize(screening.screen(name, stored, delivery))
         counts = measure(
             records,
             records_read=F.count("*"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import parse_outcome, parse_timestamp
 from hireloom.functions.numbers import or_false, parse_int
 from hireloom.operators.constraints import any_null, first_violation, with_parent_flag
-from hireloom.operators.skew import lookup, narrowed
+from hireloom.operators.skew import lookup, narrowed, on_all_cores
 from hireloom.schemas import RAW_TABLES
 from hireloom.sources.datasets import Datasets
 from hireloom.sources.event_lines import OK
@@ -72,6 +72,7 @@ def screen_events(records: DataFrame, applications: DataFrame) -> DataFrame:
     Events read from JSON Lines files keep their ``line_text``, and a line that couldn't be read is
     rejected for that.
     """
+    records = on_all_cores(records, "record_no")
     flagged = with_parent_flag(records, applications, "application_id", "_has_application", spread_by="record_no")
     reason = first_violation(missing_key=any_null("application_id"), unknown_application=~F.col("_has_application"))
     if "outcome" in records.columns:

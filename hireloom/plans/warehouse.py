@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from hireloom.schemas import (
     FCT_EVENTS,
     TableSpec,
 )
-from hireloom.session import concurrently
+from hireloom.session import concurrently, materialize, measure
 from hireloom.sources.datasets import Datasets
 from hireloom.sources.table import Table
 
@@ -75,9 +76,10 @@ class Warehouse:
         if fact.exists():
             purge_incomplete_events(fact)
         stored = fact.read()
-        added = unseen(stored, raw.events.where(is_complete_event()).drop("created_at"), EVENT_IDENTITY, "event_id")
-        event_id = surrogate_key(stored, "event_id", raw.events, "event_id")
-        fact.append(added.withColumns({"event_id": event_id, "created_at": time_literal(at)}))
+        events, progress = _since_last_refresh(raw.events, fact.notes)
+        added = unseen(stored, events.where(is_complete_event()).drop("created_at"), EVENT_IDENTITY, "event_id")
+        event_id = surrogate_key(stored, "event_id", events, "event_id")
+        fact.append(added.withColumns({"event_id": event_id, "created_at": time_literal(at)}), **progress)
         return fact.read()
 
     @staticmethod
@@ -86,6 +88,18 @@ class Warehouse:
         return table.read()
 
 
+def _since_last_refresh(events: DataFrame, notes: dict[str, Any]) -> tuple[DataFrame, dict[str, Any]]:
+    """The part of the log that the event fact hasn't seen, and the progress to save with it.
+
+    Loads only add higher ids. If the number of lower ones has changed anyway, the whole log is taken.
+    """
+    was_seen = F.col("event_id") <= F.lit(notes.get("highest_log_id"))
+    progress = measure(events, highest_log_id=F.max("event_id"), log_rows=F.count("*"), seen=F.count_if(was_seen))
+    if (seen := progress.pop("seen")) and seen == notes["log_rows"]:
+        return materialize(events.where(~was_seen)), progress
+    return events, progress
+
+
 def purge_incomplete_events(events: Table) -> int:
     """Delete the events without an application, new status or time, and return how many there were."""
     deleted = events.delete_where(~is_complete_event())

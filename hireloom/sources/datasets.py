@@ -67,8 +67,11 @@ def parquet_path(folder: str, spec: TableSpec) -> str:
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A table that this library wrote into ``folder``, or else ``<name>.parquet`` there."""
-    table = Table(spark, folder, spec)
-    return table.read() if table.exists() else spark.read.schema(spec.ddl).parquet(parquet_path(folder, spec))
+    if (table := Table(spark, folder, spec)).exists():
+        return table.read()
+    if not Location(spark, parquet_path(folder, spec)).exists():
+        raise FileNotFoundError(f"{folder} has no table {spec.name}.")
+    return spark.read.schema(spec.ddl).parquet(parquet_path(folder, spec))
 
 
 def read_raw(spark: SparkSession, folder: str) -> Datasets:

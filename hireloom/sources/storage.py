@@ -5,15 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from hireloom.session import new_folder
-
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -21,7 +17,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path_class = spark._jvm.__getattr__("org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(self.uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -100,14 +96,3 @@ class Journal:
 
     def _entry(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder on shared storage for the duration of the block."""
-    folder = Location(spark, new_folder(spark, purpose))
-    folder.make_folder()
-    try:
-        yield folder.uri
-    finally:
-        folder._files.delete(folder._path, True)

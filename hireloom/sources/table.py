@@ -72,10 +72,12 @@ class Table:
 
     def create(self, existing_files: str | None = None) -> Table:
         """Create the table if it is missing: empty, or over existing Parquet files, which aren't copied."""
-        if not self.exists():
-            parts = [Location(self.spark, existing_files).absolute()] if existing_files else []
-            self.commit(replace(self.current(), parts=parts))
-        return self
+        return self._create_over([existing_files] if existing_files else [], [])
+
+    def create_from(self, original: Table) -> Table:
+        """Create the table if it is missing, sharing the current files of an unpartitioned ``original``."""
+        version = original.current()
+        return self._create_over(*[list(map(original._path, folders)) for folders in (version.parts, version.patches)])
 
     def current(self) -> Version:
         """The committed state. A missing table is empty, and its first commit creates it."""
@@ -161,6 +163,12 @@ class Table:
         version = replace(staged, number=staged.number + 1, notes=staged.notes | notes)
         self._versions.write(version.number, asdict(version))
 
+    def _create_over(self, parts: list[str], patches: list[str]) -> Table:
+        if not self.exists():
+            parts, patches = ([Location(self.spark, path).absolute() for path in paths] for paths in (parts, patches))
+            self.commit(replace(self.current(), parts=parts, patches=patches))
+        return self
+
     def _compacted(self, version: Version) -> Version:
         def size(folders: list[str]) -> int:
             return sum(Location(self.spark, self._path(folder)).size() for folder in folders)

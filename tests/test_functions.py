@@ -1,5 +1,6 @@
 """Column expressions for numbers, skills, contact details and names. All values are made up."""
 
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ def test_skills_come_from_arrays_and_comma_separated_strings(spark):
         '["Go","SQL"," go ",""]': ["go", "sql"],
         '["a\\",\\"b"]': ['a","b'],
         '[",","a"]': [",", "a"],
+        json.dumps(["long"] * 50_000): ["long"],
         '"Go, SQL,,go"': ["go", "sql"],
     }
     others = ['{"main": "sql"}', "[]", "null", "7", "sql", '["sql"] x', '["sql"', "['sql']", "", None]

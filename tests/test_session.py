@@ -5,9 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from hireloom.session import concurrently, shared_folder, sql_settings
+from hireloom.session import concurrently, materialize, scratch_folder, shared_folder, sql_settings
 from hireloom.sources.database import embedded_database
-from hireloom.sources.storage import Location, scratch_folder
+from hireloom.sources.storage import Location
 from tests.running import Stop
 
 
@@ -28,11 +28,12 @@ def test_only_a_local_session_falls_back_to_its_own_machine():
             needs_shared_storage(session_on("yarn", {}))
 
 
-def test_a_scratch_folder_is_gone_after_a_failure_too(spark):
-    with pytest.raises(Stop), scratch_folder(spark, "test") as folder:
-        spark.range(1).write.parquet(f"{folder}/rows")
+def test_intermediate_tables_go_with_their_scratch_folder_even_after_a_failure(spark):
+    kept = materialize(spark.range(1))
+    with pytest.raises(Stop), scratch_folder(spark):
+        written = concurrently(spark, lambda rows: materialize(spark.range(rows)).inputFiles()[0], [1, 2])
         raise Stop
-    assert not Location(spark, folder).exists()
+    assert kept.count() == 1 and not any(Location(spark, file).exists() for file in written)
 
 
 def test_settings_are_restored(spark):
