@@ -73,9 +73,8 @@ def _solved_directly(onward: DataFrame) -> DataFrame:
             hopeful = hopeful | newly
         chance = np.zeros(len(statuses))
         chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - step[np.ix_(hopeful, hopeful)], direct[hopeful])
-        return pa.table(
-            {"department": pa.repeat(department[0], len(statuses)), "status": statuses, "hire_chance": chance.clip(0, 1)}
-        )
+        departments = pa.repeat(department[0], len(statuses))
+        return pa.table({"department": departments, "status": statuses, "hire_chance": chance.clip(0, 1)})
 
     return onward.groupBy("department").applyInArrow(solve, "department string, status string, hire_chance double")
 

@@ -51,7 +51,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_time = arguments.load_time or datetime.now(UTC)
     if load_time.tzinfo:
         load_time = load_time.astimezone(UTC).replace(tzinfo=None)
-    load = Load(arguments.delivery, load_time, arguments.sources, arguments.strict, not arguments.single_line_csv)
+    load = Load(arguments.delivery, load_time, arguments.sources, arguments.strict)
     NightlyRun(spark, load, arguments.root).run(arguments.stages)
 
 
@@ -81,15 +81,16 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """process the files that have arrived in a folder"""
-    result = run_stream(spark, arguments.name, arguments.inbox, arguments.root, arguments.every, arguments.files_per_batch)
+    result = run_stream(spark, arguments.name, arguments.inbox, arguments.root, arguments.every, arguments.batch_files)
     _deliver(result, arguments)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """upsert the application fact into a relational database"""
-    credentials = {name: os.environ[variable] for name, variable in CREDENTIAL_VARIABLES.items() if variable in os.environ}
-    fact = Table.named(spark, arguments.root.warehouse, FCT_APPLICATIONS.name).read().select(*FCT_APPLICATIONS.fields)
-    Database(spark, arguments.url, credentials, arguments.connections).upsert(fact, FCT_APPLICATIONS.name, "application_id")
+    credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
+    database = Database(spark, arguments.url, credentials, arguments.connections)
+    fact = Table.named(spark, arguments.root.warehouse, FCT_APPLICATIONS.name).read()
+    database.upsert(fact.select(*FCT_APPLICATIONS.fields), FCT_APPLICATIONS.name, "application_id")
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -120,7 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--sources", nargs="+", choices=ALL_SOURCES, default=ALL_SOURCES)
     run.add_argument("--load-time", type=datetime.fromisoformat, help="the time to stamp rows with (default: now)")
     run.add_argument("--strict", action="store_true", help="fail on a bad record before writing anything")
-    run.add_argument("--single-line-csv", action="store_true", help="no CSV field spans lines, so files can be split")
 
     command(_resume, root)
     command(_adopt, root).add_argument("--data", required=True, help="the folder with the files")
@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--batch-files", type=int, help="the most files to take into one micro-batch")
 
     publish = command(_publish, root)
     publish.add_argument("--url", required=True, help="the JDBC address")

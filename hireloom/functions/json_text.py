@@ -53,7 +53,8 @@ def json_objects(text: Column, fields: str) -> Column:
         complete = F.get(F.get(pair, 1), 0)["_end"] == _marker(text)
         return F.when(complete & F.forall(F.get(pair, 0), lambda element: element.isNotNull()), F.get(pair, 0))
 
-    pair = F.from_json(_before_marker(text, '[{"_end":"', '"}]'), f"array<array<struct<{fields}, _end string>>>", STRICT_JSON)
+    schema = f"array<array<struct<{fields}, _end string>>>"
+    pair = F.from_json(_before_marker(text, '[{"_end":"', '"}]'), schema, STRICT_JSON)
     return computed_once(pair, first_if_complete)
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cyrillic and Greek lower-case letters, in alphabet order, with their usual romanization.
-CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "a,b,v,g,d,e,e,zh,z,i,i,k,l,m,n,o,p,r,s,t,u,f,h,c,ch,sh,shch,,y,,e,yu,ya"
+CYRILLIC = (
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "a,b,v,g,d,e,e,zh,z,i,i,k,l,m,n,o,p,r,s,t,u,f,h,c,ch,sh,shch,,y,,e,yu,ya",
+)
 GREEK = "αβγδεζηθικλμνξοπρςστυφχψω", "a,v,g,d,e,z,i,th,i,k,l,m,n,x,o,p,r,s,s,t,y,f,ch,ps,o"
 # Latin letters that Unicode doesn't decompose into a base letter and an accent.
 UNDECOMPOSED = "ßæðøþđıłœ", "ss,ae,d,o,th,d,i,l,oe"

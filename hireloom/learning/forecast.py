@@ -24,7 +24,8 @@ def forecast_applications(jobs: DataFrame, applications: DataFrame, start: date,
     department's share of applications, with recent ones weighing more.
     """
     is_history = F.col("apply_date") < start
-    weight = F.when(is_history, F.col("actual") * F.pow(0.5, F.datediff(F.lit(start), "apply_date") / SHARE_HALF_LIFE_DAYS))
+    age = F.datediff(F.lit(start), "apply_date")
+    weight = F.when(is_history, F.col("actual") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
     daily = checkpoint(
         with_department(applications.where(F.col("apply_date") < start + timedelta(days)), jobs)
         .groupBy("department", "apply_date")
@@ -49,4 +50,6 @@ def forecast_applications(jobs: DataFrame, applications: DataFrame, start: date,
 def _company_forecast(daily: DataFrame, start: date, days: int) -> list[float]:
     day_no = F.datediff("apply_date", F.lit(start))
     recent = dict(daily.where(day_no.between(-7 * RECENT_WEEKS, -1)).groupBy(day_no).sum("actual").collect())
-    return [float(median(recent.get(day % 7 - 7 * week, 0) for week in range(1, RECENT_WEEKS + 1))) for day in range(days)]
+    weeks_back = range(1, RECENT_WEEKS + 1)
+    by_weekday = [median(recent.get(weekday - 7 * week, 0) for week in weeks_back) for weekday in range(7)]
+    return [float(by_weekday[day % 7]) for day in range(days)]

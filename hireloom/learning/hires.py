@@ -49,9 +49,8 @@ class HoldOut:
 def predict_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
     """Each application's ``hire_probability``, by logistic regression on its job, skills and degree."""
     people = candidate_skills(raw.candidates).join(latest_education(raw.education), "candidate_id", "left")
-    described = lookup(
-        _outcomes_with_job(raw), people, "candidate_id", "left", spread_by="application_id", skewed_like=raw.applications
-    )
+    placed = _outcomes_with_job(raw)
+    described = lookup(placed, people, "candidate_id", "left", spread_by="application_id", skewed_like=raw.applications)
     skill_count = F.least(F.size(F.coalesce("skills", F.array())), F.lit(SKILL_COUNT_LEVELS))
     predictors = F.concat(
         _job_tokens(),

@@ -7,8 +7,6 @@ is the surprise, in bits, of its least likely step plus that of its length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,36 +21,26 @@ from hireloom.operators.skew import lookup
 from hireloom.session import materialize
 
 START = "(start)"
-# A department's own waits outweigh the company's once it has this many applications with a step.
+MOVE = ("from_status", "to_status")
+STEP = ("department", *MOVE, "wait")
+# A department's own waits outweigh the company's once it has this many applications with a move.
 DEPARTMENT_PRIOR = 50
-STEP = ["department", "from_status", "to_status", "wait"]
 
 
 def score_histories(jobs: DataFrame, applications: DataFrame, events: DataFrame) -> DataFrame:
     """Each application's ``score``, the ``reason`` that weighs most, its oddest step, and its ``review_rank``."""
-    steps = materialize(_steps(jobs, applications, events))
-    oddest = F.max(F.struct((F.col("move_bits") + F.col("wait_bits")).alias("bits"), "move_bits", "wait_bits", *STEP))
-    per_application = materialize(
-        applications.select("application_id", "job_id").join(
-            lookup(steps, materialize(_step_surprise(steps)), STEP, spread_by="application_id")
-            .groupBy("application_id")
-            .agg(F.sum("events").alias("event_count"), oddest.alias("step")),
-            "application_id",
-            "left",
-        )
-    ).fillna({"event_count": 0})
-
-    sized = per_application.withColumn("length", _doublings(F.col("event_count")))
-    lengths = sized.groupBy("length").count().select("length", _bits(F.col("count") / _total([])).alias("length_bits"))
+    oddest = _oddest_steps(materialize(_steps(jobs, applications, events)))
+    summaries = applications.select("application_id", "job_id").join(oddest, "application_id", "left")
+
     move, wait, length = or_zero("step.move_bits"), or_zero("step.wait_bits"), F.col("length_bits")
-    reason = F.when(length >= F.greatest(move, wait), "event_count").when(move >= wait, "rare_move").otherwise("odd_timing")
-    # There are at most 64 lengths, and a few thousand distinct scores in hundredths.
-    scored = sized.join(F.broadcast(lengths), "length").select(
+    reason = F.when(length >= F.greatest(move, wait), "event_count").when(move >= wait, "rare_move")
+    scored = _with_length_surprise(materialize(summaries.fillna({"event_count": 0}))).select(
         "application_id",
         "job_id",
         "event_count",
+        # In hundredths there are only a few thousand distinct scores to rank.
         F.round(move + wait + length, 2).alias("score"),
-        reason.alias("reason"),
+        reason.otherwise("odd_timing").alias("reason"),
         F.concat("step.from_status", F.lit(" > "), "step.to_status").alias("oddest_step"),
     )
     return rank_by_count(scored, [], "score", "review_rank", spread_by="application_id")
@@ -72,15 +60,32 @@ def _steps(jobs: DataFrame, applications: DataFrame, events: DataFrame) -> DataF
     )
 
 
+def _oddest_steps(steps: DataFrame) -> DataFrame:
+    bits = (F.col("move_bits") + F.col("wait_bits")).alias("bits")
+    oddest = F.max(F.struct(bits, "move_bits", "wait_bits", *MOVE))
+    return (
+        lookup(steps, materialize(_step_surprise(steps)), STEP, spread_by="application_id")
+        .groupBy("application_id")
+        .agg(F.sum("events").alias("event_count"), oddest.alias("step"))
+    )
+
+
 def _step_surprise(steps: DataFrame) -> DataFrame:
-    move = ["from_status", "to_status"]
-    company_wait = _total([*move, "wait"]) / _total(move)
-    department_wait = (F.col("count") + DEPARTMENT_PRIOR * company_wait) / (_total([*move, "department"]) + DEPARTMENT_PRIOR)
-    move_bits = _bits(_total(move) / (_total(["from_status"]) + 1))
-    return steps.groupBy(*STEP).count().select(*STEP, move_bits.alias("move_bits"), _bits(department_wait).alias("wait_bits"))
+    """The model: one row per kind of step, with the surprise of its move and of its wait."""
+    move = _total(*MOVE) / (_total("from_status") + 1)
+    company_wait = _total(*MOVE, "wait") / _total(*MOVE)
+    wait = (F.col("count") + DEPARTMENT_PRIOR * company_wait) / (_total(*MOVE, "department") + DEPARTMENT_PRIOR)
+    return steps.groupBy(*STEP).count().select(*STEP, _bits(move).alias("move_bits"), _bits(wait).alias("wait_bits"))
+
+
+def _with_length_surprise(summaries: DataFrame) -> DataFrame:
+    """Lengths are counted in doublings, so their table has at most 64 rows."""
+    sized = summaries.withColumn("length", _doublings(F.col("event_count")))
+    lengths = sized.groupBy("length").count().select("length", _bits(F.col("count") / _total()).alias("length_bits"))
+    return sized.join(F.broadcast(lengths), "length")
 
 
-def _total(keys: Sequence[str]) -> Column:
+def _total(*keys: str) -> Column:
     return F.sum("count").over(Window.partitionBy(*keys))
 
 

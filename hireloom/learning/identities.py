@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import dataclass, field
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -35,44 +36,92 @@ def match_identities(candidates: DataFrame, education: DataFrame, min_probabilit
     profiles = materialize(_comparable_profiles(candidates, education))
     population = max(profiles.count(), 2)
     pairs = materialize(_compared(_neighbour_pairs(profiles, population)))
+    probability = MatchModel.learn(pairs, population).probability()
+    matches = pairs.withColumn("probability", probability).where(F.col("probability") >= min_probability)
 
-    probability = 1 / (1 + F.exp(-_log_odds(pairs, population)))
-    scored = pairs.where(~F.col("is_random")).select("a", "b", probability.alias("probability"))
-    matches = scored.where(F.col("probability") >= min_probability)
+    groups = candidate_groups(candidates, matches.select("a", "b"))
+    people = materialize(groups.toDF("candidate_id", "person_id", "profiles"))
     best = (
         matches.select(F.explode(F.array("a", "b")).alias("candidate_id"), "probability")
         .groupBy("candidate_id")
         .agg(F.max("probability").alias("match_probability"))
     )
-    people = materialize(candidate_groups(candidates, matches.select("a", "b")).toDF("candidate_id", "person_id", "profiles"))
     matched = people.join(best, "candidate_id", "left")
     merged = _merged_profiles(people, candidates)
-    return lookup(matched, merged, "person_id", spread_by="candidate_id", skewed_like=people).select(
-        *matched.columns, *merged.columns[1:]
-    )
+    proposals = lookup(matched, merged, "person_id", spread_by="candidate_id", skewed_like=people)
+    return proposals.select(*matched.columns, *NAMES, *CONTACTS, "skills")
+
+
+@dataclass
+class MatchModel:
+    """How often each field reaches each level of agreement, for one person and for two."""
+
+    population: int
+    one_person: Counter = field(default_factory=Counter)
+    two_people: Counter = field(default_factory=Counter)
+    known_matches: int = 0
+    contacts_shared_by_strangers: Counter = field(default_factory=Counter)
+
+    @classmethod
+    def learn(cls, pairs: DataFrame, population: int) -> MatchModel:
+        """Learn from the counts of agreement patterns, of which there are a few thousand at most."""
+        alone_share = [F.when((F.col(name) == "same") & (F.col(f"{name}_holders") == 2), name) for name in CONTACTS]
+        patterns = pairs.groupBy("is_random", F.array_compact(F.array(*alone_share)).alias("contacts"), *FIELDS).count()
+        model = cls(population)
+        for pattern in patterns.collect():
+            levels = {(name, pattern[name]): pattern["count"] for name in FIELDS}
+            if pattern["is_random"]:
+                model.two_people.update(levels)
+            elif all(pattern[name] == "different" for name in NAMES):
+                model.contacts_shared_by_strangers.update(dict.fromkeys(pattern["contacts"], pattern["count"]))
+            elif pattern["contacts"]:
+                model.one_person.update(levels)
+                model.known_matches += pattern["count"]
+        return model
+
+    def probability(self) -> Column:
+        """The chance that a compared pair is one person."""
+        prior_odds = 2 * (self.known_matches + 1) / self.population**2
+        log_odds = math.log(prior_odds) + sum(self._weight(*case) for case in product(FIELDS, LEVELS))
+        return 1 / (1 + F.exp(-log_odds))
+
+    def _weight(self, name: str, level: str) -> Column:
+        by_chance = F.lit(_share(self.two_people, name, level))
+        if level == "same":
+            # Besides the value's other holders: names recur freely, contacts as often as seen to.
+            unseen = 2 * (self.contacts_shared_by_strangers[name] + 1) / self.population if name in CONTACTS else 1
+            by_chance = (F.col(f"{name}_holders") - 2 + unseen) / self.population
+        return F.when(F.col(name) == level, F.log(_share(self.one_person, name, level) / by_chance)).otherwise(0)
+
+
+def _share(counts: Counter, name: str, level: str) -> float:
+    """A level's share of a field's comparisons, with half a pair added so that none is impossible."""
+    return (counts[name, level] + 0.5) / sum(counts[name, each] + 0.5 for each in LEVELS)
 
 
 def _comparable_profiles(candidates: DataFrame, education: DataFrame) -> DataFrame:
     """Each profile's fields in comparable form, as (value, number of profiles that hold it)."""
-    first_degree = F.min_by(F.concat_ws("|", "institution", "graduation_year"), F.struct("graduation_year", "institution"))
-    described = education.where((F.col("institution") != "") & F.col("graduation_year").isNotNull())
-    schooling = described.groupBy("candidate_id").agg(first_degree.alias("education"))
-    values = materialize(
+    first_degrees = (
+        education.where((F.col("institution") != "") & F.col("graduation_year").isNotNull())
+        .groupBy("candidate_id")
+        .agg(F.min(F.concat_ws(" ", "graduation_year", "institution")).alias("education"))
+    )
+    cleaned = materialize(
         on_all_cores(candidates, "candidate_id")
-        .join(schooling, "candidate_id", "left")
+        .join(first_degrees, "candidate_id", "left")
         .withColumns({name: folded_name(F.col(name)) for name in NAMES})
         .withColumns({"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))})
         .select("candidate_id", *FIELDS)
-    ).unpivot("candidate_id", list(FIELDS), "field", "value")
-    values = values.where(F.col("value").isNotNull())
+    )
+    values = cleaned.unpivot("candidate_id", list(FIELDS), "field", "value").where(F.col("value").isNotNull())
     holders = values.groupBy("field", "value").agg(F.count("*").alias("holders"))
-
-    def of_field(name: str) -> Column:
-        parts = [F.max(F.when(F.col("field") == name, F.col(part))).alias(part) for part in ("value", "holders")]
-        return F.struct(*parts).alias(name)
-
-    counted = lookup(values, holders, ["field", "value"], spread_by="candidate_id")
-    return counted.groupBy("candidate_id").agg(*map(of_field, FIELDS))
+    counts = (
+        lookup(values, holders, ["field", "value"], spread_by="candidate_id")
+        .groupBy("candidate_id")
+        .agg(*[F.max(F.when(F.col("field") == name, F.col("holders"))).alias(f"{name}_holders") for name in FIELDS])
+    )
+    described = [F.struct(F.col(name).alias("value"), F.col(f"{name}_holders").alias("holders")) for name in FIELDS]
+    return cleaned.join(counts, "candidate_id").select("candidate_id", *described).toDF("candidate_id", *FIELDS)
 
 
 def _neighbour_pairs(profiles: DataFrame, population: int) -> DataFrame:
@@ -81,18 +130,21 @@ def _neighbour_pairs(profiles: DataFrame, population: int) -> DataFrame:
     Blocks are sorted by the profiles' fields, so the likeliest matches are neighbours, and chains
     of neighbours connect the rest. A block of n profiles gives n - 1 pairs.
     """
-    first, last, email, phone, school = (F.col(f"{name}.value") for name in FIELDS)
+
+    def if_shared(name: str) -> Column:
+        return F.when(F.col(f"{name}.holders") > 1, F.col(f"{name}.value"))
+
     blocks = {
-        "email": email,
-        "phone": phone,
-        "name": F.concat(first, F.lit(" "), last),
+        "email": if_shared("email"),
+        "phone": if_shared("phone"),
+        "name": F.concat(if_shared("first_name"), F.lit(" "), if_shared("last_name")),
         "random": F.pmod(F.xxhash64("candidate_id"), F.lit(population // RANDOM_BLOCK_SIZE + 1)).cast("string"),
     }
-    memberships = F.array(*[F.struct(F.lit(kind).alias("kind"), block.alias("block")) for kind, block in blocks.items()])
+    memberships = [F.struct(F.lit(kind).alias("kind"), block.alias("block")) for kind, block in blocks.items()]
     is_random = F.col("kind") == "random"
-    order = F.when(is_random, F.md5("candidate_id")).otherwise(F.concat_ws(" ", last, first, school, email, phone))
+    order = F.when(is_random, F.md5("candidate_id")).otherwise(F.concat_ws(" ", *[f"{name}.value" for name in FIELDS]))
     members = (
-        profiles.select("*", F.inline(memberships))
+        profiles.select("*", F.inline(F.array(*memberships)))
         .where(F.col("block").isNotNull())
         .select("kind", "block", order.alias("order"), "candidate_id", F.struct(*profiles.columns).alias("one"))
     )
@@ -121,49 +173,16 @@ def _compared(pairs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _log_odds(pairs: DataFrame, population: int) -> Column:
-    """Learn the weights from counts of agreement patterns, of which there are a few thousand at most."""
-    anchors = F.array_compact(
-        F.array(*[F.when((F.col(name) == "same") & (F.col(f"{name}_holders") == 2), name) for name in CONTACTS])
-    )
-    one_person, two_people, shared_by_strangers, anchored_pairs = Counter(), Counter(), Counter(), 0
-    for pattern in pairs.groupBy("is_random", anchors.alias("anchors"), *FIELDS).count().collect():
-        if pattern["is_random"]:
-            two_people.update({(name, pattern[name]): pattern["count"] for name in FIELDS})
-        elif all(pattern[name] == "different" for name in NAMES):
-            shared_by_strangers.update(dict.fromkeys(pattern["anchors"], pattern["count"]))
-        elif pattern["anchors"]:
-            anchored_pairs += pattern["count"]
-            one_person.update({(name, pattern[name]): pattern["count"] for name in FIELDS})
-
-    def likelihood(counts: Counter, name: str, level: str) -> float:
-        return (counts[name, level] + 0.5) / (sum(counts[name, each] for each in LEVELS) + 0.5 * len(LEVELS))
-
-    def weight(name: str, level: str) -> Column:
-        by_chance = F.lit(likelihood(two_people, name, level))
-        if level == "same":
-            # Besides the value's other holders: names recur freely, contacts as often as seen to.
-            unseen = 2 * (shared_by_strangers[name] + 1) / population if name in CONTACTS else 1
-            by_chance = (F.col(f"{name}_holders") - 2 + unseen) / population
-        return F.when(F.col(name) == level, F.log(likelihood(one_person, name, level) / by_chance)).otherwise(0)
-
-    prior = math.log(2 * (anchored_pairs + 1) / population**2)
-    return prior + sum(weight(name, level) for name, level in product(FIELDS, LEVELS))
-
-
 def _merged_profiles(people: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per person: the oldest names, the newest usable contact details, and all skills."""
-
-    def pick(choose, name: str, is_usable: Column, stamp: str) -> Column:
-        return choose(F.trim(name), F.when(is_usable, F.struct(stamp, "candidate_id"))).alias(name)
-
+    created, updated = F.struct("created_at", "candidate_id"), F.struct("updated_at", "candidate_id")
+    usable = {"email": email_key(F.col("email")).isNotNull(), "phone": phone_key(F.col("phone")).isNotNull()}
     details = (
         people.join(candidates, "candidate_id")
         .groupBy("person_id")
         .agg(
-            *[pick(F.min_by, name, F.trim(name) != "", "created_at") for name in NAMES],
-            pick(F.max_by, "email", email_key(F.col("email")).isNotNull(), "updated_at"),
-            pick(F.max_by, "phone", phone_key(F.col("phone")).isNotNull(), "updated_at"),
+            *[F.min_by(F.trim(name), F.when(F.trim(name) != "", created)).alias(name) for name in NAMES],
+            *[F.max_by(F.trim(name), F.when(usable[name], updated)).alias(name) for name in CONTACTS],
         )
     )
     skills = (

@@ -52,10 +52,11 @@ def _likely_partners(sets: DataFrame, k: int) -> DataFrame:
     subsets = _all_subsets(sized.where(is_small)).unionByName(_sampled_subsets(sized.where(~is_small)))
 
     member = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
+    last_size = F.max(F.when(F.col("place") > k, F.col("size")))
     index = materialize(
         top_k(subsets.drop("shared"), ["subset"], ["size", "id"], k + 1, "place")
         .groupBy("subset")
-        .agg(F.collect_list(member).alias("smallest"), F.max(F.when(F.col("place") > k, F.col("size"))).alias("last_size"))
+        .agg(F.collect_list(member).alias("smallest"), last_size.alias("last_size"))
         .where(F.size("smallest") > 1)
     )
 
@@ -114,7 +115,8 @@ def overlapping_sets(members: DataFrame, min_similarity: float, min_shared: int)
     threshold = Fraction(str(min_similarity))
 
     def needed(size: Column, share: Fraction) -> Column:
-        return F.greatest(F.lit(min_shared), whole_units(size * share.numerator + share.denominator - 1, share.denominator))
+        rounded_up = whole_units(size * share.numerator + share.denominator - 1, share.denominator)
+        return F.greatest(F.lit(min_shared), rounded_up)
 
     def room_for(shared: Column) -> Column:
         """The items that must remain, from the last piece of evidence on, in a set that shares this many."""
@@ -123,7 +125,9 @@ def overlapping_sets(members: DataFrame, min_similarity: float, min_shared: int)
     members = materialize(members.toDF("id", "item").distinct())
     sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     reach = members.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
-    described = lookup(lookup(members, sizes, "id", spread_by="item"), reach, "item", spread_by="id", skewed_like=members)
+    sized = lookup(members, sizes, "id", spread_by="item")
+    described = lookup(sized, reach, "item", spread_by="id", skewed_like=members)
+    # An item's room is the number of the set's items from it on to the commonest.
     prefixes = (
         Sequences.of(materialize(described), ["id"], ["rarity", "item"])
         .add(room=position())

@@ -42,8 +42,6 @@ class Load:
     """Parents left out are not loaded, but their delivered records still count as known."""
     strict: bool = False
     """Raise RejectedRecords before writing anything, in place of quarantining."""
-    quoted_line_breaks: bool = True
-    """Whether CSV fields may span lines. If not, large files are split between tasks."""
 
 
 @dataclass(frozen=True)
@@ -173,7 +171,7 @@ def _run(
         raise ValueError(f"Unknown source(s): {', '.join(sorted(unknown))}.")
     names = [name for name in SOURCES if name in load.sources]
     stored = stored_raw(spark, layout)
-    delivery = read_delivery(spark, load.delivery, names, quoted_line_breaks=load.quoted_line_breaks)
+    delivery = read_delivery(spark, load.delivery, names)
 
     def write(source: ScreenedSource) -> Version:
         if source.records_rejected:

@@ -79,9 +79,7 @@ def read_raw(spark: SparkSession, folder: str) -> Datasets:
     return Datasets(lambda name: read_table(spark, folder, RAW_TABLES[name]))
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, required: Collection[str] = tuple(SOURCES), *, quoted_line_breaks: bool = True
-) -> Datasets:
+def read_delivery(spark: SparkSession, folder: str, required: Collection[str] = tuple(SOURCES)) -> Datasets:
     """The unchecked source records in ``folder``.
 
     A source is the table ``src_<name>.parquet``, the file ``<name>.<extension>``, or the files in
@@ -94,7 +92,7 @@ def read_delivery(
             return read_table(spark, folder, spec)
         for path in (f"{folder}/{name}.{FILE_EXTENSIONS[name]}", f"{folder}/{name}"):
             if Location(spark, path).exists():
-                return _read_source_files(spark, path, name, quoted_line_breaks)
+                return _read_source_files(spark, path, name)
         if name in required:
             raise FileNotFoundError(f"{folder} has no {name}.{FILE_EXTENSIONS[name]}, {name}/ or {spec.name}.parquet.")
         return Table(spark, folder, spec).read()
@@ -102,13 +100,13 @@ def read_delivery(
     return Datasets(open_source)
 
 
-def _read_source_files(spark: SparkSession, path: str, name: str, quoted_line_breaks: bool) -> DataFrame:
+def _read_source_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "candidates":
         return read_candidate_files(spark, path)
     if name == "workflow_events":
         return split_event_lines(read_lines(spark, path))
     headers = ["year" if field == "year_text" else field for field in SOURCES[name].fields]
-    return read_csv(spark, path, headers, quoted_line_breaks=quoted_line_breaks).withColumnRenamed("year", "year_text")
+    return read_csv(spark, path, headers).withColumnRenamed("year", "year_text")
 
 
 def read_candidate_files(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
@@ -119,7 +117,8 @@ def read_candidate_files(spark: SparkSession, path: str, *, numbered: bool = Fal
 
 def describe_skills(candidates: DataFrame) -> DataFrame:
     """Add the JSON ``skills_type`` of profiles read from files, and for an array its ``skill_count``."""
-    return candidates.withColumns({"skills_type": json_type(F.col("skills")), "skill_count": F.json_array_length("skills")})
+    skills = F.col("skills")
+    return candidates.withColumns({"skills_type": json_type(skills), "skill_count": F.json_array_length(skills)})
 
 
 def read_event_feed(spark: SparkSession, folder: str) -> DataFrame:

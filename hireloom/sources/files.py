@@ -27,6 +27,10 @@ MAX_BROADCAST_SPLITS = 1_000_000
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 NOT_AN_ARRAY = "is not one valid JSON array of objects"
 
+# A CSV line on which every quoted field closes again, without a carriage return inside.
+_FIELD = r'(?:(?:"[^"\r]*+")++|(?!")[^,\r]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 class UnreadableSource(ValueError):
     """A source file can't be read at all, as opposed to holding some bad records."""
@@ -63,39 +67,39 @@ def read_json_arrays(
         raise
 
 
-def read_csv(spark: SparkSession, path: str, fields: Sequence[str], *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The named fields of UTF-8 CSV files, as text, bound by each file's own header.
 
     Spark binds a schema by position, so files are grouped by header and each group is read with its
     own. Other columns are ignored. An empty field is empty text, and one that a short record lacks
-    is null. Without ``quoted_line_breaks``, large files are split between tasks.
+    is null. A large file is split between tasks unless it has line breaks inside quotes.
     """
-    layouts = [
-        _read_csv_layout(spark, header, files, fields, quoted_line_breaks)
-        for header, files in _files_by_header(spark, path).items()
-    ]
+    layouts = [_read_csv_layout(spark, *layout, files, fields) for layout, files in _csv_layouts(spark, path).items()]
     if not layouts:
-        layouts = [spark.read.text(path).select(*[F.col("value").alias(name) for name in fields], *_origin()).limit(0)]
+        no_lines = spark.read.text(path).select(*[F.col("value").alias(name) for name in fields], *_origin())
+        layouts = [no_lines.limit(0)]
     return _numbered(union_all(layouts))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The non-empty files under each distinct first line. Collects one row per file."""
-    first_lines = (
+def _csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The non-empty files by first line and by whether records span lines. Collects one row per file."""
+    line = F.col("value")
+    described = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("value", *_origin())
+        .select(line, *_origin())
+        .withColumn("is_cut", line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        .where((F.col("_split") == 0) | F.col("is_cut"))
         .groupBy("_file")
-        .agg(F.min_by("value", "_offset"))
+        .agg(F.min_by(line, F.struct("_split", "_offset")), F.bool_or("is_cut"))
     )
     files = defaultdict(list)
-    for file, header in first_lines.collect():
-        files[header].append(readable_path(file))
+    for file, header, spans_lines in described.collect():
+        files[header, spans_lines].append(readable_path(file))
     return files
 
 
 def _read_csv_layout(
-    spark: SparkSession, header: str, files: list[str], fields: Sequence[str], quoted_line_breaks: bool
+    spark: SparkSession, header: str, spans_lines: bool, files: list[str], fields: Sequence[str]
 ) -> DataFrame:
     names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
     positions = {name: index for index, name in enumerate(names)}
@@ -104,10 +108,12 @@ def _read_csv_layout(
 
     cells = [f"_c{index}" for index in range(len(names))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*cells, "_uneven"]))
-    reader = reader.options(header=True, escape='"', columnNameOfCorruptRecord="_uneven")
-    if quoted_line_breaks:
+    reader = reader.options(header=True, escape='"', multiLine=spans_lines, columnNameOfCorruptRecord="_uneven")
+    # The default of this option is NUL, which would be dropped from quoted fields.
+    reader = reader.option("charToEscapeQuoteEscaping", "\uffff")
+    if spans_lines:
         # Naming the separator stops the parser from rewriting the line breaks inside quotes.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
+        reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")
 
     # The parser reads empty and missing fields alike as null, but hands over the text of a record
     # of the wrong width, provided that all columns are read.

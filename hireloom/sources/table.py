@@ -12,6 +12,7 @@ fails at its commit.
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -22,11 +23,9 @@ from hireloom.functions.numbers import or_false
 from hireloom.operators.frames import union_all
 from hireloom.operators.merge import collapse
 from hireloom.schemas import TableSpec
-from hireloom.session import sql_settings
+from hireloom.session import sql_settings, write_parquet
 from hireloom.sources.storage import Journal, Location
 
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 MAX_PATCHES = 8
 # Patches are folded into the whole table only once they reach this share of its size.
 REWRITE_SHARE = 0.25
@@ -189,12 +188,9 @@ class Table:
         reader = self.spark.read.schema(TableSpec(self.spec.name, version.columns).ddl)
         if not folders:
             return reader.parquet().limit(0)
-        listing = {}
         if version.partition_by:
             reader = reader.option("basePath", f"{self.location}/data")
-            # Spark would start one listing task per partition folder.
-            listing = {LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}
-        with sql_settings(self.spark, listing):
+        with self._settings_for(version):
             rows = reader.parquet(*map(self._path, folders)).select(*version.columns)
         return rows.fillna(version.defaults) if version.defaults else rows
 
@@ -202,11 +198,20 @@ class Table:
         folder = f"data/part={uuid.uuid4().hex}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type})" for name, sql_type in version.columns.items()])
         if version.partition_by:
-            # Gives each partition few files, while adaptive execution splits an oversized one.
+            # Gives each partition few files. Adaptive execution splits an oversized one between tasks.
             rows = rows.hint("rebalance", *version.partition_by)
-        rows.write.partitionBy(*version.partition_by).parquet(self._path(folder))
+        with self._settings_for(version):
+            write_parquet(rows, self._path(folder), version.partition_by)
         return folder
 
+    def _settings_for(self, version: Version) -> AbstractContextManager:
+        """By default Spark lists many small partitions with a task each, and writes them all with one."""
+        partitioned = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        }
+        return sql_settings(self.spark, partitioned if version.partition_by else {})
+
     def _path(self, folder: str) -> str:
         return f"{self.location}/{folder}" if folder.startswith("data/") else folder
 

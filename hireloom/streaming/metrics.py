@@ -23,7 +23,8 @@ DAILY_COUNTS = TableSpec(
 COUNTED_HIRES = TableSpec("counted_hires", {"application_id": "string", "days": "int"}, key=("application_id",))
 JOB_HIRE_TIMES = TableSpec(
     "job_hire_times",
-    text("job_id", "department") | {"hires": "bigint", "avg_time_to_hire_days": "decimal(18,2)", "total_days": "bigint"},
+    text("job_id", "department")
+    | {"hires": "bigint", "avg_time_to_hire_days": "decimal(18,2)", "total_days": "bigint"},
     key=("job_id",),
 )
 
@@ -38,7 +39,8 @@ class DepartmentMetric(StreamJob):
 
     def named_applications(self, batch: MicroBatch) -> DataFrame:
         """The applications to join ``batch`` with. A large table is scanned for them, not shuffled."""
-        return narrowed(self.applications.select("application_id", "job_id", "apply_date"), batch.rows, ["application_id"])
+        applications = self.applications.select("application_id", "job_id", "apply_date")
+        return narrowed(applications, batch.rows, ["application_id"])
 
 
 class DailyStatusCounts(DepartmentMetric):

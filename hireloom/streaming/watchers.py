@@ -30,7 +30,9 @@ OFFER_OUTCOMES = TableSpec(
     key=("application_id",),
 )
 LAST_EVENTS = TableSpec("last_events", _STATUS_CHANGE, key=("application_id",))
-STALLED = TableSpec("stalled_applications", text("application_id", "status") | {"last_event_at": TIME, "idle_days": "int"})
+STALLED = TableSpec(
+    "stalled_applications", text("application_id", "status") | {"last_event_at": TIME, "idle_days": "int"}
+)
 ACTIVITY_SLOTS = TableSpec(
     "activity_slots",
     {"application_id": "string", "slot": "bigint", "first_at": TIME, "last_at": TIME, "event_count": "bigint"},
@@ -106,7 +108,8 @@ class OfferOutcomes(StreamJob):
         return self.table(OFFER_OUTCOMES).read()
 
     def _decisions(self, events: DataFrame) -> DataFrame:
-        offers = events.where(moved_to(OFFER)).groupBy("application_id").agg(F.min("event_timestamp").alias("offered_at"))
+        first_offer = F.min("event_timestamp").alias("offered_at")
+        offers = events.where(moved_to(OFFER)).groupBy("application_id").agg(first_offer)
         in_time = elapsed_micros("offered_at", "event_timestamp").between(0, self.window_micros)
         first = F.min(F.when(moved_to(*FINAL_STATUSES) & in_time, _status_change()))
         return (

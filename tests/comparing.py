@@ -14,7 +14,9 @@ DUCKDB_TYPES = {
     "int": "INTEGER",
     "timestamp_ntz": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
-    "array<struct<degree:string,institution:string,year:int>>": 'STRUCT(degree VARCHAR, institution VARCHAR, "year" INTEGER)[]',
+    "array<struct<degree:string,institution:string,year:int>>": (
+        'STRUCT(degree VARCHAR, institution VARCHAR, "year" INTEGER)[]'
+    ),
 }
 
 
@@ -36,20 +38,20 @@ def plain(value):
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
-    return in_order((frame.select(*columns) if columns else frame).collect())
+    return in_order(frame.select(*columns) if columns else frame)
 
 
-def in_order(rows: Iterable) -> list[tuple]:
+def in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(map(plain, rows), key=key)
+    return sorted(map(plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows in any order, with floating-point values equal to nine digits."""
-    actual, expected = (in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
@@ -60,7 +62,8 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
     with database(folder) as connection:
         expected = connection.sql(sql)
         columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
-        assert columns == list(zip(expected.columns, map(str, expected.types))), (columns, expected.columns, expected.types)
+        expected_columns = list(zip(expected.columns, map(str, expected.types)))
+        assert columns == expected_columns, f"got {columns}, expected {expected_columns}"
         assert_rows(frame, expected.fetchall())
 
 

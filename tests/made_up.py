@@ -94,8 +94,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return when.strftime(pick(formats)) if when else pick([None, "", " ", "TBD", '""', "2025-02-30"])
 
     def skills() -> str | None:
-        some = draw.sample(["sql", "SQL ", "python", "Ünïcode", "a, b", "", "excel", None, 7, ["x"]], draw.randint(0, 7))
-        return pick([json.dumps(some)] * 9 + ['"sql, Python,,go"', '{"main": "sql"}', "null", "12", '["sql"] x', "sql", None])
+        elements = ["sql", "SQL ", "python", "Ünïcode", "a, b", "", "excel", None, 7, ["x"]]
+        other_shapes = ['"sql, Python,,go"', '{"main": "sql"}', "null", "12", '["sql"] x', "sql", None]
+        return pick([json.dumps(draw.sample(elements, draw.randint(0, 7)))] * 9 + other_shapes)
 
     def job() -> tuple:
         return pick(titles), pick(departments)
@@ -112,7 +113,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return pick(["BSc", "BSc", "", None]), pick(["North College", "North College", "", None])
 
     def line() -> str | None:
-        fields = {"application_id": key(applications, None, 7), "old_status": pick(statuses), "new_status": pick(statuses)}
+        fields = dict(application_id=key(applications, None, 7), old_status=pick(statuses), new_status=pick(statuses))
         text = json.dumps(fields | {"event_timestamp": date_text()}, ensure_ascii=pick([True, False]))
         broken = [text[:-3], text + " x", f"[{text}]", json.dumps(fields), "null", "", None]
         return pick([text] * 8 + [f" {text} ", text[:-1] + ', "new_status": "Offer"}'] + broken)
@@ -137,7 +138,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "raw_workflow_events": numbered(
             600, lambda: (key(applications, "gone"), pick(statuses), pick(statuses), moment(), moment())
         ),
-        "src_jobs": delivered(25, lambda: (key(jobs, "newjob", "newjob", None, None), *job(), date_text(), job_status())),
+        "src_jobs": delivered(
+            25, lambda: (key(jobs, "newjob", "newjob", None, None), *job(), date_text(), job_status())
+        ),
         "src_candidates": delivered(60, lambda: (key(people[:12], "newcomer", "novice", "novice", None), *profile())),
         "src_education": delivered(120, lambda: (key(people[:5], "newcomer", "gone", None), *degree(), pick(years))),
         "src_applications": delivered(

@@ -107,7 +107,9 @@ def test_similar_candidates_reach_nearly_the_best_similarity(spark, folder):
     assert share_of_best_similarity(sets, queries.approx_similar_candidates(spark, folder).collect()) >= 0.97
 
 
-@pytest.mark.parametrize(("sizes", "vocabulary", "share"), [((1, 8), 20, 0.999999), ((5, 14), 60, 0.93), ((20, 60), 300, 0.9)])
+@pytest.mark.parametrize(
+    ("sizes", "vocabulary", "share"), [((1, 8), 20, 0.999999), ((5, 14), 60, 0.93), ((20, 60), 300, 0.9)]
+)
 def test_nearest_sets_of_any_size(spark, sizes, vocabulary, share):
     draw = random.Random(8)
     sets = {str(no): set(map(str, draw.sample(range(vocabulary), draw.randint(*sizes)))) for no in range(600)}
@@ -131,6 +133,7 @@ def test_overlapping_jobs_are_all_found(spark, medium_dir):
 @pytest.mark.parametrize(("min_similarity", "min_shared"), [(0.5, 3), (0.3, 1), (0.8, 5)])
 def test_overlapping_sets_equal_brute_force(spark, min_similarity, min_shared, as_if_large):
     draw = random.Random(9)
-    members = [(str(no), item) for no in range(90) for item in [0, 100 + no, *draw.choices(range(25), k=draw.randint(1, 50))]]
+    sets = {str(no): [0, 100 + no, *draw.choices(range(25), k=draw.randint(1, 50))] for no in range(90)}
+    members = [(key, item) for key, items in sets.items() for item in items]
     result = overlapping_sets(frame(spark, "id string, item int", members), min_similarity, min_shared)
     assert_rows(result, overlaps(members, min_similarity, min_shared))

@@ -31,7 +31,7 @@ def test_hired_applications_outscore_others_in_the_test_months(spark, medium_dir
 
 def test_hire_predictions_ignore_names_and_later_outcomes(spark, awkward_dir, tmp_path):
     scores = queries.predict_hire(spark, awkward_dir)
-    split = "CASE WHEN apply_date < '2025-06-01' THEN 'train' WHEN apply_date < '2025-08-01' THEN 'test' ELSE 'score' END"
+    split = "if(apply_date < '2025-06-01', 'train', if(apply_date < '2025-08-01', 'test', 'score'))"
     expected = exactly(awkward_dir, f"SELECT application_id, {split}, is_hired FROM " + "{{application_lifecycles}}")
     assert_rows(scores.where(F.col("hire_probability").between(0, 1)).drop("hire_probability"), expected)
 
@@ -149,7 +149,8 @@ def test_identities_join_variants_of_one_person_but_not_strangers(spark, medium_
         "stranger 2": ("Ines", "Duarte", "no.reply@example.com", None, None),
         "blank": (None, None, None, None, None),
     }
-    tables = {name: [tuple(row.values()) for row in read_rows(medium_dir, name)] for name in ("raw_candidates", "raw_education")}
+    names = ("raw_candidates", "raw_education")
+    tables = {name: [tuple(row.values()) for row in read_rows(medium_dir, name)] for name in names}
     stamps = [datetime(2025, 1, day) for day in range(1, 20)]
     tables["raw_candidates"] += [(key, *fields, at, at) for (key, fields), at in zip(planted.items(), stamps)]
     result = queries.match_candidate_identities(spark, write_tables(tmp_path, tables)).collect()
@@ -165,7 +166,10 @@ def test_identities_join_variants_of_one_person_but_not_strangers(spark, medium_
 
 def test_planted_odd_histories_rank_first(spark, tmp_path):
     draw = random.Random(10)
-    usual = {f"a{no}": [("Applied", 0), ("Screening", draw.uniform(2, 4)), ("Rejected", draw.uniform(7, 9))] for no in range(300)}
+    usual = {
+        f"a{no}": [("Applied", 0), ("Screening", draw.uniform(2, 4)), ("Rejected", draw.uniform(7, 9))]
+        for no in range(300)
+    }
     odd = {
         "skips": [("Applied", 0), ("Hired", 3), ("Rejected", 8)],
         "slow": [("Applied", 0), ("Screening", 200), ("Rejected", 205)],
@@ -176,7 +180,9 @@ def test_planted_odd_histories_rank_first(spark, tmp_path):
     start = datetime(2025, 1, 1)
     tables = {
         "raw_applications": [(name, "j", "c", start.date(), None, None) for name in usual | odd],
-        "raw_workflow_events": [(no, a, None, to, start + timedelta(day), None) for no, (a, to, day) in enumerate(steps)],
+        "raw_workflow_events": [
+            (no, name, None, status, start + timedelta(day), None) for no, (name, status, day) in enumerate(steps)
+        ],
     }
     result = queries.score_unusual_histories(spark, write_tables(tmp_path, tables)).orderBy("review_rank").collect()
     assert len(result) == 304 and all(math.isfinite(row.score) for row in result)

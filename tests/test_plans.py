@@ -9,6 +9,15 @@ from hireloom.plans.models import application_rows
 from hireloom.sources.datasets import read_raw
 from tests.running import physical_plan
 
+JOINING_REPORTS = [
+    "time_to_hire",
+    "top_departments",
+    "hiring_funnel",
+    "hired_before_applied",
+    "timeline_anomalies",
+    "candidate_summary",
+]
+
 
 def test_time_to_hire_reads_only_hires_and_only_the_columns_it_needs(spark, small_dir):
     plan = physical_plan(QUERIES["time_to_hire"](spark, small_dir))
@@ -27,9 +36,7 @@ def test_the_application_fact_shuffles_each_input_once_and_events_already_aggreg
     assert re.search(r"Exchange hashpartitioning\(application_id.*\n.*partial_max", plan)
 
 
-@pytest.mark.parametrize(
-    "name", ["time_to_hire", "top_departments", "hiring_funnel", "hired_before_applied", "timeline_anomalies", "candidate_summary"]
-)
+@pytest.mark.parametrize("name", JOINING_REPORTS)
 def test_large_tables_are_never_broadcast_or_crossed(spark, small_dir, name, as_if_large):
     assert not re.search("Broadcast|CartesianProduct|EvalPython", physical_plan(QUERIES[name](spark, small_dir)))
 

@@ -20,7 +20,8 @@ def rows(spark):
     """A third of the rows have the key 'hot', a sixth a null key; times tie often."""
     draw = random.Random(4)
     keys = ["hot", "hot", None, "few", "few", "few"]
-    data = [(draw.choice(keys), draw.choice([None, 1, 2, 2, 3]), n, draw.choice([None, *range(40)])) for n in range(900)]
+    times, values = [None, 1, 2, 2, 3], [None, *range(40)]
+    data = [(draw.choice(keys), draw.choice(times), no, draw.choice(values)) for no in range(900)]
     data = [(f"k{draw.randrange(200)}" if key == "few" else key, *rest) for key, *rest in data]
     return frame(spark, "key string, time int, id int, value int", data)
 
@@ -69,7 +70,8 @@ def test_a_large_table_is_not_shuffled_for_a_small_one(spark):
     large, small = spark.range(100_000).withColumn("double", F.col("id") * 2), spark.range(-2, 3)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
         assert "Exchange hashpartitioning" not in physical_plan(narrowed(large, small, ["id"]))
-        assert_rows(lookup(small, large, "id", "left", spread_by="id"), [(-2, None), (-1, None), (0, 0), (1, 2), (2, 4)])
+        joined = lookup(small, large, "id", "left", spread_by="id")
+        assert_rows(joined, [(-2, None), (-1, None), (0, 0), (1, 2), (2, 4)])
 
 
 def test_top_k_trims_groups_before_the_shuffle(rows):

@@ -40,9 +40,10 @@ def test_csv_tells_missing_fields_from_empty_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_any_text_survives_a_csv_file(spark, tmp_path, line_end):
+@pytest.mark.parametrize("inner_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
+def test_any_text_survives_a_csv_file(spark, tmp_path, line_end, inner_breaks):
     draw = random.Random(5)
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "é", "\U0001f600", "null", "x"]
+    pieces = ['"', ",", "\\", " ", "\t", "\0", "#", "'", "é", "\u2028", "\U0001f600", "null", "x", *inner_breaks]
     records = [[str(no), *("".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in "ab")] for no in range(1500)]
     content = ""
     for record in [["no", "a", "b"], *records]:
@@ -62,7 +63,7 @@ def test_records_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     files = {f"{part}.csv": "n\n" + "".join(f"{part * 500 + n + 1}\n" for n in range(500)) for part in range(3)}
     folder = write_files(tmp_path, files)
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
-        records = read_csv(spark, folder, ["n"], quoted_line_breaks=False)
+        records = read_csv(spark, folder, ["n"])
         lines = read_lines(spark, folder)
     assert records.rdd.getNumPartitions() > 3
     assert_rows(records.select("record_no", "n"), [(n, str(n)) for n in range(1, 1501)])
@@ -72,7 +73,8 @@ def test_records_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
 def test_candidate_files_keep_skills_of_any_shape(spark, tmp_path):
     shapes = [["a", None, 7, "a"], "a,b", {"main": "é"}, 1.5, True, None, []]
     profiles = [{"candidate_id": str(no), "skills": skills, "extra": {"email": 1}} for no, skills in enumerate(shapes)]
-    files = {"a.json": json.dumps(profiles, indent=2), "b.json": '[{"candidate_id": null, "phone": 555}]', "c.json": "[]"}
+    bare = '[{"candidate_id": null, "phone": 555}]'
+    files = {"a.json": json.dumps(profiles, indent=2), "b.json": bare, "c.json": "[]"}
     result = describe_skills(read_candidate_files(spark, write_files(tmp_path, files))).orderBy("record_no").collect()
     assert [json.loads(row.skills) for row in result] == [*shapes, None]
     assert [row.skills_type for row in result] == "array string object number boolean null array null".split()
@@ -103,7 +105,8 @@ def test_damaged_event_lines_are_read_as_python_reads_them(spark):
     draw = random.Random(7)
     seeds = [
         LINE,
-        '{"new_status":"x","application_id":17,"old_status":[1,{"a":true}],"event_timestamp":null,"new_status":"\\u00e9"}',
+        '{"new_status":"x","application_id":17,"old_status":[1,{"a":true}],'
+        '"event_timestamp":null,"new_status":"\\u00e9"}',
         '{"actor":{"new_status":"Queued"},"application_id":"a1","old_status":"","event_timestamp":false}',
     ]
     lines = {*seeds, "", " ", "null", "[]", LINE + LINE, f"{LINE},{LINE}", LINE + "]", LINE.replace('"', "'")}

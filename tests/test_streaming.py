@@ -22,7 +22,7 @@ DAY = date(2025, 1, 10)
 STORED = {
     "raw_jobs": [("j", None, " Data ", None, None, None, None)],
     "raw_candidates": [(name, "Zoë", None, "old@example.com", "555", "[]", None, None) for name in ("c", "quiet")],
-    "raw_applications": [(name, "j", "c", DAY, None, None) for name in "ab"] + [("jobless", "gone", "c", DAY, None, None)],
+    "raw_applications": [(*ids, "c", DAY, None, None) for ids in [("a", "j"), ("b", "j"), ("jobless", "gone")]],
     "raw_workflow_events": [(50, "b", None, "Screening", None, None)],
 }
 
@@ -76,8 +76,16 @@ def stream(spark, layout, tmp_path, monkeypatch):
 def test_the_event_loader_equals_one_batch_load(spark, layout, stream):
     fact = stream(
         "event_loader",
-        [(1, DAY, "a", None, "Hired", "2025-01-09"), (2, DAY, "b", None, "Screening", None), (3, DAY, "b", None, "Offer", "?")],
-        [(4, DAY, "a", "x", "Hired", "Jan 9, 2025"), (5, DAY, "b", None, "Screening", ""), (6, DAY, "z", None, "Hired", "")],
+        [
+            (1, DAY, "a", None, "Hired", "2025-01-09"),
+            (2, DAY, "b", None, "Screening", None),
+            (3, DAY, "b", None, "Offer", "?"),
+        ],
+        [
+            (4, DAY, "a", "x", "Hired", "Jan 9, 2025"),
+            (5, DAY, "b", None, "Screening", ""),
+            (6, DAY, "z", None, "Hired", ""),
+        ],
     )
     expected = [("a", "Hired", True), ("b", "Screening", False), ("jobless", None, False)]
     assert rows_of(fact, "application_id", "current_status", "is_hired_before_applied_anomaly") == expected
@@ -89,11 +97,13 @@ def test_the_event_loader_equals_one_batch_load(spark, layout, stream):
 
 def test_json_lines_files_are_loaded_in_line_order_and_new_applications_are_picked_up(spark, layout, tmp_path):
     def lines(*events):
-        return "".join(json.dumps(dict(zip(SRC_EVENTS.fields, (a, None, status, "2025-02-01")))) + "\n" for a, status in events)
+        records = [(application, None, status, "2025-02-01") for application, status in events]
+        return "".join(json.dumps(dict(zip(SRC_EVENTS.fields, record))) + "\n" for record in records)
 
     inbox = write_files(tmp_path / "inbox", {"day 1.jsonl": lines(("a", "Offer"), ("a", "Hired")) + "cut off\n"})
     run_stream(spark, "event_file_loader", inbox, layout)
-    delivery = write_files(tmp_path / "in", {"applications.csv": "application_id,job_id,candidate_id,apply_date\nn,j,c,\n"})
+    new_application = "application_id,job_id,candidate_id,apply_date\nn,j,c,\n"
+    delivery = write_files(tmp_path / "in", {"applications.csv": new_application})
     ingest(spark, Load(delivery, at(30), ["applications"]), layout)
     write_files(tmp_path / "inbox", {"day 2.jsonl": lines(("a", "Offer"), ("n", "Applied"))})
 
@@ -130,7 +140,9 @@ def test_candidates_follow_their_last_record_but_keep_their_names(stream):
 def test_the_feed_monitor_counts_and_routes_every_line_once(spark, layout, stream):
     line = '{"application_id": "a", "old_status": null, "new_status": null, "event_timestamp": "%s"}'
     counts = stream(
-        "feed_monitor", [(1, DAY, line % "20250110"), (2, DAY, None)], [(3, DAY, line % "TBD"), (4, DAY, "{}"), (5, DAY, "{")]
+        "feed_monitor",
+        [(1, DAY, line % "20250110"), (2, DAY, None)],
+        [(3, DAY, line % "TBD"), (4, DAY, "{}"), (5, DAY, "{")],
     )
     assert_rows(counts, [(DAY, 5, 2, 1, 2, 1)])
     monitor = FeedMonitor(spark, layout.reports)
@@ -175,7 +187,7 @@ def test_offer_outcomes_are_revised_by_late_events_and_by_the_clock(stream):
 def test_stalled_applications_follow_their_latest_event(stream):
     stalled = stream(
         "stalled_applications",
-        [event(no, name, "Applied", at(0)) for no, name in enumerate(["idle", "revived"])] + [event(2, "x", "Offer", at(40))],
+        [event(0, "idle", "Applied", at(0)), event(1, "revived", "Applied", at(0)), event(2, "x", "Offer", at(40))],
         [event(3, "revived", "Offer", at(10)), event(4, "idle", "Rejected", at(-1)), event(5, "done", "Hired", at(0))],
     )
     assert_rows(stalled, [("idle", "Applied", at(0), 40)])
@@ -184,7 +196,8 @@ def test_stalled_applications_follow_their_latest_event(stream):
 def test_a_late_event_joins_two_bursts(stream):
     bursts = stream(
         "status_bursts",
-        [event(no, "a", None, at(0, no)) for no in (0, 10, 60, 70, 100)] + [event(no, "b", "x", at(0)) for no in (1, 2)],
+        [event(minute, "a", None, at(0, minute)) for minute in (0, 10, 60, 70, 100)],
+        [event(1, "b", "Offer", at(0)), event(2, "b", "Offer", at(0))],
         [event(3, "a", None, at(0, 35)), event(4, "c", None, at(0)), event(5, "c", None, None)],
     )
     assert_rows(bursts, [("a", at(0), at(0, 70), 5), ("b", at(0), at(0), 2)])
