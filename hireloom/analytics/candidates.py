@@ -102,7 +102,7 @@ def application_reporting_table(
     people = candidates.select("candidate_id", "first_name", "last_name").join(degrees, "candidate_id", "full")
     wide = fact
     for dimension, key in ((jobs.select("job_id", "title", "department"), "job_id"), (people, "candidate_id")):
-        wide = lookup(wide, dimension, key, "left", spread_by="application_id", skewed_like=applications)
+        wide = lookup(wide, dimension, key, "left", spread_by="application_id", derived_from=applications)
     return wide.select(
         "application_id",
         "job_id",

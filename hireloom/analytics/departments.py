@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.recruiting import clean_department
-from hireloom.operators.skew import lookup
+from hireloom.operators.skew import fits_broadcast, lookup
 
 
 def job_departments(jobs: DataFrame) -> DataFrame:
@@ -27,4 +28,6 @@ def events_with_department(
     """
     application_jobs = applications.select("application_id", "job_id", "apply_date")
     placed = lookup(application_jobs, job_departments(jobs), "job_id", how, spread_by="application_id")
-    return lookup(events, placed, "application_id", how, spread_by="event_id", skewed_like=log)
+    if fits_broadcast(application_jobs):
+        return events.join(F.broadcast(placed), "application_id", how)
+    return lookup(events, placed, "application_id", how, spread_by="event_id", derived_from=log)

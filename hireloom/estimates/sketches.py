@@ -70,18 +70,15 @@ def daily_activity(events: DataFrame) -> DataFrame:
 def active_applications(summaries: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
     """For every date, the estimated applications active in each span of days ending then."""
     age = F.col("age")
-    reaching = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))).withColumn(
-        "activity_date", F.date_add("activity_date", age)
-    )
-    return (
-        calendar(summaries, "activity_date")
-        .join(reaching, "activity_date", "left")
-        .groupBy("activity_date")
+    estimates = (
+        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .groupBy(F.date_add("activity_date", age).alias("activity_date"))
         .agg(
-            or_zero(F.sum(F.when(age == 0, F.col("event_count")))).alias("event_count"),
+            F.sum(F.when(age == 0, F.col("event_count"))).alias("event_count"),
             *[distinct_estimate(F.when(age < days, F.col("sketch"))).alias(f"active_{days}d") for days in spans],
         )
     )
+    return calendar(summaries, "activity_date").join(estimates, "activity_date", "left").fillna(0)
 
 
 def dominant_values(rows: DataFrame, column: str, share: float = 0.005) -> DataFrame:

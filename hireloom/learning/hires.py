@@ -49,8 +49,8 @@ class HoldOut:
 def predict_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
     """Each application's ``hire_probability``, by logistic regression on its job, skills and degree."""
     people = candidate_skills(raw.candidates).join(latest_education(raw.education), "candidate_id", "left")
-    placed = _outcomes_with_job(raw)
-    described = lookup(placed, people, "candidate_id", "left", spread_by="application_id", skewed_like=raw.applications)
+    placed, stored = _outcomes_with_job(raw), raw.applications
+    described = lookup(placed, people, "candidate_id", "left", spread_by="application_id", derived_from=stored)
     skill_count = F.least(F.size(F.coalesce("skills", F.array())), F.lit(SKILL_COUNT_LEVELS))
     predictors = F.concat(
         _job_tokens(),
@@ -107,7 +107,7 @@ def predict_days_to_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
 def _outcomes_with_job(raw: Datasets) -> DataFrame:
     jobs = raw.jobs.select("job_id", "department", F.array_distinct(words("title")).alias("title_words"))
     outcomes = hire_outcomes(on_all_cores(raw.applications, "application_id"), raw.events)
-    placed = lookup(outcomes, jobs, "job_id", "left", spread_by="application_id", skewed_like=raw.applications)
+    placed = lookup(outcomes, jobs, "job_id", "left", spread_by="application_id", derived_from=raw.applications)
     return placed.withColumn("department", clean_department())
 
 

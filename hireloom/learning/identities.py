@@ -48,7 +48,7 @@ def match_identities(candidates: DataFrame, education: DataFrame, min_probabilit
     )
     matched = people.join(best, "candidate_id", "left")
     merged = _merged_profiles(people, candidates)
-    proposals = lookup(matched, merged, "person_id", spread_by="candidate_id", skewed_like=people)
+    proposals = lookup(matched, merged, "person_id", spread_by="candidate_id", derived_from=people)
     return proposals.select(*matched.columns, *NAMES, *CONTACTS, "skills")
 
 

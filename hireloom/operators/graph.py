@@ -6,6 +6,9 @@ with an executor grows with the number of passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,11 @@ from hireloom.session import checkpoint, materialize, measure, shuffle_partition
 
 # Contraction stops once this few edges remain, which one task labels in about a second.
 LAST_TASK_EDGES = 500_000
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 8
 ROWS_PER_PARTITION = 20_000
 
 ITERATION_SETTINGS = {
-    # A fixed partitioning survives checkpoints, so the edges are shuffled once and only flows move.
+    # With a fixed partitioning the edges are shuffled once and only flows move.
     "spark.sql.adaptive.enabled": False,
     # Lets all steps share one compiled class.
     "spark.sql.codegen.useIdInClassName": False,
@@ -59,7 +62,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = lookup(edges, merge.toDF("a", "a_leader"), "a", spread_by="b")
-    moved = lookup(moved, merge.toDF("b", "b_leader"), "b", spread_by="a", skewed_like=edges)
+    moved = lookup(moved, merge.toDF("b", "b_leader"), "b", spread_by="a", derived_from=edges)
     between = moved.where(F.col("a_leader") != F.col("b_leader"))
     return between.select(F.least("a_leader", "b_leader"), F.greatest("a_leader", "b_leader")).toDF("a", "b").distinct()
 
@@ -96,8 +99,11 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     hot = HotKeys.find(edges, ["source"])
     needed = (seeds.count() + edges.count()) // ROWS_PER_PARTITION + 1
     partitions = min(needed, shuffle_partitions(spark))
-    with sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
-        edges = checkpoint(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys))
+    with (
+        sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}),
+        _cached(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys)) as edges,
+        _cached(seeds),
+    ):
         state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")
         first_seeding, seeding = (seeds.selectExpr("node", "seed", "0d", earlier) for earlier in ("seed", "0d"))
         for step in range(1, max_steps + 1):
@@ -109,6 +115,15 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     raise ArithmeticError(f"Propagation did not converge in {max_steps} steps.")
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. Whatever is lost with one is read again from storage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _one_hop_further(state: DataFrame, edges: DataFrame, hot: HotKeys, seeding: DataFrame) -> DataFrame:
     """``state`` holds each node's value so far, and what the last two hops added to it."""
     amounts = ("value", "hop", "earlier_hop")

@@ -102,7 +102,7 @@ def surplus_copies(records: DataFrame, covered: DataFrame, columns: Sequence[str
         "_values",
         "left",
         spread_by=order,
-        skewed_like=records.select(F.struct(*columns).alias("_values")),
+        derived_from=records.select(F.struct(*columns).alias("_values")),
     )
     return counted.where(F.col("_copy_no") > or_zero("copies")).select(*records.columns)
 

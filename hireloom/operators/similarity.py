@@ -27,8 +27,8 @@ EVIDENCE = 3
 def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     """For each non-empty set (id, items), up to ``k`` most similar: (id, other, similarity, rank).
 
-    Of all the sets that contain a given subset of mine, the smallest are sure to be most similar
-    if they share nothing else with me; if one shares more, it is judged under that larger subset.
+    Among the sets that share a given subset with a set, the smallest are the most similar to it,
+    unless one shares more, and then that one is found under the larger subset.
     So an index needs only the k + 1 smallest sets per subset, however common the subset is, and
     the search is exact for small sets. Large sets probe a min-hash sample of their subsets.
     Similarities are always exact, and the work is linear in the number of sets.
@@ -49,7 +49,8 @@ def _likely_partners(sets: DataFrame, k: int) -> DataFrame:
     hashes = F.transform("items", lambda item: F.xxhash64(item))
     sized = sets.select("id", F.size("items").alias("size"), hashes.alias("hashes"))
     is_small = F.col("size") <= SMALL_SET
-    subsets = _all_subsets(sized.where(is_small)).unionByName(_sampled_subsets(sized.where(~is_small)))
+    # Stored, because the planner takes exploded rows for no larger than their source and might broadcast them.
+    subsets = materialize(_all_subsets(sized.where(is_small)).unionByName(_sampled_subsets(sized.where(~is_small))))
 
     member = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
     last_size = F.max(F.when(F.col("place") > k, F.col("size")))
@@ -126,7 +127,7 @@ def overlapping_sets(members: DataFrame, min_similarity: float, min_shared: int)
     sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     reach = members.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
     sized = lookup(members, sizes, "id", spread_by="item")
-    described = lookup(sized, reach, "item", spread_by="id", skewed_like=members)
+    described = lookup(sized, reach, "item", spread_by="id", derived_from=members)
     # An item's room is the number of the set's items from it on to the commonest.
     prefixes = (
         Sequences.of(materialize(described), ["id"], ["rarity", "item"])

@@ -27,6 +27,12 @@ SAMPLES_PER_SLICE = 16
 
 MIN_TASK_BYTES = 128 * 1024
 
+# Narrowing pays only for a table this many times the size of the one with the wanted keys.
+MIN_NARROWING_GAIN = 5
+# A Bloom filter this full lets about 6% of the unwanted rows pass.
+KEYS_PER_FILTER_WORD = 10
+FILTER_WORD_BYTES = 8
+
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A bounded sample for finding hot groups, and how many of its rows stand for one slice.
@@ -61,6 +67,12 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > scan_tasks else rows
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind ``rows``. Unlike the planner's estimate, joins don't inflate it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
@@ -111,31 +123,57 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Names,
-    skewed_like: DataFrame | None = None,
+    derived_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with one row, or few, per key: inner, left, semi or anti.
 
-    A dimension within the broadcast limit is broadcast. Failing that, facts within the limit first
-    narrow the dimension, which is then scanned but not shuffled whole. If both are large, the rows
-    of hot keys are spread over shards by ``spread_by``, columns that vary within a key.
+    A dimension within the broadcast limit is broadcast. One that is far larger than the facts is
+    first narrowed to their keys. If the facts are large too, the rows of their hot keys are spread
+    over shards by ``spread_by``, columns that vary within a key.
 
-    ``skewed_like`` is a cheaper frame with the same hot keys, such as the table behind ``facts``.
+    ``derived_from`` is a cheaper frame with all the facts' keys in similar numbers, such as the
+    stored table behind them. It is examined in their place.
     """
     keys = _names(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if fits_broadcast(facts):
-        return facts.join(dimension if how == "inner" else narrowed(dimension, facts, keys), keys, how)
-    hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys)
+    origin = facts if derived_from is None else derived_from
+    dimension = narrowed(dimension, origin, keys)
+    hot = HotKeys(tuple(keys)) if fits_broadcast(facts) else HotKeys.find(origin, keys)
     return hot.scatter(facts, spread_by).join(hot.replicate(dimension), hot.join_keys, how).drop("_shard")
 
 
 def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``large`` ready to be joined with ``wanted``: cut to its keys, if those are few enough to broadcast."""
+    """``large`` without most rows whose key isn't in ``wanted``, so that a join needn't shuffle it whole.
+
+    Few keys are broadcast as they are, more as a Bloom filter of bounded size. If there are too many
+    even for that, ``large`` comes back unchanged. No row with a wanted key is ever dropped.
+    """
     wanted_keys = wanted.select(*keys)
-    if fits_broadcast(large) or not fits_broadcast(wanted_keys):
+    if fits_broadcast(large) or _scanned_bytes(large) < MIN_NARROWING_GAIN * _scanned_bytes(wanted):
         return large
-    return large.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    if fits_broadcast(wanted_keys):
+        return large.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    words = wanted_keys.count() // KEYS_PER_FILTER_WORD + 1
+    if words * FILTER_WORD_BYTES > _sql_settings(large).autoBroadcastJoinThreshold():
+        return large
+    return _bloom_filtered(large, wanted_keys, words)
+
+
+def _bloom_filtered(large: DataFrame, wanted_keys: DataFrame, words: int) -> DataFrame:
+    """A key sets three bits in one of ``words`` 64-bit words, and the words are broadcast as a table."""
+    hashed = F.xxhash64(*wanted_keys.columns)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    one = F.lit(1).cast("bigint")
+    first, second, third = (F.call_function("shiftleft", one, _six_bits(hashed, group)) for group in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = large.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*large.columns)
+
+
+def _six_bits(hashed: Column, group: int) -> Column:
+    return F.shiftright(hashed, 6 * group).bitwiseAND(63).cast("int")
 
 
 def _names(columns: Names) -> list[str]:

@@ -44,15 +44,22 @@ class Load:
     """Raise RejectedRecords before writing anything, in place of quarantining."""
 
 
+@dataclass(frozen=True)
+class RecordCounts:
+    """What screening found in one source. A load logs it and saves it with the table."""
+
+    read: int
+    rejected: int
+    unreadable_dates: int
+
+
 @dataclass(frozen=True)
 class ScreenedSource:
-    """A source's records with their verdicts, and what screening counted."""
+    """A source's records with their verdicts."""
 
     name: str
     records: DataFrame
-    records_read: int
-    records_rejected: int
-    unreadable_dates: int
+    counts: RecordCounts
 
 
 @dataclass(frozen=True)
@@ -62,9 +69,7 @@ class LoadedTable:
     table_name: str
     before: DataFrame
     after: DataFrame
-    records_read: int
-    records_rejected: int
-    unreadable_dates: int
+    counts: RecordCounts
 
 
 def raw_table(spark: SparkSession, layout: Layout, name: str) -> Table:
@@ -129,7 +134,7 @@ def load_report(loaded: dict[str, LoadedTable]) -> DataFrame:
     def account(table: LoadedTable) -> DataFrame:
         states = stack("state", {"before": table.before.select(), "after": table.after.select()})
         before, after = (F.count_if(F.col("state") == state) for state in ("before", "after"))
-        read, rejected = (F.lit(count).cast("bigint") for count in (table.records_read, table.records_rejected))
+        read, rejected = (F.lit(count).cast("bigint") for count in (table.counts.read, table.counts.rejected))
         return states.agg(
             before.alias("rows_before"),
             read.alias("records_read"),
@@ -170,35 +175,36 @@ def _run(
     if unknown := set(load.sources) - set(SOURCES):
         raise ValueError(f"Unknown source(s): {', '.join(sorted(unknown))}.")
     names = [name for name in SOURCES if name in load.sources]
-    stored = stored_raw(spark, layout)
-    delivery = read_delivery(spark, load.delivery, names)
+    tables = {name: raw_table(spark, layout, name) for name in SOURCES}
+    # Everything is derived from these states, so a commit fails if another writer has come between.
+    bases = {name: table.current() for name, table in tables.items()}
+    stored = Datasets(lambda name: tables[name].read(bases[name]))
 
     def write(source: ScreenedSource) -> Version:
-        if source.records_rejected:
+        if source.counts.rejected:
             source_quarantine(spark, layout.quarantine, source.name).add(screening.rejected(source.records))
-        return _stage_changes(raw_table(spark, layout, source.name), stored[source.name], source, load.load_time)
+        return _stage_changes(tables[source.name], bases[source.name], source, load.load_time)
 
     with scratch_folder(spark):
-        sources = _screen_sources(spark, stored, delivery, names, load.strict)
-        _begin(spark, load, layout, load_no)
+        sources = _screen_sources(spark, stored, read_delivery(spark, load.delivery, names), names, load.strict)
+        _record_load(spark, load, layout, load_no)
+        missing = [name for name, base in bases.items() if base.number == 0]
+        bases |= {name: tables[name].commit(bases[name]) for name in missing}
         staged = concurrently(spark, write, sources)
 
     loaded = {}
     for source, version in zip(sources, staged):
         if before_commit:
             before_commit(source.name)
-        table = raw_table(spark, layout, source.name)
-        counts = {name: getattr(source, name) for name in ("records_read", "records_rejected", "unreadable_dates")}
-        table.commit(version, load_no=load_no, **counts)
-        loaded[source.name] = LoadedTable(table.spec.name, stored[source.name], table.read(), **counts)
-        log.info("Loaded %s: %s", table.spec.name, counts)
+        table = tables[source.name]
+        table.commit(version, load_no=load_no, records=asdict(source.counts))
+        loaded[source.name] = LoadedTable(table.spec.name, stored[source.name], table.read(), source.counts)
+        log.info("Loaded %s: %d record(s), %d rejected", table.spec.name, source.counts.read, source.counts.rejected)
     return loaded
 
 
-def _begin(spark: SparkSession, load: Load, layout: Layout, load_no: int) -> None:
-    """Create the missing raw tables and put the load on record, unless it is being resumed."""
-    for name in SOURCES:
-        raw_table(spark, layout, name).create()
+def _record_load(spark: SparkSession, load: Load, layout: Layout, load_no: int) -> None:
+    """Put the load on storage, unless it is being resumed from there."""
     loads = _loads(spark, layout)
     if len(loads) < load_no:
         delivery = Location(spark, load.delivery).absolute()
@@ -212,28 +218,23 @@ def _screen_sources(
 
     def screen(name: str) -> ScreenedSource:
         records = materialize(screening.screen(name, stored, delivery))
-        counts = measure(
-            records,
-            records_read=F.count("*"),
-            records_rejected=F.count("reason"),
-            unreadable_dates=F.count_if(screening.has_unreadable_date(name)),
-        )
-        return ScreenedSource(name, records, **counts)
+        unreadable = F.count_if(screening.has_unreadable_date(name))
+        counts = measure(records, read=F.count("*"), rejected=F.count("reason"), unreadable_dates=unreadable)
+        if counts["unreadable_dates"]:
+            log.warning("%d unreadable date(s) in %s are read as null", counts["unreadable_dates"], name)
+        return ScreenedSource(name, records, RecordCounts(**counts))
 
     sources = concurrently(spark, screen, names)
-    for source in sources:
-        if source.unreadable_dates:
-            log.warning("%d unreadable date(s) in %s are read as null", source.unreadable_dates, source.name)
-    rejections = [f"{source.records_rejected} in {source.name}" for source in sources if source.records_rejected]
+    rejections = [f"{source.counts.rejected} in {source.name}" for source in sources if source.counts.rejected]
     if strict and rejections:
         raise RejectedRecords(f"The delivery has bad records: {', '.join(rejections)}.")
     return sources
 
 
-def _stage_changes(table: Table, stored: DataFrame, source: ScreenedSource, at: datetime) -> Version:
-    records = screening.accepted(source.name, source.records)
+def _stage_changes(table: Table, base: Version, source: ScreenedSource, at: datetime) -> Version:
+    stored, records = table.read(base), screening.accepted(source.name, source.records)
     if source.name == "education":
-        return table.stage_append(raw_rows.added_education(stored, records, at))
+        return table.stage_append(raw_rows.added_education(stored, records, at), base)
     if source.name == "workflow_events":
-        return table.stage_append(raw_rows.added_events(stored, records, at))
-    return table.stage_patch(raw_rows.upserted_records(stored, records, table.spec, at))
+        return table.stage_append(raw_rows.added_events(stored, records, at), base)
+    return table.stage_patch(raw_rows.upserted_records(stored, records, table.spec, at), base)

@@ -110,7 +110,7 @@ def _screen_applications(stored: Datasets, delivery: Datasets) -> DataFrame:
         unknown_job=is_insert & ~F.col("_in_jobs"),
         unknown_candidate=is_insert & ~F.col("_in_candidates"),
     )
-    placed = lookup(flagged, presence, "application_id", "left", spread_by="record_no", skewed_like=records)
+    placed = lookup(flagged, presence, "application_id", "left", spread_by="record_no", derived_from=records)
     return placed.select(*records.columns, reason.alias("reason"))
 
 

@@ -26,6 +26,7 @@ from hireloom.schemas import TableSpec
 from hireloom.session import sql_settings, write_parquet
 from hireloom.sources.storage import Journal, Location
 
+MAX_PARTS = 32
 MAX_PATCHES = 8
 # Patches are folded into the whole table only once they reach this share of its size.
 REWRITE_SHARE = 0.25
@@ -118,8 +119,7 @@ class Table:
 
     def recreate(self, rows: DataFrame) -> None:
         """Like ``replace``, but the table also takes on the columns of this object's spec."""
-        version = replace(self.current(), columns=self.spec.columns, patches=[], defaults={})
-        self.commit(replace(version, parts=[self._write(version, rows)]))
+        self.commit(self.stage_replace(rows, replace(self.current(), columns=self.spec.columns, defaults={})))
 
     def patch(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows by key, writing only those rows. ``rows`` has one per key."""
@@ -142,25 +142,30 @@ class Table:
         self.commit(replace(version, columns=columns, defaults=defaults))
         return True
 
-    def stage_append(self, rows: DataFrame) -> Version:
-        version = self.current()
-        return replace(version, parts=[*version.parts, self._write(version, rows)])
+    def stage_append(self, rows: DataFrame, base: Version | None = None) -> Version:
+        """Write the files of an ``append`` without committing. ``base`` is the state ``rows`` were derived from."""
+        version = base or self.current()
+        version = replace(version, parts=[*version.parts, self._write(version, rows)])
+        return self._with_fewer_parts(version) if len(version.parts) > MAX_PARTS else version
 
-    def stage_replace(self, rows: DataFrame) -> Version:
-        version = self.current()
+    def stage_replace(self, rows: DataFrame, base: Version | None = None) -> Version:
+        """Write the files of a ``replace`` without committing."""
+        version = base or self.current()
         return replace(version, parts=[self._write(version, rows)], patches=[])
 
-    def stage_patch(self, rows: DataFrame) -> Version:
-        version = self.current()
+    def stage_patch(self, rows: DataFrame, base: Version | None = None) -> Version:
+        """Write the files of a ``patch`` without committing."""
+        version = base or self.current()
         if not version.parts:
-            return self.stage_replace(rows)
+            return self.stage_replace(rows, version)
         version = replace(version, patches=[*version.patches, self._write(version, rows)])
-        return self._compacted(version) if len(version.patches) > MAX_PATCHES else version
+        return self._with_fewer_patches(version) if len(version.patches) > MAX_PATCHES else version
 
-    def commit(self, staged: Version, **notes: Any) -> None:
-        """Show readers a staged state. Raises FileExistsError if the table changed since staging."""
+    def commit(self, staged: Version, **notes: Any) -> Version:
+        """Show readers a staged state. Raises FileExistsError if the table has changed since its base."""
         version = replace(staged, number=staged.number + 1, notes=staged.notes | notes)
         self._versions.write(version.number, asdict(version))
+        return version
 
     def _create_over(self, parts: list[str], patches: list[str]) -> Table:
         if not self.exists():
@@ -168,14 +173,20 @@ class Table:
             self.commit(replace(self.current(), parts=parts, patches=patches))
         return self
 
-    def _compacted(self, version: Version) -> Version:
-        def size(folders: list[str]) -> int:
-            return sum(Location(self.spark, self._path(folder)).size() for folder in folders)
+    def _with_fewer_parts(self, version: Version) -> Version:
+        """Merge the smaller half of the parts, so that frequent small appends don't slow readers down."""
+        smaller = sorted(version.parts, key=self._size)[: len(version.parts) // 2]
+        merged = self._write(version, self._scan(version, smaller))
+        return replace(version, parts=[part for part in version.parts if part not in smaller] + [merged])
 
-        if size(version.patches) >= REWRITE_SHARE * size(version.parts):
-            return replace(version, parts=[self._write(version, self.read(version))], patches=[])
+    def _with_fewer_patches(self, version: Version) -> Version:
+        if sum(map(self._size, version.patches)) >= REWRITE_SHARE * sum(map(self._size, version.parts)):
+            return self.stage_replace(self.read(version), version)
         return replace(version, patches=[self._write(version, self._latest_patched_rows(version))])
 
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, self._path(folder)).size()
+
     def _latest_patched_rows(self, version: Version) -> DataFrame:
         layers = [self._scan(version, [patch]) for patch in version.patches]
         if len(layers) == 1:

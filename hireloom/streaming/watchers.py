@@ -96,7 +96,7 @@ class OfferOutcomes(StreamJob):
         clock = _advanced_clock(outcomes, batch)
         is_overdue = F.lit(clock) - epoch_micros("offered_at") > self.window_micros
 
-        revised = self._decisions(_rows_named_by(kept.read(), news).unionByName(news))
+        revised = self._decisions(kept.read(), news)
         lapsed = _rows_named_by(outcomes.read().where((F.col("outcome") == "pending") & is_overdue), news, "left_anti")
         outcome = F.when(F.col("decided_at").isNotNull(), F.col("outcome")).when(is_overdue, "expired")
         changed = revised.unionByName(lapsed).withColumn("outcome", outcome.otherwise("pending"))
@@ -107,13 +107,15 @@ class OfferOutcomes(StreamJob):
     def result(self) -> DataFrame:
         return self.table(OFFER_OUTCOMES).read()
 
-    def _decisions(self, events: DataFrame) -> DataFrame:
+    def _decisions(self, kept: DataFrame, news: DataFrame) -> DataFrame:
+        """The first offer and its timely decision, if any, of each application that ``news`` name."""
+        events = _rows_named_by(kept, news).unionByName(news)
         first_offer = F.min("event_timestamp").alias("offered_at")
         offers = events.where(moved_to(OFFER)).groupBy("application_id").agg(first_offer)
         in_time = elapsed_micros("offered_at", "event_timestamp").between(0, self.window_micros)
         first = F.min(F.when(moved_to(*FINAL_STATUSES) & in_time, _status_change()))
         return (
-            lookup(events, offers, "application_id", spread_by="event_id")
+            lookup(events, offers, "application_id", spread_by="event_id", derived_from=kept.unionByName(news))
             .groupBy("application_id", "offered_at")
             .agg(first["new_status"].alias("outcome"), first["event_timestamp"].alias("decided_at"))
         )

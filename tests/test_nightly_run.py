@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from hireloom.operators.constraints import RejectedRecords
+from hireloom.plans import screening
 from hireloom.plans.ingest import (
     ALL_SOURCES,
     Load,
@@ -133,7 +134,7 @@ def test_bad_records_fail_a_strict_load_and_are_otherwise_quarantined_once(spark
     with caplog.at_level(logging.WARNING):
         loaded = ingest(spark, Load(delivery, FIRST), layout)
     assert "2 unreadable date(s) in workflow_events" in caplog.text
-    assert [table.unreadable_dates for table in loaded.values()] == [1, 0, 0, 0, 2]
+    assert [table.counts.unreadable_dates for table in loaded.values()] == [1, 0, 0, 0, 2]
     assert rows_of(load_report(loaded))[-1] == ("raw_workflow_events", 0, 11, 1, 9, 1, 9)
 
     ingest(spark, Load(delivery, SECOND, ["education", "workflow_events"]), layout)
@@ -153,7 +154,7 @@ def test_a_load_stopped_before_each_commit_in_turn_ends_like_an_unbroken_one(spa
         def commit_or_stop(table, *arguments, doomed=raw_table(spark, layout, name).location, **notes):
             if table.location == doomed:
                 raise Stop
-            commit(table, *arguments, **notes)
+            return commit(table, *arguments, **notes)
 
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(Table, "commit", commit_or_stop)
@@ -167,6 +168,20 @@ def test_a_load_stopped_before_each_commit_in_turn_ends_like_an_unbroken_one(spa
         assert_rows(*[source_quarantine(spark, each.quarantine, name).read() for each in (layout, unbroken)])
 
 
+def test_a_load_fails_if_another_writer_changed_its_table_meanwhile(spark, awkward_dir, monkeypatch):
+    layout = trial_installation(spark, awkward_dir)
+    jobs, screen = raw_table(spark, layout, "jobs"), screening.screen
+
+    def screen_while_another_writes(*arguments):
+        jobs.replace(jobs.read().where("job_id = 'j0'"))
+        return screen(*arguments)
+
+    monkeypatch.setattr(screening, "screen", screen_while_another_writes)
+    with pytest.raises(FileExistsError):
+        ingest(spark, Load(awkward_dir, FIRST, ["jobs"]), layout)
+    assert jobs.read().count() == 1
+
+
 def test_validation_puts_every_record_on_exactly_one_side(spark, awkward_dir, tmp_path):
     stored, delivery = read_raw(spark, awkward_dir), read_delivery(spark, awkward_dir)
     sides = str(tmp_path / "accepted"), str(tmp_path / "rejected")

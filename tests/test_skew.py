@@ -74,6 +74,13 @@ def test_a_large_table_is_not_shuffled_for_a_small_one(spark):
         assert_rows(joined, [(-2, None), (-1, None), (0, 0), (1, 2), (2, 4)])
 
 
+def test_keys_too_many_to_broadcast_still_narrow_a_large_table(spark):
+    large, wanted = spark.range(200_000), spark.range(0, 200_000, 40)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 5000}):
+        kept = {row.id for row in narrowed(large, wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 200_000, 40)) and len(kept) < 20_000
+
+
 def test_top_k_trims_groups_before_the_shuffle(rows):
     assert "3, Partial" in physical_plan(top_k(rows, ["key"], ["id"], 3, "rank"))
 
