@@ -14,20 +14,17 @@ def job_departments(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_id", clean_department())
 
 
-def with_department(applications: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The applications that have a job, with its department."""
-    return lookup(applications, job_departments(jobs), "job_id", spread_by="application_id")
+def with_department(applications: DataFrame, jobs: DataFrame, how: str = "inner") -> DataFrame:
+    """The applications that have a job, with its department; with 'left', the others too."""
+    return lookup(applications, job_departments(jobs), "job_id", how, spread_by="application_id")
 
 
 def events_with_department(
-    events: DataFrame, applications: DataFrame, jobs: DataFrame, how: str = "inner", log: DataFrame | None = None
+    events: DataFrame, applications: DataFrame, jobs: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Events with their application's ``job_id`` and ``apply_date``, and that job's department.
-
-    If ``events`` is costly to compute, ``log`` is the stored table behind it.
-    """
-    application_jobs = applications.select("application_id", "job_id", "apply_date")
-    placed = lookup(application_jobs, job_departments(jobs), "job_id", how, spread_by="application_id")
-    if fits_broadcast(application_jobs):
+    """Events with their application's ``job_id`` and ``apply_date``, and that job's department."""
+    applications = applications.select("application_id", "job_id", "apply_date")
+    placed = with_department(applications, jobs, how)
+    if fits_broadcast(applications):
         return events.join(F.broadcast(placed), "application_id", how)
-    return lookup(events, placed, "application_id", how, spread_by="event_id", derived_from=log)
+    return lookup(events, placed, "application_id", how, spread_by="event_id")

@@ -5,20 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.analytics.departments import events_with_department
+from hireloom.analytics.departments import with_department
 from hireloom.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros
 from hireloom.functions.recruiting import is_complete_event
 from hireloom.operators.ranking import exact_median
-from hireloom.operators.sequences import Sequences, following, length, position, previous
+from hireloom.operators.sequences import SequenceFunction, Sequences, first, following, length, position, previous
 from hireloom.session import checkpoint, materialize, measure
 
+HISTORY_ORDER = ("event_timestamp", "event_id")
 # Ten seconds: a year has about three million of them, and each has ten million microseconds.
 MEDIAN_BUCKET_MICROS = 10_000_000
 
 
 def histories(events: DataFrame) -> Sequences:
     """Each application's events that have a new status and a time, by time and then arrival."""
-    return Sequences.of(events.where(is_complete_event()), ["application_id"], ["event_timestamp", "event_id"])
+    return Sequences.of(events.where(is_complete_event()), ["application_id"], HISTORY_ORDER)
+
+
+def placed_histories(
+    jobs: DataFrame, applications: DataFrame, events: DataFrame, **functions: SequenceFunction
+) -> DataFrame:
+    """``histories`` with the given functions added, and ``department`` and ``apply_date`` where known.
+
+    Each application enters its own history as an untimed first row that the others copy from, so
+    the events are shuffled once for the window and not again for a join.
+    """
+    openers = with_department(applications, jobs, "left").select("application_id", "department", "apply_date")
+    rows = events.where(is_complete_event()).unionByName(openers, allowMissingColumns=True)
+    sequences = Sequences.of(rows, ["application_id"], HISTORY_ORDER, derived_from=events)
+    placed = sequences.add(department=first("department"), apply_date=first("apply_date"), **functions)
+    return placed.rows.where(F.col("event_timestamp").isNotNull())
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
@@ -50,9 +66,9 @@ def status_periods(events: DataFrame) -> DataFrame:
 
 def time_in_status(jobs: DataFrame, applications: DataFrame, events: DataFrame) -> DataFrame:
     """Per department and status: open and closed stays, and the mean and exact median hours of the closed."""
-    ended = histories(events).add(ended_at=following("event_timestamp")).rows
+    ended = placed_histories(jobs, applications, events, ended_at=following("event_timestamp"))
     stays = materialize(
-        events_with_department(ended, applications, jobs, log=events).select(
+        ended.where(F.col("department").isNotNull()).select(
             "event_id",
             "department",
             F.col("new_status").alias("status"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hireloom.analytics.departments import events_with_department, with_department
 from hireloom.functions.dates import midnight, month_start
-from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import before_apply_date, is_complete_event
 from hireloom.operators.frames import calendar, stack
 from hireloom.session import concurrently

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.analytics.departments import events_with_department
-from hireloom.analytics.statuses import histories
+from hireloom.analytics.statuses import placed_histories
 from hireloom.functions.dates import MICROS_PER_HOUR, elapsed_micros, midnight
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import UNKNOWN_DEPARTMENT
@@ -48,11 +47,11 @@ def score_histories(jobs: DataFrame, applications: DataFrame, events: DataFrame)
 
 def _steps(jobs: DataFrame, applications: DataFrame, events: DataFrame) -> DataFrame:
     """Each application's distinct steps, so that one that loops forever can't make its loop look normal."""
-    chained = histories(events).add(from_status=previous("new_status"), since=previous("event_timestamp")).rows
+    earlier = {"from_status": previous("new_status"), "since": previous("event_timestamp")}
     hours = elapsed_micros(F.coalesce("since", midnight("apply_date")), "event_timestamp") / MICROS_PER_HOUR
     wait = F.when(hours < 0, -1).otherwise(or_zero(_doublings(hours)))
     return (
-        events_with_department(chained, applications, jobs, "left", log=events)
+        placed_histories(jobs, applications, events, **earlier)
         .fillna({"department": UNKNOWN_DEPARTMENT, "from_status": START})
         .withColumns({"to_status": F.col("new_status"), "wait": wait})
         .groupBy("application_id", *STEP)

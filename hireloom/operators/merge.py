@@ -12,6 +12,10 @@ from hireloom.functions.numbers import or_zero
 from hireloom.operators.sequences import Sequences, position
 from hireloom.operators.skew import fits_broadcast, lookup, narrowed
 from hireloom.schemas import TIME, TableSpec
+from hireloom.session import measure
+
+# Gaps may use up half of the positive 64-bit ids.
+MAX_SHIFTED_ID = 2**62
 
 
 def time_literal(moment: datetime) -> Column:
@@ -107,15 +111,18 @@ def surplus_copies(records: DataFrame, covered: DataFrame, columns: Sequence[str
     return counted.where(F.col("_copy_no") > or_zero("copies")).select(*records.columns)
 
 
-def surrogate_key(stored: DataFrame, id_column: str, records: DataFrame, order: str) -> Column:
-    """New ids for ``records``: positive, above all stored ones, and rising with the unique ``order``.
+def with_new_ids(added: DataFrame, id_column: str, order: str, *, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Give ``added``, which are rows of ``source``, positive ids above all stored ones that rise with ``order``.
 
-    Ids are the order shifted by a constant. They have gaps, but need no global sort and come out
-    the same when a task is retried.
+    Ids are the unique ``order`` shifted by a constant. They have gaps, but need no sort and come out
+    the same when a task is retried. Only if that would overflow are the rows numbered one by one.
     """
-    bounds = stored.select(F.col(id_column).alias("id")).unionByName(
-        records.select(F.col(order).alias("position")), allowMissingColumns=True
+    numbers = stored.select(F.col(id_column).alias("id")).unionByName(
+        source.select(F.col(order).alias("place")), allowMissingColumns=True
     )
-    highest_id, lowest_position = bounds.agg(F.max("id"), F.min("position")).first()
-    first_id = max(highest_id or 0, 0) + 1
-    return F.col(order) - F.lit(lowest_position or 0).cast("bigint") + first_id
+    bounds = measure(numbers, last_id=F.max("id"), lowest=F.min("place"), highest=F.max("place"))
+    last_id, lowest, highest = max(bounds["last_id"] or 0, 0), bounds["lowest"] or 0, bounds["highest"] or 0
+    if last_id + highest - lowest < MAX_SHIFTED_ID:
+        return added.withColumn(id_column, F.col(order) - F.lit(lowest).cast("bigint") + (last_id + 1))
+    numbered = Sequences.of(added.withColumn("_all", F.lit(0)), ["_all"], [order]).add(_no=position()).rows
+    return numbered.withColumn(id_column, F.col("_no") + last_id).drop("_all", "_no")

@@ -90,9 +90,14 @@ class Sequences:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Group and order ``rows``. ``order`` sorts ascending, nulls first, and must leave no ties."""
-        cuts, most_cuts = _cut_points(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], derived_from: DataFrame | None = None
+    ) -> Sequences:
+        """Group and order ``rows``. ``order`` sorts ascending, nulls first, and must leave no ties.
+
+        ``derived_from`` is a cheaper frame with the same long groups, which is sampled in place of ``rows``.
+        """
+        cuts, most_cuts = _cut_points(rows if derived_from is None else derived_from, keys, order)
         if not most_cuts:
             return cls(rows, tuple(keys), tuple(order), sliced=False)
         rows = rows.withColumn("_group", F.xxhash64(*keys)).join(F.broadcast(cuts), "_group", "left")

@@ -11,10 +11,10 @@ from hireloom.operators.merge import (
     collapse,
     count_copies,
     surplus_copies,
-    surrogate_key,
     time_literal,
     unseen,
     upserted_rows,
+    with_new_ids,
 )
 from hireloom.operators.skew import narrowed
 from hireloom.schemas import EVENT_IDENTITY, SRC_EVENTS, TableSpec
@@ -31,9 +31,8 @@ def upserted_records(stored: DataFrame, records: DataFrame, spec: TableSpec, at:
 def added_education(stored: DataFrame, records: DataFrame, at: datetime) -> DataFrame:
     """Degree records beyond those stored. They have no key, so equal rows are matched by number."""
     covered = count_copies(narrowed(stored, records, ["candidate_id"]), EDUCATION_VALUES)
-    education_id = surrogate_key(stored, "education_id", records, "record_no")
-    added = surplus_copies(records, covered, EDUCATION_VALUES, "record_no")
-    return added.withColumns({"education_id": education_id, "created_at": time_literal(at)})
+    added = surplus_copies(records, covered, EDUCATION_VALUES, "record_no").withColumn("created_at", time_literal(at))
+    return with_new_ids(added, "education_id", "record_no", stored=stored, source=records)
 
 
 def added_events(stored: DataFrame, records: DataFrame, at: datetime, covered: DataFrame | None = None) -> DataFrame:
@@ -47,8 +46,8 @@ def added_events(stored: DataFrame, records: DataFrame, at: datetime, covered: D
         covered = incomplete_copies(stored)
     complete = unseen(stored, records.where(is_complete_event()), EVENT_IDENTITY, "record_no")
     incomplete = surplus_copies(records.where(~is_complete_event()), covered, SRC_EVENTS.fields, "record_no")
-    event_id = surrogate_key(stored, "event_id", records, "record_no")
-    return complete.unionByName(incomplete).withColumns({"event_id": event_id, "created_at": time_literal(at)})
+    added = complete.unionByName(incomplete).withColumn("created_at", time_literal(at))
+    return with_new_ids(added, "event_id", "record_no", stored=stored, source=records)
 
 
 def incomplete_copies(events: DataFrame) -> DataFrame:

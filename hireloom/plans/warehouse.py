@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.recruiting import is_complete_event
-from hireloom.operators.merge import surrogate_key, time_literal, unseen, upsert
+from hireloom.operators.merge import time_literal, unseen, upsert, with_new_ids
 from hireloom.plans import models
 from hireloom.schemas import (
     ANOMALY_FLAG,
@@ -78,8 +78,8 @@ class Warehouse:
         stored = fact.read()
         events, progress = _since_last_refresh(raw.events, fact.notes)
         added = unseen(stored, events.where(is_complete_event()).drop("created_at"), EVENT_IDENTITY, "event_id")
-        event_id = surrogate_key(stored, "event_id", events, "event_id")
-        fact.append(added.withColumns({"event_id": event_id, "created_at": time_literal(at)}), **progress)
+        numbered = with_new_ids(added, "event_id", "event_id", stored=stored, source=events)
+        fact.append(numbered.withColumn("created_at", time_literal(at)), **progress)
         return fact.read()
 
     @staticmethod

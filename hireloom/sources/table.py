@@ -105,8 +105,9 @@ class Table:
         if not version.parts:
             return stored
         (column,) = version.partition_by
-        named = [value for (value,) in rows.select(column).distinct().collect()]
-        dated = F.col(column).isin([value for value in named if value is not None])
+        day = F.unix_date(column)
+        named = [value for (value,) in rows.select(day).distinct().collect()]
+        dated = day.isin([value for value in named if value is not None])
         return stored.where(dated | F.col(column).isNull() if None in named else dated)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:

@@ -10,23 +10,32 @@ from pyspark.sql import SparkSession
 from tests import made_up
 from tests.running import large_table_paths
 
+# These only shorten the start-up of many tiny jobs.
+QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session that starts small jobs quickly. It isn't in UTC, since no result may depend on the zone."""
-    home = tmp_path_factory.mktemp("session")
+    """A local session. It isn't in UTC, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.warehouse.dir", str(home))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

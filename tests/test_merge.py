@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hireloom.operators import merge
 from hireloom.schemas import TIME, TableSpec, text
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.made_up import frame
 
 SPEC = TableSpec(
@@ -49,8 +50,16 @@ def test_surplus_copies_skips_as_many_as_are_stored(spark):
     assert_rows(added, [(9, None), (3, ""), (4, "")])
 
 
-def test_surrogate_keys_are_positive_rising_and_above_the_stored(spark):
-    records = frame(spark, "no bigint", [(-5,), (2**40,)])
-    for stored_ids, first_id in ([], 1), ([(-9,)], 1), ([(2**33,), (4,)], 2**33 + 1):
-        key = merge.surrogate_key(frame(spark, "id bigint", stored_ids), "id", records, "no")
-        assert rows_of(records.select("no", key)) == [(-5, first_id), (2**40, first_id + 2**40 + 5)]
+@pytest.mark.parametrize(
+    ("stored_ids", "places", "new_ids"),
+    [
+        ([], [-5, 2**40], [1, 2**40 + 6]),
+        ([-9], [-5, 2**40], [1, 2**40 + 6]),
+        ([2**33, 4], [-5, 2**40], [2**33 + 1, 2**33 + 2**40 + 6]),
+        ([7], [-(2**63), 0, 2**63 - 1], [8, 9, 10]),
+        ([2**63 - 3], [1, 1000], [2**63 - 2, 2**63 - 1]),
+    ],
+)
+def test_new_ids_are_positive_rising_and_above_the_stored(spark, stored_ids, places, new_ids):
+    stored, records = frame(spark, "id bigint", [*zip(stored_ids)]), frame(spark, "no bigint", [*zip(places)])
+    assert_rows(merge.with_new_ids(records, "id", "no", stored=stored, source=records), zip(places, new_ids))
