@@ -20,7 +20,7 @@ from hireloom.session import open_session, scratch_folder
 from hireloom.sources.database import Database
 from hireloom.sources.files import UnreadableSource
 from hireloom.sources.table import Table
-from hireloom.streaming.launch import STREAMS, run_stream
+from hireloom.streaming.launch import STREAMS, Inbox, run_stream
 
 log = logging.getLogger("hireloom")
 
@@ -81,8 +81,8 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """process the files that have arrived in a folder"""
-    result = run_stream(spark, arguments.name, arguments.inbox, arguments.root, arguments.every, arguments.batch_files)
-    _deliver(result, arguments)
+    inbox = Inbox(arguments.inbox, arguments.source_files, arguments.batch_files)
+    _deliver(run_stream(spark, arguments.name, inbox, arguments.root, arguments.every), arguments)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -94,7 +94,9 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.output:
+    if arguments.explain:
+        result.explain("formatted")
+    elif arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.show, truncate=60)
@@ -108,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     root.add_argument("--root", required=True, type=Layout.under, help="the installation's folder")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the whole result as Parquet")
+    output.add_argument("--explain", action="store_true", help="print the plan of the last step in place of rows")
     output.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
     def command(action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -135,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, root, output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder that files arrive in")
+    stream.add_argument("--source-files", action="store_true", help="they are JSON or JSON Lines, not Parquet")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--batch-files", type=int, help="the most files to take into one micro-batch")
 

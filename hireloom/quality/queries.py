@@ -36,6 +36,11 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.constraint_audit(read_raw(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, departments and degrees that reports count apart only because of case or padding."""
+    return checks.label_variants(read_raw(spark, data_dir))
+
+
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the job and application sources write their dates, by format."""
     return date_formats.date_format_profile(read_delivery(spark, data_dir))

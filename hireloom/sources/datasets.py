@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.json_text import json_type
 from hireloom.schemas import RAW_TABLES, SOURCES, SRC_CANDIDATES, SRC_EVENT_LINES, TableSpec
 from hireloom.sources.event_lines import split_event_lines
-from hireloom.sources.files import read_csv, read_json_arrays, read_lines
+from hireloom.sources.files import Paths, read_csv, read_json_arrays, read_lines
 from hireloom.sources.storage import Location
 from hireloom.sources.table import Table
 
@@ -104,12 +104,17 @@ def _read_source_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "candidates":
         return read_candidate_files(spark, path)
     if name == "workflow_events":
-        return split_event_lines(read_lines(spark, path))
+        return read_event_files(spark, path)
     headers = ["year" if field == "year_text" else field for field in SOURCES[name].fields]
     return read_csv(spark, path, headers).withColumnRenamed("year", "year_text")
 
 
-def read_candidate_files(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
+def read_event_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """Event records from JSON Lines files, each with its ``line_text`` and the ``outcome`` of reading it."""
+    return split_event_lines(read_lines(spark, path))
+
+
+def read_candidate_files(spark: SparkSession, path: Paths, *, numbered: bool = False) -> DataFrame:
     """Candidate profiles from JSON array files; ``numbered`` ones carry their own ``record_no``."""
     text_fields = [field for field in SRC_CANDIDATES.fields if field != "skills"]
     return read_json_arrays(spark, path, ["record_no", *text_fields] if numbered else text_fields, ["skills"])

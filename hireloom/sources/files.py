@@ -22,6 +22,8 @@ from hireloom.operators.frames import union_all
 from hireloom.session import checkpoint, sql_settings
 from hireloom.sources.storage import readable_path
 
+Paths = str | list[str]
+
 # One short row per file split is broadcast up to this many splits, about 120 TB of input.
 MAX_BROADCAST_SPLITS = 1_000_000
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -36,14 +38,14 @@ class UnreadableSource(ValueError):
     """A source file can't be read at all, as opposed to holding some bad records."""
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """Each line of the text files at ``path``, as ``line_text``."""
     lines = spark.read.text(path, recursiveFileLookup=True)
     return _numbered(lines.select(F.col("value").alias("line_text"), *_origin()))
 
 
 def read_json_arrays(
-    spark: SparkSession, path: str, text_fields: Sequence[str], json_fields: Sequence[str] = ()
+    spark: SparkSession, path: Paths, text_fields: Sequence[str], json_fields: Sequence[str] = ()
 ) -> DataFrame:
     """The objects in files that each hold one JSON array. Other fields are ignored.
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.plans.ingest import stored_raw
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS, SRC_CANDIDATES, SRC_EVENT_LINES, SRC_EVENTS
+from hireloom.sources.datasets import read_candidate_files, read_event_files
+from hireloom.sources.files import UnreadableSource, read_lines
 from hireloom.streaming.job import StreamJob, file_stream, parquet_stream
-from hireloom.streaming.loads import CandidateUpserter, EventDeduplicator, EventFileLoader, EventLoader, FeedMonitor
+from hireloom.streaming.loads import CandidateUpserter, EventDeduplicator, EventLoader, FeedMonitor
 from hireloom.streaming.metrics import DailyStatusCounts, DepartmentMetric, LiveTimeToHire
 from hireloom.streaming.watchers import EarlyHireAlerts, OfferOutcomes, StalledApplications, StatusBursts
 
@@ -24,38 +29,54 @@ INPUTS = {
     StalledApplications: RAW_EVENTS,
     StatusBursts: RAW_EVENTS,
 }
-STREAMS = {job.name: job for job in (EventFileLoader, *INPUTS, EarlyHireAlerts)}
+# The jobs that can read the sources' own files instead.
+FILE_READERS = {
+    EventLoader: read_event_files,
+    EventDeduplicator: read_event_files,
+    CandidateUpserter: read_candidate_files,
+    FeedMonitor: read_lines,
+}
+STREAMS = {job.name: job for job in (*INPUTS, EarlyHireAlerts)}
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which files appear whole, for example by being moved there."""
+
+    folder: str
+    source_files: bool = False
+    """Whether they are a source's JSON or JSON Lines files, rather than Parquet."""
+    batch_files: int | None = None
+    """The most files to take into one micro-batch."""
 
 
-def run_stream(
-    spark: SparkSession, name: str, inbox: str, layout: Layout, every: str | None = None, batch_files: int | None = None
-) -> DataFrame:
+def run_stream(spark: SparkSession, name: str, inbox: Inbox, layout: Layout, every: str | None = None) -> DataFrame:
     """Run the job ``name`` on the files in ``inbox``, and return its main table.
 
-    ``event_file_loader`` reads JSON Lines files. ``early_hire_alerts`` reads the two folders
-    ``applications`` and ``events`` in the inbox.
+    ``early_hire_alerts`` reads the two folders ``applications`` and ``events`` in the inbox.
     """
     kind = STREAMS[name]
+    if inbox.source_files and kind not in FILE_READERS:
+        raise UnreadableSource(f"{name} reads only Parquet files.")
     if kind is EarlyHireAlerts:
-        alerts = EarlyHireAlerts(spark, layout.reports)
-        applications = parquet_stream(spark, f"{inbox}/applications", RAW_APPLICATIONS, batch_files)
-        alerts.run(applications, parquet_stream(spark, f"{inbox}/events", RAW_EVENTS, batch_files), every)
-        return alerts.result()
-
-    job = _set_up(spark, kind, layout)
-    if kind is EventFileLoader:
-        job.run(file_stream(spark, inbox, batch_files), every)
+        job = EarlyHireAlerts(spark, layout.reports)
+        applications = parquet_stream(spark, f"{inbox.folder}/applications", RAW_APPLICATIONS, inbox.batch_files)
+        job.run(applications, parquet_stream(spark, f"{inbox.folder}/events", RAW_EVENTS, inbox.batch_files), every)
+    elif inbox.source_files:
+        job = _job(spark, kind, layout)
+        job.run_on_files(file_stream(spark, inbox.folder, inbox.batch_files), partial(FILE_READERS[kind], spark), every)
     else:
-        job.run(parquet_stream(spark, inbox, INPUTS[kind], batch_files), every)
+        job = _job(spark, kind, layout)
+        job.run(parquet_stream(spark, inbox.folder, INPUTS[kind], inbox.batch_files), every)
     return job.result()
 
 
-def _set_up(spark: SparkSession, kind: type[StreamJob], layout: Layout) -> StreamJob:
+def _job(spark: SparkSession, kind: type[StreamJob], layout: Layout) -> StreamJob:
     raw = stored_raw(spark, layout)
-    if issubclass(kind, EventLoader):
-        return kind(spark, layout)
-    if issubclass(kind, DepartmentMetric):
-        return kind(spark, layout.reports, raw.jobs, raw.applications)
+    if kind is EventLoader:
+        return EventLoader(spark, layout)
     if kind is CandidateUpserter:
         return CandidateUpserter(spark, layout.reports, raw.candidates)
+    if issubclass(kind, DepartmentMetric):
+        return kind(spark, layout.reports, raw.jobs, raw.applications)
     return kind(spark, layout.reports)

@@ -12,7 +12,7 @@ from hireloom.plans.ingest import Load, adopt_raw_files, ingest, source_quaranti
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS, SRC_EVENTS
 from hireloom.sources.table import Table
-from hireloom.streaming.launch import INPUTS, STREAMS, run_stream
+from hireloom.streaming.launch import INPUTS, STREAMS, Inbox, run_stream
 from hireloom.streaming.loads import FeedMonitor
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import write_files, write_table, write_tables
@@ -58,12 +58,12 @@ def stream(spark, layout, tmp_path, monkeypatch):
     def run(name, *batches):
         for rows in batches[:-1]:
             deliver(name, rows)
-        run_stream(spark, name, str(tmp_path / "inbox"), layout, batch_files=1)
+        run_stream(spark, name, Inbox(str(tmp_path / "inbox"), batch_files=1), layout)
         deliver(name, batches[-1])
         monkeypatch.setattr(Table, "commit", commit_and_crash)
         for crashes in range(8):
             try:
-                result = run_stream(spark, name, str(tmp_path / "inbox"), layout)
+                result = run_stream(spark, name, Inbox(str(tmp_path / "inbox")), layout)
             except Stop:
                 continue
             assert crashes > 0
@@ -101,19 +101,26 @@ def test_json_lines_files_are_loaded_in_line_order_and_new_applications_are_pick
         return "".join(json.dumps(dict(zip(SRC_EVENTS.fields, record))) + "\n" for record in records)
 
     inbox = write_files(tmp_path / "inbox", {"day 1.jsonl": lines(("a", "Offer"), ("a", "Hired")) + "cut off\n"})
-    run_stream(spark, "event_file_loader", inbox, layout)
+    run_stream(spark, "event_loader", Inbox(inbox, source_files=True), layout)
     new_application = "application_id,job_id,candidate_id,apply_date\nn,j,c,\n"
     delivery = write_files(tmp_path / "in", {"applications.csv": new_application})
     ingest(spark, Load(delivery, at(30), ["applications"]), layout)
     write_files(tmp_path / "inbox", {"day 2.jsonl": lines(("a", "Offer"), ("n", "Applied"))})
 
-    fact = run_stream(spark, "event_file_loader", inbox, layout)
+    fact = run_stream(spark, "event_loader", Inbox(inbox, source_files=True), layout)
     expected = [("a", "Hired"), ("b", "Screening"), ("jobless", None), ("n", "Applied")]
     assert rows_of(fact, "application_id", "current_status") == expected
     rejected = source_quarantine(spark, layout.quarantine, "workflow_events").read()
     assert rows_of(rejected, "line_text", "reason") == [("cut off", "malformed")]
 
 
+def test_record_numbers_of_source_files_continue_from_batch_to_batch(spark, layout, tmp_path):
+    for no, ids in enumerate([["x", "y", "c"], ["y"]]):
+        inbox = write_files(tmp_path / "inbox", {f"{no}.json": json.dumps([{"candidate_id": key} for key in ids])})
+        candidates = run_stream(spark, "candidate_upserter", Inbox(inbox, source_files=True), layout)
+    assert rows_of(candidates, "candidate_id", "last_record_no") == [("c", 3), ("quiet", None), ("x", 1), ("y", 4)]
+
+
 def test_replays_are_dropped_within_and_across_batches(stream):
     events = stream(
         "event_deduplicator",
@@ -212,5 +219,5 @@ def test_early_hires_alert_once_whichever_side_arrives_first(spark, layout, tmp_
     for no, (applications, events) in enumerate(waves):
         write_table(tmp_path / f"inbox/applications/{no}.parquet", RAW_APPLICATIONS, applications)
         write_table(tmp_path / f"inbox/events/{no}.parquet", RAW_EVENTS, events)
-        alerts = run_stream(spark, "early_hire_alerts", str(tmp_path / "inbox"), layout)
+        alerts = run_stream(spark, "early_hire_alerts", Inbox(str(tmp_path / "inbox")), layout)
     assert rows_of(alerts, "event_id", "days_early") == [(1, 1), (4, 400)]
