@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hireloom.analytics.hiring import days_to_hire, first_decisions
 from hireloom.functions.numbers import or_zero
-from hireloom.functions.recruiting import clean_department, email_key, is_complete_event, phone_key
-from hireloom.operators.graph import connected_components
+from hireloom.functions.recruiting import clean_department, is_complete_event
+from hireloom.operators.joins import lookup
 from hireloom.operators.sequences import Sequences, first, position, previous
-from hireloom.operators.skew import lookup
 from hireloom.schemas import ANOMALY_FLAG
 from hireloom.session import materialize
 
@@ -144,37 +143,3 @@ def education_hire_rates(candidates: DataFrame, education: DataFrame, outcomes:
         )
         .withColumn("hire_rate", F.try_divide("hires", "applications"))
     )
-
-
-def contact_values(candidates: DataFrame) -> DataFrame:
-    """One row per ``candidate_id`` and usable ``contact``. Emails have an '@' and phones don't, so they can't clash."""
-    contacts = F.array_compact(F.array(email_key(F.col("email")), phone_key(F.col("phone"))))
-    return candidates.select("candidate_id", F.explode(contacts).alias("contact"))
-
-
-def duplicate_candidate_groups(candidates: DataFrame) -> DataFrame:
-    """Every profile's group: those linked to it by a shared email or phone, directly or through others.
-
-    Each profile is linked only to the lowest id that shares its contact, so a placeholder used by
-    n profiles gives n links and not n squared.
-    """
-    contacts = contact_values(candidates)
-    shared = (
-        contacts.groupBy("contact")
-        .agg(F.min("candidate_id").alias("lowest_id"), F.count("*").alias("profiles"))
-        .where(F.col("profiles") > 1)
-    )
-    links = lookup(contacts, shared, "contact", spread_by="candidate_id").where("candidate_id != lowest_id")
-    return candidate_groups(candidates, links.select("candidate_id", "lowest_id"))
-
-
-def candidate_groups(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Every candidate's ``group_id`` (the lowest id that ``links`` connect it to) and ``group_size``."""
-    members = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "candidate_id")
-    groups = members.groupBy("component").agg(F.min("candidate_id").alias("group_id"), F.count("*").alias("group_size"))
-    linked = lookup(members, groups, "component", spread_by="candidate_id")
-    return candidates.join(linked, "candidate_id", "left").select(
-        "candidate_id",
-        F.coalesce("group_id", "candidate_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.recruiting import clean_department
-from hireloom.operators.skew import fits_broadcast, lookup
+from hireloom.operators.joins import lookup
+from hireloom.operators.sizes import fits_broadcast
 
 
 def job_departments(jobs: DataFrame) -> DataFrame:

@@ -9,16 +9,17 @@ from hireloom.analytics.departments import events_with_department
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import FINAL_STATUSES, HIRED
 from hireloom.operators.graph import propagate
-from hireloom.operators.skew import lookup
+from hireloom.operators.joins import lookup
 from hireloom.session import materialize
 
-# A department with up to this many distinct moves is solved directly in one task, which is exact
-# even for a loop that almost never ends. Its matrix takes at most 128 MB.
-MAX_DIRECT_MOVES = 4000
+# A department within these bounds is solved directly in one task, which is exact even for a loop
+# that almost never ends. Its matrix takes at most 128 MB. A larger one is solved by iteration.
+MAX_DIRECT_STATUSES = 4000
+MAX_DIRECT_MOVES = 500_000
 
 
 def hire_chance_by_status(
-    jobs: DataFrame, applications: DataFrame, events: DataFrame, max_direct_moves: int = MAX_DIRECT_MOVES
+    jobs: DataFrame, applications: DataFrame, events: DataFrame, max_direct_statuses: int = MAX_DIRECT_STATUSES
 ) -> DataFrame:
     """Per department and status, its moves out and the chance that following moves ends at Hired."""
     recorded = events.where(F.col("old_status").isNotNull() & F.col("new_status").isNotNull())
@@ -28,11 +29,13 @@ def hire_chance_by_status(
         .agg(F.count("*").alias("moves"))
     )
     onward = moves.where(~F.col("old_status").isin(*FINAL_STATUSES))
-    large = onward.groupBy("department").count().where(F.col("count") > max_direct_moves)
+    is_large = (F.count_distinct("old_status") > max_direct_statuses) | (F.count("*") > MAX_DIRECT_MOVES)
+    large = onward.groupBy("department").agg(is_large.alias("is_large")).where("is_large")
     if large.isEmpty():
         chances = _solved_directly(onward)
     else:
-        few, many = (lookup(onward, large, "department", how, spread_by="old_status") for how in ("anti", "semi"))
+        move = ["old_status", "new_status"]
+        few, many = (lookup(onward, large, "department", how, spread_by=move) for how in ("left_anti", "left_semi"))
         chances = _solved_directly(few).unionByName(_solved_iteratively(many))
 
     sides = F.array(
@@ -49,6 +52,7 @@ def hire_chance_by_status(
 
 
 def _solved_directly(onward: DataFrame) -> DataFrame:
+    """The solver is self-contained, so that executors needn't have this package."""
     hired = HIRED
 
     def solve(department, moves):

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.analytics import candidates, hire_chance, hiring, jobs, questions, skills, statuses
+from hireloom.analytics import candidates, duplicates, hire_chance, hiring, jobs, questions, skills, statuses
 from hireloom.plans.models import application_rows, hire_outcomes
 from hireloom.session import new_folder
 from hireloom.sources.datasets import read_raw
@@ -111,7 +111,7 @@ def education_hire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_candidate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of profiles linked by a shared email or phone."""
-    return candidates.duplicate_candidate_groups(read_raw(spark, data_dir).candidates)
+    return duplicates.duplicate_candidate_groups(read_raw(spark, data_dir).candidates)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from functools import partial
+from types import NoneType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +26,25 @@ QUERIES: dict[str, Query] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_FROM_TEXT = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat, NoneType: str}
+
+
+def parameters(name: str) -> dict[str, Any]:
+    """The parameters of a query that can be given as text, with their defaults."""
+    declared = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if type(parameter.default) in _FROM_TEXT}
+
+
+def configured(name: str, settings: Iterable[str]) -> Query:
+    """A query with parameters set from texts such as 'k=10'. Raises ValueError for a bad one."""
+    defaults, values = parameters(name), {}
+    for setting in settings:
+        parameter, _, text = setting.partition("=")
+        if parameter not in defaults:
+            raise ValueError(f"{name} has no parameter '{parameter}'; it has: {', '.join(defaults) or 'none'}")
+        values[parameter] = _FROM_TEXT[type(defaults[parameter])](text)
+    return partial(QUERIES[name], **values)
+
 
 def summary(name: str) -> str:
     """The first line of a query's documentation."""

@@ -30,12 +30,19 @@ CREDENTIAL_VARIABLES = {"user": "HIRELOOM_DB_USER", "password": "HIRELOOM_DB_PAS
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        print("\n".join(f"{name}: {catalog.summary(name)}" for name in catalog.QUERIES))
+        _print_queries()
         return 0
+    if arguments.command == "query":
+        try:
+            arguments.query = catalog.configured(arguments.name, arguments.set)
+        except ValueError as error:
+            parser.error(str(error))
+
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     spark = spark or open_session(f"hireloom {arguments.command}")
     try:
         with scratch_folder(spark):
@@ -46,12 +53,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _print_queries() -> None:
+    for name in catalog.QUERIES:
+        defaults = "".join(f" [{parameter}={value}]" for parameter, value in catalog.parameters(name).items())
+        print(f"{name}: {catalog.summary(name)}{defaults}")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """load a delivery, answer the standing questions, build the warehouse and check quality"""
-    load_time = arguments.load_time or datetime.now(UTC)
-    if load_time.tzinfo:
-        load_time = load_time.astimezone(UTC).replace(tzinfo=None)
-    load = Load(arguments.delivery, load_time, arguments.sources, arguments.strict)
+    load = Load(arguments.delivery, arguments.load_time or datetime.now(UTC), arguments.sources, arguments.strict)
     NightlyRun(spark, load, arguments.root).run(arguments.stages)
 
 
@@ -70,7 +80,7 @@ def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """run a report, check, estimate or model"""
-    _deliver(catalog.QUERIES[arguments.name](spark, arguments.data), arguments)
+    _deliver(arguments.query(spark, arguments.data), arguments)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -132,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, output)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="see the command 'list'")
     query.add_argument("--data", required=True, help="the folder with the raw tables or the delivery")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
 
     command(_sql, root, output).add_argument("statement")
 

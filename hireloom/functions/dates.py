@@ -126,11 +126,6 @@ def epoch_micros(moment: Column | str) -> Column:
     return (since_1970.cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
-def whole_units(amount: Column, unit: int) -> Column:
-    """How many whole times ``unit`` fits into an integer amount, without floating point."""
-    return F.call_function("div", amount, F.lit(unit))
-
-
 def completed_days(start: Column | str, end: Column | str) -> Column:
     """Completed 24-hour days from ``start`` to ``end``; null if either is null or ``end`` is earlier."""
     start, end = midnight(start), midnight(end)

@@ -20,7 +20,8 @@ from hireloom.analytics.hiring import days_to_hire
 from hireloom.analytics.skills import candidate_skills
 from hireloom.functions.recruiting import clean_department
 from hireloom.learning.features import hashed, token, tokens, words
-from hireloom.operators.skew import lookup, on_all_cores
+from hireloom.operators.joins import lookup
+from hireloom.operators.sizes import on_all_cores
 from hireloom.plans.models import hire_outcomes
 from hireloom.session import materialize, measure
 from hireloom.sources.datasets import Datasets

@@ -14,9 +14,9 @@ from hireloom.analytics.statuses import placed_histories
 from hireloom.functions.dates import MICROS_PER_HOUR, elapsed_micros, midnight
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import UNKNOWN_DEPARTMENT
+from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import rank_by_count
 from hireloom.operators.sequences import previous
-from hireloom.operators.skew import lookup
 from hireloom.session import materialize
 
 START = "(start)"

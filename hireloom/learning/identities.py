@@ -16,12 +16,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.analytics.candidates import candidate_groups
+from hireloom.analytics.duplicates import candidate_groups
 from hireloom.analytics.skills import candidate_skills
 from hireloom.functions.names import folded_name
 from hireloom.functions.recruiting import email_key, phone_key
+from hireloom.operators.joins import lookup
 from hireloom.operators.sequences import Sequences, previous
-from hireloom.operators.skew import lookup, on_all_cores
+from hireloom.operators.sizes import on_all_cores
 from hireloom.session import materialize
 
 NAMES = ("first_name", "last_name")

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.learning import departments, forecast, hires, histories, identities, recommendations, segments
 from hireloom.sources.datasets import read_raw
 
-HOLD_OUT = hires.HoldOut(date(2025, 6, 1), date(2025, 8, 1))
+TEST_FROM, TEST_BEFORE = date(2025, 6, 1), date(2025, 8, 1)
 
 
-def predict_hire(spark: SparkSession, data_dir: str, hold_out: hires.HoldOut = HOLD_OUT) -> DataFrame:
-    """Each application's chance of ending in a hire, learned from earlier applications."""
-    return hires.predict_hire(read_raw(spark, data_dir), hold_out)
+def predict_hire(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, test_before: date = TEST_BEFORE
+) -> DataFrame:
+    """Each application's chance of ending in a hire, learned from the applications before a test period."""
+    return hires.predict_hire(read_raw(spark, data_dir), hires.HoldOut(test_from, test_before))
 
 
-def predict_days_to_hire(spark: SparkSession, data_dir: str, hold_out: hires.HoldOut = HOLD_OUT) -> DataFrame:
-    """The days that each application would need if hired, learned from earlier hires."""
-    return hires.predict_days_to_hire(read_raw(spark, data_dir), hold_out)
+def predict_days_to_hire(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, test_before: date = TEST_BEFORE
+) -> DataFrame:
+    """The days that each application would need if hired, learned from the hires before a test period."""
+    return hires.predict_days_to_hire(read_raw(spark, data_dir), hires.HoldOut(test_from, test_before))
 
 
 def suggest_missing_departments(spark: SparkSession, data_dir: str, test_from: date = date(2025, 7, 1)) -> DataFrame:

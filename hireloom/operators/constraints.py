@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_false
-from hireloom.operators.skew import fits_broadcast, lookup
+from hireloom.operators.joins import lookup
+from hireloom.operators.sizes import fits_broadcast
 
 
 class RejectedRecords(ValueError):

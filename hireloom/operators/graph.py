@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import HotKeys, lookup
+from hireloom.operators.joins import lookup
+from hireloom.operators.skew import HotKeys
 from hireloom.session import checkpoint, materialize, measure, shuffle_partitions, sql_settings
 
 # Contraction stops once this few edges remain, which one task labels in about a second.
@@ -68,6 +69,8 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
+    """Union-find over the last few edges. It is self-contained, so that executors needn't have this package."""
+
     def label(batches):
         import numpy as np
         import pyarrow as pa
@@ -101,7 +104,7 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     partitions = min(needed, shuffle_partitions(spark))
     with (
         sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}),
-        _cached(hot.scatter(edges, spread_by="node").repartition(*hot.join_keys)) as edges,
+        _cached(hot.scatter(edges, "node").repartition(*hot.join_keys)) as edges,
         _cached(seeds),
     ):
         state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_zero
+from hireloom.operators.joins import lookup, narrowed
 from hireloom.operators.sequences import Sequences, position
-from hireloom.operators.skew import fits_broadcast, lookup, narrowed
+from hireloom.operators.sizes import fits_broadcast
 from hireloom.schemas import TIME, TableSpec
 from hireloom.session import measure
 
@@ -19,7 +20,9 @@ MAX_SHIFTED_ID = 2**62
 
 
 def time_literal(moment: datetime) -> Column:
-    """A naive datetime as a zone-less timestamp, unaffected by the machine's time zone."""
+    """A datetime as a zone-less UTC timestamp. A naive one is taken as it is, whatever the machine's zone."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast(TIME)
 
 

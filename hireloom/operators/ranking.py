@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import whole_units
-from hireloom.operators.skew import lookup
+from hireloom.functions.numbers import whole_units
+from hireloom.operators.joins import lookup
 from hireloom.session import materialize
 
 

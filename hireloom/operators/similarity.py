@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import whole_units
-from hireloom.functions.numbers import or_zero
+from hireloom.functions.numbers import or_zero, whole_units
+from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import top_k
 from hireloom.operators.sequences import Sequences, position
-from hireloom.operators.skew import lookup
 from hireloom.session import materialize
 
 # Sets of up to this many items are indexed under all their subsets, 255 at most.

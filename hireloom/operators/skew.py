@@ -1,180 +1,83 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
-
-Adaptive execution splits a skewed join only if both inputs are bare shuffles, which rules out the
-common case of joining to an aggregate. ``lookup`` doesn't depend on it.
-"""
+"""Finding the groups that are too large for one task, and spreading them over several."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Names = str | Sequence[str]
+from hireloom.session import shuffle_partitions
 
 # A group of at least HOT_SLICES slices is hot, and is split. A smaller one takes a task only a moment.
 MIN_SLICE_ROWS_SETTING = "spark.hireloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 HOT_SLICES = 3
-
-# Slices grow with the table so that there are never many more than this. That bounds everything
-# collected or broadcast about hot groups, whatever the size of the data.
-MAX_SLICES = 8192
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
-
-MIN_TASK_BYTES = 128 * 1024
-
-# Narrowing pays only for a table this many times the size of the one with the wanted keys.
-MIN_NARROWING_GAIN = 5
-# A Bloom filter this full lets about 6% of the unwanted rows pass.
-KEYS_PER_FILTER_WORD = 10
-FILTER_WORD_BYTES = 8
+MAX_SLICES = 262_144
+MAX_HOT_KEYS = 10_000
 
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A bounded sample for finding hot groups, and how many of its rows stand for one slice.
+    """A sample for finding hot groups, and how many of its rows stand for one slice.
 
-    None if the input is too small to have one. The sample only decides how work is divided; results
-    never depend on it.
+    None if the input is too small to have one. A slice is a fixed part of a shuffle partition, so
+    the sample, and all that is later collected or broadcast about hot groups, is bounded whatever
+    the size of the data. The sample only decides how work is divided; results never depend on it.
     """
-    total = rows.count()
-    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, math.ceil(total / MAX_SLICES))
+    spark, total = rows.sparkSession, rows.count()
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(smallest, math.ceil(total / slices))
     if total < HOT_SLICES * slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner expects of ``rows``, from file sizes. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
-
-
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a table that is too small to fill the cores by itself, ahead of costly work per row."""
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    scan_tasks = size // _sql_settings(rows).filesOpenCostInBytes() + 1
-    return rows.repartition(tasks, key) if tasks > scan_tasks else rows
-
-
-def _scanned_bytes(rows: DataFrame) -> int:
-    """The size of the largest table behind ``rows``. Unlike the planner's estimate, joins don't inflate it."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return max(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, by hash, and the number of shards to spread them over."""
+    """How many shards each hot key of a join is spread over. All other keys have one."""
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    shards: int = 1
+    keys: Sequence[str]
+    hashes_by_shards: dict[int, list[int]] = field(default_factory=dict)
+    """Shard counts are powers of two, so that a few set lookups find a key's."""
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         sampled = slice_sample(rows.select(*keys))
         if sampled is None:
-            return cls(tuple(keys))
+            return cls(keys)
         sample, per_slice = sampled
-        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= HOT_SLICES * per_slice)
-        hot = counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect()
-        shards = math.ceil(hot[0]["count"] / per_slice) if hot else 1
-        return cls(tuple(keys), tuple(row["hash"] for row in hot), shards)
+        sizes = sample.groupBy(F.xxhash64(*keys)).agg((F.count("*") / per_slice).alias("slices"))
+        hottest = sizes.where(F.col("slices") >= HOT_SLICES).orderBy(F.desc("slices")).limit(MAX_HOT_KEYS)
+        hashes_by_shards = defaultdict(list)
+        for key_hash, slices in hottest.collect():
+            hashes_by_shards[2 ** math.ceil(math.log2(slices))].append(key_hash)
+        return cls(keys, hashes_by_shards)
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, "_shard"] if self.hashes else list(self.keys)
+        """The columns on which a scattered and a replicated side meet."""
+        return [*self.keys, "_shard"] if self.hashes_by_shards else list(self.keys)
 
-    def scatter(self, rows: DataFrame, spread_by: Names) -> DataFrame:
-        """Put each row of a hot key in one shard, by hash, so that a retried task does the same."""
-        if not self.hashes:
+    def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Put each row in one of its key's shards, by hash, so that a retried task does the same."""
+        if not self.hashes_by_shards:
             return rows
-        return rows.withColumn("_shard", F.pmod(F.xxhash64(*_names(spread_by)), self._shards_of_key()).cast("int"))
+        return rows.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), self._shards()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row of a hot key to all of its shards."""
-        if not self.hashes:
+        """Copy each row to all of its key's shards."""
+        if not self.hashes_by_shards:
             return rows
-        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards_of_key() - 1)))
-
-    def _shards_of_key(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.shards).otherwise(1)
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Names,
-    how: str = "inner",
-    *,
-    spread_by: Names,
-    derived_from: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` with one row, or few, per key: inner, left, semi or anti.
-
-    A dimension within the broadcast limit is broadcast. One that is far larger than the facts is
-    first narrowed to their keys. If the facts are large too, the rows of their hot keys are spread
-    over shards by ``spread_by``, columns that vary within a key.
+        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards() - 1)))
 
-    ``derived_from`` is a cheaper frame with all the facts' keys in similar numbers, such as the
-    stored table behind them. It is examined in their place.
-    """
-    keys = _names(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-    origin = facts if derived_from is None else derived_from
-    dimension = narrowed(dimension, origin, keys)
-    hot = HotKeys(tuple(keys)) if fits_broadcast(facts) else HotKeys.find(origin, keys)
-    return hot.scatter(facts, spread_by).join(hot.replicate(dimension), hot.join_keys, how).drop("_shard")
-
-
-def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``large`` without most rows whose key isn't in ``wanted``, so that a join needn't shuffle it whole.
-
-    Few keys are broadcast as they are, more as a Bloom filter of bounded size. If there are too many
-    even for that, ``large`` comes back unchanged. No row with a wanted key is ever dropped.
-    """
-    wanted_keys = wanted.select(*keys)
-    if fits_broadcast(large) or _scanned_bytes(large) < MIN_NARROWING_GAIN * _scanned_bytes(wanted):
-        return large
-    if fits_broadcast(wanted_keys):
-        return large.join(F.broadcast(wanted_keys), list(keys), "left_semi")
-    words = wanted_keys.count() // KEYS_PER_FILTER_WORD + 1
-    if words * FILTER_WORD_BYTES > _sql_settings(large).autoBroadcastJoinThreshold():
-        return large
-    return _bloom_filtered(large, wanted_keys, words)
-
-
-def _bloom_filtered(large: DataFrame, wanted_keys: DataFrame, words: int) -> DataFrame:
-    """A key sets three bits in one of ``words`` 64-bit words, and the words are broadcast as a table."""
-    hashed = F.xxhash64(*wanted_keys.columns)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
-    one = F.lit(1).cast("bigint")
-    first, second, third = (F.call_function("shiftleft", one, _six_bits(hashed, group)) for group in range(3))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = large.withColumn("_word", word).join(F.broadcast(bloom), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*large.columns)
-
-
-def _six_bits(hashed: Column, group: int) -> Column:
-    return F.shiftright(hashed, 6 * group).bitwiseAND(63).cast("int")
-
-
-def _names(columns: Names) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
+    def _shards(self) -> Column:
+        key_hash = F.xxhash64(*self.keys)
+        hot = [F.when(key_hash.isin(hashes), shards) for shards, hashes in self.hashes_by_shards.items()]
+        return F.coalesce(*hot, F.lit(1))

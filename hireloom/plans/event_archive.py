@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import narrowed
+from hireloom.operators.joins import narrowed
 from hireloom.schemas import RAW_EVENTS, TableSpec
 from hireloom.sources.table import Table
 

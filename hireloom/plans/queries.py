@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import or_false
 from hireloom.operators.frames import stack
 from hireloom.operators.merge import time_literal
-from hireloom.plans import ingest as loading
-from hireloom.plans import models, warehouse
+from hireloom.plans import ingest as loading, models, warehouse
 from hireloom.plans.event_archive import EventArchive
 from hireloom.plans.incremental import RunningFact
 from hireloom.plans.ingest import Load, LoadedTable, trial_installation
@@ -52,34 +52,34 @@ def ingest_and_analyze(spark: SparkSession, data_dir: str, at: datetime = LOAD_T
     return stack("question", {name: answer.toDF("subject", "total") for name, answer in answers.items()})
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_sources(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Load all five sources and account for every record."""
-    return loading.load_report(_load(spark, data_dir, *loading.ALL_SOURCES))
+    return loading.load_report(_load(spark, data_dir, at, *loading.ALL_SOURCES))
 
 
-def ingest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_jobs(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The jobs table after the delivery: a key's last record wins."""
-    return _load(spark, data_dir, "jobs")["jobs"].after
+    return _load(spark, data_dir, at, "jobs")["jobs"].after
 
 
-def ingest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_candidates(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The candidates table after the delivery: contact details and skills change, names don't."""
-    return _load(spark, data_dir, "candidates")["candidates"].after
+    return _load(spark, data_dir, at, "candidates")["candidates"].after
 
 
-def ingest_education(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_education(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The education table after the delivery: valid records beyond the stored copies are added."""
-    return _load(spark, data_dir, "education")["education"].after
+    return _load(spark, data_dir, at, "education")["education"].after
 
 
-def ingest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_applications(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The applications table after the delivery: a repeated key corrects only the apply date."""
-    return _load(spark, data_dir, "applications")["applications"].after
+    return _load(spark, data_dir, at, "applications")["applications"].after
 
 
-def ingest_workflow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_workflow_events(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The event log after the delivery: late events are added, replays are not."""
-    return _load(spark, data_dir, "workflow_events")["workflow_events"].after
+    return _load(spark, data_dir, at, "workflow_events")["workflow_events"].after
 
 
 def validate_delivery(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -204,8 +204,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     return database.read(FCT_APPLICATIONS.name)
 
 
-def _load(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, LoadedTable]:
-    return loading.ingest(spark, Load(data_dir, LOAD_TIME, sources), trial_installation(spark, data_dir))
+def _load(spark: SparkSession, data_dir: str, at: datetime, *sources: str) -> dict[str, LoadedTable]:
+    return loading.ingest(spark, Load(data_dir, at, sources), trial_installation(spark, data_dir))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -217,9 +217,7 @@ def _build_load_refresh(
 ) -> DataFrame:
     """The first build reads only the stored files, so it runs beside the load."""
     target = _new_warehouse(spark)
-    _, loaded = concurrently(
-        spark,
-        lambda step: step(),
-        [lambda: refresh(target, read_raw(spark, data_dir), BUILD_TIME), lambda: _load(spark, data_dir, *sources)],
-    )
+    first_build = partial(refresh, target, read_raw(spark, data_dir), BUILD_TIME)
+    load = partial(_load, spark, data_dir, LOAD_TIME, *sources)
+    _, loaded = concurrently(spark, lambda step: step(), [first_build, load])
     return refresh(target, Datasets(lambda name: loaded[name].after), LOAD_TIME)

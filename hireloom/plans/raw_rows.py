@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hireloom.functions.recruiting import is_complete_event
+from hireloom.operators.joins import narrowed
 from hireloom.operators.merge import (
     collapse,
     count_copies,
@@ -16,7 +17,6 @@ from hireloom.operators.merge import (
     upserted_rows,
     with_new_ids,
 )
-from hireloom.operators.skew import narrowed
 from hireloom.schemas import EVENT_IDENTITY, SRC_EVENTS, TableSpec
 
 EDUCATION_VALUES = ("candidate_id", "degree", "institution", "graduation_year")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import parse_outcome, parse_timestamp
 from hireloom.functions.numbers import or_false, parse_int
 from hireloom.operators.constraints import any_null, first_violation, with_parent_flag
-from hireloom.operators.skew import lookup, narrowed, on_all_cores
+from hireloom.operators.joins import lookup, narrowed
+from hireloom.operators.sizes import on_all_cores
 from hireloom.schemas import RAW_TABLES
 from hireloom.sources.datasets import Datasets
 from hireloom.sources.event_lines import OK

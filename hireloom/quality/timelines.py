@@ -9,9 +9,9 @@ from hireloom.analytics.statuses import histories
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import APPLIED, HIRED, OFFER, moved_to
 from hireloom.operators.frames import calendar, stack
+from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import percentile, with_cumulative_weight
 from hireloom.operators.sequences import previous
-from hireloom.operators.skew import lookup
 from hireloom.session import checkpoint
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import parse_timestamp
 from hireloom.functions.json_text import json_fields, last_field
 from hireloom.operators.constraints import RejectedRecords, any_null
-from hireloom.operators.skew import on_all_cores
-from hireloom.schemas import SRC_EVENT_LINES, SRC_EVENTS
+from hireloom.operators.sizes import on_all_cores
+from hireloom.schemas import SRC_EVENTS, SRC_EVENT_LINES
 from hireloom.session import materialize
 from hireloom.sources.quarantine import Quarantine
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.plans.ingest import stored_raw
 from hireloom.plans.layout import Layout
-from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS, SRC_CANDIDATES, SRC_EVENT_LINES, SRC_EVENTS
+from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS, SRC_CANDIDATES, SRC_EVENTS, SRC_EVENT_LINES
 from hireloom.sources.datasets import read_candidate_files, read_event_files
 from hireloom.sources.files import UnreadableSource, read_lines
 from hireloom.streaming.job import StreamJob, file_stream, parquet_stream

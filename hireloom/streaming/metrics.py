@@ -9,8 +9,8 @@ from hireloom.analytics.departments import events_with_department, job_departmen
 from hireloom.functions.dates import completed_days
 from hireloom.functions.numbers import or_zero, rounded_mean
 from hireloom.functions.recruiting import HIRED, UNKNOWN_DEPARTMENT, is_complete_event, moved_to
+from hireloom.operators.joins import narrowed
 from hireloom.operators.merge import accumulated
-from hireloom.operators.skew import narrowed
 from hireloom.schemas import TableSpec, text
 from hireloom.session import materialize
 from hireloom.streaming.job import MicroBatch, StreamJob

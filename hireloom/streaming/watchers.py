@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, elapsed_micros, epoch_micros, whole_units
-from hireloom.functions.numbers import or_false
+from hireloom.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, elapsed_micros, epoch_micros
+from hireloom.functions.numbers import or_false, whole_units
 from hireloom.functions.recruiting import FINAL_STATUSES, HIRED, OFFER, before_apply_date, is_complete_event, moved_to
-from hireloom.operators.skew import lookup
+from hireloom.operators.joins import lookup
 from hireloom.schemas import TIME, TableSpec, text
 from hireloom.sources.table import Table, Version
 from hireloom.streaming.job import MicroBatch, StreamJob, parquet_sink

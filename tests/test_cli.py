@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from hireloom.cli import main
 from hireloom.sources.database import embedded_database
 from tests.comparing import assert_rows
@@ -34,6 +36,15 @@ def test_load_query_and_publish(spark, tmp_path, capsys):
     assert database.read("fct_applications").count() == 6
 
 
+def test_query_parameters_can_be_set(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "top_departments", "--data", awkward_dir, "--output", str(tmp_path / "top")]
+    assert main([*command, "--set", "k=2"], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+    with pytest.raises(SystemExit):
+        main([*command, "--set", "size=2"], spark)
+    assert "no parameter 'size'; it has: k" in capsys.readouterr().err
+
+
 def test_a_missing_source_is_reported_without_a_traceback(spark, tmp_path, caplog):
     assert main(["run", "--root", str(tmp_path / "root"), "--delivery", str(tmp_path)], spark) == 1
     assert "has no jobs.csv" in caplog.text

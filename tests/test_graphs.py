@@ -74,7 +74,7 @@ def test_hire_chances_equal_walking_the_moves(spark, awkward_dir):
 
 def test_departments_with_many_statuses_are_solved_by_iteration(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
-    result = hire_chance_by_status(raw.jobs, raw.applications, raw.events, max_direct_moves=25)
+    result = hire_chance_by_status(raw.jobs, raw.applications, raw.events, max_direct_statuses=3)
     assert_rows(result, chances_by_walking(awkward_dir))
 
 

@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hireloom.operators.joins import lookup, narrowed
 from hireloom.operators.ranking import exact_median, rank_by_count, top_k
 from hireloom.operators.sequences import Sequences, first, following, length, position, previous
-from hireloom.operators.skew import HotKeys, lookup, narrowed
+from hireloom.operators.skew import HotKeys
 from hireloom.session import sql_settings
 from tests.comparing import assert_rows
 from tests.made_up import frame
 from tests.running import physical_plan
 
+# Hot groups are cut as finely as a session of this size would cut them.
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 1024}
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -30,8 +34,9 @@ def largest_group(rows, *columns):
     return rows.groupBy(*columns).count().agg(F.max("count")).first()[0]
 
 
-def test_sliced_sequences_equal_plain_windows(rows, as_if_large):
-    sequences = Sequences.of(rows, ["key"], ["time", "id"])
+def test_sliced_sequences_equal_plain_windows(spark, rows, as_if_large):
+    with sql_settings(spark, MANY_PARTITIONS):
+        sequences = Sequences.of(rows, ["key"], ["time", "id"])
     assert largest_group(sequences.frame, "key", "_slice") <= 10
 
     window = Window.partitionBy("key").orderBy("time", "id")
@@ -43,7 +48,10 @@ def test_sliced_sequences_equal_plain_windows(rows, as_if_large):
 
 def test_a_group_cut_into_thousands_of_slices_keeps_a_small_plan(spark, as_if_large):
     rows = spark.range(60_000).withColumn("key", F.lit("hot"))
-    numbered = Sequences.of(rows, ["key"], ["id"]).add(no=position()).rows
+    with sql_settings(spark, MANY_PARTITIONS):
+        sequences = Sequences.of(rows, ["key"], ["id"])
+    assert sequences.frame.select("_slice").distinct().count() > 5000
+    numbered = sequences.add(no=position()).rows
     assert len(physical_plan(numbered)) < 30_000
     assert numbered.where("no = id + 1").count() == 60_000
 
@@ -61,8 +69,9 @@ def test_a_spread_lookup_equals_a_plain_join(spark, rows, how, as_if_large):
     assert_rows(lookup(rows, labels, "key", how, spread_by="id"), rows.join(labels, "key", how))
 
 
-def test_hot_keys_are_scattered(rows, as_if_large):
-    hot = HotKeys.find(rows, ["key"])
+def test_hot_keys_are_scattered(spark, rows, as_if_large):
+    with sql_settings(spark, MANY_PARTITIONS):
+        hot = HotKeys.find(rows, ["key"])
     assert largest_group(hot.scatter(rows, "id"), *hot.join_keys) < 25 < 250 < largest_group(rows, "key")
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from hireloom.operators.constraints import RejectedRecords
-from hireloom.schemas import SRC_EVENT_LINES, SRC_EVENTS
+from hireloom.schemas import SRC_EVENTS, SRC_EVENT_LINES
 from hireloom.session import sql_settings
 from hireloom.sources.datasets import describe_skills, read_candidate_files, read_delivery, read_event_feed
 from hireloom.sources.event_lines import screen_event_lines, split_event_lines
