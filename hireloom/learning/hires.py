@@ -73,7 +73,7 @@ def predict_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
         scored, probability = examples, F.lit((hires + 1) / (labels["rows"] + 2))
     else:
         regression = LogisticRegression(
-            regParam=HIRE_PENALTY / labels["rows"], standardization=False, maxIter=MAX_ITERATIONS
+            regParam=HIRE_PENALTY / labels["rows"], standardization=False, maxIter=MAX_ITERATIONS, rawPredictionCol=""
         )
         scored, probability = regression.fit(training).transform(examples), vector_to_array(F.col("probability"))[1]
     return scored.select("application_id", "data_split", "is_hired", probability.alias("hire_probability"))
