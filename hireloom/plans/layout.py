@@ -6,9 +6,11 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
-from hireloom.schemas import RAW_TABLES, WAREHOUSE_TABLES
+from hireloom.schemas import RAW_TABLES, SOURCES, WAREHOUSE_TABLES, TableSpec
 from hireloom.sources.table import Table
 
+NIGHTLY_REPORTS = ("open_jobs", "top_departments", "frequent_applicants", "time_to_hire", "quality_report")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -31,7 +33,14 @@ class Layout:
 
 
 def register_views(spark: SparkSession, layout: Layout) -> None:
-    """Make the installation's existing tables available to ``spark.sql`` under their names, as they are now."""
-    for table in layout.tables(spark):
+    """Make an installation available to ``spark.sql`` as it is now.
+
+    Raw tables, warehouse tables and nightly reports go by their names, and rejected records by
+    names such as ``rejected_jobs``.
+    """
+    views = {table.spec.name: table for table in layout.tables(spark)}
+    views |= {name: Table(spark, layout.reports, TableSpec(name, {})) for name in NIGHTLY_REPORTS}
+    views |= {f"rejected_{name}": Table(spark, layout.quarantine, spec) for name, spec in SOURCES.items()}
+    for name, table in views.items():
         if table.exists():
-            table.read().createOrReplaceTempView(table.spec.name)
+            table.read().createOrReplaceTempView(name)

@@ -27,7 +27,7 @@ def test_load_query_and_publish(spark, tmp_path, capsys):
     assert main(["query", "build_warehouse", "--data", f"{root}/raw"], spark) == 0
     assert "|fct_applications|6|" in capsys.readouterr().out.replace(" ", "")
 
-    statement = "SELECT count(*), max(f.updated_at) FROM fct_applications f JOIN raw_jobs USING (job_id)"
+    statement = "SELECT count(*), max(f.updated_at) FROM fct_applications f NATURAL JOIN time_to_hire"
     assert main(["sql", "--root", root, "--output", str(tmp_path / "answer"), statement], spark) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(6, datetime(2025, 3, 1))])
 
