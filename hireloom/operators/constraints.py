@@ -28,13 +28,18 @@ def first_violation(**violations: Column) -> Column:
     return F.coalesce(*[F.when(condition, name) for name, condition in violations.items()])
 
 
-def with_parent_flag(children: DataFrame, parents: DataFrame, key: str, flag: str, spread_by: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``parents`` has the child's ``key``. Parents may repeat."""
+def with_parent_flag(
+    children: DataFrame, parents: DataFrame, key: str, flag: str, spread_by: str, derived_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean ``flag``: whether ``parents`` has the child's ``key``. Parents may repeat.
+
+    ``spread_by`` and ``derived_from`` are as for ``lookup``.
+    """
     if fits_broadcast(parents.select(key)):
         matches = parents.select(F.col(key).alias("_parent")).where(F.col("_parent") == F.col("_child").outer())
         return children.withColumn("_child", F.col(key)).withColumn(flag, matches.exists()).drop("_child")
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
-    flagged = lookup(children, known, key, "left", spread_by=spread_by)
+    flagged = lookup(children, known, key, "left", spread_by=spread_by, derived_from=derived_from)
     return flagged.select(*children.columns, or_false(flag).alias(flag))
 
 

@@ -15,7 +15,7 @@ from hireloom.operators.sizes import broadcast_limit, fits_broadcast, scanned_by
 from hireloom.operators.skew import HotKeys
 
 # Narrowing pays only for a table this many times the size of the one with the wanted keys.
-MIN_NARROWING_GAIN = 5
+MIN_NARROWING_GAIN = 2
 # A Bloom filter this full lets about 6% of the unwanted rows pass.
 KEYS_PER_FILTER_WORD = 10
 FILTER_WORD_BYTES = 8

@@ -85,7 +85,7 @@ def screen_events(records: DataFrame, applications: DataFrame) -> DataFrame:
 
 
 def _screen_education(stored: Datasets, delivery: Datasets) -> DataFrame:
-    flagged = _with_parent(delivery.education, "candidates", stored, delivery)
+    flagged = _with_parents(delivery.education, stored, delivery, "candidates")
     reason = first_violation(
         missing_key=any_null("candidate_id"),
         unknown_candidate=~F.col("_in_candidates"),
@@ -97,7 +97,7 @@ def _screen_education(stored: Datasets, delivery: Datasets) -> DataFrame:
 def _screen_applications(stored: Datasets, delivery: Datasets) -> DataFrame:
     """Parents are checked only on insert: once an id is present, its job and candidate are ignored."""
     records = delivery.applications
-    flagged = _with_both_parents(records, stored, delivery)
+    flagged = _with_parents(records, stored, delivery, "jobs", "candidates")
     stored_ids = narrowed(stored.applications.select("application_id"), records, ["application_id"])
     arrivals = flagged.where(_can_insert()).select("application_id", "record_no")
     presence = (
@@ -117,21 +117,21 @@ def _screen_applications(stored: Datasets, delivery: Datasets) -> DataFrame:
 
 def _insertable_applications(stored: Datasets, delivery: Datasets) -> DataFrame:
     ids = delivery.applications.select("record_no", "application_id", "job_id", "candidate_id")
-    return _with_both_parents(ids, stored, delivery).where(_can_insert())
+    return _with_parents(ids, stored, delivery, "jobs", "candidates").where(_can_insert())
 
 
 def _can_insert() -> Column:
     return F.col("application_id").isNotNull() & F.col("_in_jobs") & F.col("_in_candidates")
 
 
-def _with_both_parents(applications: DataFrame, stored: Datasets, delivery: Datasets) -> DataFrame:
-    return _with_parent(_with_parent(applications, "jobs", stored, delivery), "candidates", stored, delivery)
-
-
-def _with_parent(records: DataFrame, parent: str, stored: Datasets, delivery: Datasets) -> DataFrame:
-    (key,) = RAW_TABLES[parent].key
-    known = stored[parent].select(key).unionByName(delivery[parent].select(key))
-    return with_parent_flag(records, known, key, f"_in_{parent}", spread_by="record_no")
+def _with_parents(records: DataFrame, stored: Datasets, delivery: Datasets, *parents: str) -> DataFrame:
+    """Add ``_in_<parent>`` for each parent source: whether the record names a stored or delivered one."""
+    flagged = records
+    for parent in parents:
+        (key,) = RAW_TABLES[parent].key
+        known = stored[parent].select(key).unionByName(delivery[parent].select(key))
+        flagged = with_parent_flag(flagged, known, key, f"_in_{parent}", spread_by="record_no", derived_from=records)
+    return flagged
 
 
 def _with_parsed_date(records: DataFrame, name: str) -> DataFrame:
