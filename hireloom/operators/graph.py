@@ -16,7 +16,7 @@ from hireloom.operators.joins import lookup
 from hireloom.operators.skew import HotKeys
 from hireloom.session import checkpoint, materialize, measure, shuffle_partitions, sql_settings
 
-# Contraction stops once this few edges remain, which one task labels in about a second.
+# Contraction stops once this few edges remain, which one task labels in memory.
 LAST_TASK_EDGES = 500_000
 STEPS_PER_CHECKPOINT = 8
 ROWS_PER_PARTITION = 20_000

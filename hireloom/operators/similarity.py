@@ -27,10 +27,10 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     """For each non-empty set (id, items), up to ``k`` most similar: (id, other, similarity, rank).
 
     Among the sets that share a given subset with a set, the smallest are the most similar to it,
-    unless one shares more, and then that one is found under the larger subset.
-    So an index needs only the k + 1 smallest sets per subset, however common the subset is, and
-    the search is exact for small sets. Large sets probe a min-hash sample of their subsets.
-    Similarities are always exact, and the work is linear in the number of sets.
+    unless one shares more, and then that one is found under the larger subset. So an index needs
+    only the k + 1 smallest sets per subset, however common the subset is, and the search is exact
+    among small sets. Large sets probe a min-hash sample of their subsets. Similarities are always
+    exact, and the work is linear in the number of sets.
     """
     sets = materialize(sets.toDF("name", "items")).where(F.size("items") > 0).withColumn("id", F.xxhash64("name"))
     likely = _likely_partners(sets, k)
