@@ -32,7 +32,7 @@ ITERATION_SETTINGS = {
 
 
 def connected_components(edges: DataFrame, last_task_edges: int = LAST_TASK_EDGES) -> DataFrame:
-    """Label each ``node`` of the undirected text edges (a, b) with a ``component`` that it shares.
+    """Label each ``node`` of the undirected edges (a, b) with a ``component`` that it shares.
 
     Each pass merges every node into the neighbour, or itself, with the lowest hash. That removes a
     fixed share of the nodes whatever the graph's shape, so even a long chain needs only a
@@ -87,7 +87,8 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
 
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_steps: int = 2000) -> DataFrame:
