@@ -35,14 +35,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def computed(compute: Callable[..., Sequence], schema: str, *inputs: Column | str) -> Column:
+def computed(compute: Callable[..., Sequence], schema: str, *inputs: Column | str, size: int = BATCH_BYTES) -> Column:
     """A struct column. ``compute`` takes one Arrow array per input and returns one array per field."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = []
-        for batch in small_batches([pa.record_batch(list(arrays), names=[""] * len(arrays))]):
+        for batch in small_batches([pa.record_batch(list(arrays), names=[""] * len(arrays))], size):
             results = zip(compute(*batch.columns), fields, strict=True)
             columns = [pa.array(values, field.type) for values, field in results]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))

@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.llm.class_lm import fit_class_model, score_texts
 from hireloom.llm.documents import join_stored, lower_ascii, sample_per_label
 from hireloom.llm.exact_dedup import find_copies
 from hireloom.llm.html_text import extract_main_text
 from hireloom.llm.language_id import fit_language_model, identify_languages
+from hireloom.llm.mixing import Recipe, mix_sources
+from hireloom.llm.near_dedup import find_near_copies
+from hireloom.llm.packing import pack
 from hireloom.llm.quality import fit_quality_model, judge_quality
+from hireloom.llm.tokens import TokenEncoder, token_count
 from hireloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from hireloom.session import materialize
+
+# The sources of each curated domain. All others are the web.
+DOMAINS = {
+    "news": ("src10", "src11", "src12", "src13"),
+    "books": ("src14", "src15", "src16"),
+    "science": ("src17", "src18", "src19"),
+}
+TARGET_WEIGHTS = {
+    "domain": {"web": 50, "news": 20, "books": 20, "science": 10},
+    "lang": {"en": 50, "de": 20, "fr": 15, "es": 15},
+    "source": {"src0": 2},
+}
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +38,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies, and whether it is the one that stays."""
+    return find_near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class trigram model. A fifth of the documents are held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(1, of=5)
+    model = fit_class_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
@@ -40,6 +73,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, and a checksum of its ids."""
+    pieces = pack(read_table(spark, data_dir, "documents"), TokenEncoder())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads of documents that give the corpus's size at the target weights, in at most two epochs."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", domain(), "lang", "source", token_count(TokenEncoder()).alias("n_tokens"))
+    recipe = Recipe(TARGET_WEIGHTS, max_epochs=2)
+    return mix_sources(materialize(sized), recipe, F.col("n_tokens"), identity=("doc_id", "n_tokens"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 500_000) -> DataFrame:
     """Each document's counts, its likelihood ratio, and whether it is kept.
 
@@ -66,6 +114,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def domain() -> Column:
+    """The ``domain`` of a document's ``source``."""
+    curated = [F.when(F.col("source").isin(*sources), name) for name, sources in DOMAINS.items()]
+    return F.coalesce(*curated, F.lit("web")).alias("domain")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls in one of several folds by its id. One without an id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
