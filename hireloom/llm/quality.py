@@ -31,7 +31,7 @@ MEASURES = (
 class QualityRules:
     min_words: int = 50
     max_repeated_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.08
     """In nats per n-gram."""
 
 
@@ -56,7 +56,7 @@ class QualityModel:
         ]
 
 
-def fit_quality_model(docs: DataFrame, trusted: Column, bucket_bits: int = 18, smoothing: float = 5.0) -> QualityModel:
+def fit_quality_model(docs: DataFrame, trusted: Column, bucket_bits: int = 18, smoothing: float = 20) -> QualityModel:
     """Count the n-grams of all ``docs``, and of those for which ``trusted`` is true, in one pass.
 
     Each trusted bucket starts at ``smoothing``, and each bucket of the corpus at as much in

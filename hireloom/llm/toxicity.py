@@ -1,19 +1,22 @@
 """A toxicity classifier that is trained not to react to the group that a text mentions.
 
 Groups that are often attacked are named mostly in toxic training texts, so a plain classifier learns to flag
-their names. Here each labelled sentence with an identity term is paired with copies that name another group,
+their names. Here each labelled text with identity terms is paired with copies whose sentences name other groups,
 and the squared difference of the two logits is added to the loss (counterfactual logit pairing; Garg and
 others, "Counterfactual fairness in text classification through robustness", 2019).
 
-The model is a logistic regression on the presence of words, word stems and word pairs. Its weights are
-sparse and never negative, so harmless text around an insult can't outweigh it, however long.
+The model is a logistic regression on words, word stems and word pairs. Each has three signals: it is present,
+it is repeated, and it is frequent for the text's length. Weights are sparse and never negative, so no harmless
+word can offset an insult.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import HashIndex, lists, owners, ranges, tally
+from hireloom.llm.arrays import HashIndex, lists, mix, owners, tally
 from hireloom.llm.batches import small_batches, with_results
 from hireloom.llm.documents import join_stored, sample_per_label, text_or_empty
 from hireloom.llm.words import Words, is_space_or_punctuation
@@ -40,12 +43,14 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
-STEM_BYTES = (4, 5)
-SWAPS_PER_SENTENCE = 3
+STEM_BYTES = (4, 5, 6, 7)
+SIGNALS = 3
+FREQUENT_WITHIN_BYTES = 2000
+SWAPS_PER_TEXT = 3
+THINNED_COPIES = 4
 # Features are told apart by their upper bits; the lower ones number the texts of a batch.
 TEXT_BITS = 12
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -55,7 +60,7 @@ class Training:
 
     texts_per_label: int = 5000
     max_features: int = 2048
-    sparsity: float = 0.25
+    sparsity: float = 0.2
     pairing: float = 1.0
     """The weight of the counterfactual penalty; 0 gives a plain classifier."""
     steps: int = 600
@@ -69,8 +74,8 @@ class ToxicityModel:
     bias: float
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        text, feature = _present(texts, self.features)
-        return [_sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts)))]
+        text, signal = _signals(texts, self.features)
+        return [_sigmoid(self.bias + np.bincount(text, self.weights[signal], len(texts)))]
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -92,17 +97,18 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     if not sizes["toxic"]:
         return ToxicityModel(features, np.zeros(0), -np.inf)
 
-    def present(texts: pa.Array) -> list[pa.Array]:
-        text, feature = _present(texts, features)
-        return [lists(feature, np.bincount(text, minlength=len(texts)))]
+    def signals(texts: pa.Array) -> list[pa.Array]:
+        text, signal = _signals(texts, features)
+        return [lists(signal, np.bincount(text, minlength=len(texts)))]
 
-    rows = with_results(examples, present, "features array<int>", "text").drop("text").toArrow().sort_by("doc_id")
+    rows = with_results(examples, signals, "signals array<int>", "text").drop("text").toArrow().sort_by("doc_id")
     targets = rows["label"].to_numpy()
     # Each example stands for the rows of its label that the sample left out.
     stands_for = rows["population"].to_numpy() / np.bincount(targets)[targets]
     changes = _counterfactual_changes(examples, features, training.identity_terms)
-    design = _Sparse.of(rows["features"], len(hashes))
-    weights, bias = _minimise(design, targets, stands_for / stands_for.mean(), changes, evidence, training)
+    design = _Sparse.of(rows["signals"], SIGNALS * len(hashes))
+    augmented = _with_thinned_copies(design, targets, stands_for / stands_for.mean())
+    weights, bias = _minimise(*augmented, changes, evidence, training)
     return ToxicityModel(features, weights, bias)
 
 
@@ -114,20 +120,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_results(docs, model.predict, "score double", text_or_empty())
 
 
-def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
-    """Each lower-cased sentence that names a group, paired with versions of it that name other groups."""
+def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> list[str]:
+    """Versions of ``text`` in which every identity term names another group; none if it has no such term."""
     places = {term: (terms, place) for terms in identity_terms for place, term in enumerate(terms)}
 
-    def swapped(sentence: str, step: int) -> str:
+    def swapped(step: int) -> str:
         def other(word: re.Match) -> str:
-            terms, place = places.get(word[0], ([word[0]], 0))
+            terms, place = places.get(word[0].lower(), ([word[0]], 0))
             return terms[(place + step) % len(terms)]
 
-        return _WORD.sub(other, sentence)
+        return _WORD.sub(other, text)
 
-    for sentence in _SENTENCE.findall(text.lower()):
-        if not places.keys().isdisjoint(_WORD.findall(sentence)):
-            yield from ((sentence, swapped(sentence, step + 1)) for step in range(SWAPS_PER_SENTENCE))
+    names_a_group = not places.keys().isdisjoint(_WORD.findall(text.lower()))
+    return [swapped(step + 1) for step in range(SWAPS_PER_TEXT)] if names_a_group else []
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -146,14 +151,16 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.text[long], words.beginnings(size)[long] & upper_bits
 
 
-def _present(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of the ``features`` in it, ordered by text."""
+def _signals(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a signal of one of the ``features`` that it gives, ordered by text."""
     found = []
     for text, hashes in _occurrences(texts):
         feature = features.find(hashes)
         known = np.flatnonzero(feature >= 0)
-        found.append(text[known] << 32 | feature[known])
-    pairs = np.unique(np.concatenate(found))
+        found.append(text[known] << 32 | SIGNALS * feature[known])
+    present, counts = np.unique(np.concatenate(found), return_counts=True)
+    frequent = (counts > 1) & (counts * FREQUENT_WITHIN_BYTES >= pc.binary_length(texts).to_numpy()[present >> 32])
+    pairs = np.sort(np.concatenate([present, present[counts > 1] + 1, present[frequent] + 2]))
     return pairs >> 32, pairs.astype(np.int32)
 
 
@@ -161,25 +168,26 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, count: int) -
     """The features most surely commoner in toxic texts, and the log of how much commoner they are."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def labelled_features() -> Iterator[np.ndarray]:
+        def marked_features() -> Iterator[np.ndarray]:
+            """Each feature of each text, with the label and whether it occurs 1, 2 or more times in its lower bits."""
             for batch in small_batches(batches):
-                labels = batch["label"].to_numpy().astype(np.uint64)
+                labels = batch["label"].to_numpy()
                 for text, hashes in _occurrences(batch["text"]):
-                    once, _ = np.unique(hashes | text.view(np.uint64), return_counts=True)
-                    owner = once & np.uint64(2**TEXT_BITS - 1)
-                    yield once - owner + labels[owner]
+                    found, times = np.unique(hashes.view(np.int64) | text, return_counts=True)
+                    owner = found % 2**TEXT_BITS
+                    yield found - owner + 2 * np.minimum(times, 3) + labels[owner]
 
-        for keys, texts in tally(labelled_features()):
-            label = keys.view(np.int64) & 1
-            columns = {"feature": keys.view(np.int64) - label, "toxic": texts * label, "clean": texts * (1 - label)}
-            yield pa.record_batch(columns)
+        for keys, texts in tally(marked_features()):
+            yield pa.record_batch({"feature": keys - keys % 8, "times": keys % 8 // 2, "label": keys % 2, "texts": texts})
 
-    partial = examples.select("text", "label").mapInArrow(count_texts, "feature bigint, toxic bigint, clean bigint")
-    counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "feature bigint, times bigint, label bigint, texts bigint"
+    counts = examples.select("text", "label").mapInArrow(count_texts, schema).groupBy("feature")
     share = (toxic + 0.5) / (toxic + clean + 1)
-    evidence = F.log((F.col("toxic") / share + 1) / (F.col("clean") / (1 - share) + 1))
-    telling = counts.select("feature", evidence.alias("evidence"), "toxic").where("toxic > 1 AND evidence > 0")
-    best = telling.orderBy(F.desc(F.pow("evidence", 2) * F.sqrt("toxic")), "feature").limit(count).toArrow()
+    in_toxic, in_clean = F.expr("sum(texts * times * label)"), F.expr("sum(texts * times * (1 - label))")
+    evidence = F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
+    telling = counts.agg(evidence.alias("evidence"), F.expr("sum(texts * label)").alias("toxic"))
+    sureness = F.pow("evidence", 2) * F.sqrt("toxic")
+    best = telling.where("toxic > 1 AND evidence > 0").orderBy(F.desc(sureness), "feature").limit(count).toArrow()
     return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
@@ -204,26 +212,44 @@ class _Sparse(NamedTuple):
         return _Sparse(self.column, self.row, self.value, self.shape[::-1])
 
 
+def _with_thinned_copies(
+    design: _Sparse, targets: np.ndarray, counts: np.ndarray
+) -> tuple[_Sparse, np.ndarray, np.ndarray]:
+    """Share each toxic example's count with copies that lack half its features, so that one insult comes to suffice."""
+    examples, width = design.shape
+    toxic = np.flatnonzero(targets[design.row])
+    coins = mix((design.row[toxic] << 32 | design.column[toxic] // SIGNALS).view(np.uint64))
+    copies = [np.arange(len(design.row)), *(toxic[coins >> copy & 1 == 1] for copy in range(THINNED_COPIES))]
+    entry, copy = np.concatenate(copies), owners([len(entries) for entries in copies])
+    shape = (examples * len(copies), width)
+    thinned = _Sparse(design.row[entry] + copy * examples, design.column[entry], design.value[entry], shape)
+    shares = targets * counts / len(copies)
+    counts = np.concatenate([np.where(targets, shares, counts), np.tile(shares, THINNED_COPIES)])
+    return thinned, np.tile(targets, len(copies)), counts
+
+
 def _counterfactual_changes(examples: DataFrame, features: HashIndex, terms: Sequence[Sequence[str]]) -> pa.Table:
     """The entries of the matrix Q for which w'Qw sums the squared logit changes of all counterfactual pairs."""
     mention = "|".join(re.escape(term) for group in terms for term in group)
 
+    def changes_of(original: str) -> Iterator[list[tuple[int, int]]]:
+        if versions := counterfactuals(original, terms):
+            text, signal = _signals(pa.array([original, *versions]), features)
+            before, *swapped = (set(signal[text == number].tolist()) for number in range(len(versions) + 1))
+            for after in swapped:
+                yield [(lost, -1) for lost in before - after] + [(gained, 1) for gained in after - before]
+
     def outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             naming = batch["text"].filter(pc.match_substring_regex(batch["text"], mention, ignore_case=True))
-            sentences = [side for text in naming.to_pylist() for pair in counterfactuals(text, terms) for side in pair]
-            if not sentences:
-                continue
-            sentence, feature = _present(pa.array(sentences), features)
-            # A feature changes if it is on one side of a pair only.
-            _, first, sides = np.unique(sentence // 2 << 32 | feature, return_index=True, return_counts=True)
-            sentence, feature = sentence[first[sides == 1]], feature[first[sides == 1]]
-            pair, sign = sentence // 2, 1.0 - 2 * (sentence % 2)
-            partners = np.bincount(pair)[pair]
-            one, other = owners(partners), ranges(np.searchsorted(pair, pair), partners)
-            yield pa.record_batch({"row": feature[one], "column": feature[other], "value": sign[one] * sign[other]})
-
-    entries = examples.select("text").mapInArrow(outer_products, "row int, column int, value double")
+            entries = Counter()
+            for change in (change for text in naming.to_pylist() for change in changes_of(text)):
+                for (row, one), (column, other) in product(change, repeat=2):
+                    entries[row, column] += one * other
+            if entries:
+                yield pa.record_batch([*zip(*entries), list(entries.values())], ["row", "column", "value"])
+
+    entries = examples.select("text").mapInArrow(outer_products, "row bigint, column bigint, value bigint")
     summed = entries.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
     return summed.sort_by([("row", "ascending"), ("column", "ascending")])
 
@@ -238,12 +264,12 @@ def _minimise(
     """
     width, backward = design.shape[1], design.transposed()
     pairing = _Sparse(*(column.to_numpy() for column in changes.columns), (width, width))
-    lasso = how.sparsity * (evidence.max(initial=0) / evidence) ** 2
+    lasso = np.repeat(how.sparsity * (evidence.max(initial=0) / evidence) ** 2, SIGNALS)
     weights, momentum, energy = np.zeros((3, width + 1))
     weights[-1] = np.log((counts @ targets + 0.5) / (counts @ (1 - targets) + 0.5))
     for step in range(1, how.steps + 1):
         errors = counts * (_sigmoid(design.times(weights) + weights[-1]) - targets)
-        penalties = lasso + 2 * how.pairing / SWAPS_PER_SENTENCE * pairing.times(weights)
+        penalties = lasso + 2 * how.pairing / SWAPS_PER_TEXT * pairing.times(weights)
         gradient = np.append(backward.times(errors) + penalties, errors.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.02 * (gradient**2 - energy)
