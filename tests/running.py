@@ -40,3 +40,11 @@ def run_selected(request, check: Callable[[str], None]) -> dict[str, Future]:
 def physical_plan(frame: DataFrame) -> str:
     with sql_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
         return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as happens when executors are lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

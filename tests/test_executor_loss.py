@@ -4,14 +4,7 @@ import pytest
 
 from hireloom.catalog import QUERIES
 from tests.comparing import assert_rows
-
-
-def lose_executor_state(spark):
-    """Forget all shuffle output and cached blocks, as happens when executors are lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.running import lose_executor_state
 
 
 @pytest.mark.parametrize("name", ["status_periods", "duplicate_candidate_groups", "ingest_applications"])
