@@ -102,14 +102,17 @@ def gains(bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray,
     def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
+    def class_growth(sizes: np.ndarray, occurrences: float) -> np.ndarray:
+        return growth(sizes - occurrences * (np.arange(len(sizes)) == own), occurrences)
+
     following, preceding, within = np.flatnonzero(after), np.flatnonzero(before), rest.diagonal()
     return (
         growth(rest[:, following], after[following]).sum(axis=1)
         + growth(rest[preceding].T, before[preceding]).sum(axis=1)
         + growth(within + after, before + doubled)
         - growth(within, before)
-        - growth(rest.sum(axis=1), after.sum() + doubled)
-        - growth(rest.sum(axis=0), before.sum() + doubled)
+        - class_growth(bigrams.sum(axis=1), after.sum() + doubled)
+        - class_growth(bigrams.sum(axis=0), before.sum() + doubled)
     )
 
 
