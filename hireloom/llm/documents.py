@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import top_k
-from hireloom.operators.sizes import broadcast_limit
-from hireloom.session import materialize, measure
+from hireloom.operators.sizes import broadcast_limit, estimated_bytes
+from hireloom.session import materialize
 
-# A side table is broadcast up to this measured size, since the alternative is to shuffle the texts.
+# A side table is broadcast up to this size on storage, since the alternative is to shuffle the texts.
 MAX_BROADCAST_SETTING = "spark.hireloom.maxSideTableBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -37,12 +37,11 @@ def row_key() -> Column:
 def join_stored(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """Join wide ``rows`` to a stored ``side`` table with one row per key.
 
-    ``side`` is measured, and broadcast if it is small enough. Otherwise both are shuffled, with the
-    rows of hot keys spread by ``spread_by``.
+    ``side`` is broadcast if its files are small enough. Otherwise both are shuffled, with the rows
+    of hot keys spread by ``spread_by``.
     """
-    widths = [F.ifnull(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8 for name in side.columns]
     limit = int(side.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if broadcast_limit(side) >= 0 and (measure(side, size=F.sum(sum(widths)))["size"] or 0) <= limit:
+    if broadcast_limit(side) >= 0 and estimated_bytes(side) <= limit:
         return rows.join(F.broadcast(side), list(on), how)
     return lookup(rows, side, on, how, spread_by=spread_by)
 

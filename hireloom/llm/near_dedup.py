@@ -1,12 +1,12 @@
 """Classes of near-duplicate documents, by banded BagMinHash signatures and exact multiset overlap.
 
 Texts that agree in a whole band of their signatures share a bucket. A bucket may hold millions of texts, so
-its members aren't paired with each other. Each is compared with one central member, and the verified links
-are closed into classes. That settles nearly every bucket.
+its members aren't paired with each other. Each is compared with one central member, and joins that one's group
+if they are linked. That settles nearly every bucket.
 
-Where one still holds several classes, a further link needs texts whose shingles mostly occur in another
-class. Counting those shingles bounds every similarity from above, and only the pairs that the bound can't
-exclude are verified. So no link within a bucket is lost, and texts that share only boilerplate are never paired.
+Where one still holds several groups, a further link needs texts whose shingles mostly occur in another group.
+Counting those shingles rules out the texts that share only boilerplate. The rest are compared exactly in blocks,
+by a matrix product that reports only which groups merge. So no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -15,17 +15,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import lists
+from hireloom.llm.arrays import lists, owners
 from hireloom.llm.bag_minhash import Bags, band_keys, signatures, similarities
-from hireloom.llm.batches import with_results
+from hireloom.llm.batches import small_batches, with_results
 from hireloom.llm.documents import join_stored, kept_rows, row_key, text_or_empty
 from hireloom.operators.graph import connected_components
 from hireloom.operators.joins import lookup
 from hireloom.session import materialize
 
+# A block holds about a megabyte of text, or five hundred short texts.
+BLOCK_BYTES = 1024 * 1024
+MIN_TEXT_BYTES = 2048
+UNITS_PER_PRODUCT = 4096
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -69,16 +75,15 @@ def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
     signed = materialize(signed.withColumn("serial", F.monotonically_increasing_id()))
 
     members = _members_of_shared_buckets(signed)
-    candidates = materialize(members.select("node").distinct())
-    texts = join_stored(rows.select("node", "text", "row.doc_id"), candidates, ["node"], "left_semi", "doc_id")
+    candidates = members.select("node").distinct()
+    texts = join_stored(rows.select("node", "text", "row.doc_id"), materialize(candidates), ["node"], "inner", "doc_id")
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
 
-    links = _verified(_pairs_with_centres(members), texts, resemblance)
-    classes = materialize(connected_components(links))
-    further = _verified(_pairs_across_classes(members, classes, texts, resemblance), texts, resemblance)
-    if not further.isEmpty():
-        classes = materialize(connected_components(links.union(further)))
-    return _with_keepers(_with_classes(signed.drop("buckets"), classes, "serial"))
+    links = _links_to_centres(members, texts, resemblance)
+    merges = _merges_in_blocks(_contenders(members, links, texts, resemblance), texts, resemblance)
+    classes = materialize(connected_components(links.selectExpr("node AS a", "centre.node AS b").union(merges)))
+    labelled = join_stored(signed.drop("buckets"), classes, ["node"], "left", "serial")
+    return _with_keepers(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -87,71 +92,108 @@ def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, node, bucket_size) for the buckets that hold more than one text."""
-    placed = signed.select("node", "buckets").dropDuplicates(["node"]).select(F.explode("buckets").alias("bucket"), "node")
+    """The texts of each bucket that holds several. A text's ``company`` is the size of all its buckets together."""
+    distinct = signed.select("node", "buckets").dropDuplicates(["node"])
+    placed = distinct.select(F.explode("buckets").alias("bucket"), "node")
     sizes = materialize(placed.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
-    return materialize(join_stored(placed, sizes, ["bucket"], "inner", "node"))
-
-
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's centre: the member with most company in all bands, often the others' original."""
     company = F.sum("bucket_size").over(Window.partitionBy("node"))
-    ranked = members.select("bucket", F.struct(company, "node").alias("rank"))
-    centres = materialize(ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("b")))
-    paired = join_stored(members, centres, ["bucket"], "inner", "node").select(F.col("node").alias("a"), "b")
-    return paired.where("a != b")
-
-
-def _pairs_across_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
-    """The pairs that share a bucket but no class, and could still reach the threshold."""
-    placed = materialize(_with_classes(members.where("bucket_size > 2").drop("bucket_size"), classes, "bucket"))
-    placed = join_stored(placed, _in_several_classes(placed, "bucket"), ["bucket"], "left_semi", "node")
-    nodes = materialize(placed.select("node", "component").distinct())
-    bounds = _overlap_bounds(join_stored(texts, nodes, ["node"], "inner", "node"), how)
-    contenders = materialize(join_stored(placed, bounds, ["node"], "inner", "bucket"))
-
-    # Only one side of a pair comes from the bucket's largest class, so its members never meet each other.
-    sizes = contenders.groupBy("bucket", "component").count()
-    largest = materialize(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component")))
-    outsiders = join_stored(contenders, largest, ["bucket", "component"], "left_anti", "node")
-    outsiders = outsiders.select("bucket", F.struct("node", "component", "size", "contested").alias("other"))
-    met = lookup(contenders, outsiders, "bucket", spread_by="node").where("component != other.component")
-    most_shared = F.least("contested", "other.contested")
-    possible = met.where(most_shared / (F.col("size") + F.col("other.size") - most_shared) >= how.threshold)
-    return possible.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-
-
-def _overlap_bounds(texts: DataFrame, how: Resemblance) -> DataFrame:
-    """A text's ``size`` and how much of it is ``contested`` by another class, if that is enough for a link."""
-    bags = with_results(texts, how.units, "units array<bigint>", "text")
-    units = materialize(bags.select("node", "component", F.size("units").alias("size"), F.explode("units").alias("unit")))
-    contested = join_stored(units, _in_several_classes(units, "unit"), ["unit"], "left_semi", "node")
-    bounds = contested.groupBy("node", "size").agg(F.count("*").alias("contested"))
-    return materialize(bounds.where(F.col("contested") / F.col("size") >= how.threshold))
-
-
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed"))
-    return materialize(mixed.where("mixed").select(key))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
-    """The distinct ``pairs`` of nodes (a, b) whose exact similarity reaches the threshold."""
-    pairs = materialize(pairs.distinct())
-    if pairs.isEmpty():
-        return pairs
-    both = pairs
-    for end, other in (("a", "b"), ("b", "a")):
-        needed = join_stored(texts.toDF(end, f"{end}_text"), pairs.select(end).distinct(), [end], "left_semi", end)
-        both = lookup(both, needed, end, spread_by=other, derived_from=pairs)
-    compared = with_results(both, how.similarity, "similarity double", "a_text", "b_text")
-    return materialize(compared.where(F.col("similarity") >= how.threshold).select("a", "b"))
-
-
-def _with_classes(rows: DataFrame, classes: DataFrame, spread_by: str) -> DataFrame:
-    """Add each node's ``component``. One without links is a class of its own."""
-    labelled = join_stored(rows, classes, ["node"], "left", spread_by)
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+    return materialize(join_stored(placed, sizes, ["bucket"], "inner", "node").withColumn("company", company))
+
+
+def _links_to_centres(members: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
+    """Verified links from a ``node`` to its bucket's ``centre``: the member with most company, often the original."""
+    centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("centre")))
+    pairs = join_stored(members, centres, ["bucket"], "inner", "node").where("node != centre.node")
+    pairs = materialize(pairs.selectExpr("node", "centre", "centre.node AS other").distinct())
+    both = lookup(pairs.join(texts, "node"), texts.toDF("other", "other_text"), "other", spread_by="node", derived_from=pairs)
+    compared = with_results(both, how.similarity, "similarity double", "text", "other_text")
+    return materialize(compared.where(F.col("similarity") >= how.threshold).select("node", "centre"))
+
+
+def _contenders(members: DataFrame, links: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
+    """The members of buckets with several groups that have enough in common with other groups for a link."""
+    groups = links.groupBy("node").agg(F.max("centre")["node"].alias("group"))
+    placed = join_stored(members.where("bucket_size > 2"), groups, ["node"], "left", "bucket")
+    placed = materialize(placed.select("bucket", "node", F.coalesce("group", "node").alias("group")))
+    placed = _where_groups_meet(placed, "bucket")
+
+    undecided = join_stored(texts, placed.select("node", "group").distinct(), ["node"], "inner", "node")
+    bags = with_results(undecided, how.units, "units array<bigint>", "text")
+    sizes = [F.size("units").alias("size"), F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("bytes")]
+    units = materialize(bags.select("node", "group", "units", *sizes).withColumn("units", F.explode("units")))
+    contested = _where_groups_meet(units, "units").groupBy("node", "size", "bytes").count()
+    hopeful = contested.where(F.col("count") / F.col("size") >= how.threshold).select("node", "bytes")
+    return materialize(placed.join(hopeful, "node"))
+
+
+def _where_groups_meet(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one group."""
+    mixed = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed").select(key)
+    return join_stored(rows, materialize(mixed), [key], "left_semi", "node")
+
+
+def _merges_in_blocks(contenders: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
+    """Compare each bucket's outsiders, those not in its largest group, with all its members, block by block."""
+    totals = [F.sum("bytes").alias("bytes"), F.bit_xor("node").alias("node")]
+    buckets = (
+        contenders.groupBy("bucket", "group")
+        .agg(*totals)
+        .groupBy("bucket")
+        .agg(*totals, F.max(F.struct("bytes", "group")).alias("largest"))
+        .where("bytes > largest.bytes")
+        # The same texts often meet in several bands.
+        .dropDuplicates(["node"])
+        .selectExpr("bucket", "largest.group AS largest", "bytes AS members", "bytes - largest.bytes AS outsiders")
+    )
+
+    def own_block(side: str) -> Column:
+        return F.pmod("node", F.ceil(F.col(side) / BLOCK_BYTES))
+
+    def every_block(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / BLOCK_BYTES) - 1))
+
+    placed, text = join_stored(contenders, materialize(buckets), ["bucket"], "inner", "node"), ("bucket", "node", "group")
+    members = placed.select(*text, F.lit(False), every_block("outsiders"), own_block("members"))
+    outsiders = placed.where("group != largest").select(*text, F.lit(True), own_block("outsiders"), every_block("members"))
+    blocks = members.union(outsiders).toDF(*text, "is_outsider", "outsider_block", "member_block").join(texts, "node")
+    meetings = blocks.groupBy("bucket", "outsider_block", "member_block")
+    return meetings.applyInArrow(lambda meeting: _merges(meeting, how), "a bigint, b bigint")
+
+
+def _merges(meeting: pa.Table, how: Resemblance) -> pa.Table:
+    """As few pairs (a, b) of groups as join all that links between a block of outsiders and one of members join."""
+    sides = meeting.filter(meeting["is_outsider"]), meeting.filter(pc.invert(meeting["is_outsider"]))
+    groups = np.unique(meeting["group"])
+    root = np.arange(len(groups))
+    if all(map(len, sides)):
+        linked = np.nonzero(_similarity_matrix(*sides, how) >= how.threshold)
+        a, b = (np.searchsorted(groups, side["group"])[rows] for side, rows in zip(sides, linked))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            root = root[root]
+    merged = groups != groups[root]
+    return pa.table({"a": groups[merged], "b": groups[root][merged]})
+
+
+def _similarity_matrix(left: pa.Table, right: pa.Table, how: Resemblance) -> np.ndarray:
+    bags = [
+        pa.concat_arrays([how.units(batch["text"])[0] for batch in small_batches(side.to_batches())])
+        for side in (left, right)
+    ]
+    common = pc.unique(bags[0].values.filter(pc.is_in(bags[0].values, bags[1].values)))
+    sizes = [bag.value_lengths().to_numpy() for bag in bags]
+    columns = [pc.index_in(bag.values, common).fill_null(-1).to_numpy() for bag in bags]
+
+    def holdings(side: int, first: int) -> np.ndarray:
+        held = np.zeros((len(sizes[side]), min(UNITS_PER_PRODUCT, len(common) - first)), np.float32)
+        inside = (columns[side] >= first) & (columns[side] < first + UNITS_PER_PRODUCT)
+        held[owners(sizes[side])[inside], columns[side][inside] - first] = 1
+        return held
+
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, len(common), UNITS_PER_PRODUCT):
+        shared += holdings(0, first) @ holdings(1, first).T
+    return shared / (sizes[0][:, None] + sizes[1] - shared)
 
 
 def _with_keepers(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def assert_classes_of_all_pairs(found, texts):
     assert sorted((row.doc_id, row.class_id, row.class_size, row.kept) for row in found) == expected
 
 
-def test_families_around_the_threshold_lose_no_link_and_are_not_paired_off(spark, as_if_large, monkeypatch):
+def test_families_around_the_threshold_lose_no_link_and_boilerplate_is_ruled_out(spark, as_if_large, monkeypatch):
     choose, original, boilerplate = random.Random(0), prose(10, 104), prose(11, 70)
     family = [edited(original, *choose.sample(range(104), 1 + copy % 2), mark=f"v{copy}x") for copy in range(150)]
     chain = [edited(prose(12, 104), *range(5, 5 + 7 * step, 7)) for step in range(14)]
@@ -69,15 +69,17 @@ def test_families_around_the_threshold_lose_no_link_and_are_not_paired_off(spark
     same_set_other_counts = ["p q r s t " * 10, "p q r s t " * 30]
     texts = [original, *family, *chain, *templated, *at_the_threshold, *same_set_other_counts, *[chain[0]] * 60]
 
-    compared, verified = [], near_dedup._verified
+    compared, compare_in_blocks = [], near_dedup._merges_in_blocks
 
-    def counting(pairs, *arguments):
-        compared.append(pairs.distinct().count())
-        return verified(pairs, *arguments)
+    def remembering(contenders, known, how):
+        compared.extend(row.text for row in known.join(contenders, "node", "left_semi").collect())
+        return compare_in_blocks(contenders, known, how)
 
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+    monkeypatch.setattr(near_dedup, "_merges_in_blocks", remembering)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(near_dedup, "UNITS_PER_PRODUCT", 64)
     assert_classes_of_all_pairs(find_near_copies(documents(spark, list(enumerate(texts)))).collect(), texts)
-    assert sum(compared) < 8 * len(texts)
+    assert compared and set(compared).isdisjoint(templated)
 
 
 def test_odd_rows(spark):
