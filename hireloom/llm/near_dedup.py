@@ -105,7 +105,8 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, how: Resemblance) ->
     centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("centre")))
     pairs = join_stored(members, centres, ["bucket"], "inner", "node").where("node != centre.node")
     pairs = materialize(pairs.selectExpr("node", "centre", "centre.node AS other").distinct())
-    both = lookup(pairs.join(texts, "node"), texts.toDF("other", "other_text"), "other", spread_by="node", derived_from=pairs)
+    others = texts.toDF("other", "other_text")
+    both = lookup(pairs.join(texts, "node"), others, "other", spread_by="node", derived_from=pairs)
     compared = with_results(both, how.similarity, "similarity double", "text", "other_text")
     return materialize(compared.where(F.col("similarity") >= how.threshold).select("node", "centre"))
 
@@ -152,10 +153,11 @@ def _merges_in_blocks(contenders: DataFrame, texts: DataFrame, how: Resemblance)
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / BLOCK_BYTES) - 1))
 
-    placed, text = join_stored(contenders, materialize(buckets), ["bucket"], "inner", "node"), ("bucket", "node", "group")
-    members = placed.select(*text, F.lit(False), every_block("outsiders"), own_block("members"))
-    outsiders = placed.where("group != largest").select(*text, F.lit(True), own_block("outsiders"), every_block("members"))
-    blocks = members.union(outsiders).toDF(*text, "is_outsider", "outsider_block", "member_block").join(texts, "node")
+    placed = join_stored(contenders, materialize(buckets), ["bucket"], "inner", "node")
+    ids, outside = ("bucket", "node", "group"), placed.where("group != largest")
+    members = placed.select(*ids, F.lit(False), every_block("outsiders"), own_block("members"))
+    outsiders = outside.select(*ids, F.lit(True), own_block("outsiders"), every_block("members"))
+    blocks = members.union(outsiders).toDF(*ids, "is_outsider", "outsider_block", "member_block").join(texts, "node")
     meetings = blocks.groupBy("bucket", "outsider_block", "member_block")
     return meetings.applyInArrow(lambda meeting: _merges(meeting, how), "a bigint, b bigint")
 

@@ -178,7 +178,8 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, count: int) -
                     yield found - owner + 2 * np.minimum(times, 3) + labels[owner]
 
         for keys, texts in tally(marked_features()):
-            yield pa.record_batch({"feature": keys - keys % 8, "times": keys % 8 // 2, "label": keys % 2, "texts": texts})
+            marks = keys % 8
+            yield pa.record_batch({"feature": keys - marks, "times": marks // 2, "label": marks % 2, "texts": texts})
 
     schema = "feature bigint, times bigint, label bigint, texts bigint"
     counts = examples.select("text", "label").mapInArrow(count_texts, schema).groupBy("feature")

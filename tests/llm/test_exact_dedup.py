@@ -50,7 +50,8 @@ def test_a_difference_in_any_byte_splits_a_hot_group(spark, as_if_large):
 
 
 def test_dropping_copies_keeps_one_whole_row_of_each_text(spark):
-    rows = [(1, "One", "en"), (2, "oNE", "de"), (2, "two"), (3, "same"), (3, "same"), (None, "x"), (None, "X"), (4, None)]
+    rows = [(1, "One", "en"), (2, "oNE", "de"), (2, "two"), (3, "same"), (3, "same")]
+    rows += [(None, "x"), (None, "X"), (4, None)]
     docs = with_clashing_columns(documents(spark, rows), "kept")
     kept = drop_copies(docs)
     found = kept.collect()

@@ -56,7 +56,8 @@ def sequence_lengths(pieces, window):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenizer, texts):
     ids, counts = encoder.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == [ids_of(tokenizer, text) for text in texts]
+    by_text = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
+    assert by_text == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer, tmp_path):
@@ -88,7 +89,8 @@ def test_a_seed_fills_its_window_and_the_overflow_seeds_the_next():
 def test_neighbours_in_a_sequence_share_their_topic(spark, encoder, tokenizer):
     topics = "apple river stone cloud music".split()
     texts = [prose(seed, 12, 10, topics[seed % 5]) for seed in range(300)]
-    packed = sequences(pack(documents(spark, list(enumerate(texts))), encoder, window=128, shard_bytes=60_000)).collect()
+    docs = documents(spark, list(enumerate(texts)))
+    packed = sequences(pack(docs, encoder, window=128, shard_bytes=60_000)).collect()
     assert np.mean([a % 5 == b % 5 for row in packed for a, b in pairwise(row.doc_ids)]) > 0.9
     stream = np.frombuffer(b"".join(row.ids for row in sorted(packed)), "<u4").tolist()
     assert sorted(tokenizer.decode(stream).split("!")[:-1]) == sorted(texts)

@@ -76,7 +76,11 @@ def test_odd_rows_are_scored(spark, model):
 
 @pytest.mark.parametrize(
     ("verdicts", "lowest", "highest"),
-    [([], 0, 0), ([(1, 1), (5, 1)], 0.9, 1), ([(None, 1), (1, None), (2, 0), (4, 0), (6, 0), (6, 1), (99, 1)], 0.3, 0.4)],
+    [
+        ([], 0, 0),
+        ([(1, 1), (5, 1)], 0.9, 1),
+        ([(None, 1), (1, None), (2, 0), (4, 0), (6, 0), (6, 1), (99, 1)], 0.3, 0.4),
+    ],
     ids=["no labels", "one label", "null, contrary and stray labels"],
 )
 def test_odd_labels_are_learned_from(spark, verdicts, lowest, highest):
