@@ -28,7 +28,7 @@ from hireloom.llm.tokens import TokenEncoder
 from hireloom.llm.words import Words
 
 SHARD_BYTES = 3 * 1024 * 1024
-SHARDS_PER_TASK = 16
+SHARDS_PER_TASK = 32
 TOPIC_BITS = 16
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -18,26 +19,27 @@ from hireloom.llm.batches import computed
 from hireloom.llm.documents import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODING_BATCH_BYTES = 2 * 1024 * 1024
-MAX_REMEMBERED_BYTES = 80 * 1024 * 1024
-BYTES_PER_REMEMBERED_WORD = 130
+ENCODING_BATCH_BYTES = 3 * 1024 * 1024
+MAX_REMEMBERED_BYTES = 16 * 1024 * 1024
 WORDS_PER_CALL = 256
 
+_UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
+
 
 class TokenEncoder:
     """Encodes texts without special tokens, and ends each with ``end_id``.
 
     The file is read where the encoder is made and travels with it; by default it is taken from the
-    folder in TOKENIZER_DIR. A byte-level tokenizer never joins a word to the space after it. For
-    such a tokenizer a task encodes each distinct word once, which gives the same ids several times sooner.
+    folder in TOKENIZER_DIR. A byte-level tokenizer never joins a word to the space, comma or full
+    stop after it. For such a tokenizer a task encodes each distinct word once, which gives the same
+    ids several times sooner.
     """
 
     def __init__(self, path: str | None = None, end_id: int = 0):
         self.end_id = end_id
         self._definition = Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}").read_text("utf-8")
         self._by_words = _keeps_words_apart(json.loads(self._definition))
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` in a row, and how many each has."""
@@ -71,26 +73,30 @@ class TokenEncoder:
         is_cut = _after_word(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-
-        sizes, word = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(offsets_of(sizes)[word], sizes[word])]
-        return ids, np.diff(offsets_of(sizes[word])[np.searchsorted(cuts, text_offsets)])
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        if new := [word for word in words if word not in self._remembered]:
-            # New words are encoded as running text, and their ids are then told apart by the bytes they cover.
-            data, offsets = bytes_of(pa.array(new, pa.large_binary()))
-            is_break = ~_after_word(data)[offsets]
-            is_break[::WORDS_PER_CALL] = True
-            ids, _ = self._encode_whole(binaries(data, offsets[is_break]).cast(pa.string()))
-            ends, packed = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids.tobytes()
-            self._remembered.update(zip(new, (packed[start:end] for start, end in pairwise(ends.tolist()))))
-            self._remembered_bytes += len(data) + len(packed) + BYTES_PER_REMEMBERED_WORD * len(new)
-        return [self._remembered[word] for word in words]
+        word = self._numbers_of(binaries(data, cuts))
+        starts = self._id_offsets[word]
+        sizes = self._id_offsets[word + 1] - starts
+        return self._ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[np.searchsorted(cuts, text_offsets)])
+
+    def _forget_words(self) -> None:
+        self._words, self._ids, self._id_offsets = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones, to which those that are new are added."""
+        if self._words.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_words()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+
+        # New words are encoded as running text, and their ids are then told apart by the bytes they cover.
+        data, offsets = bytes_of(self._words[known:])
+        is_break = ~_after_word(data)[offsets]
+        is_break[::WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(binaries(data, offsets[is_break]).cast(pa.string()))
+        ends = len(self._ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
+        self._ids, self._id_offsets = np.append(self._ids, ids), np.append(self._id_offsets, ends)
+        return numbered.indices.to_numpy()[known:].astype(np.int64)
 
 
 def token_count(encoder: TokenEncoder) -> Column:
@@ -99,11 +105,16 @@ def token_count(encoder: TokenEncoder) -> Column:
 
 
 def _after_word(data: np.ndarray) -> np.ndarray:
-    """For each position up to the end, whether it holds a space after a character from '!' to '~' or U+C0 to U+7FF."""
-    found = np.zeros(len(data) + 1, bool)
-    found[1:] = data - 0x21 <= 0x7E - 0x21
-    found[2:] |= data[:-1] - 0xC3 <= 0xDF - 0xC3
-    return found & np.append(data == 32, False)
+    """For each position up to the end, whether it is sure to start a token.
+
+    That is a space after a character from '!' to '~' or U+C0 to U+7FF, or a comma or full stop after A to Z.
+    """
+    before, at, found = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    after_visible = before - 0x21 <= 0x7E - 0x21
+    after_visible[1:] |= before[:-1] - 0xC3 <= 0xDF - 0xC3
+    after_letter = (before | 0x20) - ord("a") < 26
+    found[1:-1] = after_visible & (at == ord(" ")) | after_letter & ((at == ord(",")) | (at == ord(".")))
+    return found
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -115,7 +126,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
         and not any(definition["model"].get(mark) for mark in ("end_of_word_suffix", "continuing_subword_prefix"))
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            _UNCUT_TOKEN.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
