@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.joins import lookup
 from hireloom.operators.skew import HotKeys
-from hireloom.session import checkpoint, materialize, measure, shuffle_partitions, sql_settings
+from hireloom.session import checkpoint, materialize, measure, session_with, shuffle_partitions
 
 # Contraction stops once this few edges remain, which one task labels in memory.
 LAST_TASK_EDGES = 500_000
@@ -95,19 +95,16 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
     """Solve value(node) = seed(node) + the sum of weight * value(source) over the node's incoming edges.
 
     ``seeds`` is (node, seed) and ``edges`` is (source, node, weight), with non-negative weights that
-    let every flow die out. Each step adds one more hop. Soon every hop is the last one times the
+    damp every hop by a fixed factor. Each step adds one more hop. Soon every hop is the last one times the
     same ratio, and the remaining ones are then added at once as a geometric series.
     """
     spark = seeds.sparkSession
-    seeds, edges = materialize(seeds), materialize(edges)
+    iterating = session_with(spark, ITERATION_SETTINGS)
+    seeds, edges = materialize(seeds, iterating), materialize(edges, iterating)
     hot = HotKeys.find(edges, ["source"])
     needed = (seeds.count() + edges.count()) // ROWS_PER_PARTITION + 1
-    partitions = min(needed, shuffle_partitions(spark))
-    with (
-        sql_settings(spark, ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": partitions}),
-        _cached(hot.scatter(edges, "node").repartition(*hot.join_keys)) as edges,
-        _cached(seeds),
-    ):
+    iterating.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(spark)))
+    with _cached(hot.scatter(edges, "node").repartition(*hot.join_keys)) as edges, _cached(seeds):
         state = seeds.selectExpr("node", "seed AS value", "seed AS hop", "0d AS earlier_hop")
         first_seeding, seeding = (seeds.selectExpr("node", "seed", "0d", earlier) for earlier in ("seed", "0d"))
         for step in range(1, max_steps + 1):
@@ -115,7 +112,8 @@ def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_s
             if step % STEPS_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
                 if (remaining := _remaining_hops(state, tolerance)) is not None:
-                    return state.select("node", (F.col("value") + F.col("hop") * remaining).alias("value"))
+                    limit = (F.col("value") + F.col("hop") * remaining).alias("value")
+                    return materialize(state.select("node", limit), spark)
     raise ArithmeticError(f"Propagation did not converge in {max_steps} steps.")
 
 

@@ -8,17 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.sizes import broadcast_limit, fits_broadcast, scanned_bytes
+from hireloom.operators.sizes import fits_broadcast, scanned_bytes
 from hireloom.operators.skew import HotKeys
 
 # Narrowing pays only for a table this many times the size of the one with the wanted keys.
 MIN_NARROWING_GAIN = 2
-# A Bloom filter this full lets about 6% of the unwanted rows pass.
-KEYS_PER_FILTER_WORD = 10
-FILTER_WORD_BYTES = 8
 
 
 def lookup(
@@ -49,35 +46,14 @@ def lookup(
 
 
 def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``large`` without most rows whose key isn't in ``wanted``, so that a join needn't shuffle it whole.
+    """``large`` without the rows whose key isn't in ``wanted``, so that a join needn't shuffle it whole.
 
-    Few keys are broadcast as they are, more as a Bloom filter. If even that would pass the broadcast
-    limit, ``large`` comes back unchanged. No row with a wanted key is ever dropped.
+    If the wanted keys pass the broadcast limit, ``large`` comes back unchanged.
     """
     if fits_broadcast(large) or scanned_bytes(large) < MIN_NARROWING_GAIN * scanned_bytes(wanted):
         return large
     wanted_keys = wanted.select(*keys)
-    if fits_broadcast(wanted_keys):
-        return large.join(F.broadcast(wanted_keys), list(keys), "left_semi")
-    words = wanted_keys.count() // KEYS_PER_FILTER_WORD + 1
-    if words * FILTER_WORD_BYTES > broadcast_limit(large):
-        return large
-    return _bloom_filtered(large, wanted_keys, words)
-
-
-def _bloom_filtered(large: DataFrame, wanted_keys: DataFrame, words: int) -> DataFrame:
-    """A key sets three bits in one of ``words`` 64-bit words, and the words are broadcast as a table."""
-    hashed = F.xxhash64(*wanted_keys.columns)
-
-    def bit(offset: int) -> Column:
-        place = F.shiftright(hashed, offset).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
-    bloom = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = large.withColumn("_word", word).join(F.broadcast(bloom), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*large.columns)
+    return large.join(F.broadcast(wanted_keys), list(keys), "left_semi") if fits_broadcast(wanted_keys) else large
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -114,18 +115,30 @@ def surplus_copies(records: DataFrame, covered: DataFrame, columns: Sequence[str
     return counted.where(F.col("_copy_no") > or_zero("copies")).select(*records.columns)
 
 
-def with_new_ids(added: DataFrame, id_column: str, order: str, *, stored: DataFrame, source: DataFrame) -> DataFrame:
-    """Give ``added``, which are rows of ``source``, positive ids above all stored ones that rise with ``order``.
+@dataclass(frozen=True)
+class IdRange:
+    """New ids above ``last_id``, for rows whose unique order runs from ``lowest`` to ``highest``.
 
-    Ids are the unique ``order`` shifted by a constant. They have gaps, but need no sort and come out
-    the same when a task is retried. Only if that would overflow are the rows numbered one by one.
+    Ids are that order shifted by a constant. They have gaps, but need no sort and come out the same
+    when a task is retried. Only if that would overflow are the rows numbered one by one.
     """
+
+    last_id: int
+    lowest: int
+    highest: int
+
+    def number(self, rows: DataFrame, id_column: str, order: str) -> DataFrame:
+        if self.last_id + self.highest - self.lowest < MAX_SHIFTED_ID:
+            return rows.withColumn(id_column, F.col(order) - F.lit(self.lowest).cast("bigint") + (self.last_id + 1))
+        numbered = Sequences.of(rows.withColumn("_all", F.lit(0)), ["_all"], [order]).add(_no=position()).rows
+        return numbered.withColumn(id_column, F.col("_no") + self.last_id).drop("_all", "_no")
+
+
+def with_new_ids(added: DataFrame, id_column: str, order: str, *, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Give ``added``, which are rows of ``source``, positive ids above all stored ones that rise with ``order``."""
     numbers = stored.select(F.col(id_column).alias("id")).unionByName(
         source.select(F.col(order).alias("place")), allowMissingColumns=True
     )
     bounds = measure(numbers, last_id=F.max("id"), lowest=F.min("place"), highest=F.max("place"))
-    last_id, lowest, highest = max(bounds["last_id"] or 0, 0), bounds["lowest"] or 0, bounds["highest"] or 0
-    if last_id + highest - lowest < MAX_SHIFTED_ID:
-        return added.withColumn(id_column, F.col(order) - F.lit(lowest).cast("bigint") + (last_id + 1))
-    numbered = Sequences.of(added.withColumn("_all", F.lit(0)), ["_all"], [order]).add(_no=position()).rows
-    return numbered.withColumn(id_column, F.col("_no") + last_id).drop("_all", "_no")
+    ids = IdRange(max(bounds["last_id"] or 0, 0), bounds["lowest"] or 0, bounds["highest"] or 0)
+    return ids.number(added, id_column, order)

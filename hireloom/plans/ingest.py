@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from hireloom.operators.constraints import RejectedRecords
 from hireloom.operators.frames import stack
 from hireloom.plans import raw_rows, screening
+from hireloom.plans.event_log import EventAppend
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_TABLES, SOURCES, text
-from hireloom.session import concurrently, materialize, measure, new_folder, scratch_folder
+from hireloom.session import concurrently, materialize, new_folder, scratch_folder
 from hireloom.sources.datasets import Datasets, parquet_path, read_delivery
 from hireloom.sources.quarantine import Quarantine
 from hireloom.sources.storage import Journal, Location
@@ -130,21 +131,23 @@ def resume_ingest(spark: SparkSession, layout: Layout) -> dict[str, LoadedTable]
 
 def load_report(loaded: dict[str, LoadedTable]) -> DataFrame:
     """Account for every record of a load: rejected, added as a row, or matched to an existing one."""
-
-    def account(table: LoadedTable) -> DataFrame:
-        states = stack("state", {"before": table.before.select(), "after": table.after.select()})
-        before, after = (F.count_if(F.col("state") == state) for state in ("before", "after"))
-        read, rejected = (F.lit(count).cast("bigint") for count in (table.counts.read, table.counts.rejected))
-        return states.agg(
-            before.alias("rows_before"),
-            read.alias("records_read"),
-            rejected.alias("records_rejected"),
-            (after - before).alias("rows_added"),
-            (read - rejected - (after - before)).alias("records_matched"),
-            after.alias("rows_after"),
-        )
-
-    return stack("table_name", {table.table_name: account(table) for table in loaded.values()})
+    states = {
+        table.table_name: table.before.selectExpr("true AS is_before").union(table.after.selectExpr("false"))
+        for table in loaded.values()
+    }
+    sizes = stack("table_name", states).groupBy("table_name").agg(F.count_if("is_before"), F.count("*"))
+    counts = ", ".join(f"('{t.table_name}', {t.counts.read}L, {t.counts.rejected}L)" for t in loaded.values())
+    records = sizes.sparkSession.sql(f"VALUES {counts}").toDF("table_name", "records_read", "records_rejected")
+    accounts = records.join(sizes.toDF("table_name", "rows_before", "both"), "table_name", "left").fillna(0)
+    return accounts.withColumn("rows_after", F.col("both") - F.col("rows_before")).selectExpr(
+        "table_name",
+        "rows_before",
+        "records_read",
+        "records_rejected",
+        "rows_after - rows_before AS rows_added",
+        "records_read - records_rejected - (rows_after - rows_before) AS records_matched",
+        "rows_after",
+    )
 
 
 def validate(stored: Datasets, delivery: Datasets, accepted: str, quarantine: str, strict: bool = False) -> DataFrame:
@@ -215,26 +218,43 @@ def _screen_sources(
     spark: SparkSession, stored: Datasets, delivery: Datasets, names: Sequence[str], strict: bool
 ) -> list[ScreenedSource]:
     """Screen each source once, into Parquet, whose known size lets the merges choose their joins."""
+    screened = {}
 
-    def screen(name: str) -> ScreenedSource:
-        records = materialize(screening.screen(name, stored, delivery))
-        unreadable = F.count_if(screening.has_unreadable_date(name))
-        counts = measure(records, read=F.count("*"), rejected=F.count("reason"), unreadable_dates=unreadable)
-        if counts["unreadable_dates"]:
-            log.warning("%d unreadable date(s) in %s are read as null", counts["unreadable_dates"], name)
-        return ScreenedSource(name, records, RecordCounts(**counts))
+    def screen_in_turn(names: list[str]) -> None:
+        for name in names:
+            screened[name] = materialize(screening.screen(name, stored, delivery, screened.get("applications")))
 
-    sources = concurrently(spark, screen, names)
+    dependent = [name for name in names if name in ("applications", "workflow_events")]
+    concurrently(spark, screen_in_turn, [dependent, *[[name] for name in names if name not in dependent]])
+    counts = _record_counts(screened)
+    sources = [ScreenedSource(name, screened[name], counts.get(name, RecordCounts(0, 0, 0))) for name in names]
     rejections = [f"{source.counts.rejected} in {source.name}" for source in sources if source.counts.rejected]
     if strict and rejections:
         raise RejectedRecords(f"The delivery has bad records: {', '.join(rejections)}.")
     return sources
 
 
+def _record_counts(screened: dict[str, DataFrame]) -> dict[str, RecordCounts]:
+    """What screening found in each source that has records, from one pass over all of them."""
+    if not screened:
+        return {}
+    verdicts = {
+        name: records.select("reason", screening.has_unreadable_date(name).alias("unreadable"))
+        for name, records in screened.items()
+    }
+    totals = stack("source", verdicts).groupBy("source").agg(F.count("*"), F.count("reason"), F.count_if("unreadable"))
+    counts = {name: RecordCounts(*numbers) for name, *numbers in totals.collect()}
+    for name, found in counts.items():
+        if found.unreadable_dates:
+            log.warning("%d unreadable date(s) in %s are read as null", found.unreadable_dates, name)
+    return counts
+
+
 def _stage_changes(table: Table, base: Version, source: ScreenedSource, at: datetime) -> Version:
-    stored, records = table.read(base), screening.accepted(source.name, source.records)
-    if source.name == "education":
-        return table.stage_append(raw_rows.added_education(stored, records, at), base)
+    records = screening.accepted(source.name, source.records)
     if source.name == "workflow_events":
-        return table.stage_append(raw_rows.added_events(stored, records, at), base)
-    return table.stage_patch(raw_rows.upserted_records(stored, records, table.spec, at), base)
+        append = EventAppend(table, base, records, "record_no")
+        return append.stage(raw_rows.new_events(append.stored, records), at)
+    if source.name == "education":
+        return table.stage_append(raw_rows.added_education(table.read(base), records, at), base)
+    return table.stage_patch(raw_rows.upserted_records(table.read(base), records, table.spec, at), base)

@@ -35,8 +35,8 @@ def added_education(stored: DataFrame, records: DataFrame, at: datetime) -> Data
     return with_new_ids(added, "education_id", "record_no", stored=stored, source=records)
 
 
-def added_events(stored: DataFrame, records: DataFrame, at: datetime, covered: DataFrame | None = None) -> DataFrame:
-    """Events that aren't stored yet, however late they come and however their time was written.
+def new_events(stored: DataFrame, records: DataFrame, covered: DataFrame | None = None) -> DataFrame:
+    """The records of events that aren't stored yet, however late they come and however their time was written.
 
     A complete event is new unless its application, new status and time are stored. One without a
     status or time has no identity, so equal ones are matched by number against ``covered``, by
@@ -46,8 +46,7 @@ def added_events(stored: DataFrame, records: DataFrame, at: datetime, covered: D
         covered = incomplete_copies(stored)
     complete = unseen(stored, records.where(is_complete_event()), EVENT_IDENTITY, "record_no")
     incomplete = surplus_copies(records.where(~is_complete_event()), covered, SRC_EVENTS.fields, "record_no")
-    added = complete.unionByName(incomplete).withColumn("created_at", time_literal(at))
-    return with_new_ids(added, "event_id", "record_no", stored=stored, source=records)
+    return complete.unionByName(incomplete)
 
 
 def incomplete_copies(events: DataFrame) -> DataFrame:

@@ -22,8 +22,11 @@ from hireloom.sources.event_lines import OK
 DATE_FIELDS = {"jobs": "posted_date", "applications": "apply_date", "workflow_events": "event_timestamp"}
 
 
-def screen(name: str, stored: Datasets, delivery: Datasets) -> DataFrame:
-    """All delivered records of the source ``name``, each with its verdict."""
+def screen(name: str, stored: Datasets, delivery: Datasets, applications: DataFrame | None = None) -> DataFrame:
+    """All delivered records of the source ``name``, each with its verdict.
+
+    If the delivered ``applications`` are already screened, events are checked against those.
+    """
     records = delivery[name]
     if name == "jobs":
         return _with_parsed_date(require_key(records, "job_id"), name)
@@ -33,8 +36,8 @@ def screen(name: str, stored: Datasets, delivery: Datasets) -> DataFrame:
         return _screen_education(stored, delivery)
     if name == "applications":
         return _with_parsed_date(_screen_applications(stored, delivery), name)
-    insertable = _insertable_applications(stored, delivery).select("application_id")
-    return screen_events(records, stored.applications.select("application_id").unionByName(insertable))
+    new = _insertable_applications(stored, delivery) if applications is None else accepted("applications", applications)
+    return screen_events(records, stored.applications.select("application_id").union(new.select("application_id")))
 
 
 def accepted(name: str, screened: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.recruiting import is_complete_event
-from hireloom.operators.merge import time_literal, unseen, upsert, with_new_ids
+from hireloom.operators.merge import unseen, upsert, upserted_rows
 from hireloom.plans import models
+from hireloom.plans.event_log import EventAppend, was_last_changed_by_append
 from hireloom.schemas import (
     ANOMALY_FLAG,
     DIM_CANDIDATE,
@@ -70,16 +71,21 @@ class Warehouse:
         add_anomaly_column(fact)
         return self._upsert(fact, models.application_rows(raw.applications, raw.events), at)
 
+    def update_applications(self, lifecycles: DataFrame, at: datetime, **notes: Any) -> None:
+        """Upsert the ``lifecycles`` of some applications into the fact, by the same rules, writing only those."""
+        fact = self.table(FCT_APPLICATIONS)
+        add_anomaly_column(fact)
+        fact.patch(upserted_rows(fact.read(), lifecycles.select(*FCT_APPLICATIONS.fields), fact.spec, at), **notes)
+
     def refresh_events(self, raw: Datasets, at: datetime) -> DataFrame:
         """Append the complete status changes that the event fact lacks. Earlier rows keep their ids."""
         fact = self.table(FCT_EVENTS)
-        if fact.exists():
+        if fact.exists() and not was_last_changed_by_append(fact.current()):
             purge_incomplete_events(fact)
-        stored = fact.read()
         events, progress = _since_last_refresh(raw.events, fact.notes)
-        added = unseen(stored, events.where(is_complete_event()).drop("created_at"), EVENT_IDENTITY, "event_id")
-        numbered = with_new_ids(added, "event_id", "event_id", stored=stored, source=events)
-        fact.append(numbered.withColumn("created_at", time_literal(at)), **progress)
+        complete = events.where(is_complete_event()).drop("created_at")
+        append = EventAppend(fact, fact.current(), complete, "event_id")
+        fact.commit(append.stage(unseen(append.stored, complete, EVENT_IDENTITY, "event_id"), at), **progress)
         return fact.read()
 
     @staticmethod
@@ -93,11 +99,15 @@ def _since_last_refresh(events: DataFrame, notes: dict[str, Any]) -> tuple[DataF
 
     Loads only add higher ids. If the number of lower ones has changed anyway, the whole log is taken.
     """
-    was_seen = F.col("event_id") <= F.lit(notes.get("highest_log_id"))
-    progress = measure(events, highest_log_id=F.max("event_id"), log_rows=F.count("*"), seen=F.count_if(was_seen))
-    if (seen := progress.pop("seen")) and seen == notes["log_rows"]:
-        return materialize(events.where(~was_seen)), progress
-    return events, progress
+    extent = {"highest_log_id": F.max("event_id"), "log_rows": F.count("*")}
+    if (highest := notes.get("highest_log_id")) is not None:
+        # Parquet statistics answer both the filter and the count, so the earlier events aren't read.
+        news = materialize(events.where(F.col("event_id") > highest))
+        added, total = measure(news, **extent), events.count()
+        if total == notes["log_rows"] + added["log_rows"]:
+            reached = added["highest_log_id"] if added["log_rows"] else highest
+            return news, {"highest_log_id": reached, "log_rows": total}
+    return events, measure(events, **extent)
 
 
 def purge_incomplete_events(events: Table) -> int:

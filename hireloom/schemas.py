@@ -14,7 +14,8 @@ ANOMALY_FLAG = "is_hired_before_applied_anomaly"
 class TableSpec:
     """A table's name, its columns with their SQL types, and how rows merge into it.
 
-    ``frozen`` columns keep the value they were first given when a key is merged again.
+    ``frozen`` columns keep the value they were first given when a key is merged again. Rows are
+    filed by the date of the time column ``dated_by``, if there is one.
     """
 
     name: str
@@ -22,6 +23,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     frozen: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> TableSpec:
@@ -78,7 +80,9 @@ RAW_EDUCATION = TableSpec(
 RAW_APPLICATIONS = TableSpec(
     "raw_applications", _APPLICATION | _STAMPS, key=("application_id",), frozen=("job_id", "candidate_id")
 )
-RAW_EVENTS = TableSpec("raw_workflow_events", {"event_id": "bigint"} | _EVENT | _CREATED, key=("event_id",))
+RAW_EVENTS = TableSpec(
+    "raw_workflow_events", {"event_id": "bigint"} | _EVENT | _CREATED, key=("event_id",), dated_by="event_timestamp"
+)
 
 LIFECYCLE = {"hired_date": TIME, "current_status": "string", "is_hired": "boolean", ANOMALY_FLAG: "boolean"}
 
@@ -89,7 +93,7 @@ DIM_CANDIDATE = TableSpec(
     key=("candidate_id",),
     frozen=("first_name", "last_name"),
 )
-FCT_EVENTS = TableSpec("fct_workflow_events", RAW_EVENTS.columns, key=EVENT_IDENTITY)
+FCT_EVENTS = TableSpec("fct_workflow_events", RAW_EVENTS.columns, key=EVENT_IDENTITY, dated_by="event_timestamp")
 FCT_APPLICATIONS = TableSpec(
     "fct_applications",
     _APPLICATION | LIFECYCLE | _STAMPS,

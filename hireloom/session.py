@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -44,7 +46,7 @@ def open_session(app_name: str = "hireloom", settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without one; it gets a temporary folder.
+    Only a local session may go without one; it gets a temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -52,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="hireloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -89,11 +92,14 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     writer.partitionBy(*partition_by).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later steps read only the columns they need, and know the true size."""
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later steps read only the columns they need, and know the true size.
+
+    With ``reader``, the result belongs to that session.
+    """
     folder = new_folder(rows.sparkSession, "rows")
     write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def measure(rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
@@ -106,20 +112,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def sql_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
-    """Change session settings for the duration of the block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, Any]) -> SparkSession:
+    """A session like ``spark`` but for some ``settings``, which jobs that run beside it in ``spark`` never see."""
+    other = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for name, value in (changed_since_start | settings).items():
+        other.conf.set(name, value)
+    return other
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -35,6 +35,10 @@ class Location:
         """Bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of what lies directly in this folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -43,13 +47,17 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
-    def read_json(self) -> Any:
+    def read_bytes(self, start: int = 0) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def create_json(self, value: Any) -> None:
         """Write a new file that readers see whole or not at all."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")

@@ -3,16 +3,17 @@
 Spark can't overwrite a folder that it is reading, and a failed overwrite loses the earlier state.
 So each write goes to a new folder, and a small numbered JSON file then names the folders that make
 up the table. Nothing is overwritten or deleted. A table has one writer at a time; a second one
-fails at its commit.
+fails at its commit, provided that the storage renames atomically.
 
     <table>/data/part=<id>/*.parquet
+    <table>/data/part=<id>/period=<date>/*.parquet, if it is filed by date
     <table>/_versions/0000000001.json
 """
 
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -22,14 +23,18 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import or_false
 from hireloom.operators.frames import union_all
 from hireloom.operators.merge import collapse
+from hireloom.operators.sizes import scanned_bytes
 from hireloom.schemas import TableSpec
-from hireloom.session import sql_settings, write_parquet
+from hireloom.session import write_parquet
+from hireloom.sources import periods
 from hireloom.sources.storage import Journal, Location
 
 MAX_PARTS = 32
 MAX_PATCHES = 8
 # Patches are folded into the whole table only once they reach this share of its size.
 REWRITE_SHARE = 0.25
+# Below this size, adaptive execution would leave all folders of a write to one task.
+SMALL_WRITE_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,18 @@ class Table:
             rows = self._latest_patched_rows(version).unionByName(rows.join(patched_keys, version.key, "left_anti"))
         return rows.select(*version.columns)
 
+    def read_days(self, days: Collection[str], version: Version | None = None) -> DataFrame:
+        """The rows of some dates (see ``periods``), for which only their folders are opened."""
+        version, wanted = version or self.current(), periods.folders_holding(days)
+
+        def folders_in(part: str) -> list[str]:
+            names = Location(self.spark, self._path(part)).names() if _is_written_here(part) else []
+            filed = {name for name in names if name.startswith(f"{periods.PERIOD}=")}
+            return [f"{part}/{name}" for name in sorted(filed & wanted)] if filed else [part]
+
+        pruned = replace(version, parts=[folder for part in version.parts for folder in folders_in(part)])
+        return self.read(pruned).where(periods.is_on(self.spec.dated_by, days))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` fall in, of a table partitioned by one date column."""
         version = self.current()
@@ -143,10 +160,15 @@ class Table:
         self.commit(replace(version, columns=columns, defaults=defaults))
         return True
 
-    def stage_append(self, rows: DataFrame, base: Version | None = None) -> Version:
-        """Write the files of an ``append`` without committing. ``base`` is the state ``rows`` were derived from."""
+    def stage_append(
+        self, rows: DataFrame, base: Version | None = None, rows_per_day: Mapping[str, int] | None = None
+    ) -> Version:
+        """Write the files of an ``append`` without committing. ``base`` is the state ``rows`` were derived from.
+
+        An estimate of the ``rows_per_day`` spares a table that is filed by date from counting them.
+        """
         version = base or self.current()
-        version = replace(version, parts=[*version.parts, self._write(version, rows)])
+        version = replace(version, parts=[*version.parts, self._write(version, rows, rows_per_day)])
         return self._with_fewer_parts(version) if len(version.parts) > MAX_PARTS else version
 
     def stage_replace(self, rows: DataFrame, base: Version | None = None) -> Version:
@@ -197,37 +219,41 @@ class Table:
         return collapse(numbered, version.key, "_patch_no", last=values)
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(TableSpec(self.spec.name, version.columns).ddl)
+        def scan(paths: list[str], **options: str | bool) -> DataFrame:
+            reader = self.spark.read.schema(TableSpec(self.spec.name, version.columns).ddl).options(**options)
+            return reader.parquet(*map(self._path, paths)).select(*version.columns)
+
         if not folders:
-            return reader.parquet().limit(0)
-        if version.partition_by:
-            reader = reader.option("basePath", f"{self.location}/data")
-        with self._settings_for(version):
-            rows = reader.parquet(*map(self._path, folders)).select(*version.columns)
+            return scan([]).limit(0)
+        layout = {"basePath": f"{self.location}/data"} if version.partition_by else {"recursiveFileLookup": True}
+        written = [folder for folder in folders if _is_written_here(folder)]
+        adopted = [scan([folder]) for folder in folders if not _is_written_here(folder)]
+        rows = union_all([*adopted, scan(written, **layout)] if written else adopted)
         return rows.fillna(version.defaults) if version.defaults else rows
 
-    def _write(self, version: Version, rows: DataFrame) -> str:
-        folder = f"data/part={uuid.uuid4().hex}"
+    def _write(self, version: Version, rows: DataFrame, rows_per_day: Mapping[str, int] | None = None) -> str:
+        folder, partition_by = f"data/part={uuid.uuid4().hex}", version.partition_by
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type})" for name, sql_type in version.columns.items()])
-        if version.partition_by:
-            # Gives each partition few files. Adaptive execution splits an oversized one between tasks.
-            rows = rows.hint("rebalance", *version.partition_by)
-        with self._settings_for(version):
-            write_parquet(rows, self._path(folder), version.partition_by)
+        if time := self.spec.dated_by:
+            expected = periods.rows_per_day(rows, time) if rows_per_day is None else rows_per_day
+            rows, partition_by = rows.select("*", periods.period_of(time, expected)), [periods.PERIOD]
+        # Both give each folder few files. Rebalancing also splits an oversized one between tasks.
+        if partition_by and scanned_bytes(rows) < SMALL_WRITE_BYTES:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+        elif partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        write_parquet(rows, self._path(folder), partition_by)
         return folder
 
-    def _settings_for(self, version: Version) -> AbstractContextManager:
-        """By default Spark lists many small partitions with a task each, and writes them all with one."""
-        partitioned = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        }
-        return sql_settings(self.spark, partitioned if version.partition_by else {})
-
     def _path(self, folder: str) -> str:
         return f"{self.location}/{folder}" if folder.startswith("data/") else folder
 
 
+def _is_written_here(folder: str) -> bool:
+    """Whether a table wrote this folder, as opposed to having been created over it."""
+    return "data/part=" in folder
+
+
 def publish(rows: DataFrame, namespace: str, name: str) -> DataFrame:
     """Store ``rows`` as the new content of a result table, and return them as read back."""
     table = Table(rows.sparkSession, namespace, TableSpec.of(name, rows))

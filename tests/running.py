@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators.skew import MIN_SLICE_ROWS_SETTING
-from hireloom.session import sql_settings
 
 
 class Stop(Exception):
@@ -17,14 +17,24 @@ class Stop(Exception):
 
 
 @contextmanager
-def large_table_paths(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and hot groups are split."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, 7)
+def sql_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    """Change session settings for the duration of the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
-        with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            yield
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def large_table_paths(spark: SparkSession) -> AbstractContextManager:
+    """Make small tables take the paths of large ones: nothing is broadcast, and hot groups are split."""
+    return sql_settings(spark, {MIN_SLICE_ROWS_SETTING: 7, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def run_selected(request, check: Callable[[str], None]) -> dict[str, Future]:

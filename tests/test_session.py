@@ -5,10 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from hireloom.session import concurrently, materialize, scratch_folder, shared_folder, sql_settings
+from hireloom.session import concurrently, materialize, scratch_folder, session_with, shared_folder
 from hireloom.sources.database import embedded_database
 from hireloom.sources.storage import Location
-from tests.running import Stop
+from tests.running import Stop, sql_settings
 
 
 def session_on(master, settings):
@@ -36,10 +36,19 @@ def test_intermediate_tables_go_with_their_scratch_folder_even_after_a_failure(s
     assert kept.count() == 1 and not any(Location(spark, file).exists() for file in written)
 
 
-def test_settings_are_restored(spark):
-    with pytest.raises(Stop), sql_settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        raise Stop
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_a_separate_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    with sql_settings(spark, {"spark.hireloom.example": "inherited"}):
+        other = session_with(spark, {"spark.sql.shuffle.partitions": 3})
+    assert other.conf.get("spark.hireloom.example") == "inherited"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, other)] == ["8", "3"]
+
+
+def test_the_fallback_folder_is_removed_at_exit(monkeypatch):
+    monkeypatch.setattr("atexit.register", register := Mock())
+    folder = Path(shared_folder(session_on("local[2]", {})))
+    (remove, *arguments), options = register.call_args
+    remove(*arguments, **options)
+    assert not folder.exists()
 
 
 def test_concurrent_jobs_keep_their_order_and_raise_failures(spark):

@@ -10,10 +10,9 @@ from hireloom.operators.joins import lookup, narrowed
 from hireloom.operators.ranking import exact_median, rank_by_count, top_k
 from hireloom.operators.sequences import Sequences, first, following, length, position, previous
 from hireloom.operators.skew import HotKeys
-from hireloom.session import sql_settings
 from tests.comparing import assert_rows
 from tests.made_up import frame
-from tests.running import physical_plan
+from tests.running import physical_plan, sql_settings
 
 # Hot groups are cut as finely as a session of this size would cut them.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 1024}
@@ -83,11 +82,10 @@ def test_a_large_table_is_not_shuffled_for_a_small_one(spark):
         assert_rows(joined, [(-2, None), (-1, None), (0, 0), (1, 2), (2, 4)])
 
 
-def test_keys_too_many_to_broadcast_still_narrow_a_large_table(spark):
+def test_keys_too_many_to_broadcast_leave_a_large_table_as_it_is(spark):
     large, wanted = spark.range(200_000), spark.range(0, 200_000, 40)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 5000}):
-        kept = {row.id for row in narrowed(large, wanted, ["id"]).collect()}
-    assert kept >= set(range(0, 200_000, 40)) and len(kept) < 20_000
+        assert narrowed(large, wanted, ["id"]) is large
 
 
 def test_top_k_trims_groups_before_the_shuffle(rows):
