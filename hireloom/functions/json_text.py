@@ -3,59 +3,89 @@
 Spark's JSON functions stop after the first value and ignore whatever follows it. To see that a
 text is one value and nothing more, it is parsed inside an array whose last element is a marker
 derived from the text: the marker is reached in second place only if the text is complete.
+
+They also pass numbers through a double, and return a string just like the text of any other value.
+So before parsing, each number is put in quotes and each string is tagged, with marks that are drawn
+at random and can't be in the data. Afterwards the marks say what a value was, and are removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_OPEN, _CLOSE = (f"~{secrets.token_hex(5)}" for _ in range(2))
+_STRING_TAG = _OPEN + _CLOSE
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# From the last match on: field names and punctuation, and then a value that is a string or a number.
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER}))(?=\s*+(?:[,\]}}]|\z))'
+
 
 def _marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _before_marker(text: Column, opening: str = '{"end":"', closing: str = '"}') -> Column:
-    return F.concat(F.lit("["), text, F.lit(f",{opening}"), _marker(text), F.lit(f"{closing}]"))
+def _parsed_whole(text: Column, kind: str, around_marker: str, marker_in: Callable[[Column], Column]) -> Column:
+    """The marked text as a value of the SQL type ``kind``, or null unless it is exactly one such value."""
+    marked = F.regexp_replace(text, _NEXT_SCALAR, f'$1"{_OPEN}$3{_CLOSE}$2"')
+    opening, closing = around_marker.split("%s")
+    pair = F.concat(F.lit("["), marked, F.lit(f",{opening}"), _marker(text), F.lit(f"{closing}]"))
+
+    def first_if_complete(parsed: Column) -> Column:
+        return F.when(marker_in(F.get(parsed, 1)) == _marker(text), F.get(parsed, 0))
+
+    return computed_once(F.from_json(pair, f"array<{kind}>", STRICT_JSON), first_if_complete)
 
 
 def json_value(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value."""
+    """The text as a marked value, or null unless it is exactly one JSON value. JSON null gives 'null'."""
+    padding = " \t\r\n"
+    value = _parsed_whole(text, "string", '"%s"', lambda last: last)
+    return F.when(F.trim(text, F.lit(padding)) == "null", "null").otherwise(value)
 
-    def first_if_complete(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1].end", "string") == _marker(text)
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return computed_once(F.try_parse_json(_before_marker(text)), first_if_complete)
+def json_elements(text: Column) -> Column:
+    """The marked elements of the text, or null unless it is exactly one JSON array."""
+    return _parsed_whole(text, "array<string>", '["%s"]', lambda last: F.get(last, 0))
 
 
 def json_fields(text: Column) -> Column:
-    """The top-level (key, value) pairs of the text, or null unless it is exactly one JSON object.
+    """The top-level (key, marked value) pairs of the text, or null unless it is exactly one JSON object.
 
-    Pairs come in text order, repeated keys included. Strings are unescaped, JSON null is null, and
-    any other value is its JSON text.
+    Pairs come in text order, repeated keys included. JSON null is null.
     """
+    return F.map_entries(_parsed_whole(text, "map<string,string>", '{"end":"%s"}', lambda last: last["end"]))
+
+
+def json_objects(text: Column, fields: Sequence[str]) -> Column:
+    """The text as an array of structs of marked ``fields``, or null unless it is exactly one array of objects."""
+    kind = f"array<struct<{', '.join(f'`{name}` string' for name in (*fields, '_end'))}>>"
+    objects = _parsed_whole(text, kind, '[{"_end":"%s"}]', lambda last: F.get(last, 0)["_end"])
+    return computed_once(objects, lambda found: F.when(F.forall(found, F.isnotnull), found))
 
-    def first_if_complete(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["end"] == _marker(text), F.map_entries(F.get(pair, 0)))
 
-    return computed_once(F.from_json(_before_marker(text), "array<map<string,string>>", STRICT_JSON), first_if_complete)
+def is_string(value: Column) -> Column:
+    """Whether a marked value is a JSON string."""
+    return value.startswith(_STRING_TAG)
 
 
-def json_objects(text: Column, fields: str) -> Column:
-    """The text as an array of structs with the DDL ``fields``, or null unless it is exactly one array of objects."""
+def as_plain_text(value: Column) -> Column:
+    """A marked string as its unescaped text, and any other value as its JSON text, numbers as they were written."""
+    unmarked = F.regexp_replace(value, f'{_STRING_TAG}|"?{_OPEN}([0-9eE.+-]++){_CLOSE}"?', "$1")
+    return F.when(is_string(value), F.substr(value, F.lit(len(_STRING_TAG) + 1))).otherwise(unmarked)
 
-    def first_if_complete(pair: Column) -> Column:
-        complete = F.get(F.get(pair, 1), 0)["_end"] == _marker(text)
-        return F.when(complete & F.forall(F.get(pair, 0), lambda element: element.isNotNull()), F.get(pair, 0))
 
-    schema = f"array<array<struct<{fields}, _end string>>>"
-    pair = F.from_json(_before_marker(text, '[{"_end":"', '"}]'), schema, STRICT_JSON)
-    return computed_once(pair, first_if_complete)
+def as_json_text(value: Column) -> Column:
+    """A marked value as JSON text."""
+    plain = as_plain_text(value)
+    return F.when(is_string(value), F.to_json(plain.cast("variant"))).otherwise(F.coalesce(plain, F.lit("null")))
 
 
 def last_field(fields: Column, name: str) -> Column:

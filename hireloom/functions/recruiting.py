@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import midnight
-from hireloom.functions.json_text import computed_once, json_value
+from hireloom.functions.json_text import as_plain_text, computed_once, is_string, json_elements, json_value
 
 APPLIED = "Applied"
 OFFER = "Offer"
@@ -56,16 +56,12 @@ def skill_set(skills: Column) -> Column:
 
     Skills are the string elements of a JSON array, or the comma-separated pieces of a JSON string.
     """
-
-    def is_string(value: Column) -> Column:
-        return F.schema_of_variant(value) == "STRING"
-
-    def listed(value: Column) -> Column:
-        elements = F.filter(value.try_cast("array<variant>"), is_string).cast("array<string>")
-        return F.coalesce(elements, F.when(is_string(value), F.split(value.cast("string"), ",")), F.array())
-
-    plain = F.when(skills.rlike(_PLAIN_STRING_ARRAY), F.regexp_extract_all(skills, F.lit('"([^"]*)"')))
-    found = F.coalesce(plain, computed_once(json_value(skills), listed))
+    found = F.coalesce(
+        F.when(skills.rlike(_PLAIN_STRING_ARRAY), F.regexp_extract_all(skills, F.lit('"([^"]*)"'))),
+        F.when(skills.rlike(r"\A\s*+\["), F.transform(F.filter(json_elements(skills), is_string), as_plain_text)),
+        F.when(skills.rlike(r'\A\s*+"'), F.split(computed_once(json_value(skills), as_plain_text), ",")),
+        F.array(),
+    )
     cleaned = F.transform(found, lambda skill: F.lower(F.trim(skill)))
     return F.sort_array(F.array_distinct(F.array_remove(cleaned, "")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import parse_timestamp
-from hireloom.functions.json_text import json_fields, last_field
+from hireloom.functions.json_text import as_plain_text, json_fields, last_field
 from hireloom.operators.constraints import RejectedRecords, any_null
 from hireloom.operators.sizes import on_all_cores
 from hireloom.schemas import SRC_EVENTS, SRC_EVENT_LINES
@@ -32,7 +32,7 @@ def split_event_lines(lines: DataFrame) -> DataFrame:
         .when(any_null(*SRC_EVENTS.fields, "application_id.value"), MISSING_FIELD)
         .otherwise(OK)
     )
-    values = [F.when(outcome == OK, F.col(name)["value"]).alias(name) for name in SRC_EVENTS.fields]
+    values = [F.when(outcome == OK, as_plain_text(F.col(name)["value"])).alias(name) for name in SRC_EVENTS.fields]
     return found.select(*lines.columns, outcome.alias("outcome"), *values)
 
 

@@ -17,9 +17,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.json_text import json_objects
+from hireloom.functions.json_text import as_json_text, as_plain_text, json_objects
 from hireloom.operators.frames import union_all
-from hireloom.session import checkpoint, sql_settings
+from hireloom.session import checkpoint
 from hireloom.sources.storage import readable_path
 
 Paths = str | list[str]
@@ -53,16 +53,15 @@ def read_json_arrays(
     'null' if absent. One array can't be split between tasks, so a large source must come as many
     files, each well under 2 GB.
     """
-    fields = ", ".join([f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in json_fields])
     # Spark's own multi-line reader would silently drop whatever follows a file's first value.
-    objects = json_objects(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), fields)
+    objects = json_objects(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), [*text_fields, *json_fields])
     refusal = F.raise_error(F.concat(F.lit("<<"), "_metadata.file_path", F.lit(f">> {NOT_AN_ARRAY}")))
-    as_text = [F.coalesce(F.to_json(name), F.lit("null")).alias(name) for name in json_fields]
+    values = [as_plain_text(F.col(name)).alias(name) for name in text_fields]
+    values += [as_json_text(F.col(name)).alias(name) for name in json_fields]
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     records = files.select("_metadata", F.inline(F.coalesce(objects, refusal)))
     try:
-        with sql_settings(spark, {"spark.sql.variant.allowDuplicateKeys": True}):
-            return _numbered(records.select(*text_fields, *as_text, *_origin()))
+        return _numbered(records.select(*values, *_origin()))
     except (Py4JJavaError, PySparkException) as error:
         if refused := re.search(f"<<(.*?)>> {NOT_AN_ARRAY}", str(error)):
             raise UnreadableSource(f"{refused[1]} {NOT_AN_ARRAY}.") from None
@@ -111,8 +110,8 @@ def _read_csv_layout(
     cells = [f"_c{index}" for index in range(len(names))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*cells, "_uneven"]))
     reader = reader.options(header=True, escape='"', multiLine=spans_lines, columnNameOfCorruptRecord="_uneven")
-    # The default of this option is NUL, which would be dropped from quoted fields.
-    reader = reader.option("charToEscapeQuoteEscaping", "\uffff")
+    # Any other character here, such as the default NUL, would lose its ordinary meaning in quoted fields.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     if spans_lines:
         # Naming the separator stops the parser from rewriting the line breaks inside quotes.
         reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")

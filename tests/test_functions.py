@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from hireloom.functions.json_text import json_type, json_value
+from hireloom.functions.json_text import as_json_text, json_type, json_value
 from hireloom.functions.names import folded_name
 from hireloom.functions.numbers import parse_int, rounded_mean
 from hireloom.functions.recruiting import clean_department, email_key, phone_key, skill_set
@@ -42,6 +42,7 @@ def test_skills_come_from_arrays_and_comma_separated_strings(spark):
         '["Go","SQL"," go ",""]': ["go", "sql"],
         '["a\\",\\"b"]': ['a","b'],
         '[",","a"]': [",", "a"],
+        '["sql","go",{"x":1,"x":2},1e999]': ["go", "sql"],
         json.dumps(["long"] * 50_000): ["long"],
         '"Go, SQL,,go"': ["go", "sql"],
     }
@@ -51,8 +52,12 @@ def test_skills_come_from_arrays_and_comma_separated_strings(spark):
 
 def test_json_value_needs_exactly_one_value(spark):
     valid = {" [1] ": "array", "{}": "object", '"x"': "string", "-1.5": "number", "false": "boolean", "null": "null"}
-    broken = ["1 2", "1,2", "1]", '1,{"end":"0"}]', "", "nul", None]
-    assert_maps(spark, lambda text: json_type(F.to_json(json_value(text))), valid | dict.fromkeys(broken))
+    broken = ["1 2", "1,2", "1]", '1,{"end":"0"}]', "", "nul", "01", "{1:2}", "[1.]", "+1", None]
+
+    def type_if_valid(text):
+        return F.when(json_value(text).isNotNull(), json_type(as_json_text(json_value(text))))
+
+    assert_maps(spark, type_if_valid, valid | dict.fromkeys(broken))
 
 
 def test_placeholders_are_no_contact_details(spark):

@@ -10,13 +10,13 @@ import pytest
 
 from hireloom.operators.constraints import RejectedRecords
 from hireloom.schemas import SRC_EVENTS, SRC_EVENT_LINES
-from hireloom.session import sql_settings
 from hireloom.sources.datasets import describe_skills, read_candidate_files, read_delivery, read_event_feed
 from hireloom.sources.event_lines import screen_event_lines, split_event_lines
 from hireloom.sources.files import UnreadableSource, read_csv, read_lines
 from hireloom.sources.quarantine import Quarantine
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import frame, write_files
+from tests.running import sql_settings
 
 LINE = '{"application_id": "a1", "old_status": null, "new_status": "Hired", "event_timestamp": "2025/01/02"}'
 
@@ -43,7 +43,8 @@ def test_csv_tells_missing_fields_from_empty_ones(spark, tmp_path):
 @pytest.mark.parametrize("inner_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
 def test_any_text_survives_a_csv_file(spark, tmp_path, line_end, inner_breaks):
     draw = random.Random(5)
-    pieces = ['"', ",", "\\", " ", "\t", "\0", "#", "'", "é", "\u2028", "\U0001f600", "null", "x", *inner_breaks]
+    pieces = ['"', ",", "\\", " ", "\t", "\0", "#", "'", "é", "\u2028", "\U0001f600", "\uffff", "null", "x"]
+    pieces += inner_breaks
     records = [[str(no), *("".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in "ab")] for no in range(1500)]
     content = ""
     for record in [["no", "a", "b"], *records]:
@@ -88,6 +89,19 @@ def test_a_broken_candidate_file_fails_clearly(spark, tmp_path, content):
         read_candidate_files(spark, write_files(tmp_path, {"fine.json": "[]", "broken.json": content}))
 
 
+def test_candidate_files_keep_numbers_as_they_are_written(spark, tmp_path):
+    shapes = ['["sql",1e999]', "1" * 45, '{"x":1.50,"x":-0}', '"[1.50]"', '["","\\"1\\":2,"]']
+    content = "[" + ",".join(f'{{"phone": 1.10, "skills" : {skills} }}' for skills in shapes) + "]"
+    result = read_candidate_files(spark, write_files(tmp_path, {"a.json": content}))
+    assert_rows(result.select("phone", "skills"), [("1.10", skills) for skills in shapes])
+
+
+def test_event_lines_keep_numbers_as_they_are_written(spark):
+    values = ["1.50", "1e3", "1E400", "-0.0", "12345678901234567890.5", "12345678901234567891.5", '[1.0,{"2":"3.0"}]']
+    lines = frame(spark, "line_text string", [(LINE.replace('"a1"', value),) for value in values])
+    assert_rows(split_event_lines(lines).select("application_id"), zip(values))
+
+
 def split_with_python(line):
     try:
         event = json.loads(line)
