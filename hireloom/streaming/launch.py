@@ -61,7 +61,8 @@ def run_stream(spark: SparkSession, name: str, inbox: Inbox, layout: Layout, eve
     if kind is EarlyHireAlerts:
         job = EarlyHireAlerts(spark, layout.reports)
         applications = parquet_stream(spark, f"{inbox.folder}/applications", RAW_APPLICATIONS, inbox.batch_files)
-        job.run(applications, parquet_stream(spark, f"{inbox.folder}/events", RAW_EVENTS, inbox.batch_files), every)
+        events = parquet_stream(spark, f"{inbox.folder}/events", RAW_EVENTS, inbox.batch_files)
+        job.run_on_both(applications, events, every)
     elif inbox.source_files:
         job = _job(spark, kind, layout)
         job.run_on_files(file_stream(spark, inbox.folder, inbox.batch_files), partial(FILE_READERS[kind], spark), every)

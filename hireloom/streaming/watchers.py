@@ -13,7 +13,7 @@ from hireloom.functions.recruiting import FINAL_STATUSES, HIRED, OFFER, before_a
 from hireloom.operators.joins import lookup
 from hireloom.schemas import TIME, TableSpec, text
 from hireloom.sources.table import Table, Version
-from hireloom.streaming.job import MicroBatch, StreamJob, parquet_sink
+from hireloom.streaming.job import MicroBatch, StreamJob
 
 _STATUS_CHANGE = text("application_id", "new_status") | {"event_timestamp": TIME, "event_id": "bigint"}
 
@@ -23,6 +23,10 @@ ALERTS = TableSpec(
     | text("application_id", "job_id", "candidate_id")
     | {"apply_date": "date", "event_timestamp": TIME, "days_early": "int"},
 )
+KNOWN_APPLICATIONS = TableSpec(
+    "known_applications", text("application_id", "job_id", "candidate_id") | {"apply_date": "date"}
+)
+WAITING_HIRES = TableSpec("waiting_hires", {"event_id": "bigint", "application_id": "string", "event_timestamp": TIME})
 OFFERS_AND_DECISIONS = TableSpec("offers_and_decisions", _STATUS_CHANGE)
 OFFER_OUTCOMES = TableSpec(
     "offer_outcomes",
@@ -30,49 +34,57 @@ OFFER_OUTCOMES = TableSpec(
     key=("application_id",),
 )
 LAST_EVENTS = TableSpec("last_events", _STATUS_CHANGE, key=("application_id",))
-STALLED = TableSpec(
-    "stalled_applications", text("application_id", "status") | {"last_event_at": TIME, "idle_days": "int"}
-)
 ACTIVITY_SLOTS = TableSpec(
     "activity_slots",
     {"application_id": "string", "slot": "bigint", "first_at": TIME, "last_at": TIME, "event_count": "bigint"},
 )
 BURSTS = TableSpec(
-    "status_bursts", {"application_id": "string", "burst_start": TIME, "burst_end": TIME, "event_count": "bigint"}
+    "status_bursts",
+    {"application_id": "string", "burst_start": TIME, "burst_end": TIME, "event_count": "bigint"},
+    key=("application_id", "burst_start"),
 )
 
 
-class EarlyHireAlerts:
-    """Joins a stream of applications with a stream of events, and alerts on hires dated before applying.
+class EarlyHireAlerts(StreamJob):
+    """Matches a stream of applications with a stream of events, and alerts on hires dated before applying.
 
-    Either side may come first, by any delay, so the join's state keeps all dated applications and
-    timed hires; use the RocksDB state store. The hires of one application are spread over ``shards``
-    state partitions, a number that is fixed once the stream has run.
+    Either side may come first, by any delay. So each application is kept once, and a hire if it
+    came before its application. The hires of a hot application are spread over tasks.
     """
 
     name = ALERTS.name
 
-    def __init__(self, spark: SparkSession, namespace: str, shards: int = 4):
-        self.spark = spark
-        self.namespace = namespace
-        self.shards = shards
-
-    def run(self, applications: DataFrame, events: DataFrame, every: str | None = None) -> None:
-        """Process what arrived since the last run and return; with ``every``, keep following the streams."""
-        dated = applications.where(F.col("apply_date").isNotNull())
-        hires = events.where(moved_to(HIRED) & is_complete_event())
-        alerts = (
-            hires.withColumn("shard", F.pmod(F.hash("event_id"), F.lit(self.shards)))
-            .join(dated.withColumn("shard", F.explode(F.lit(list(range(self.shards))))), ["application_id", "shard"])
-            .where(before_apply_date("event_timestamp"))
-            .withColumn("days_early", F.datediff("apply_date", F.col("event_timestamp").cast("date")))
-            .select(*ALERTS.columns)
+    def run_on_both(self, applications: DataFrame, events: DataFrame, every: str | None = None) -> None:
+        """Like ``run``, for the two streams."""
+        hires = events.where(moved_to(HIRED) & is_complete_event()).select(*WAITING_HIRES.columns)
+        self.run(applications.select(*KNOWN_APPLICATIONS.columns).unionByName(hires, allowMissingColumns=True), every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: MicroBatch) -> None:
+        alerts, known, waiting = map(self.table, (ALERTS, KNOWN_APPLICATIONS, WAITING_HIRES))
+        is_hire = F.col("event_timestamp").isNotNull()
+        hires = batch.rows.where(is_hire).select(*WAITING_HIRES.columns)
+        arrivals = batch.rows.where(~is_hire).select(*KNOWN_APPLICATIONS.columns)
+        applications = known.read().union(arrivals)
+
+        def matched(hires: DataFrame, applications: DataFrame, how: str = "inner") -> DataFrame:
+            return lookup(hires, applications, "application_id", how, spread_by="event_id")
+
+        met = matched(hires, applications).unionByName(matched(waiting.read(), arrivals))
+        days_early = F.datediff("apply_date", F.col("event_timestamp").cast("date"))
+        early = met.where(before_apply_date("event_timestamp")).withColumn("days_early", days_early)
+        batch.commit(
+            {
+                alerts: lambda: alerts.stage_append(early),
+                waiting: lambda: waiting.stage_append(matched(hires, applications, "left_anti")),
+                known: lambda: known.stage_append(arrivals),
+            }
         )
-        writer = parquet_sink(alerts, f"{self.namespace}/_streams/{self.name}/checkpoint", every)
-        writer.start(f"{self.namespace}/{self.name}").awaitTermination()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERTS.ddl).parquet(f"{self.namespace}/{self.name}")
+        return self.table(ALERTS).read()
 
 
 class OfferOutcomes(StreamJob):
@@ -122,7 +134,11 @@ class OfferOutcomes(StreamJob):
 
 
 class StalledApplications(StreamJob):
-    """Undecided applications whose last status change is more than ``idle_days`` behind the newest event."""
+    """Undecided applications whose last status change is more than ``idle_days`` behind the newest event.
+
+    Each application's last event and the clock are stored. Idle days follow from them on reading,
+    so a batch writes only the applications that it names.
+    """
 
     name = "stalled_applications"
 
@@ -134,7 +150,7 @@ class StalledApplications(StreamJob):
         return stream.where(is_complete_event()).select(*_STATUS_CHANGE)
 
     def apply(self, batch: MicroBatch) -> None:
-        last_events, stalled = self.table(LAST_EVENTS), self.table(STALLED)
+        last_events = self.table(LAST_EVENTS)
         latest = (
             _rows_named_by(last_events.read(), batch.rows)
             .unionByName(batch.rows)
@@ -142,27 +158,27 @@ class StalledApplications(StreamJob):
             .agg(F.max(_status_change()).alias("last"))
             .select("application_id", "last.*")
         )
-        batch.commit({last_events: lambda: last_events.stage_patch(latest)})
+        clock = _advanced_clock(last_events, batch)
+        batch.commit({last_events: lambda: _at_clock(last_events.stage_patch(latest), clock)})
 
-        clock = _advanced_clock(stalled, batch)
-        idle = F.lit(clock) - epoch_micros("event_timestamp")
-        listed = (
-            last_events.read()
+    def result(self) -> DataFrame:
+        last_events = self.table(LAST_EVENTS)
+        version = last_events.current()
+        idle = F.lit(version.notes.get("clock", 0)) - epoch_micros("event_timestamp")
+        return (
+            last_events.read(version)
             .where(~moved_to(*FINAL_STATUSES) & (idle > self.idle_micros))
-            .select("application_id", "new_status", "event_timestamp", whole_units(idle, MICROS_PER_DAY))
-            .toDF(*STALLED.columns)
+            .select("application_id", "new_status", "event_timestamp", whole_units(idle, MICROS_PER_DAY).cast("int"))
+            .toDF("application_id", "status", "last_event_at", "idle_days")
         )
-        batch.commit({stalled: lambda: _at_clock(stalled.stage_replace(listed), clock)})
-
-    def result(self) -> DataFrame:
-        return self.table(STALLED).read()
 
 
 class StatusBursts(StreamJob):
     """Runs of two or more events of one application with less than ``gap_minutes`` between neighbours.
 
     Events are counted in time slots as long as the gap. A slot can't hold a gap, so runs are put
-    together from slots, of which even a runaway application has a bounded number.
+    together from slots, of which even a runaway application has a bounded number. Only runs that
+    change are written; one that another has absorbed stays in the table with no events.
     """
 
     name = "status_bursts"
@@ -176,20 +192,22 @@ class StatusBursts(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         slots, bursts = self.table(ACTIVITY_SLOTS), self.table(BURSTS)
-        slot = whole_units(epoch_micros("event_timestamp"), self.gap_micros)
+        micros = epoch_micros("event_timestamp")
+        slot = micros - F.pmod(micros, F.lit(self.gap_micros))
         singles = batch.rows.select("application_id", slot, "event_timestamp", "event_timestamp", F.lit(1))
         singles = singles.toDF(*ACTIVITY_SLOTS.columns)
         revised = self._bursts(_merged_slots(_rows_named_by(slots.read(), batch.rows).unionByName(singles)))
-        others = _rows_named_by(bursts.read(), batch.rows, "left_anti")
+        earlier = _rows_named_by(bursts.read(), batch.rows).select(*BURSTS.key, F.col("event_count").alias("earlier"))
+        compared = revised.join(earlier, list(BURSTS.key), "full").fillna(0, ["event_count", "earlier"])
         batch.commit(
             {
-                bursts: lambda: bursts.stage_replace(others.unionByName(revised)),
+                bursts: lambda: bursts.stage_patch(compared.where("event_count != earlier")),
                 slots: lambda: slots.stage_append(_merged_slots(singles)),
             }
         )
 
     def result(self) -> DataFrame:
-        return self.table(BURSTS).read()
+        return self.table(BURSTS).read().where("event_count > 0")
 
     def _bursts(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("application_id").orderBy("slot")

@@ -5,12 +5,15 @@ import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hireloom.plans.ingest import Load, adopt_raw_files, ingest, source_quarantine, stored_raw
-from hireloom.plans.layout import Layout
-from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS, SRC_EVENTS
+from hireloom.plans.layout import Layout, register_views
+from hireloom.plans.warehouse import Warehouse
+from hireloom.schemas import FCT_APPLICATIONS, RAW_APPLICATIONS, RAW_EVENTS, SRC_EVENTS
 from hireloom.sources.table import Table
 from hireloom.streaming.launch import INPUTS, STREAMS, Inbox, run_stream
 from hireloom.streaming.loads import FeedMonitor
@@ -114,6 +117,42 @@ def test_json_lines_files_are_loaded_in_line_order_and_new_applications_are_pick
     assert rows_of(rejected, "line_text", "reason") == [("cut off", "malformed")]
 
 
+def test_a_streamed_hire_reaches_the_warehouse_fact_without_a_nightly_run(spark, layout, stream, tmp_path):
+    Warehouse(spark, layout.warehouse).refresh_applications(stored_raw(spark, layout), at(1))
+    correction = {"applications.csv": "application_id,job_id,candidate_id,apply_date\na,j,c,2025-03-01\n"}
+    ingest(spark, Load(write_files(tmp_path / "in", correction), at(2), ["applications"]), layout)
+    stream("event_loader", [(1, DAY, "b", None, "Offer", "2025-02-01")], [(2, DAY, "a", None, "Hired", "2025-02-01")])
+
+    register_views(spark, layout)
+    columns = ("application_id", "apply_date", "is_hired_before_applied_anomaly", "created_at")
+    to_publish = Table.named(spark, layout.warehouse, FCT_APPLICATIONS.name).read()
+    for fact in (spark.sql("SELECT * FROM fct_applications"), to_publish):
+        assert rows_of(fact.where("is_hired"), *columns) == [("a", DAY, True, at(1))]
+
+
+def test_batches_are_applied_once_across_compactions_of_the_sinks_log(spark, layout, tmp_path, monkeypatch):
+    applied = []
+    monkeypatch.setattr(STREAMS["offer_outcomes"], "apply", lambda _, batch: applied.append(batch.rows.collect()))
+    for numbers in (range(7), range(7, 12)):
+        for no in numbers:
+            time = None if no == 3 else at(0)
+            write_table(tmp_path / "inbox" / f"{no}.parquet", RAW_EVENTS, [event(no, "a", "Offer", time)])
+        run_stream(spark, "offer_outcomes", Inbox(str(tmp_path / "inbox"), batch_files=1), layout)
+    assert sorted([row.event_id for row in rows] for rows in applied) == [[no] for no in range(12) if no != 3]
+
+
+@pytest.mark.parametrize("name", ["status_bursts", "stalled_applications"])
+def test_a_batch_of_one_event_writes_a_few_rows_however_large_the_state(spark, layout, tmp_path, name):
+    def stored_rows_after(file, events):
+        write_table(tmp_path / "inbox" / file, RAW_EVENTS, events)
+        run_stream(spark, name, Inbox(str(tmp_path / "inbox")), layout)
+        return sum(pq.read_metadata(path).num_rows for path in Path(layout.reports).rglob("*.parquet"))
+
+    state = [event(no, f"a{no % 1000}", "Offer", at(no // 2000)) for no in range(20_000)]
+    before = stored_rows_after("0.parquet", state)
+    assert stored_rows_after("1.parquet", [event(-1, "a7", "Offer", at(60))]) - before <= 3
+
+
 def test_record_numbers_of_source_files_continue_from_batch_to_batch(spark, layout, tmp_path):
     for no, ids in enumerate([["x", "y", "c"], ["y"]]):
         inbox = write_files(tmp_path / "inbox", {f"{no}.json": json.dumps([{"candidate_id": key} for key in ids])})
@@ -210,6 +249,12 @@ def test_a_late_event_joins_two_bursts(stream):
     assert_rows(bursts, [("a", at(0), at(0, 70), 5), ("b", at(0), at(0), 2)])
 
 
+def test_a_gap_across_the_start_of_1970_parts_bursts(stream):
+    before, after = datetime(1969, 12, 31, 23, 40), datetime(1970, 1, 1, 0, 20)
+    bursts = stream("status_bursts", [event(1, "a", None, before)], [event(no, "a", None, after) for no in (2, 3)])
+    assert_rows(bursts, [("a", after, after, 2)])
+
+
 def test_early_hires_alert_once_whichever_side_arrives_first(spark, layout, tmp_path):
     a, b, _ = STORED["raw_applications"]
     waves = [
