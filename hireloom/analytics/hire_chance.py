@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.analytics.departments import events_with_department
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import FINAL_STATUSES, HIRED
-from hireloom.operators.graph import propagate
 from hireloom.operators.joins import lookup
 from hireloom.session import materialize
 
-# A department within these bounds is solved directly in one task, which is exact even for a loop
-# that almost never ends. Its matrix takes at most 128 MB. A larger one is solved by iteration.
+# A department within these bounds is solved in one task, with a matrix of at most 128 MB. A larger
+# one first has statuses eliminated in distributed rounds. Both are exact, whatever loops there are.
 MAX_DIRECT_STATUSES = 4000
 MAX_DIRECT_MOVES = 500_000
 
+FROM, TO = ["department", "old_status"], ["department", "new_status"]
+
 
 def hire_chance_by_status(
     jobs: DataFrame, applications: DataFrame, events: DataFrame, max_direct_statuses: int = MAX_DIRECT_STATUSES
@@ -28,16 +29,7 @@ def hire_chance_by_status(
         .groupBy("department", "old_status", "new_status")
         .agg(F.count("*").alias("moves"))
     )
-    onward = moves.where(~F.col("old_status").isin(*FINAL_STATUSES))
-    is_large = (F.count_distinct("old_status") > max_direct_statuses) | (F.count("*") > MAX_DIRECT_MOVES)
-    large = onward.groupBy("department").agg(is_large.alias("is_large")).where("is_large")
-    if large.isEmpty():
-        chances = _solved_directly(onward)
-    else:
-        move = ["old_status", "new_status"]
-        few, many = (lookup(onward, large, "department", how, spread_by=move) for how in ("left_anti", "left_semi"))
-        chances = _solved_directly(few).unionByName(_solved_iteratively(many))
-
+    chances = _solved(moves.where(~F.col("old_status").isin(*FINAL_STATUSES)), max_direct_statuses)
     sides = F.array(
         F.struct(F.col("old_status").alias("status"), F.col("moves").alias("moves_out")),
         F.struct(F.col("new_status").alias("status"), F.lit(0).alias("moves_out")),
@@ -47,10 +39,59 @@ def hire_chance_by_status(
         .groupBy("department", "status")
         .agg(F.sum("moves_out").alias("moves_out"))
         .join(chances, ["department", "status"], "left")
-        .withColumn("hire_chance", F.when(F.col("status") == HIRED, 1.0).otherwise(or_zero("hire_chance")))
+        .withColumn("hire_chance", _chance_at("status"))
     )
 
 
+def _solved(onward: DataFrame, max_direct_statuses: int) -> DataFrame:
+    """Eliminate statuses until every department is small, solve those, and substitute back."""
+    is_large = (F.count_distinct("old_status") > max_direct_statuses) | (F.count("*") > MAX_DIRECT_MOVES)
+    eliminated = []
+    while not (large := onward.groupBy("department").agg(is_large.alias("is_large")).where("is_large")).isEmpty():
+        # Staying in a status only delays a walk.
+        onward = onward.where(F.col("old_status") != F.col("new_status"))
+        crowded = lookup(onward, large, "department", "left_semi", spread_by=["old_status", "new_status"])
+        onward, exits = _bypassed(onward, materialize(_unconnected_statuses(crowded)))
+        eliminated.append(exits)
+
+    chances = _solved_directly(onward)
+    for exits in reversed(eliminated):
+        chances = materialize(chances)
+        known = lookup(exits, chances.toDF(*TO, "hire_chance"), TO, "left", spread_by="old_status")
+        chance = F.sum(F.col("share") * _chance_at("new_status"))
+        chances = chances.union(known.groupBy(*FROM).agg(chance))
+    return chances
+
+
+def _chance_at(status: str) -> Column:
+    return F.when(F.col(status) == HIRED, 1.0).otherwise(or_zero("hire_chance"))
+
+
+def _unconnected_statuses(onward: DataFrame) -> DataFrame:
+    """Statuses with no move between any two, and their ``total`` moves out.
+
+    Each is chosen for adding fewer new kinds of move than any of its neighbours would.
+    """
+    ends = onward.selectExpr("department", "stack(2, old_status, moves, new_status, NULL) AS (status, moves)")
+    cost = F.struct(F.count("moves") * F.count_if(F.col("moves").isNull()), F.xxhash64("status"), "status")
+    ranked = ends.groupBy("department", "status").agg(cost.alias("cost"), F.sum("moves").alias("total"))
+    ranked = materialize(ranked.where(F.col("total").isNotNull()))
+    rivals = lookup(onward, ranked.drop("total").toDF(*FROM, "old_cost"), FROM, spread_by="new_status")
+    rivals = lookup(rivals, ranked.drop("total").toDF(*TO, "new_cost"), TO, spread_by="old_status", derived_from=onward)
+    losers = rivals.select("department", F.greatest("old_cost", "new_cost")["status"].alias("status")).distinct()
+    return ranked.join(losers, ["department", "status"], "left_anti").drop("cost").toDF(*FROM, "total")
+
+
+def _bypassed(onward: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves with those into ``statuses`` led straight on, and the ``share`` of each way out of these."""
+    marked = materialize(lookup(onward, statuses, FROM, "left", spread_by="new_status"))
+    is_exit = F.col("total").isNotNull()
+    exits = marked.where(is_exit).select(*FROM, "new_status", (F.col("moves") / F.col("total")).alias("share"))
+    led_on = lookup(marked.where(~is_exit), exits.toDF(*TO, "beyond", "share"), TO, "left", spread_by="old_status")
+    moves = F.sum(F.col("moves") * F.coalesce("share", F.lit(1.0))).alias("moves")
+    return materialize(led_on.groupBy(*FROM, F.coalesce("beyond", "new_status").alias("new_status")).agg(moves)), exits
+
+
 def _solved_directly(onward: DataFrame) -> DataFrame:
     """The solver is self-contained, so that executors needn't have this package."""
     hired = HIRED
@@ -81,16 +122,3 @@ def _solved_directly(onward: DataFrame) -> DataFrame:
         return pa.table({"department": departments, "status": statuses, "hire_chance": chance.clip(0, 1)})
 
     return onward.groupBy("department").applyInArrow(solve, "department string, status string, hire_chance double")
-
-
-def _solved_iteratively(onward: DataFrame) -> DataFrame:
-    """Chance flows backwards along the moves, starting from 1 at Hired."""
-    totals = onward.groupBy("department", "old_status").agg(F.sum("moves").alias("total"))
-    edges = lookup(onward, totals, ["department", "old_status"], spread_by="new_status").select(
-        F.struct("department", F.col("new_status").alias("status")).alias("source"),
-        F.struct("department", F.col("old_status").alias("status")).alias("node"),
-        (F.col("moves") / F.col("total")).alias("weight"),
-    )
-    hired = F.struct("department", F.lit(HIRED).alias("status"))
-    seeds = onward.select(hired.alias("node"), F.lit(1.0).alias("seed")).distinct()
-    return propagate(seeds, edges).select("node.*", F.col("value").alias("hire_chance"))

@@ -72,13 +72,14 @@ def test_hire_chances_equal_walking_the_moves(spark, awkward_dir):
     assert_rows(queries.hire_chance_by_status(spark, awkward_dir), chances_by_walking(awkward_dir))
 
 
-def test_departments_with_many_statuses_are_solved_by_iteration(spark, awkward_dir):
+def test_departments_with_many_statuses_are_solved_by_elimination(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
     result = hire_chance_by_status(raw.jobs, raw.applications, raw.events, max_direct_statuses=3)
     assert_rows(result, chances_by_walking(awkward_dir))
 
 
-def test_hire_chances_with_an_almost_endless_loop_and_a_closed_one(spark, tmp_path):
+@pytest.mark.parametrize("max_direct_statuses", [4000, 1, 0])
+def test_hire_chances_with_an_almost_endless_loop_and_a_closed_one(spark, tmp_path, max_direct_statuses):
     moves = [("A", "B"), ("B", "A")] * 20_000 + [("A", "Hired"), ("A", "Rejected"), ("A", "X"), ("A", "X")]
     moves += [("X", "Y"), ("Y", "X"), ("Hired", "Withdrawn")]
     tables = {
@@ -86,6 +87,8 @@ def test_hire_chances_with_an_almost_endless_loop_and_a_closed_one(spark, tmp_pa
         "raw_applications": [("a", "j", "c", None, None, None)],
         "raw_workflow_events": [(no, "a", *move, datetime(2025, 1, 1), None) for no, move in enumerate(moves)],
     }
-    result = rows_of(queries.hire_chance_by_status(spark, write_tables(tmp_path, tables)), "status", "hire_chance")
+    raw = read_raw(spark, write_tables(tmp_path, tables))
+    chances = hire_chance_by_status(raw.jobs, raw.applications, raw.events, max_direct_statuses)
+    result = rows_of(chances, "status", "hire_chance")
     hopeless = dict.fromkeys(["X", "Y", "Rejected", "Withdrawn"], 0)
     assert dict(result) == pytest.approx({"A": 0.25, "B": 0.25, "Hired": 1} | hopeless)
