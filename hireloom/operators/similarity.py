@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -12,44 +13,79 @@ from hireloom.functions.numbers import or_zero, whole_units
 from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import top_k
 from hireloom.operators.sequences import Sequences, position
-from hireloom.session import materialize
+from hireloom.session import materialize, measure
 
 # Sets of up to this many items are indexed under all their subsets, 255 at most.
 SMALL_SET = 8
-# Larger sets are indexed under prefixes of these lengths, in this many random orders of their items.
-PREFIX_LENGTHS = (1, 2, 3, 4, 6, 8, 16, 32)
-ORDERINGS = 32
-# How many of two sets' rarest shared items must be seen before the pair is worth counting exactly.
-EVIDENCE = 3
+# Larger sets are indexed under the beginnings of this many random orders of their items, and later of more.
+FIRST_ORDERINGS = 16
+# The search goes on until it reaches this share of the best similarities of a sample of the sets.
+TARGET_SHARE = 0.95
+AUDITED_SETS = 128
+# An item in more sets than this never pairs them by itself.
+CROWDED_ITEM = 32
 
 
-def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
+def nearest_sets(sets: DataFrame, k: int, target_share: float = TARGET_SHARE) -> DataFrame:
     """For each non-empty set (id, items), up to ``k`` most similar: (id, other, similarity, rank).
 
     Among the sets that share a given subset with a set, the smallest are the most similar to it,
     unless one shares more, and then that one is found under the larger subset. So an index needs
     only the k + 1 smallest sets per subset, however common the subset is, and the search is exact
-    among small sets. Large sets probe a min-hash sample of their subsets. Similarities are always
-    exact, and the work is linear in the number of sets.
+    among small sets. Large sets probe a min-hash sample of their subsets.
+
+    How well that works depends on the data, so it is measured: a sample of the sets is searched
+    exactly, and the probes double until they reach ``target_share`` of its summed similarity. If
+    they would come to cost more than an exact search of all sets, that is run. Similarities are
+    always exact.
     """
     sets = materialize(sets.toDF("name", "items")).where(F.size("items") > 0).withColumn("id", F.xxhash64("name"))
-    likely = _likely_partners(sets, k)
+    best, orderings = _best(_likely_partners(sets, k, range(FIRST_ORDERINGS)), sets, k), FIRST_ORDERINGS
+
+    holders = sets.select(F.explode("items").alias("item"), "id", F.size("items").alias("size"))
+    is_audited = F.col("id").isin([row.id for row in sets.select("id").orderBy("id").head(AUDITED_SETS)])
+
+    def audited_total(pairs: DataFrame) -> float:
+        return measure(pairs.where(is_audited), total=or_zero(F.sum("similarity")))["total"]
+
+    target = target_share * audited_total(_true_partners(holders.where(is_audited), holders, k))
+    while audited_total(best) < target:
+        meetings = measure(holders.groupBy("item").count(), meetings=F.sum(F.pow("count", 2)))["meetings"]
+        probes = measure(sets, probes=F.sum(F.size(_prefix_lengths(F.size("items")))))["probes"]
+        if probes * orderings * k * (k + 1) >= meetings:
+            best = _best(_true_partners(holders, holders, k).select("id", "other"), sets, k)
+            break
+        further = _likely_partners(sets, k, range(orderings, 2 * orderings))
+        best, orderings = _best(further.union(best.select("id", "other")).distinct(), sets, k), 2 * orderings
+    return best.select("name", "other_name", "similarity", "rank").toDF("id", "other", "similarity", "rank")
 
-    pairs = lookup(materialize(likely), sets.toDF("other_name", "other_items", "other"), "other", spread_by="id")
+
+def _best(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """Measure the ``pairs`` (id, other), and rank each set's ``k`` best."""
+    pairs = lookup(materialize(pairs), sets.toDF("other_name", "other_items", "other"), "other", spread_by="id")
     shared = F.size(F.array_intersect("items", "other_items"))
-    similarity = shared / (F.size("items") + F.size("other_items") - shared)
-    scored = pairs.join(sets, "id").select("name", "other_name", similarity).toDF("id", "other", "similarity")
-    ranked = top_k(scored, ["id"], [F.desc("similarity"), "other"], k, "rank")
-    return ranked.where(F.col("similarity") > 0)
+    similarity = (shared / (F.size("items") + F.size("other_items") - shared)).alias("similarity")
+    scored = pairs.join(sets, "id").select("id", "other", "name", "other_name", similarity)
+    return materialize(top_k(scored, ["name"], [F.desc("similarity"), "other_name"], k, "rank").where("similarity > 0"))
+
 
+def _true_partners(asking: DataFrame, holders: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most similar sets for certain, by counting shared items through an inverted index."""
+    others = holders.toDF("item", "other", "other_size")
+    met = lookup(others, materialize(asking), "item", spread_by="other").where("id != other")
+    shared = met.groupBy("id", "size", "other", "other_size").count()
+    scored = shared.selectExpr("id", "other", "count / (size + other_size - count) AS similarity")
+    return top_k(scored, ["id"], [F.desc("similarity"), "other"], k, "rank")
 
-def _likely_partners(sets: DataFrame, k: int) -> DataFrame:
+
+def _likely_partners(sets: DataFrame, k: int, orderings: range) -> DataFrame:
     """The pairs worth measuring. Ids and items are hashes here; a collision only adds a pair."""
     hashes = F.transform("items", lambda item: F.xxhash64(item))
     sized = sets.select("id", F.size("items").alias("size"), hashes.alias("hashes"))
     is_small = F.col("size") <= SMALL_SET
     # Stored, because the planner takes exploded rows for no larger than their source and might broadcast them.
-    subsets = materialize(_all_subsets(sized.where(is_small)).unionByName(_sampled_subsets(sized.where(~is_small))))
+    sampled = _sampled_subsets(sized.where(~is_small), orderings)
+    subsets = materialize(_all_subsets(sized.where(is_small)).unionByName(sampled))
 
     member = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
     last_size = F.max(F.when(F.col("place") > k, F.col("size")))
@@ -74,7 +110,7 @@ def _likely_partners(sets: DataFrame, k: int) -> DataFrame:
         .groupBy("id", "size", "other")
         .agg(F.when(is_small, F.max(at_least("other_size"))).otherwise(F.sum("shared")).alias("promise"))
     )
-    best = top_k(found, ["id"], [F.desc("promise"), "other"], k * ORDERINGS, "place")
+    best = top_k(found, ["id"], [F.desc("promise"), "other"], 2 * k * len(orderings), "place")
     return best.where(~is_small | (F.col("place") <= k)).select("id", "other")
 
 
@@ -87,7 +123,13 @@ def _all_subsets(sized: DataFrame) -> DataFrame:
     return masked.select("id", "size", subset.alias("subset"), F.bit_count("mask").alias("shared"))
 
 
-def _sampled_subsets(sized: DataFrame) -> DataFrame:
+def _prefix_lengths(size: Column) -> Column:
+    """1, 2, 3, 4, 6, 8, 11, 16 and so on, up to a set's size."""
+    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil(2 * F.log2(size))))
+    return F.transform(steps, lambda step: F.round(F.pow(2, step / 2)).cast("int"))
+
+
+def _sampled_subsets(sized: DataFrame, orderings: range) -> DataFrame:
     def named(hashes: Column) -> Column:
         subset = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda combined, item: combined.bitwiseXOR(item))
         return F.struct(subset.alias("subset"), F.size(hashes).alias("shared"))
@@ -97,59 +139,102 @@ def _sampled_subsets(sized: DataFrame) -> DataFrame:
         return F.sort_array(keyed)["item"]
 
     def prefixes(order: Column) -> Column:
-        return F.transform(F.lit(list(PREFIX_LENGTHS)), lambda length: named(F.slice(order, 1, length)))
+        return F.transform(_prefix_lengths(F.col("size")), lambda length: named(F.slice(order, 1, length)))
 
-    orders = F.transform(F.sequence(F.lit(1), F.lit(ORDERINGS)), shuffled)
+    orders = F.transform(F.sequence(F.lit(orderings[0]), F.lit(orderings[-1])), shuffled)
     subsets = F.array_append(F.flatten(F.transform(orders, prefixes)), named(F.col("hashes")))
     return sized.select("id", "size", F.inline(F.array_distinct(subsets)))
 
 
-def overlapping_sets(members: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """All pairs of sets, given as (id, item) rows, that are similar enough: (a, b, shared, similarity).
+@dataclass(frozen=True)
+class Overlap:
+    """How many items two sets must share, in exact arithmetic."""
 
-    Prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008):
-    with each set's items ordered from rare to common, a qualifying pair must meet early enough to
-    leave room for the rest of its shared items. So sets are matched on their rare items only, and
-    the ``min_shared`` - 1 commonest items of a set never produce a pair. Nothing is missed.
-    """
-    threshold = Fraction(str(min_similarity))
+    min_similarity: Fraction
+    min_shared: int
+
+    def between(self, size: str, other_size: str) -> Column:
+        return self._share_of(F.col(size) + F.col(other_size), self.min_similarity / (1 + self.min_similarity))
 
-    def needed(size: Column, share: Fraction) -> Column:
+    def with_any(self, size: str) -> Column:
+        return self._share_of(F.col(size), self.min_similarity)
+
+    def _share_of(self, size: Column, share: Fraction) -> Column:
         rounded_up = whole_units(size * share.numerator + share.denominator - 1, share.denominator)
-        return F.greatest(F.lit(min_shared), rounded_up)
+        return F.greatest(F.lit(self.min_shared), rounded_up)
 
-    def room_for(shared: Column) -> Column:
-        """The items that must remain, from the last piece of evidence on, in a set that shares this many."""
-        return F.greatest(F.lit(min_shared), shared - EVIDENCE + 1)
 
-    members = materialize(members.toDF("id", "item").distinct())
-    sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    reach = members.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
-    sized = lookup(members, sizes, "id", spread_by="item")
-    described = lookup(sized, reach, "item", spread_by="id", derived_from=members)
-    # An item's room is the number of the set's items from it on to the commonest.
-    prefixes = (
-        Sequences.of(materialize(described), ["id"], ["rarity", "item"])
-        .add(room=position())
-        .rows.where(F.col("room") >= room_for(needed(F.col("size"), threshold)))
-        .select("item", "id", "size", "room")
-    )
+def overlapping_sets(members: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
+    """All pairs of sets, given as (id, item) rows, that are similar enough: (a, b, shared, similarity).
 
-    required = needed(F.col("a_size") + F.col("b_size"), threshold / (1 + threshold))
-    plausible = materialize(
-        prefixes.toDF("item", "a", "a_size", "a_room")
-        .join(prefixes.toDF("item", "b", "b_size", "b_room"), "item")
-        .where((F.col("a") < F.col("b")) & (F.least("a_size", "b_size") >= required))
-        .where(F.least("a_room", "b_room") >= room_for(required))
-        .groupBy("a", "b", "a_size", "b_size")
-        .count()
-        .where(F.col("count") > required - room_for(required))
-    )
+    Rare items pair their few holders directly, and are counted on the way. A crowded item, such as
+    an agency that applies everywhere, is only looked up for pairs that have a reason to meet.
+    Nothing is missed.
+    """
+    overlap = Overlap(Fraction(str(min_similarity)), min_shared)
+    members = _described_members(materialize(members.toDF("id", "item").distinct()), overlap)
+    candidates = materialize(_candidate_pairs(members, overlap))
+    crowded = members.where("is_crowded").select("id", "item")
+    also_shared = lookup(crowded.toDF("a", "item"), candidates, "a", spread_by="item")
+    also_shared = also_shared.join(crowded.toDF("b", "item"), ["b", "item"], "left_semi")
     return (
-        lookup(members.toDF("a", "item"), plausible, "a", spread_by="item")
-        .join(members.toDF("b", "item"), ["b", "item"], "left_semi")
+        candidates.unionByName(also_shared.withColumn("shared", F.lit(1)).drop("item"))
         .groupBy("a", "b", "a_size", "b_size")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= overlap.between("a_size", "b_size"))
+        .selectExpr("least(a, b)", "greatest(a, b)", "shared", "shared / (a_size + b_size - shared)")
+        .toDF("a", "b", "shared", "similarity")
+    )
+
+
+def _described_members(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items that several sets hold, of the sets that have enough of them for any pair."""
+    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+    reach = materialize(members.groupBy("item").agg((-F.count("*")).alias("rarity")).where("rarity < -1"))
+    shareable = lookup(members, reach, "item", spread_by="id")
+    shareable = materialize(shareable.withColumn("is_crowded", -F.col("rarity") > CROWDED_ITEM))
+    counts = shareable.groupBy("id").agg(F.count("*").alias("shareable"), F.count_if("is_crowded").alias("crowded"))
+    hopeful = materialize(counts.join(sizes, "id").where(F.col("shareable") >= overlap.with_any("size")))
+    return materialize(lookup(shareable, hopeful, "id", spread_by="item"))
+
+
+def _candidate_pairs(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pairs that could qualify, the smaller set first, with the number of rare items ``shared``."""
+    pair, in_order = ["a", "b", "a_size", "b_size"], F.expr("a_size < b_size OR (a_size = b_size AND a < b)")
+    rare = members.where("NOT is_crowded").select("item", "id", "size", "crowded")
+    on_rare_items = (
+        rare.toDF("item", "a", "a_size", "a_crowded")
+        .join(rare.toDF("item", "b", "b_size", "b_crowded"), "item")
+        .where(in_order & (F.col("a_size") >= overlap.between("a_size", "b_size")))
+        .groupBy(*pair, F.least("a_crowded", "b_crowded").alias("crowded"))
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= required)
-        .selectExpr("a", "b", "shared", "shared / (a_size + b_size - shared) AS similarity")
+        .where(F.col("shared") + F.col("crowded") >= overlap.between("a_size", "b_size"))
     )
+    on_crowded_items = _meetings_on_crowded_items(members, overlap).where(in_order).withColumn("shared", F.lit(0))
+    found = on_rare_items.select(*pair, "shared").union(on_crowded_items.select(*pair, "shared"))
+    return found.groupBy(*pair).agg(F.max("shared").alias("shared"))
+
+
+def _meetings_on_crowded_items(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """Pairs that might qualify by crowded items alone.
+
+    Prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008):
+    with each set's items ordered from rare to common, a pair's first two shared items must come
+    early enough to leave room for the rest. Sets meet on such couples of items, which are far more
+    selective than single ones.
+    """
+    reliant = members.where(F.col("is_crowded") & (F.col("crowded") >= overlap.with_any("size")))
+    # An item's room is the number of the set's items from it on to the commonest.
+    placed = Sequences.of(reliant, ["id"], ["rarity", "item"]).add(room=position()).rows
+    is_early = F.col("room") >= overlap.with_any("size") - 1
+    early = materialize(placed.where(is_early).select("id", "size", "item", "room"))
+    couples = lookup(early, early.drop("size").toDF("id", "second", "second_room"), "id", spread_by="item")
+    is_single = F.col("room") == F.col("second_room")
+    couples = couples.where((F.col("room") > F.col("second_room")) | (is_single & (overlap.with_any("size") == 1)))
+    most_shared = F.when(is_single, 1).otherwise(F.col("second_room") + 1).alias("most_shared")
+    couples = materialize(couples.select("item", "second", "id", "size", most_shared))
+
+    as_smaller = couples.where(F.col("most_shared") >= overlap.between("size", "size"))
+    as_smaller = as_smaller.toDF("item", "second", "a", "a_size", "a_most")
+    met = lookup(couples.toDF("item", "second", "b", "b_size", "b_most"), as_smaller, ["item", "second"], spread_by="b")
+    return met.where(F.least("a_most", "b_most") >= overlap.between("a_size", "b_size"))

@@ -11,6 +11,7 @@ import pytest
 
 from hireloom import plain_sql
 from hireloom.estimates import queries
+from hireloom.operators import similarity
 from hireloom.operators.similarity import nearest_sets, overlapping_sets
 from tests.comparing import assert_rows, database
 from tests.made_up import frame, read_rows
@@ -118,6 +119,13 @@ def test_nearest_sets_of_any_size(spark, sizes, vocabulary, share):
     assert share_of_best_similarity(sets, result.collect()) >= share
 
 
+def test_nearest_sets_among_many_large_and_barely_similar_ones(spark):
+    draw = random.Random(8)
+    sets = {str(no): set(map(str, draw.sample(range(2000), draw.randint(20, 40)))) for no in range(4000)}
+    result = nearest_sets(frame(spark, "id string, items array<string>", [(k, sorted(s)) for k, s in sets.items()]), 5)
+    assert share_of_best_similarity(sets, result.collect()) >= 0.93
+
+
 def overlaps(members, min_similarity=0.5, min_shared=3):
     pairs = combinations(sorted(grouped(members).items()), 2)
     measured = [(a, b, len(one & other), len(one & other) / len(one | other)) for (a, one), (b, other) in pairs]
@@ -137,3 +145,25 @@ def test_overlapping_sets_equal_brute_force(spark, min_similarity, min_shared, a
     members = [(key, item) for key, items in sets.items() for item in items]
     result = overlapping_sets(frame(spark, "id string, item int", members), min_similarity, min_shared)
     assert_rows(result, overlaps(members, min_similarity, min_shared))
+
+
+@pytest.mark.parametrize(("agencies", "jobs_per_applicant"), [(3, 1), (3, 2), (5, 2)])
+def test_agencies_that_apply_everywhere_do_not_pair_all_jobs(spark, monkeypatch, agencies, jobs_per_applicant):
+    jobs, candidates, find_candidates = 8000, [], similarity._candidate_pairs
+    members = [(job, -agency - 1) for job in range(jobs) for agency in range(agencies)]
+    members += [
+        ((job + again * (own + 1)) % jobs, 4 * job + own)
+        for job in range(jobs)
+        for own in range(4)
+        for again in range(jobs_per_applicant)
+    ]
+    members += [(jobs, applicant) for job, applicant in members if job == 0]
+
+    def remembering(*arguments):
+        candidates.append(find_candidates(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(similarity, "_candidate_pairs", remembering)
+    found = overlapping_sets(frame(spark, "id int, item int", members), 0.5, 3)
+    assert_rows(found, [(0, jobs, agencies + 4 * jobs_per_applicant, 1.0)])
+    assert candidates[0].count() < 20
