@@ -15,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.analytics.candidates import latest_education
 from hireloom.analytics.hiring import days_to_hire
 from hireloom.analytics.skills import candidate_skills
 from hireloom.functions.recruiting import clean_department
@@ -30,8 +29,7 @@ from hireloom.sources.datasets import Datasets
 HIRE_PENALTY = 10.0
 DAYS_PENALTY = 3.0
 MAX_ITERATIONS = 25
-# Skill counts are told apart up to this many.
-SKILL_COUNT_LEVELS = 10
+SKILL_COUNT_LEVELS_PER_DOUBLING = 3
 
 
 @dataclass(frozen=True)
@@ -48,16 +46,17 @@ class HoldOut:
 
 
 def predict_hire(raw: Datasets, hold_out: HoldOut) -> DataFrame:
-    """Each application's ``hire_probability``, by logistic regression on its job, skills and degree."""
-    people = candidate_skills(raw.candidates).join(latest_education(raw.education), "candidate_id", "left")
+    """Each application's ``hire_probability``, by logistic regression on its job, skills and degrees."""
+    degrees = raw.education.groupBy("candidate_id").agg(F.collect_set(F.lower(F.trim("degree"))).alias("degrees"))
+    people = candidate_skills(raw.candidates).join(degrees, "candidate_id", "left")
     placed, stored = _outcomes_with_job(raw), raw.applications
     described = lookup(placed, people, "candidate_id", "left", spread_by="application_id", derived_from=stored)
-    skill_count = F.least(F.size(F.coalesce("skills", F.array())), F.lit(SKILL_COUNT_LEVELS))
+    skill_level = F.floor(SKILL_COUNT_LEVELS_PER_DOUBLING * F.log2(F.size(F.coalesce("skills", F.array())) + 1))
     predictors = F.concat(
         _job_tokens(),
-        F.array(token("degree", F.lower(F.trim("degree")))),
+        tokens("degree", "degrees"),
         tokens("skill", "skills", "department"),
-        tokens("skills at least", F.sequence(F.lit(0), skill_count)),
+        tokens("skills at least", F.sequence(F.lit(0), skill_level)),
     )
     examples, training, labels = _examples(
         described.select(

@@ -1,8 +1,9 @@
 """Scoring how unusual each application's history is.
 
 The model is a set of frequency tables learned from all histories: which status follows which, how
-long that step takes in the department, and how many events an application has. A history's score
-is the surprise, in bits, of its least likely step plus that of its length.
+long that step takes in the department, how complete and consistent its record is, and how many
+events an application has. A history's score is the surprise, in bits, of its least likely step plus
+that of its length. Every event counts; those without a time follow the others in order of arrival.
 """
 
 from __future__ import annotations
@@ -10,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.analytics.statuses import placed_histories
+from hireloom.analytics.departments import with_department
 from hireloom.functions.dates import MICROS_PER_HOUR, elapsed_micros, midnight
 from hireloom.functions.numbers import or_zero
 from hireloom.functions.recruiting import UNKNOWN_DEPARTMENT
 from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import rank_by_count
-from hireloom.operators.sequences import previous
+from hireloom.operators.sequences import Sequences, first, previous
 from hireloom.session import materialize
 
-START = "(start)"
+START, NO_STATUS = "(start)", "(none)"
+BACKWARDS, UNTIMED = -1, -2
 MOVE = ("from_status", "to_status")
-STEP = ("department", *MOVE, "wait")
+STEP = ("department", *MOVE, "wait", "flaws")
 # A department's own waits outweigh the company's once it has this many applications with a move.
 DEPARTMENT_PRIOR = 50
 
@@ -31,15 +33,20 @@ def score_histories(jobs: DataFrame, applications: DataFrame, events: DataFrame)
     oddest = _oddest_steps(materialize(_steps(jobs, applications, events)))
     summaries = applications.select("application_id", "job_id").join(oddest, "application_id", "left")
 
-    move, wait, length = or_zero("step.move_bits"), or_zero("step.wait_bits"), F.col("length_bits")
-    reason = F.when(length >= F.greatest(move, wait), "event_count").when(move >= wait, "rare_move")
+    causes = {
+        "event_count": F.col("length_bits"),
+        "rare_move": or_zero("step.move_bits"),
+        "odd_timing": or_zero("step.wait_bits"),
+        "flawed_record": or_zero("step.flaw_bits"),
+    }
+    reason = F.coalesce(*[F.when(bits == F.greatest(*causes.values()), cause) for cause, bits in causes.items()])
     scored = _with_length_surprise(materialize(summaries.fillna({"event_count": 0}))).select(
         "application_id",
         "job_id",
         "event_count",
         # In hundredths there are only a few thousand distinct scores to rank.
-        F.round(move + wait + length, 2).alias("score"),
-        reason.otherwise("odd_timing").alias("reason"),
+        F.round(sum(causes.values()), 2).alias("score"),
+        reason.alias("reason"),
         F.concat("step.from_status", F.lit(" > "), "step.to_status").alias("oddest_step"),
     )
     return rank_by_count(scored, [], "score", "review_rank", spread_by="application_id")
@@ -47,21 +54,36 @@ def score_histories(jobs: DataFrame, applications: DataFrame, events: DataFrame)
 
 def _steps(jobs: DataFrame, applications: DataFrame, events: DataFrame) -> DataFrame:
     """Each application's distinct steps, so that one that loops forever can't make its loop look normal."""
-    earlier = {"from_status": previous("new_status"), "since": previous("event_timestamp")}
+    events = events.withColumn("untimed", F.col("event_timestamp").isNull()).fillna({"new_status": NO_STATUS})
+    # Each application opens its own history with a row that the events copy from, which spares them a join.
+    openers = with_department(applications, jobs, "left").select("application_id", "department", "apply_date")
+    rows, order = events.unionByName(openers, allowMissingColumns=True), ["untimed", "event_timestamp", "event_id"]
+    placed = Sequences.of(rows, ["application_id"], order, derived_from=events).add(
+        department=first("department"),
+        apply_date=first("apply_date"),
+        from_status=previous("new_status"),
+        since=previous("event_timestamp"),
+    )
+
     hours = elapsed_micros(F.coalesce("since", midnight("apply_date")), "event_timestamp") / MICROS_PER_HOUR
-    wait = F.when(hours < 0, -1).otherwise(or_zero(_doublings(hours)))
+    wait = F.when(F.col("untimed"), UNTIMED).when(hours < 0, BACKWARDS).otherwise(or_zero(_doublings(hours)))
+    flaws = F.struct(
+        "untimed",
+        (F.col("new_status") == NO_STATUS).alias("no_status"),
+        (~F.col("old_status").eqNullSafe(F.col("from_status"))).alias("other_old_status"),
+    )
     return (
-        placed_histories(jobs, applications, events, **earlier)
+        placed.rows.where(F.col("untimed").isNotNull())
+        .withColumns({"to_status": F.col("new_status"), "wait": wait, "flaws": flaws})
         .fillna({"department": UNKNOWN_DEPARTMENT, "from_status": START})
-        .withColumns({"to_status": F.col("new_status"), "wait": wait})
         .groupBy("application_id", *STEP)
         .agg(F.count("*").alias("events"))
     )
 
 
 def _oddest_steps(steps: DataFrame) -> DataFrame:
-    bits = (F.col("move_bits") + F.col("wait_bits")).alias("bits")
-    oddest = F.max(F.struct(bits, "move_bits", "wait_bits", *MOVE))
+    parts = ("move_bits", "wait_bits", "flaw_bits")
+    oddest = F.max(F.struct(sum(map(F.col, parts)).alias("bits"), *parts, *MOVE))
     return (
         lookup(steps, materialize(_step_surprise(steps)), STEP, spread_by="application_id")
         .groupBy("application_id")
@@ -70,11 +92,12 @@ def _oddest_steps(steps: DataFrame) -> DataFrame:
 
 
 def _step_surprise(steps: DataFrame) -> DataFrame:
-    """The model: one row per kind of step, with the surprise of its move and of its wait."""
+    """The model: one row per kind of step, with the surprise of its move, its wait and its flaws."""
     move = _total(*MOVE) / (_total("from_status") + 1)
     company_wait = _total(*MOVE, "wait") / _total(*MOVE)
     wait = (F.col("count") + DEPARTMENT_PRIOR * company_wait) / (_total(*MOVE, "department") + DEPARTMENT_PRIOR)
-    return steps.groupBy(*STEP).count().select(*STEP, _bits(move).alias("move_bits"), _bits(wait).alias("wait_bits"))
+    chances = {"move_bits": move, "wait_bits": wait, "flaw_bits": _total("flaws") / _total()}
+    return steps.groupBy(*STEP).count().select(*STEP, *[_bits(chance).alias(name) for name, chance in chances.items()])
 
 
 def _with_length_surprise(summaries: DataFrame) -> DataFrame:

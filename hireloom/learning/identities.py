@@ -30,13 +30,15 @@ CONTACTS = ("email", "phone")
 FIELDS = (*NAMES, *CONTACTS, "education")
 LEVELS = ("same", "close", "different")
 RANDOM_BLOCK_SIZE = 100
+# All members of a block up to this size are compared with each other. A larger block is split.
+SELECTIVE_BLOCK_SIZE = 16
 
 
 def match_identities(candidates: DataFrame, education: DataFrame, min_probability: float = 0.95) -> DataFrame:
     """Each profile's ``person_id``, its best ``match_probability``, and the person's merged profile."""
     profiles = materialize(_comparable_profiles(candidates, education))
     population = max(profiles.count(), 2)
-    pairs = materialize(_compared(_neighbour_pairs(profiles, population)))
+    pairs = materialize(_compared(_pairs(profiles, population), profiles))
     probability = MatchModel.learn(pairs, population).probability()
     matches = pairs.withColumn("probability", probability).where(F.col("probability") >= min_probability)
 
@@ -101,77 +103,114 @@ def _share(counts: Counter, name: str, level: str) -> float:
 
 
 def _comparable_profiles(candidates: DataFrame, education: DataFrame) -> DataFrame:
-    """Each profile's fields in comparable form, as (value, number of profiles that hold it)."""
-    first_degrees = (
+    """Each profile's fields in comparable form, as (value, number of profiles that hold it); a list for its degrees."""
+    degrees = (
         education.where((F.col("institution") != "") & F.col("graduation_year").isNotNull())
-        .groupBy("candidate_id")
-        .agg(F.min(F.concat_ws(" ", "graduation_year", "institution")).alias("education"))
+        .select("candidate_id", F.lit("education"), F.concat_ws(" ", "graduation_year", "institution"))
+        .distinct()
+        .join(candidates, "candidate_id", "left_semi")
     )
-    cleaned = materialize(
+    values = materialize(
         on_all_cores(candidates, "candidate_id")
-        .join(first_degrees, "candidate_id", "left")
         .withColumns({name: folded_name(F.col(name)) for name in NAMES})
         .withColumns({"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))})
-        .select("candidate_id", *FIELDS)
-    )
-    values = cleaned.unpivot("candidate_id", list(FIELDS), "field", "value").where(F.col("value").isNotNull())
+        .unpivot("candidate_id", [*NAMES, *CONTACTS], "field", "value")
+        .union(degrees)
+    ).where(F.col("value").isNotNull())
     holders = values.groupBy("field", "value").agg(F.count("*").alias("holders"))
-    counts = (
-        lookup(values, holders, ["field", "value"], spread_by="candidate_id")
-        .groupBy("candidate_id")
-        .agg(*[F.max(F.when(F.col("field") == name, F.col("holders"))).alias(f"{name}_holders") for name in FIELDS])
-    )
-    described = [F.struct(F.col(name).alias("value"), F.col(f"{name}_holders").alias("holders")) for name in FIELDS]
-    return cleaned.join(counts, "candidate_id").select("candidate_id", *described).toDF("candidate_id", *FIELDS)
 
+    def described(name: str) -> Column:
+        entries = F.collect_list(F.when(F.col("field") == name, F.struct("value", "holders")))
+        return (entries if name == "education" else F.get(entries, 0)).alias(name)
+
+    counted = lookup(values, holders, ["field", "value"], spread_by="candidate_id")
+    return counted.groupBy("candidate_id").agg(*map(described, FIELDS))
 
-def _neighbour_pairs(profiles: DataFrame, population: int) -> DataFrame:
-    """Each profile with the one before it in each of its blocks: same email, phone or name, or random.
 
-    Blocks are sorted by the profiles' fields, so the likeliest matches are neighbours, and chains
-    of neighbours connect the rest. A block of n profiles gives n - 1 pairs.
+def _pairs(profiles: DataFrame, population: int) -> DataFrame:
+    """The pairs (a, b) to compare: profiles with the same email, phone or name, and random ones to learn from.
+
+    A crowded block, such as that of a placeholder address, proves too little by itself. It is split
+    by what a match must also have: names within a letter of each other, or a shared degree. A part
+    that is still crowded holds profiles that agree so widely that a chain of them links them all.
     """
 
+    def key(kind: str, *parts: Column | str) -> Column:
+        return F.concat(F.lit(kind), *[piece for part in parts for piece in (F.lit("|"), part)])
+
     def if_shared(name: str) -> Column:
         return F.when(F.col(f"{name}.holders") > 1, F.col(f"{name}.value"))
 
-    blocks = {
-        "email": if_shared("email"),
-        "phone": if_shared("phone"),
-        "name": F.concat(if_shared("first_name"), F.lit(" "), if_shared("last_name")),
-        "random": F.pmod(F.xxhash64("candidate_id"), F.lit(population // RANDOM_BLOCK_SIZE + 1)).cast("string"),
-    }
-    memberships = [F.struct(F.lit(kind).alias("kind"), block.alias("block")) for kind, block in blocks.items()]
-    is_random = F.col("kind") == "random"
-    order = F.when(is_random, F.md5("candidate_id")).otherwise(F.concat_ws(" ", *[f"{name}.value" for name in FIELDS]))
-    members = (
-        profiles.select("*", F.inline(F.array(*memberships)))
-        .where(F.col("block").isNotNull())
-        .select("kind", "block", order.alias("order"), "candidate_id", F.struct(*profiles.columns).alias("one"))
+    keys = F.array(*[key(name, if_shared(name)) for name in CONTACTS], key("name", *map(if_shared, NAMES)))
+    order = F.concat_ws(" ", *[f"{name}.value" for name in (*NAMES, *CONTACTS)]).alias("order")
+    blocks = _sized(profiles.select("*", order, F.explode(F.array_compact(keys)).alias("block")))
+
+    first, last = (F.col(f"{name}.value") for name in NAMES)
+    close_names = F.concat(
+        F.transform(_within_a_letter(first), lambda name: key("first", "block", name, F.coalesce(last, F.lit("")))),
+        F.transform(_within_a_letter(last), lambda name: key("last", "block", name, F.coalesce(first, F.lit("")))),
+    )
+    further = F.concat(
+        F.when(F.col("block").startswith("name"), F.array()).otherwise(close_names),
+        F.transform("education.value", lambda degree: key("degree", "block", degree)),
+        F.array(key("email", "block", if_shared("email"))),
     )
-    paired = Sequences.of(members, ["kind", "block"], ["order", "candidate_id"]).add(other=previous("one")).rows
-    return paired.where(F.col("other").isNotNull()).select("one", "other", is_random.alias("is_random"))
+    crowded = blocks.where(F.col("size") > SELECTIVE_BLOCK_SIZE)
+    parts = _sized(crowded.select("candidate_id", "order", F.explode(F.array_compact(further)).alias("block")))
 
+    members = parts.unionByName(blocks.select(*parts.columns))
+    selective = members.where(F.col("size") <= SELECTIVE_BLOCK_SIZE).select("block", "candidate_id")
+    related = selective.toDF("block", "a").join(selective.toDF("block", "b"), "block").where("a < b").drop("block")
+    related = related.union(_chained(members.where(F.col("size") > SELECTIVE_BLOCK_SIZE)))
+    lot = F.pmod(F.xxhash64("candidate_id"), F.lit(population // RANDOM_BLOCK_SIZE + 1))
+    random = _chained(profiles.select("candidate_id", lot.alias("block"), F.md5("candidate_id").alias("order")))
+    return related.withColumn("is_random", F.lit(False)).union(random.withColumn("is_random", F.lit(True))).distinct()
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Each distinct pair's level of agreement per field; null where the two can't be compared."""
+
+def _within_a_letter(name: Column) -> Column:
+    """The name, and it without each of its letters. Two names that differ by one letter share one of these."""
+    name = F.coalesce(name, F.lit(""))
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, F.lit(1))))
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """The members of the blocks that have several, with the ``size`` of their block."""
+    sizes = materialize(members.groupBy("block").agg(F.count("*").alias("size")).where("size > 1"))
+    return materialize(lookup(members, sizes, "block", spread_by="candidate_id"))
+
+
+def _chained(members: DataFrame) -> DataFrame:
+    """Each member of a block with the one before it in ``order``."""
+    chains = Sequences.of(members, ["block"], ["order", "candidate_id"]).add(other=previous("candidate_id"))
+    ends = ("candidate_id", "other")
+    return chains.rows.where(F.col("other").isNotNull()).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+
+def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's level of agreement per field; null where the two can't be compared."""
+    shared_degrees = F.array_intersect("one.education", "other.education")
 
     def level(name: str) -> Column:
         one, other = F.col(f"one.{name}.value"), F.col(f"other.{name}.value")
+        if name == "education":
+            return F.when(F.size(shared_degrees) > 0, "same").when(F.size(one) * F.size(other) > 0, "different")
         agreement = F.when(one == other, "same")
         if name not in NAMES:
             return agreement.when(one != other, "different")
         same_script = one.rlike("[a-z]") == other.rlike("[a-z]")
         return agreement.when(F.levenshtein(one, other, 1) == 1, "close").when(same_script, "different")
 
-    ids = ("one.candidate_id", "other.candidate_id")
-    return pairs.select(
-        F.least(*ids).alias("a"),
-        F.greatest(*ids).alias("b"),
-        "is_random",
-        *[level(name).alias(name) for name in FIELDS],
-        *[F.least(f"one.{name}.holders", f"other.{name}.holders").alias(f"{name}_holders") for name in FIELDS],
-    ).distinct()
+    def holders(name: str) -> Column:
+        if name == "education":
+            return F.array_min(shared_degrees["holders"])
+        return F.least(f"one.{name}.holders", f"other.{name}.holders")
+
+    pairs, described = materialize(pairs), profiles.select("candidate_id", F.struct(*FIELDS))
+    both = lookup(pairs, described.toDF("a", "one"), "a", spread_by="b")
+    both = lookup(both, described.toDF("b", "other"), "b", spread_by="a", derived_from=pairs)
+    counts = [holders(name).alias(f"{name}_holders") for name in FIELDS]
+    return both.select("a", "b", "is_random", *[level(name).alias(name) for name in FIELDS], *counts)
 
 
 def _merged_profiles(people: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.analytics.skills import candidate_skills
-from hireloom.learning.features import FEATURES
+from hireloom.learning.features import hashed
 from hireloom.session import materialize, shuffle_partitions
 
 
 def segment_candidates(candidates: DataFrame, segments: int = 12, seed: int = 7) -> DataFrame:
     """Each candidate's ``skill_count`` and k-means ``segment``, which is null without skills.
 
-    Vectors have unit length, so that a few profiles that list everything don't become pools.
+    Every skill is hashed into the vectors, however rare. They have unit length, so that a few
+    profiles that list everything don't become pools.
     """
     profiles = materialize(candidate_skills(candidates)).withColumn("skill_count", F.size("skills"))
     has_skills = F.col("skill_count") > 0
     if profiles.where(has_skills).isEmpty():
         return profiles.select("candidate_id", "skill_count", F.lit(None).cast("int").alias("segment"))
 
-    vocabulary = CountVectorizer(inputCol="skills", outputCol="held", vocabSize=FEATURES).fit(profiles)
-    vectors = Normalizer(inputCol="held", outputCol="features").transform(vocabulary.transform(profiles))
+    vectors = Normalizer(inputCol="features", outputCol="direction").transform(hashed(profiles, "skills"))
     # The first centres are drawn by position, so a fixed order keeps pools independent of the file layout.
     in_fixed_order = vectors.where(has_skills).repartition(shuffle_partitions(candidates.sparkSession), "candidate_id")
-    model = KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(in_fixed_order.sortWithinPartitions("candidate_id"))
+    clustering = KMeans(featuresCol="direction", k=segments, seed=seed, maxIter=15, tol=1e-2)
+    model = clustering.fit(in_fixed_order.sortWithinPartitions("candidate_id"))
     segment = F.when(has_skills, F.col("prediction"))
     return model.transform(vectors).select("candidate_id", "skill_count", segment.alias("segment"))

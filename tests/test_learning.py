@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hireloom import plain_sql
 from hireloom.learning import queries
-from hireloom.learning.recommendations import recommend_open_jobs
+from hireloom.learning.recommendations import Routes, recommend_open_jobs
 from hireloom.sources.datasets import read_raw
 from tests.comparing import assert_rows, database
 from tests.made_up import awkward_tables, read_rows, write_tables
@@ -136,8 +136,26 @@ def test_recommendations_foresee_later_applications_better_than_popularity(spark
     assert len(later & set(map(tuple, result))) > 1.2 * sum(job in popular for _, job in later)
 
 
+def test_recommendations_are_the_best_by_both_routes_among_all_open_jobs(spark, small_dir):
+    raw = read_raw(spark, small_dir)
+    routes = Routes.learn(raw.jobs, raw.candidates, raw.applications)
+    scores, steps = defaultdict(Counter), routes.steps.collect()
+    for row in routes.interests.join(routes.demand, "department").collect():
+        scores[row.candidate_id][row.job_id] = row.share * row.demand
+    applied = {tuple(row) for row in routes.history.select("candidate_id", "job_id").collect()}
+    for candidate, job in applied:
+        scores[candidate].update({step.job_id: step.step for step in steps if step.source == job})
+    expected = [
+        (candidate, rank, score)
+        for candidate, jobs in scores.items()
+        for rank, score in zip((1, 2, 3), (total for j, total in jobs.most_common() if (candidate, j) not in applied))
+    ]
+    found = recommend_open_jobs(raw.jobs, raw.candidates, raw.applications, k=3, first_steps=1)
+    assert_rows(found.select("candidate_id", "recommendation_rank", "score"), expected)
+
+
 def test_identities_join_variants_of_one_person_but_not_strangers(spark, medium_dir, tmp_path):
-    # Made-up profiles planted among the others: three people in several spellings, and strangers.
+    # Made-up profiles planted among the others: four people in several spellings, and strangers.
     planted = {
         "one 1": ("Zhanna", "Orlova", "zhanna@example.com", None, '["SQL"]'),
         "one 2": ("Жанна", "Орлова", " ZHANNA@example.com", "+999 000 111 2222", '["go"]'),
@@ -148,15 +166,26 @@ def test_identities_join_variants_of_one_person_but_not_strangers(spark, medium_
         "stranger 1": ("Omar", "Haddad", "no.reply@example.com", None, None),
         "stranger 2": ("Ines", "Duarte", "no.reply@example.com", None, None),
         "blank": (None, None, None, None, None),
+        "three 1": ("Catrin", "Vossberg", None, "+999 000 555 6666", None),
+        "between": ("Erik", "Dahlqvist", None, "+999 000 555 6666", None),
+        "three 2": ("Katrin", "Vossberg", None, "+999 000 555 6666", None),
+        "four 1": ("Carola", "Wendtner", None, "+999 000 777 8888", None),
+        "four 2": ("Karola", "Wendtner", None, "+999 000 777 8888", None),
     }
     names = ("raw_candidates", "raw_education")
     tables = {name: [tuple(row.values()) for row in read_rows(medium_dir, name)] for name in names}
     stamps = [datetime(2025, 1, day) for day in range(1, 20)]
     tables["raw_candidates"] += [(key, *fields, at, at) for (key, fields), at in zip(planted.items(), stamps)]
+    # The fourth shares a switchboard with many others, and only a later degree with their other profile.
+    colleagues = [(f"desk {no}", "E" + "ab" * no, "Xy" * no, None, "+999 000 777 8888") for no in range(1, 30)]
+    tables["raw_candidates"] += [(*fields, None, None, None) for fields in colleagues]
+    degrees = [(-1, "four 1", 1990), (-2, "four 1", 1994), (-3, "four 2", 1994)]
+    tables["raw_education"] += [(no, key, "MSc", "Polar Institute", year, None) for no, key, year in degrees]
     result = queries.match_candidate_identities(spark, write_tables(tmp_path, tables)).collect()
     people = {row.candidate_id: row for row in result}
     assert len(people) == len(result) == len(tables["raw_candidates"])
     expected = ["one 1"] * 3 + ["two 1"] * 2 + ["housemate", "stranger 1", "stranger 2", "blank"]
+    expected += ["three 1", "between", "three 1", "four 1", "four 1"]
     assert [people[key].person_id for key in planted] == expected
     assert people["one 3"][-5:] == ("Zhanna", "Orlova", "ZHANNA@example.com", "999.000.111.2222", ["go", "sql"])
 
@@ -175,16 +204,24 @@ def test_planted_odd_histories_rank_first(spark, tmp_path):
         "slow": [("Applied", 0), ("Screening", 200), ("Rejected", 205)],
         "loops": [("Applied", 0)] + [(("Screening", "Rejected")[no % 2], 3 + 5 * no) for no in range(400)],
         "silent": [],
+        "untimed": [("Applied", 0)] + [("Hired", None)] * 500,
+        "mismatched": usual["a0"],
     }
-    steps = [(name, *step) for name, history in (usual | odd).items() for step in history]
-    start = datetime(2025, 1, 1)
+    start, events = datetime(2025, 1, 1), []
+    for name, history in (usual | odd).items():
+        for (old, _), (new, day) in zip([("Offer" if name == "mismatched" else None, 0), *history], history):
+            events.append((len(events), name, old, new, None if day is None else start + timedelta(day), None))
     tables = {
         "raw_applications": [(name, "j", "c", start.date(), None, None) for name in usual | odd],
-        "raw_workflow_events": [
-            (no, name, None, status, start + timedelta(day), None) for no, (name, status, day) in enumerate(steps)
-        ],
+        "raw_workflow_events": events,
     }
     result = queries.score_unusual_histories(spark, write_tables(tmp_path, tables)).orderBy("review_rank").collect()
-    assert len(result) == 304 and all(math.isfinite(row.score) for row in result)
-    reasons = {row.application_id: row.reason for row in result[:4]}
-    assert reasons == {"skips": "rare_move", "slow": "odd_timing", "loops": "event_count", "silent": "event_count"}
+    assert len(result) == 306 and all(math.isfinite(row.score) for row in result)
+    assert (result[0].application_id, result[0].event_count) == ("untimed", 501)
+    assert {row.application_id: row.reason for row in result[1:6]} == {
+        "skips": "rare_move",
+        "slow": "odd_timing",
+        "loops": "event_count",
+        "silent": "event_count",
+        "mismatched": "flawed_record",
+    }
