@@ -40,12 +40,16 @@ def join_stored(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, s
     ``side`` is broadcast if its files are small enough. Otherwise both are shuffled, with the rows
     of hot keys spread by ``spread_by``.
     """
-    limit = int(side.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if broadcast_limit(side) >= 0 and estimated_bytes(side) <= limit:
+    if _is_small(side):
         return rows.join(F.broadcast(side), list(on), how)
     return lookup(rows, side, on, how, spread_by=spread_by)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Like ``join_stored``, for an aggregate of a stored table. It is stored too, unless that table is itself small."""
+    return join_stored(rows, summary if _is_small(summary) else materialize(summary), on, how, spread_by)
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``docs`` that ``verdicts`` keep. These hold ``key`` (see ``row_key``) and ``kept`` for each row.
 
@@ -74,3 +78,8 @@ def sample_per_label(rows: DataFrame, size: int, identity: Sequence[str]) -> Dat
     drawn = join_stored(drawn, sizes, ["label"], "inner", "draw")
     thinned = drawn.where(F.col("draw") * F.col("population") <= 1.1 * size + 100)
     return materialize(top_k(thinned, ["label"], ["draw"], size, "rank").drop("draw"))
+
+
+def _is_small(side: DataFrame) -> bool:
+    limit = int(side.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return broadcast_limit(side) >= 0 and estimated_bytes(side) <= limit

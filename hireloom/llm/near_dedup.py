@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hireloom.llm.arrays import lists, owners
 from hireloom.llm.bag_minhash import Bags, band_keys, signatures, similarities
 from hireloom.llm.batches import small_batches, with_results
-from hireloom.llm.documents import join_stored, kept_rows, row_key, text_or_empty
+from hireloom.llm.documents import join_stored, join_summary, kept_rows, row_key, text_or_empty
 from hireloom.operators.graph import connected_components
 from hireloom.operators.joins import lookup
 from hireloom.session import materialize
@@ -76,7 +76,7 @@ def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
     members = _members_of_shared_buckets(signed)
     candidates = members.select("node").distinct()
-    texts = join_stored(rows.select("node", "text", "row.doc_id"), materialize(candidates), ["node"], "inner", "doc_id")
+    texts = join_summary(rows.select("node", "text", "row.doc_id"), candidates, ["node"], "inner", "doc_id")
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
 
     links = _links_to_centres(members, texts, resemblance)
@@ -102,8 +102,8 @@ def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
 
 def _links_to_centres(members: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
     """Verified links from a ``node`` to its bucket's ``centre``: the member with most company, often the original."""
-    centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("centre")))
-    pairs = join_stored(members, centres, ["bucket"], "inner", "node").where("node != centre.node")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("centre"))
+    pairs = join_summary(members, centres, ["bucket"], "inner", "node").where("node != centre.node")
     pairs = materialize(pairs.selectExpr("node", "centre", "centre.node AS other").distinct())
     others = texts.toDF("other", "other_text")
     both = lookup(pairs.join(texts, "node"), others, "other", spread_by="node", derived_from=pairs)
@@ -114,11 +114,11 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, how: Resemblance) ->
 def _contenders(members: DataFrame, links: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
     """The members of buckets with several groups that have enough in common with other groups for a link."""
     groups = links.groupBy("node").agg(F.max("centre")["node"].alias("group"))
-    placed = join_stored(members.where("bucket_size > 2"), groups, ["node"], "left", "bucket")
+    placed = join_summary(members.where("bucket_size > 2"), groups, ["node"], "left", "bucket")
     placed = materialize(placed.select("bucket", "node", F.coalesce("group", "node").alias("group")))
     placed = _where_groups_meet(placed, "bucket")
 
-    undecided = join_stored(texts, placed.select("node", "group").distinct(), ["node"], "inner", "node")
+    undecided = join_summary(texts, placed.select("node", "group").distinct(), ["node"], "inner", "node")
     bags = with_results(undecided, how.units, "units array<bigint>", "text")
     sizes = [F.size("units").alias("size"), F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("bytes")]
     units = materialize(bags.select("node", "group", "units", *sizes).withColumn("units", F.explode("units")))
@@ -130,7 +130,7 @@ def _contenders(members: DataFrame, links: DataFrame, texts: DataFrame, how: Res
 def _where_groups_meet(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one group."""
     mixed = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed").select(key)
-    return join_stored(rows, materialize(mixed), [key], "left_semi", "node")
+    return join_summary(rows, mixed, [key], "left_semi", "node")
 
 
 def _merges_in_blocks(contenders: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
@@ -143,7 +143,8 @@ def _merges_in_blocks(contenders: DataFrame, texts: DataFrame, how: Resemblance)
         .agg(*totals, F.max(F.struct("bytes", "group")).alias("largest"))
         .where("bytes > largest.bytes")
         # The same texts often meet in several bands.
-        .dropDuplicates(["node"])
+        .groupBy("node", "bytes", "largest")
+        .agg(F.min("bucket").alias("bucket"))
         .selectExpr("bucket", "largest.group AS largest", "bytes AS members", "bytes - largest.bytes AS outsiders")
     )
 
@@ -153,7 +154,7 @@ def _merges_in_blocks(contenders: DataFrame, texts: DataFrame, how: Resemblance)
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / BLOCK_BYTES) - 1))
 
-    placed = join_stored(contenders, materialize(buckets), ["bucket"], "inner", "node")
+    placed = join_summary(contenders, buckets, ["bucket"], "inner", "node")
     ids, outside = ("bucket", "node", "group"), placed.where("group != largest")
     members = placed.select(*ids, F.lit(False), every_block("outsiders"), own_block("members"))
     outsiders = outside.select(*ids, F.lit(True), own_block("outsiders"), every_block("members"))

@@ -6,7 +6,7 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
