@@ -37,6 +37,8 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply search share sidebar signup social
     sponsor sponsored subscribe widget""".split()
 )
+# Words by which a page marks the box that holds its content.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _LAYOUT_SWITCH = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -64,6 +66,7 @@ class Element(NamedTuple):
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_content_box: bool = False
     furniture: Furniture | None = None
 
 
@@ -175,12 +178,13 @@ class _BlockReader(HTMLParser):
 
     def _element(self, tag, attributes) -> Element:
         outer, is_block = self._open[-1], tag in BLOCK_TAGS
-        marks, unseen = FURNITURE_TAGS & {tag}, outer.unseen or tag in UNSEEN_TAGS
+        words, unseen = set(), outer.unseen or tag in UNSEEN_TAGS
         if attributes and tag not in ("html", "body", "main"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            marks |= FURNITURE_WORDS & {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
+            words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
             unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unseen |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        marks = FURNITURE_TAGS & {tag} | FURNITURE_WORDS & words
         furniture, is_main = outer.furniture, tag == "main" or attributes.get("role") == "main"
         if furniture and is_main:
             furniture.holds_main = True
@@ -195,5 +199,6 @@ class _BlockReader(HTMLParser):
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
             in_article=outer.in_article or tag == "article",
             in_main=outer.in_main or is_main,
+            in_content_box=outer.in_content_box or not CONTENT_WORDS.isdisjoint(words),
             furniture=furniture,
         )

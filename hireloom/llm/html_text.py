@@ -122,6 +122,12 @@ def _candidates(page: Page, rules: BlockRules) -> tuple[list[Block], bool]:
         inside = [block for block in blocks if getattr(block.element, scope)]
         if any(block.link_density <= rules.max_link_density for block in inside):
             return inside, True
+
+    # A box that is merely named like content counts for less: it must hold prose, unless the page has none at all.
+    boxed = [block for block in blocks if block.element.in_content_box or block.element.block_tag == "h1"]
+    prose = [block for block in blocks if rules.label(block, rules.short_chars)]
+    if any(block.element.in_content_box for block in prose or blocks):
+        return boxed, not prose
     return blocks, False
 
 

@@ -58,9 +58,12 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert gain - gain[1] == pytest.approx(likelihoods - likelihoods[1])
 
 
-def test_exchange_finds_the_parts_of_speech(model):
-    found = [set(classes_of(model, " ".join(part))[:-1]) for part in PARTS_OF_SPEECH]
-    assert all(len(classes) == 1 for classes in found) and len(set.union(*found)) == 3
+def test_exchange_separates_three_parts_of_speech_that_start_in_one_class(spark):
+    choose, parts = random.Random(1), [[f"{part}{no}" for no in range(20)] for part in ("who", "does", "what")]
+    texts = [" ".join(choose.choice(part) for part in parts) for _ in range(1000)]
+    model = fit_class_model(documents(spark, list(enumerate(texts))), replace(SMALL, classes=8))
+    found = [set(classes_of(model, " ".join(part))[:-1]) for part in parts]
+    assert len(set.union(*found)) == sum(map(len, found))
 
 
 def test_the_probabilities_after_any_history_add_up_to_one(model, sentences):

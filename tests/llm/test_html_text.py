@@ -32,6 +32,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}Search<td>{STORY}<td>Weather<tr><td>Daily 2025</table>",
     "flat": f"{LINKS}<div>Sale today</div>{STORY}<div>Daily 2025</div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div class='content-sidebar-wrap'><div>{STORY}</div></div></form>",
+    "content box": f"<div><p>{CHATTER}</p></div><div id='main-content'>{STORY}</div><div><p>{CHATTER}</p></div>",
     "keyword list": f"{LINKS}<div>{'shoes boots sandals ' * 20}</div>{LINKS}<div>{STORY}</div>",
 }
 
@@ -51,6 +52,10 @@ def test_a_short_block_takes_the_label_of_its_neighbours():
     assert blocks(page) == [FIRST, "Among prose", SECOND]
 
 
+def test_a_story_too_short_for_the_rules_is_found_by_its_box():
+    assert blocks(f"<div>Daily</div>{LINKS}<div class='post'><h1>Flood</h1><p>Again.</div>") == ["Flood", "Again."]
+
+
 def test_insertions_in_an_article_are_left_out():
     page = f"""<article><header><h1><a href="/">Flood</a></h1><p>By Kim</p></header><div class="ad">Buy</div>
         <p>Short.</p><div class="ad">Buy</div><p>{FIRST} See <a href="/m">the map</a>.</p>{LINKS}
