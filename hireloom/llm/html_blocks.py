@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the way they are laid out.
@@ -19,6 +19,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT_TAGS = ("script", "style", "textarea", "title")
 # The open elements that a start tag ends by itself.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -40,6 +41,14 @@ FURNITURE_WORDS = frozenset(
 # Words by which a page marks the box that holds its content.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A tag, a comment or a declaration. One that is never closed runs to the end, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _LAYOUT_SWITCH = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -89,18 +98,31 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Read ``html``, however broken. References are decoded, and white space in a block becomes one space."""
-    reader = _BlockReader()
-    # Browsers take a marked section for a comment, while the standard parser raises on an unknown one.
-    reader.feed(html.lstrip("﻿").replace("<![", "<! ["))
-    reader.close()
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\N{BYTE ORDER MARK}"))
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            reader.add_text(html[position : markup.start()])
+        is_end, tag, attributes = markup.groups("")
+        tag, position = tag.lower(), markup.end()
+        if tag and not is_end:
+            reader.start(tag, _parse_attributes(attributes) if attributes else {})
+        if is_end or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+            reader.end(tag)
+        elif tag in RAW_TEXT_TAGS:
+            start, position = position, _RAW_TEXT_ENDS[tag].search(html, position).start()
+            reader.add_text(html[start:position])
+    reader.add_text(html[position:])
     reader.end_block()
-    reader.page.title = " ".join(reader.page.title.split())
     return reader.page
 
 
-class _BlockReader(HTMLParser):
+def _parse_attributes(text: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
+
+
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.page = Page()
         self._open = [Element()]
         self._open_tags = Counter()
@@ -110,8 +132,7 @@ class _BlockReader(HTMLParser):
         self._shared_depth = self._lowest_depth = 0
         self._after_break = False
 
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             self._end_implied(tag)
         if tag == "br":
@@ -127,16 +148,16 @@ class _BlockReader(HTMLParser):
             self._open.append(element)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
-    def handle_data(self, data):
-        element = self._open[-1]
+    def add_text(self, escaped: str) -> None:
+        element, data = self._open[-1], unescape(escaped)
         if element.unseen:
             if element.tag == "title" and not self._open_tags["svg"]:
-                self.page.title += data
+                self.page.title = " ".join(data.split())
             return
         self._parts.append(data)
         if data.strip():
@@ -146,7 +167,7 @@ class _BlockReader(HTMLParser):
             if element.in_link:
                 self._link_chars += len("".join(data.split()))
 
-    def end_block(self):
+    def end_block(self) -> None:
         if self._first_element is not None:
             words = "".join(self._parts).split()
             text = " ".join(words)
@@ -154,14 +175,14 @@ class _BlockReader(HTMLParser):
             self.page.blocks.append(Block(text, density, self._first_element, self._shared_depth))
         self._parts, self._link_chars, self._first_element = [], 0, None
 
-    def _line_break(self):
+    def _line_break(self) -> None:
         """One break is white space; two in a row part paragraphs."""
         if self._after_break:
             self.end_block()
         self._parts.append(" ")
         self._after_break = True
 
-    def _end_implied(self, tag):
+    def _end_implied(self, tag: str) -> None:
         ended = IMPLIED_ENDS.get(tag, ())
         while (inner := self._open[-1]).block_tag == "p" or inner.block_tag in ended:
             if inner.tag in UNSEEN_TAGS:
@@ -176,10 +197,10 @@ class _BlockReader(HTMLParser):
             self._lowest_depth = min(self._lowest_depth, closed.block_depth - 1)
         return closed.tag
 
-    def _element(self, tag, attributes) -> Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         outer, is_block = self._open[-1], tag in BLOCK_TAGS
         words, unseen = set(), outer.unseen or tag in UNSEEN_TAGS
-        if attributes and tag not in ("html", "body", "main"):
+        if attributes.keys() - {"href"} and tag not in ("html", "body", "main"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))}
             unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"

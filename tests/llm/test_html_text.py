@@ -74,6 +74,11 @@ def test_broken_markup_never_raises(pieces):
     assert all(block == " ".join(block.split()) for block in blocks("<article>" + "".join(pieces)))
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<a b='", "</", "<script>", "<", "&#" + "1" * 5000], ids=len)
+def test_a_page_of_unclosed_markup_is_read_in_one_pass(piece):
+    assert blocks("<article><p>Kept</p>" + piece * (1_000_000 // len(piece)))[0] == "Kept"
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + FIRST, f"<p>{FIRST}" * 5000
     rows = [(1, None, None), (None, "u", ""), (3, "u", LINKS), (4, "u", deep), (4, "u", deep), (5, "u", long)]
