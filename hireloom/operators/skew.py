@@ -20,6 +20,9 @@ SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
 MAX_SLICES = 262_144
 MAX_HOT_KEYS = 10_000
+MAX_REMEMBERED_SEARCHES = 256
+
+_searches: dict[tuple, HotKeys] = {}
 
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
@@ -49,7 +52,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        sampled = slice_sample(rows.select(*keys))
+        """The hot keys of ``rows``. They only steer the work, so the same rows aren't searched twice."""
+        values, spark = rows.select(*keys), rows.sparkSession
+        search = (values.semanticHash(), *keys, shuffle_partitions(spark), spark.conf.get(MIN_SLICE_ROWS_SETTING, None))
+        if len(_searches) >= MAX_REMEMBERED_SEARCHES:
+            _searches.clear()
+        return _searches.get(search) or _searches.setdefault(search, cls._search(values, keys))
+
+    @classmethod
+    def _search(cls, values: DataFrame, keys: Sequence[str]) -> HotKeys:
+        sampled = slice_sample(values)
         if sampled is None:
             return cls(keys)
         sample, per_slice = sampled

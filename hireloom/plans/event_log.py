@@ -42,6 +42,8 @@ class EventAppend:
         return base.notes["highest_id"] if was_last_changed_by_append(base) else self._highest_id_in(base)
 
     def _highest_id_in(self, version: Version) -> int:
+        if not version.parts:
+            return 0
         top = self._table.read(version).select("event_id").where("event_id > 0").orderBy(F.desc("event_id")).first()
         return top.event_id if top else 0
 

@@ -84,7 +84,7 @@ class Warehouse:
             purge_incomplete_events(fact)
         events, progress = _since_last_refresh(raw.events, fact.notes)
         complete = events.where(is_complete_event()).drop("created_at")
-        append = EventAppend(fact, fact.current(), complete, "event_id")
+        append = EventAppend(fact, fact.current(), events, "event_id")
         fact.commit(append.stage(unseen(append.stored, complete, EVENT_IDENTITY, "event_id"), at), **progress)
         return fact.read()
 

@@ -74,6 +74,13 @@ def test_hot_keys_are_scattered(spark, rows, as_if_large):
     assert largest_group(hot.scatter(rows, "id"), *hot.join_keys) < 25 < 250 < largest_group(rows, "key")
 
 
+def test_hot_keys_are_sought_once_per_table_and_key(spark, tmp_path, as_if_large):
+    spark.range(500).selectExpr("id", "least(id, 100) AS key").write.parquet(path := str(tmp_path / "rows"))
+    first = HotKeys.find(spark.read.parquet(path), ["key"])
+    assert first.hashes_by_shards and HotKeys.find(spark.read.parquet(path), ["key"]) is first
+    assert not HotKeys.find(spark.read.parquet(path).where("id < 100"), ["key"]).hashes_by_shards
+
+
 def test_a_large_table_is_not_shuffled_for_a_small_one(spark):
     large, small = spark.range(100_000).withColumn("double", F.col("id") * 2), spark.range(-2, 3)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
