@@ -18,12 +18,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import binaries, tally
 from hireloom.llm.batches import small_batches, sum_arrays
 from hireloom.session import materialize
 
 CONTEXTS = "word bigint, contexts binary, counts binary"
+MERGED_AT_ONCE = 256
 
 Bigrams = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -31,8 +33,8 @@ Bigrams = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 def count_contexts(texts: DataFrame, bigrams_of: Bigrams, words: int) -> DataFrame:
     """One stored row per word, with its distinct contexts and their counts over all ``texts``.
 
-    A row has at most twice as many entries as there are words. Tasks count before they shuffle, so
-    the commonest word costs no more than that either.
+    A row has at most twice as many entries as there are words. Tasks count before they shuffle, and
+    their rows are merged a few hundred at a time, so not even the commonest word overloads a task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,20 +51,26 @@ def count_contexts(texts: DataFrame, bigrams_of: Bigrams, words: int) -> DataFra
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for word, parts in groupby(_unpacked(batches, np.uint32), itemgetter(0)):
-            total = np.zeros(2 * words, np.int64)
-            for _, contexts, counts in parts:
+        for (word, origin), parts in groupby(_unpacked(batches), itemgetter(0, 3)):
+            total = np.zeros(2 * words, np.uint64)
+            for _, contexts, counts, _ in parts:
                 total[contexts] += counts
-            seen = np.flatnonzero(total > 0)
-            rows.append({"word": word, "contexts": seen.astype(np.int32).tobytes(), "counts": total[seen].tobytes()})
+            seen = np.flatnonzero(total > 0).astype(np.int32)
+            counts = total[seen].astype(np.min_scalar_type(total.max()))
+            rows.append({"word": word, "contexts": seen.tobytes(), "counts": counts.tobytes(), "origin": origin})
             if len(rows) == 64:
                 yield pa.RecordBatch.from_pylist(rows)
                 rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    by_word = texts.mapInArrow(count, CONTEXTS).repartition("word").sortWithinPartitions("word")
-    return materialize(by_word.mapInArrow(merge, CONTEXTS))
+    partial = texts.mapInArrow(count, CONTEXTS).withColumn("origin", F.spark_partition_id())
+    while True:
+        together = partial.withColumn("origin", F.expr(f"origin div {MERGED_AT_ONCE}")).repartition("word", "origin")
+        merged = together.sortWithinPartitions("word", "origin").mapInArrow(merge, f"{CONTEXTS}, origin bigint")
+        partial = materialize(merged)
+        if partial.where("origin > 0").isEmpty():
+            return partial.drop("origin")
 
 
 def exchange_classes(contexts: DataFrame, words: int, classes: int, rounds: int) -> np.ndarray:
@@ -128,10 +136,12 @@ def _context_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"word": keys[starts] >> 32, "contexts": contexts, "counts": binaries(counts, offsets)})
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch], count_type=np.int64) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each row, with its contexts and counts as arrays. Counts are stored no wider than they need."""
     for batch in small_batches(batches):
-        for word, contexts, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            yield word, np.frombuffer(contexts, np.int32), np.frombuffer(counts, count_type)
+        for word, packed, counts, *others in zip(*(column.to_pylist() for column in batch.columns)):
+            contexts = np.frombuffer(packed, np.int32)
+            yield word, contexts, np.frombuffer(counts, f"u{len(counts) // len(contexts)}"), *others
 
 
 def _class_bigrams(rows: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:

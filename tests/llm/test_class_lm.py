@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hireloom.llm import queries
+from hireloom.llm import queries, word_classes
 from hireloom.llm.class_lm import ModelShape, Tokens, fit_class_model, score_texts
 from hireloom.llm.word_classes import gains, log_likelihood
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, lowered, with_clashing_columns, words
@@ -58,6 +58,17 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert gain - gain[1] == pytest.approx(likelihoods - likelihoods[1])
 
 
+def test_contexts_are_counted_exactly_when_merged_in_several_levels(spark, monkeypatch):
+    def bigrams_of(texts):
+        numbers = texts.cast(pa.int64()).to_numpy()
+        return numbers % 2, numbers % 3
+
+    monkeypatch.setattr(word_classes, "MERGED_AT_ONCE", 2)
+    rows = word_classes.count_contexts(spark.range(0, 1800, 1, 5).selectExpr("string(id) AS text"), bigrams_of, 3)
+    found = sorted((word, *map(list, arrays)) for word, *arrays in word_classes._unpacked(rows.toArrow().to_batches()))
+    assert found == [(0, [0, 1, 2, 3, 4], [300] * 5), (1, [0, 1, 2, 3, 4], [300] * 5), (2, [3, 4], [300] * 2)]
+
+
 def test_exchange_separates_three_parts_of_speech_that_start_in_one_class(spark):
     choose, parts = random.Random(1), [[f"{part}{no}" for no in range(20)] for part in ("who", "does", "what")]
     texts = [" ".join(choose.choice(part) for part in parts) for _ in range(1000)]
