@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.arrays import owners, ranges
@@ -48,10 +48,10 @@ class LanguageModel:
             np.add.at(outputs, text, (presence @ self.weights) * (share / norms)[:, None])
         return outputs
 
-    def predict(self, texts: pa.Array, has_letter: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array, lettered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        outputs, known = self.outputs(texts), has_letter.to_numpy(zero_copy_only=False)
+        outputs, known = self.outputs(texts), lettered.to_numpy(zero_copy_only=False)
         confidence = 1 / np.exp(SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
         return np.where(known, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED), confidence * known
 
@@ -65,7 +65,7 @@ def fit_language_model(
     among the languages, and each has at least one.
     """
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").alias("label"), "doc_id")
-    sample = sample_per_label(labelled.where(_has_letter()), texts_per_language, ["doc_id", "text"])
+    sample = sample_per_label(labelled.where(has_letter()), texts_per_language, ["doc_id", "text"])
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((2**SPECTRUM_BITS, 0), np.float32))
@@ -94,10 +94,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read. One that is null or has no letter gets 'und' and 0, as do all texts if the
     model learned no language. A tie goes to the first language in alphabetical order.
     """
-    return with_results(docs, model.predict, "lang_pred string, score double", text_or_empty(), _has_letter())
+    return with_results(docs, model.predict, "lang_pred string, score double", text_or_empty(), has_letter())
 
 
-def _has_letter():
+def has_letter() -> Column:
+    """Whether the column ``text`` has a letter of any script."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 

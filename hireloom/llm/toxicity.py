@@ -48,6 +48,8 @@ SIGNALS = 3
 FREQUENT_WITHIN_BYTES = 2000
 SWAPS_PER_TEXT = 3
 THINNED_COPIES = 4
+# The occurrences credited to a feature in both kinds of text, so that a rare one proves little.
+PRIOR_OCCURRENCES = 8
 # Features are told apart by their upper bits; the lower ones number the texts of a batch.
 TEXT_BITS = 12
 
@@ -185,7 +187,7 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, count: int) -
     counts = examples.select("text", "label").mapInArrow(count_texts, schema).groupBy("feature")
     share = (toxic + 0.5) / (toxic + clean + 1)
     in_toxic, in_clean = F.expr("sum(texts * times * label)"), F.expr("sum(texts * times * (1 - label))")
-    evidence = F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
+    evidence = F.log((in_toxic / share + PRIOR_OCCURRENCES) / (in_clean / (1 - share) + PRIOR_OCCURRENCES))
     telling = counts.agg(evidence.alias("evidence"), F.expr("sum(texts * label)").alias("toxic"))
     sureness = F.pow("evidence", 2) * F.sqrt("toxic")
     best = telling.where("toxic > 1 AND evidence > 0").orderBy(F.desc(sureness), "feature").limit(count).toArrow()
