@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom import catalog
 from hireloom.operators.constraints import RejectedRecords
-from hireloom.plans.ingest import ALL_SOURCES, Load, adopt_raw_files, load_report, resume_ingest
+from hireloom.plans.ingest import ALL_SOURCES, Load, adopt_raw_files, load_report, refile_events, resume_ingest
 from hireloom.plans.layout import Layout, register_views
 from hireloom.plans.stages import STAGES, NightlyRun
 from hireloom.schemas import FCT_APPLICATIONS
@@ -76,6 +76,8 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """start an installation from existing raw_*.parquet files, without copying them"""
     adopt_raw_files(spark, arguments.data, arguments.root)
+    if arguments.refile_events:
+        refile_events(spark, arguments.root)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -136,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="fail on a bad record before writing anything")
 
     command(_resume, root)
-    command(_adopt, root).add_argument("--data", required=True, help="the folder with the files")
+    adopt = command(_adopt, root)
+    adopt.add_argument("--data", required=True, help="the folder with the files")
+    adopt.add_argument("--refile-events", action="store_true", help="copy the events by date, so that loads read fewer")
 
     commands.add_parser("list", help="list the queries")
     query = command(_query, output)

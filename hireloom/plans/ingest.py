@@ -100,6 +100,12 @@ def adopt_raw_files(spark: SparkSession, folder: str, layout: Layout) -> None:
             raw_table(spark, layout, name).create(parquet_path(folder, spec))
 
 
+def refile_events(spark: SparkSession, layout: Layout) -> None:
+    """Copy the event log into folders by date. Until then, every load scans the event files that were adopted."""
+    log_table = raw_table(spark, layout, "workflow_events")
+    log_table.replace(log_table.read())
+
+
 def trial_installation(spark: SparkSession, folder: str) -> Layout:
     """A new installation in the shared folder that starts from the raw layer in ``folder`` and leaves it untouched."""
     layout = Layout.under(new_folder(spark, "installation"))

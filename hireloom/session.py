@@ -8,11 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -115,8 +116,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def session_with(spark: SparkSession, settings: dict[str, Any]) -> SparkSession:
     """A session like ``spark`` but for some ``settings``, which jobs that run beside it in ``spark`` never see."""
     other = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - other.conf.getAll.items())
-    for name, value in (changed_since_start | settings).items():
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # Settings of the whole application can't be set on a session, and needn't be.
+        with suppress(AnalysisException):
+            other.conf.set(name, value)
+    for name, value in settings.items():
         other.conf.set(name, value)
     return other
 

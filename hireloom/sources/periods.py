@@ -12,8 +12,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.schemas import TIME
-
 PERIOD = "period"
 UNDATED = "undated"
 MIN_ROWS_PER_DATE = 100_000
@@ -45,12 +43,8 @@ def folders_holding(days: Collection[str]) -> set[str]:
 
 
 def is_on(time: str, days: Collection[str]) -> Column:
-    """Whether a time is on one of ``days``. Their span is stated too, since Parquet statistics can answer that."""
-    on_a_day = F.expr(_is_in(_day_sql(time), days))
-    if not (dates := ", ".join(f"DATE '{day}'" for day in days if day != UNDATED)):
-        return on_a_day & F.isnull(time)
-    span = f"CAST(array_min(array({dates})) AS {TIME}) AND CAST(array_max(array({dates})) + 1 AS {TIME})"
-    return F.expr(f"`{time}` BETWEEN {span} OR `{time}` IS NULL") & on_a_day
+    """Whether a time is on one of ``days``."""
+    return F.expr(_is_in(_day_sql(time), days))
 
 
 def _day_sql(time: str) -> str:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from hireloom.plans.ingest import Load, ingest, raw_table
+from hireloom.plans.ingest import Load, ingest, raw_table, refile_events, trial_installation
 from hireloom.plans.layout import Layout
 from hireloom.schemas import RAW_APPLICATIONS, RAW_EVENTS
 from hireloom.sources import periods
@@ -61,3 +61,11 @@ def test_the_saved_highest_id_is_not_trusted_after_another_kind_of_change(spark,
     log.append(frame(spark, RAW_EVENTS, [(900, "a", None, "Hired", None, None)]))
     load(spark, layout, tmp_path / "second", "2025-11-02")
     assert sorted(rows_of(log.read(), "event_id")) == [(1,), (900,), (901,)]
+
+
+def test_adopted_events_can_be_refiled_by_date(spark, tmp_path):
+    events = [(1, "a", None, "Offer", datetime(2025, 1, 1), None), (2, "a", None, "Hired", None, None)]
+    layout = trial_installation(spark, write_tables(tmp_path, {"raw_workflow_events": events}))
+    refile_events(spark, layout)
+    log = raw_table(spark, layout, "workflow_events").read()
+    assert periods_in(log) == {"2025-01-01", "undated"} and rows_of(log) == events
