@@ -64,11 +64,10 @@ def json_fields(text: Column) -> Column:
     return F.map_entries(_parsed_whole(text, "map<string,string>", '{"end":"%s"}', lambda last: last["end"]))
 
 
-def json_objects(text: Column, fields: Sequence[str]) -> Column:
-    """The text as an array of structs of marked ``fields``, or null unless it is exactly one array of objects."""
-    kind = f"array<struct<{', '.join(f'`{name}` string' for name in (*fields, '_end'))}>>"
-    objects = _parsed_whole(text, kind, '[{"_end":"%s"}]', lambda last: F.get(last, 0)["_end"])
-    return computed_once(objects, lambda found: F.when(F.forall(found, F.isnotnull), found))
+def json_object(text: Column, fields: Sequence[str]) -> Column:
+    """The text as a struct of marked ``fields``, or null unless it is exactly one JSON object."""
+    members = ", ".join(f"`{name}` string" for name in (*fields, "_end"))
+    return _parsed_whole(text, f"struct<{members}>", '{"_end":"%s"}', lambda last: last["_end"])
 
 
 def is_string(value: Column) -> Column:

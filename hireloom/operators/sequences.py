@@ -71,6 +71,15 @@ def position() -> SequenceFunction:
     )
 
 
+def total_before(amount: Column) -> SequenceFunction:
+    """The sum of a non-null ``amount`` over the group's earlier rows."""
+    return SequenceFunction(
+        F.sum(amount),
+        lambda total, slices: F.sum(total).over(slices) - total,
+        lambda rows, carry: F.sum(amount).over(rows) - amount + or_zero(carry),
+    )
+
+
 def length() -> SequenceFunction:
     """The number of rows in the group."""
     return SequenceFunction(

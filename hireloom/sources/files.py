@@ -17,8 +17,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.json_text import as_json_text, as_plain_text, json_objects
+from hireloom.functions.json_text import as_json_text, as_plain_text, json_object
 from hireloom.operators.frames import union_all
+from hireloom.operators.sequences import Sequences, following, total_before
 from hireloom.session import checkpoint
 from hireloom.sources.storage import readable_path
 
@@ -50,24 +51,61 @@ def read_json_arrays(
     """The objects in files that each hold one JSON array. Other fields are ignored.
 
     Absent ``text_fields`` are null. ``json_fields`` may have any shape and come back as JSON text,
-    'null' if absent. One array can't be split between tasks, so a large source must come as many
-    files, each well under 2 GB.
+    'null' if absent. A file may have any size, as it is split between tasks.
     """
-    # Spark's own multi-line reader would silently drop whatever follows a file's first value.
-    objects = json_objects(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), [*text_fields, *json_fields])
-    refusal = F.raise_error(F.concat(F.lit("<<"), "_metadata.file_path", F.lit(f">> {NOT_AN_ARRAY}")))
+    text, is_first, is_last = F.col("text"), F.col("_offset") == 0, F.col("is_last")
+    opened = F.when(is_first, F.regexp_extract(text, r"(?s)\A\s*\[(.*)", 1))
+    body = F.coalesce(opened, F.when(is_last, text), F.regexp_extract(text, r"(?s)\A\s*,(.*)", 1))
+    found = F.when(~is_last, json_object(body, [*text_fields, *json_fields]))
+    closes = is_last & body.rlike(r"\A\s*\]\s*\}\z") & ~F.col("file_ends_in_brace")
+    refusal = F.raise_error(F.concat(F.lit("<<"), "_file", F.lit(f">> {NOT_AN_ARRAY}")))
+    objects = F.when(closes, F.array()).otherwise(F.array(F.coalesce(found, refusal)))
+    origin = ["_file", F.lit(0).alias("_split"), "_modified", "_offset"]
+    records = _up_to_each_objects_end(spark, path).select(*origin, F.inline(objects))
     values = [as_plain_text(F.col(name)).alias(name) for name in text_fields]
     values += [as_json_text(F.col(name)).alias(name) for name in json_fields]
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    records = files.select("_metadata", F.inline(F.coalesce(objects, refusal)))
     try:
-        return _numbered(records.select(*values, *_origin()))
+        return _numbered(records.select(*values, *origin))
     except (Py4JJavaError, PySparkException) as error:
         if refused := re.search(f"<<(.*?)>> {NOT_AN_ARRAY}", str(error)):
             raise UnreadableSource(f"{refused[1]} {NOT_AN_ARRAY}.") from None
         raise
 
 
+def _up_to_each_objects_end(spark: SparkSession, path: Paths) -> DataFrame:
+    """The ``text`` of files, cut after each outermost object and numbered in ``_offset``. The last gets a brace too.
+
+    Spark's multi-line reader can't split a file, and ignores what follows its first value. So files
+    are read in pieces that end at any closing brace. Running counts of quotes and then of braces
+    tell which of these are outside strings, and which close an object.
+    """
+    pieces = spark.read.text(path, lineSep="}", recursiveFileLookup=True).select(
+        F.concat("value", F.lit("}")).alias("piece"), F.col("_metadata.file_size").alias("size"), *_origin()
+    )
+
+    def count(character: str, text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    unescaped = F.regexp_replace("piece", r"\\.", "")
+    reopened = F.concat(F.when(F.col("quotes") % 2 == 1, '"').otherwise(""), unescaped)
+    outside_strings = F.regexp_replace(reopened, '"[^"]*+"?', "")
+    deepening = count("{", outside_strings) - count("}", outside_strings)
+    counted = (
+        Sequences.of(checkpoint(pieces), ["_file"], ["_split", "_offset"])
+        .add(quotes=total_before(count('"', unescaped)), start=total_before(F.octet_length("piece")))
+        .add(depth=total_before(deepening))
+        .add(number=total_before((F.col("depth") + deepening == 0).cast("int")), next_start=following("start"))
+    )
+    # The reader drops a byte order mark, and a compressed file's size says nothing about its text.
+    unread = F.col("size") - F.col("start") - F.octet_length("piece")
+    ends_file = unread.isin(0, len(BYTE_ORDER_MARK.encode())) & ~F.col("_file").rlike(r"\.(gz|bz2|zst|deflate)\z")
+    return counted.rows.groupBy("_file", "_modified", F.col("number").alias("_offset")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], "").alias("text"),
+        F.bool_or(F.isnull("next_start")).alias("is_last"),
+        F.bool_or(ends_file & F.isnull("next_start")).alias("file_ends_in_brace"),
+    )
+
+
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The named fields of UTF-8 CSV files, as text, bound by each file's own header.
 

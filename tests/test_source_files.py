@@ -83,7 +83,21 @@ def test_candidate_files_keep_skills_of_any_shape(spark, tmp_path):
     assert [(row.candidate_id, row.email, row.phone) for row in result[-2:]] == [("6", None, None), (None, None, "555")]
 
 
-@pytest.mark.parametrize("content", ['[{"candidate_id": "c1"}, {"candid', '[{"candidate_id": "c1"}] x', "[1]", "plain"])
+def test_one_candidate_file_is_split_between_tasks_whatever_its_strings_hold(spark, tmp_path, as_if_large):
+    draw = random.Random(6)
+    names = ["".join(draw.choices('{}[]",\\é\n', k=draw.randint(0, 6))) for _ in range(300)]
+    profiles = [{"first_name": name, "skills": {name: [{}, {"a": name}]}} for name in names]
+    folder = write_files(tmp_path, {"a.json": "\N{BYTE ORDER MARK}" + json.dumps(profiles, indent=1) + "\n"})
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 1}):
+        result = read_candidate_files(spark, folder).orderBy("record_no").collect()
+    assert [{"first_name": row.first_name, "skills": json.loads(row.skills)} for row in result] == profiles
+    assert result[-1].record_no == len(profiles)
+
+
+@pytest.mark.parametrize(
+    "content",
+    ['[{"candidate_id": "c1"}, {"candid', '[{"candidate_id": "c1"}] x', "[1]", "plain", "[{}]}", "[{}{}]", "[{}", "{}"],
+)
 def test_a_broken_candidate_file_fails_clearly(spark, tmp_path, content):
     with pytest.raises(UnreadableSource, match="broken.json"):
         read_candidate_files(spark, write_files(tmp_path, {"fine.json": "[]", "broken.json": content}))
