@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ BATCH_BYTES = 256 * 1024
 ROW_BYTES = 512
 PIECE_CELLS = 1024
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 3 * 1024 * 1024
+
 VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
@@ -35,8 +38,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, which at Spark's default size is some hundred
+    megabytes per task. The setting stays, and changes no result.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def computed(compute: Callable[..., Sequence], schema: str, *inputs: Column | str, size: int = BATCH_BYTES) -> Column:
     """A struct column. ``compute`` takes one Arrow array per input and returns one array per field."""
+    limit_transfers(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -66,6 +80,7 @@ def sum_arrays(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None
     Each task fills its own array. These are cut into pieces and summed piece by piece across the
     cluster, so that only one copy is collected, however many tasks there are.
     """
+    limit_transfers(rows.sparkSession)
     cells = int(np.prod(shape))
     layout = (cells // PIECE_CELLS + 1, PIECE_CELLS)
 

@@ -19,8 +19,8 @@ from hireloom.llm.batches import computed
 from hireloom.llm.documents import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODING_BATCH_BYTES = 3 * 1024 * 1024
-MAX_REMEMBERED_BYTES = 16 * 1024 * 1024
+ENCODING_BATCH_BYTES = 4 * 1024 * 1024
+MAX_REMEMBERED_BYTES = 10 * 1024 * 1024
 WORDS_PER_CALL = 256
 
 _UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
@@ -88,6 +88,7 @@ class TokenEncoder:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
+        pa.default_memory_pool().release_unused()
 
         # New words are encoded as running text, and their ids are then told apart by the bytes they cover.
         data, offsets = bytes_of(self._words[known:])
