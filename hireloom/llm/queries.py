@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.class_lm import fit_class_model, score_texts
-from hireloom.llm.documents import join_stored, lower_ascii, sample_per_label
+from hireloom.llm.documents import join_stored, lower_ascii
 from hireloom.llm.exact_dedup import find_copies
 from hireloom.llm.html_text import extract_main_text
 from hireloom.llm.language_id import fit_language_model, identify_languages
@@ -88,15 +88,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(materialize(sized), recipe, F.col("n_tokens"), identity=("doc_id", "n_tokens"))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 500_000) -> DataFrame:
-    """Each document's counts, its likelihood ratio, and whether it is kept.
-
-    The trusted texts are those labelled as good, or a sample of ``max_trusted`` of them.
-    """
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its likelihood ratio against the texts labelled as good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("label"))
-    trusted = sample_per_label(good.distinct(), max_trusted, ["doc_id"]).select("doc_id", "label")
-    model = fit_quality_model(join_stored(docs, trusted, ["doc_id"], "left", "text"), F.col("label"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    marked = join_stored(docs, materialize(good.distinct()), ["doc_id"], "left", "text")
+    model = fit_quality_model(marked, trusted=F.col("good"))
     return judge_quality(docs, model).select(
         "doc_id",
         "n_words",
