@@ -231,7 +231,7 @@ def _screen_sources(
             screened[name] = materialize(screening.screen(name, stored, delivery, screened.get("applications")))
 
     dependent = [name for name in names if name in ("applications", "workflow_events")]
-    concurrently(spark, screen_in_turn, [dependent, *[[name] for name in names if name not in dependent]])
+    concurrently(spark, screen_in_turn, [[name] for name in names if name not in dependent] + [dependent])
     counts = _record_counts(screened)
     sources = [ScreenedSource(name, screened[name], counts.get(name, RecordCounts(0, 0, 0))) for name in names]
     rejections = [f"{source.counts.rejected} in {source.name}" for source in sources if source.counts.rejected]
