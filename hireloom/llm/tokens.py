@@ -11,16 +11,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import binaries, bytes_of, offsets_of, ranges
+from hireloom.llm.arrays import binaries, bytes_of, mix, offsets_of, ranges, top_bits
 from hireloom.llm.batches import computed
 from hireloom.llm.documents import text_or_empty
+from hireloom.llm.merge_ranks import MergeRanks
+from hireloom.llm.words import LOW_BYTES, sliding
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_BATCH_BYTES = 4 * 1024 * 1024
 MAX_REMEMBERED_BYTES = 10 * 1024 * 1024
+SLOT_BITS = 22
 WORDS_PER_CALL = 256
 
 _UNCUT_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
@@ -30,16 +34,18 @@ class TokenEncoder:
     """Encodes texts without special tokens, and ends each with ``end_id``.
 
     The file is read where the encoder is made and travels with it; by default it is taken from the
-    folder in TOKENIZER_DIR. A byte-level tokenizer never joins a word to the space, comma or full
-    stop after it. For such a tokenizer a task encodes each distinct word once, which gives the same
-    ids several times sooner.
+    folder in TOKENIZER_DIR. A byte-level tokenizer never joins a word to the space, line feed, comma
+    or full stop after it. For such a tokenizer a task remembers the words it has encoded, which gives
+    the same ids several times sooner.
     """
 
     def __init__(self, path: str | None = None, end_id: int = 0):
         self.end_id = end_id
         self._definition = Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}").read_text("utf-8")
-        self._by_words = _keeps_words_apart(json.loads(self._definition))
-        self._forget_words()
+        definition = json.loads(self._definition)
+        self._by_words = _keeps_words_apart(definition)
+        self._ranks = MergeRanks.of(definition) if self._by_words else None
+        self._known: _KnownWords | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` in a row, and how many each has."""
@@ -63,9 +69,13 @@ class TokenEncoder:
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
+    def _ids_of(self, text: str) -> list[int]:
+        if self._ranks and self._ranks.covers(text):
+            return self._ranks.encode(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        encoded = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        encoded = [self._ids_of(text) for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,31 +83,58 @@ class TokenEncoder:
         is_cut = _after_word(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        word = self._numbers_of(binaries(data, cuts))
-        starts = self._id_offsets[word]
-        sizes = self._id_offsets[word + 1] - starts
-        return self._ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[np.searchsorted(cuts, text_offsets)])
-
-    def _forget_words(self) -> None:
-        self._words, self._ids, self._id_offsets = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _numbers_of(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the remembered ones, to which those that are new are added."""
-        if self._words.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget_words()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
+        words = binaries(data, cuts).dictionary_encode()
+        starts, sizes = (values[words.indices.to_numpy()] for values in self._id_ranges(words.dictionary))
+        return self._known.ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[np.searchsorted(cuts, text_offsets)])
+
+    def _id_ranges(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of distinct ``words`` start among the remembered ones, and how many there are."""
+        if self._known is None or self._known.words.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = _KnownWords()
+        known = self._known
+        numbers = known.find(words)
+        new = np.flatnonzero(numbers < 0)
+        new_words = words.take(new)
+        numbers[new] = known.add(new_words, *self._encode_words(new_words))
         pa.default_memory_pool().release_unused()
+        starts = known.id_offsets[numbers]
+        return starts, known.id_offsets[numbers + 1] - starts
 
-        # New words are encoded as running text, and their ids are then told apart by the bytes they cover.
-        data, offsets = bytes_of(self._words[known:])
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode ``words`` as running text, and tell where the ids of each end by the bytes they cover."""
+        data, offsets = bytes_of(words)
         is_break = ~_after_word(data)[offsets]
         is_break[::WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(binaries(data, offsets[is_break]).cast(pa.string()))
-        ends = len(self._ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._ids, self._id_offsets = np.append(self._ids, ids), np.append(self._id_offsets, ends)
-        return numbered.indices.to_numpy()[known:].astype(np.int64)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
+
+
+class _KnownWords:
+    """Words and their ids. Looking some up costs the same however many are known.
+
+    A word's hash names one slot, which holds the last word added there. The bytes are compared, so a
+    collision only means that a word is encoded again. Unused slots hold the empty word.
+    """
+
+    def __init__(self):
+        self.words = pa.array([b""])
+        self.ids = np.zeros(0, "<u4")
+        self.id_offsets = np.zeros(2, np.int64)
+        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1."""
+        numbers = self._slots[_slot_of(words)]
+        return np.where(pc.equal(self.words.take(numbers), words).to_numpy(zero_copy_only=False), numbers, -1)
+
+    def add(self, words: pa.Array, ids: np.ndarray, id_ends: np.ndarray) -> np.ndarray:
+        """Remember ``words``, and return their numbers."""
+        numbers = len(self.words) + np.arange(len(words))
+        self._slots[_slot_of(words)] = numbers
+        self.words = pa.concat_arrays([self.words, words])
+        self.id_offsets = np.append(self.id_offsets, len(self.ids) + id_ends)
+        self.ids = np.append(self.ids, ids)
+        return numbers
 
 
 def token_count(encoder: TokenEncoder) -> Column:
@@ -105,16 +142,28 @@ def token_count(encoder: TokenEncoder) -> Column:
     return computed(encoder.count, "tokens bigint", text_or_empty(), size=ENCODING_BATCH_BYTES)["tokens"]
 
 
+def _slot_of(words: pa.Array) -> np.ndarray:
+    """A hash of the first and last eight bytes of each word."""
+    data, offsets = bytes_of(words)
+    eights, taken = sliding(np.pad(data, (0, 8)), "<u8"), np.minimum(np.diff(offsets), 8)
+    first, last = (eights[starts] & LOW_BYTES[taken] for starts in (offsets[:-1], offsets[1:] - taken))
+    return top_bits(mix(mix(first) + last), SLOT_BITS)
+
+
 def _after_word(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, whether it is sure to start a token.
 
-    That is a space after a character from '!' to '~' or U+C0 to U+7FF, or a comma or full stop after A to Z.
+    That is a space or line feed after a character from '!' to '~' or U+C0 to U+7FF, or a comma or
+    full stop after a letter from A to Z or U+C0 to U+FF.
     """
     before, at, found = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
     after_visible = before - 0x21 <= 0x7E - 0x21
     after_visible[1:] |= before[:-1] - 0xC3 <= 0xDF - 0xC3
     after_letter = (before | 0x20) - ord("a") < 26
-    found[1:-1] = after_visible & (at == ord(" ")) | after_letter & ((at == ord(",")) | (at == ord(".")))
+    # The signs for multiplication and division lie among the accented letters.
+    after_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    at_gap, at_stop = (at == ord(" ")) | (at == ord("\n")), (at == ord(",")) | (at == ord("."))
+    found[1:-1] = after_visible & at_gap | after_letter & at_stop
     return found
 
 

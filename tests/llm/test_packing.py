@@ -13,14 +13,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hireloom.llm import queries
+from hireloom.llm import queries, tokens
 from hireloom.llm.arrays import top_bits
 from hireloom.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, Postings, ShardIndex, terms_of
+from hireloom.llm.merge_ranks import MergeRanks
 from hireloom.llm.packing import pack, retrieval_order, sequences
 from hireloom.llm.tokens import DEFAULT_TOKENIZER, TokenEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 FRAGMENTS = [" ", "  ", "\n", "\xa0", " ", "\x85", "a", "the", "é", "ж", "日", "'s", "'", "1", ".", "<|endoftext|>"]
+FRAGMENTS += [",", "!", "×", "÷", "ß", "À", "\r", "\n\n"]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,34 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenize
     assert by_text == [ids_of(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("limit, value", [("SLOT_BITS", 1), ("MAX_REMEMBERED_BYTES", 100)])
+def test_colliding_and_forgotten_words_keep_their_ids(tokenizer, monkeypatch, limit, value):
+    monkeypatch.setattr(tokens, limit, value)
+    encoder = TokenEncoder()
+    for seed in range(6):
+        text = f"{prose(seed, 40, 30)} samebeginning{seed}sameending"
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
+def test_merge_ranks_give_the_tokenizers_ids_for_every_character_they_cover(tokenizer):
+    ranks = MergeRanks.of(json.loads(tokenizer.to_str()))
+    covered = list(filter(ranks.covers, map(chr, range(0xD800))))
+    assert len(covered) > 1000 and not ranks.covers("a<|endoftext|>") and not ranks.covers("a" * 10_000)
+    for character in covered:
+        text = "a_b 1_2 !_? __ _  _'s\n_".replace("_", character)
+        assert [*ranks.encode(text), 0] == ids_of(tokenizer, text)
+
+
+@pytest.mark.parametrize(
+    "merges, usable",
+    [(["a b", "b c", "ab c"], True), (["a b", "b c", "a bc"], False), (["b c", "a b", "a bc"], False)],
+)
+def test_merge_ranks_refuse_unreachable_tokens_and_ids_out_of_order(tokenizer, merges, usable):
+    vocabulary = {token: number for token, number in tokenizer.get_vocab().items() if len(token) == 1}
+    model = {"type": "BPE", "vocab": vocabulary | {"ab": 256, "bc": 257, "abc": 258}, "merges": merges}
+    assert (MergeRanks.of({"model": model, "added_tokens": []}) is not None) is usable
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer, tmp_path):
     normalizer = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
     path = tmp_path / "tokenizer.json"
