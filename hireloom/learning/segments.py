@@ -26,7 +26,8 @@ def segment_candidates(candidates: DataFrame, segments: int = 12, seed: int = 7)
     vectors = Normalizer(inputCol="features", outputCol="direction").transform(hashed(profiles, "skills"))
     # The first centres are drawn by position, so a fixed order keeps pools independent of the file layout.
     in_fixed_order = vectors.where(has_skills).repartition(shuffle_partitions(candidates.sparkSession), "candidate_id")
-    clustering = KMeans(featuresCol="direction", k=segments, seed=seed, maxIter=15, tol=1e-2)
+    # The block solver, which Spark picks for sparse vectors, fails on fewer distinct profiles than pools.
+    clustering = KMeans(featuresCol="direction", k=segments, seed=seed, maxIter=15, tol=1e-2, solver="row")
     model = clustering.fit(in_fixed_order.sortWithinPartitions("candidate_id"))
     segment = F.when(has_skills, F.col("prediction"))
     return model.transform(vectors).select("candidate_id", "skill_count", segment.alias("segment"))
