@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ FREQUENCY_BITS = 19
 DOCUMENT_MASK = np.uint64(2**20 - 1)
 # A term in more than this share of a shard's documents has its postings as a dense row, which is quicker to add.
 DENSE_SHARE = 1 / 16
+QUERIES_PER_PRODUCT = 256
+# The scores of so many queries, and the sparse postings of so many terms, stay in the processor's cache.
+QUERIES_PER_SCATTER, TERMS_PER_SCATTER = 32, 2048
+LAST_NUMBER = 2**31 - 1
 
 
 def terms_of(texts: pa.Array) -> Words:
@@ -50,28 +55,136 @@ class CorpusStatistics:
         idf = np.log1p((documents - holding + 0.5) / (holding + 0.5))
         return cls(idf.astype(np.float32), max(terms, 1) / max(documents, 1))
 
+    @property
+    def resolution(self) -> float:
+        """The spacing of 32-bit floats at the highest score that any text can reach."""
+        highest = (K1 + 1) / (K1 * B) * self.mean_terms * self.idf.max()
+        return float(np.spacing(np.float32(highest)))
+
+
+class Queries(NamedTuple):
+    """The distinct ``terms`` of some documents as places in a sorted ``vocabulary``, and the ``query`` of each.
+
+    ``offsets`` part them into groups of ``QUERIES_PER_SCATTER`` queries. A group is ordered by term, so that it
+    reads an index from front to back.
+    """
+
+    numbers: np.ndarray
+    vocabulary: np.ndarray
+    terms: np.ndarray
+    query: np.ndarray
+    offsets: np.ndarray
+
 
 class ShardIndex:
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
+    """The postings of ``texts``, which have these ``numbers`` in the corpus, or else their positions.
+
+    With ``exact_sums``, weights are rounded to the corpus's resolution. A score then comes out the same
+    in any order of addition, so ties don't depend on how documents fall into shards.
+    """
+
+    def __init__(
+        self, texts: pa.Array, corpus: CorpusStatistics, numbers: np.ndarray | None = None, exact_sums: bool = False
+    ):
         terms = terms_of(texts)
-        term, self._texts, count = Postings.of(terms)
+        term, text, count = Postings.of(terms)
         damping = K1 * (1 - B + B * terms.counts / corpus.mean_terms)
-        self._weights = corpus.idf[top_bits(term, FREQUENCY_BITS)] * count * (K1 + 1) / (count + damping[self._texts])
-
-        self._starts = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
-        self._lengths = np.diff(self._starts, append=len(term))
-        is_shared = self._lengths > 1
-        is_dense = is_shared & (self._lengths > DENSE_SHARE * len(texts))
-        term_number, dense_row = owners(self._lengths), np.cumsum(is_dense) - 1
-        dense, sparse = (np.flatnonzero(kind[term_number]) for kind in (is_dense, is_shared & ~is_dense))
-        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
-        self._dense[dense_row[term_number[dense]], self._texts[dense]] = self._weights[dense]
-        self._sparse_terms = np.sort(self._texts[sparse] << 32 | term_number[sparse]) & (2**32 - 1)
-        self._sparse_offsets = offsets_of(np.bincount(self._texts[sparse], minlength=len(texts)))
+        weights = corpus.idf[top_bits(term, FREQUENCY_BITS)] * count * (K1 + 1) / (count + damping[text])
+        if exact_sums:
+            weights = np.rint(weights / corpus.resolution) * corpus.resolution
+        self.numbers = np.arange(len(texts)) if numbers is None else numbers
+        self._vocabulary, lengths = np.unique(term, return_counts=True)
+        self._lengths, self._weights = lengths.astype(np.int32), weights.astype(np.float32)
+        self._texts = text.astype(np.min_scalar_type(len(texts)))
+
+    @classmethod
+    def from_arrays(cls, *arrays: np.ndarray) -> ShardIndex:
+        index = cls.__new__(cls)
+        index.numbers, index._vocabulary, index._lengths, index._texts, index._weights = arrays
+        return index
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self.numbers, self._vocabulary, self._lengths, self._texts, self._weights
+
+    def only(self, kept: np.ndarray) -> ShardIndex:
+        """The index of the texts that ``kept`` marks. They keep their numbers and weights."""
+        postings = kept[self._texts]
+        lengths = np.diff(offsets_of(postings)[offsets_of(self._lengths)]).astype(np.int32)
+        texts = (np.cumsum(kept) - 1).astype(self._texts.dtype)[self._texts[postings]]
+        vocabulary, lengths = self._vocabulary[lengths > 0], lengths[lengths > 0]
+        return self.from_arrays(self.numbers[kept], vocabulary, lengths, texts, self._weights[postings])
+
+    def as_queries(self) -> Queries:
+        group = self._texts // QUERIES_PER_SCATTER
+        order, terms = np.argsort(group, kind="stable"), owners(self._lengths).astype(np.int32)
+        offsets = offsets_of(np.bincount(group, minlength=-(-len(self.numbers) // QUERIES_PER_SCATTER)))
+        return Queries(self.numbers, self._vocabulary, terms[order], self._texts[order], offsets)
 
     def scores(self, seed: int) -> np.ndarray:
         """Every text's BM25 score for the query that has all distinct terms of the text ``seed``."""
-        scores = self._dense[np.flatnonzero(self._dense[:, seed])].sum(axis=0)
-        terms = self._sparse_terms[self._sparse_offsets[seed] : self._sparse_offsets[seed + 1]]
-        postings = ranges(self._starts[terms], self._lengths[terms])
-        return scores + np.bincount(self._texts[postings], self._weights[postings], len(scores))
+        _, scores = next(self.score_blocks(self.only(self.numbers == seed).as_queries()))
+        return scores[0]
+
+    def score_blocks(self, queries: Queries) -> Iterator[tuple[int, np.ndarray]]:
+        """For a few queries at a time, the place of the first, and a row each with every text's BM25 score."""
+        size, starts = len(self.numbers), offsets_of(self._lengths)
+        common = np.flatnonzero(self._lengths > max(DENSE_SHARE * size, 1))
+        postings = ranges(starts[common], self._lengths[common])
+        # The last row stays empty. It stands for all other terms.
+        dense = np.zeros((len(common) + 1, size), np.float32)
+        dense[owners(self._lengths[common]), self._texts[postings]] = self._weights[postings]
+        dense_row, lengths = np.full(len(starts), len(common)), np.append(self._lengths, 0)
+        dense_row[common], lengths[common] = np.arange(len(common)), 0
+
+        match = np.searchsorted(self._vocabulary, queries.vocabulary)
+        match[np.append(self._vocabulary, np.uint64(0))[match] != queries.vocabulary] = len(self._vocabulary)
+        table = np.stack([dense_row, starts, lengths], axis=1, dtype=np.int32).take(match, axis=0)
+        for first in range(0, len(queries.numbers), QUERIES_PER_PRODUCT):
+            asked = np.zeros((min(len(queries.numbers) - first, QUERIES_PER_PRODUCT), len(dense)), np.float32)
+            scores = np.zeros((len(asked), size), np.float32)
+            offsets = queries.offsets[first // QUERIES_PER_SCATTER :][: QUERIES_PER_PRODUCT // QUERIES_PER_SCATTER + 1]
+            for start in range(offsets[0], offsets[-1], TERMS_PER_SCATTER):
+                part = slice(start, min(start + TERMS_PER_SCATTER, offsets[-1]))
+                query = queries.query[part].astype(np.int64) - first
+                row, begins, counts = table.take(queries.terms[part], axis=0).T.astype(np.int64, order="C")
+                asked.ravel()[query * len(dense) + row] = 1
+                postings, cells = ranges(begins, counts), np.repeat(query * size, counts)
+                cells += self._texts.take(postings)
+                np.add.at(scores.ravel(), cells, self._weights.take(postings))
+            scores += asked @ dense
+            yield first, scores
+
+    def neighbours(self, asking: np.ndarray, unused: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each text that is ``asking``, the ``depth`` best of the ``unused``. Both are masks over all numbers."""
+        ranking = Ranking(self.only(asking[self.numbers]).as_queries(), depth)
+        ranking.search(self.only(unused[self.numbers]))
+        return ranking.results()
+
+
+class Ranking:
+    """The ``depth`` best documents for each query, in all the shards searched so far. Ties go to the lower number.
+
+    A hit is one integer that sorts by merit: the bits of its score, and then its number counted backwards.
+    """
+
+    def __init__(self, queries: Queries, depth: int):
+        self._queries, self._depth = queries, depth
+        self._hits = np.full((len(queries.numbers), depth), -1)
+
+    def search(self, shard: ShardIndex) -> None:
+        for first, scores in shard.score_blocks(self._queries):
+            best, bits = self._hits[first : first + len(scores)], scores.view(np.int32)
+            cells = np.flatnonzero(bits >= (best[:, :1] >> 32).astype(np.int32))
+            query, text = np.divmod(cells, len(shard.numbers))
+            hits = bits.ravel()[cells].astype(np.int64) << 32 | LAST_NUMBER - shard.numbers[text]
+            better = hits > best[query, 0]
+            counts = np.bincount(query[better], minlength=len(best))
+            found = np.full((len(best), counts.max()), -1)
+            found[query[better], ranges(0, counts)] = hits[better]
+            # This leaves the weakest hit that is kept in the first column.
+            best[:] = np.partition(np.hstack([found, best]), -self._depth)[:, -self._depth :]
+
+    def results(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each query, and those of its documents, best first."""
+        for number, hits in zip(self._queries.numbers.tolist(), self._hits):
+            yield number, (LAST_NUMBER - (np.sort(hits[hits >= 0])[::-1] & LAST_NUMBER)).astype(np.int32)

@@ -1,35 +1,43 @@
 """Packing documents into training sequences in which neighbours are about the same thing.
 
-Documents are dealt to shards of a bounded size by a min-hash of their terms, so that similar ones tend to meet.
-Each shard builds a BM25 index. A seed document opens a window, and the unused documents that its terms retrieve
-fill it, best first. The one that overflows is cut, and seeds the next window with its remainder. So only the last
-window of a shard has padding.
+A seed document opens a window, and the unused documents that its terms retrieve from the whole corpus fill it,
+best first by BM25. The one that overflows is cut, and seeds the next window with its remainder. Windows thus form
+chains of a bounded size, and only the last window of a chain has padding.
+
+Any document may become a seed, so neighbours are fetched ahead, in rounds. A chain whose seed has used up its
+list waits for the next round, which searches what is still unused. The length of the lists therefore decides how
+many rounds it takes, and never makes a seed settle for less than its best unused neighbour.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.arrays import GOLDEN, binaries, mix, offsets_of, top_bits
+from hireloom.llm.arrays import binaries, offsets_of, top_bits
 from hireloom.llm.batches import ROW_BYTES, small_batches, sum_arrays
 from hireloom.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, Postings, ShardIndex, terms_of
+from hireloom.llm.corpus_index import CorpusIndex
 from hireloom.llm.documents import text_or_empty
-from hireloom.llm.tokens import TokenEncoder
-from hireloom.llm.words import Words
+from hireloom.llm.tokens import TokenEncoder, token_count
+from hireloom.session import checkpoint
 
 SHARD_BYTES = 3 * 1024 * 1024
-SHARDS_PER_TASK = 32
-TOPIC_BITS = 16
+CHAINS_PER_TASK = 32
+# Searching is quicker in larger blocks, so this many shards are indexed together.
+SHARDS_PER_BLOCK = 3
+# How many neighbours are held for all documents together, and the least and most that one fetches in a round.
+HELD_NEIGHBOURS = 2**25
+MIN_DEPTH, MAX_DEPTH = 16, 1024
+# Spark's serial numbers have the partition above these bits, and the row within it in them.
+ROW_BITS = 33
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -41,26 +49,50 @@ def pack(docs: DataFrame, encoder: TokenEncoder, window: int = 1024, shard_bytes
     Sequences have no gaps and at most ``window`` ids.
 
     A null or empty text is just its end token. Repeated rows are each packed, ties go to the lower
-    ``doc_id``, and other columns are ignored. The texts are shuffled once.
+    ``doc_id``, and other columns are ignored. ``shard_bytes`` sizes the chains and the parts of the index.
+
+    The search is exhaustive, so its time grows with the square of the number of documents. The texts
+    are shuffled twice; only their sizes and the numbers of their neighbours are collected.
     """
+    context = docs.sparkSession.sparkContext
     rows = docs.select("doc_id", text_or_empty().alias("text"))
-    corpus, sharding = _measure_corpus(rows.select("text"), shard_bytes)
     id_field = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
-
-    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in groupby(_runs(batches), lambda part: part["shard"][0].as_py()):
-            next_sequence = shard << 32
-            for members in _gathered(parts, 2 * shard_bytes):
-                pieces = _pieces(members, encoder, ShardIndex(members["text"], corpus), window, next_sequence)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
-
-    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
-    dealt = drawn.mapInArrow(sharding.deal, f"{id_field}, text string, shard bigint")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(sharding.shards / SHARDS_PER_TASK), min(sharding.shards, cores))
-    shards = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    return shards.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack_shards, f"{id_field}, {PIECES}")
+    corpus, corpus_bytes = _measure_corpus(rows.select("text"))
+    shards, cores = max(math.ceil(corpus_bytes / shard_bytes), 1), context.defaultParallelism
+    blocks = min(shards, cores * math.ceil(shards / SHARDS_PER_BLOCK / cores))
+    stored = _in_order(rows, encoder, blocks)
+    measured = stored.select("serial", "tokens", F.octet_length("text") + ROW_BYTES).toArrow().sort_by("serial")
+    serials, sizes, weights = (column.to_numpy() for column in measured.columns)
+    partition_starts = offsets_of(np.bincount(serials >> ROW_BITS))
+
+    def numbers(batch: pa.RecordBatch) -> np.ndarray:
+        partition, row = np.divmod(batch["serial"].to_numpy(), 2**ROW_BITS)
+        return partition_starts[partition] + row
+
+    def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
+        for block in _gathered(small_batches(batches), (SHARDS_PER_BLOCK + 1) * shard_bytes):
+            yield ShardIndex(block["text"], corpus, numbers(block), exact_sums=True)
+
+    index = CorpusIndex(stored.coalesce(blocks), index_partition)
+    chains = retrieval_chains(index, sizes, window, weights / shard_bytes)
+    places = np.zeros(len(sizes), np.int64)
+    for chain, members in enumerate(chains):
+        places[members] = (chain << 32) + np.arange(len(members))
+    shared_places = context.broadcast(places)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chain, place = np.divmod(shared_places.value[numbers(batch)], 2**32)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "chain": chain, "place": place})
+
+    def cut_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chain, parts in groupby(_runs(batches), lambda part: part["chain"][0].as_py()):
+            yield _pieces(pa.concat_batches(list(parts)), encoder, window, chain << 32)
+
+    dealt = stored.mapInArrow(deal, f"{id_field}, text string, chain bigint, place bigint")
+    tasks = max(math.ceil(len(chains) / CHAINS_PER_TASK), min(len(chains), cores), 1)
+    together = dealt.repartitionById(tasks, (F.col("chain") % tasks).cast("int"))
+    return together.sortWithinPartitions("chain", "place").mapInArrow(cut_chains, f"{id_field}, {PIECES}")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -73,79 +105,106 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def retrieval_order(index: ShardIndex, sizes: np.ndarray, window: int) -> list[int]:
-    """The order in which the texts of a shard, of ``sizes`` ids each, fill its windows."""
-    order, filled, used = [], 0, np.zeros(len(sizes))
-    scores = None
-    while len(order) < len(sizes):
-        if scores is None and filled:
-            scores = index.scores(order[-1])
-        chosen = int((scores + used if filled else used).argmax())
-        order.append(chosen)
-        used[chosen] = -np.inf
-        filled += int(sizes[chosen])
-        if filled >= window:
-            filled, scores = filled % window, None
-    return order
-
-
-@dataclass(frozen=True)
-class _Sharding:
-    """Topics lie side by side on a line, each as wide as its documents are large, and shards cut it evenly.
-
-    So small topics share a shard, and one with a third of all documents is spread over many.
-    """
-
-    topic_edges: np.ndarray
-    shards: int
-
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Repeats of a row are numbered to spread them too. That comes out the same in any order of the rows.
-        seen = Counter()
-        for batch in small_batches(batches):
-            repeats = np.zeros(len(batch), np.uint64)
-            for row, draw in enumerate(batch["draw"].to_pylist()):
-                repeats[row] = seen[draw]
-                seen[draw] += 1
-            within = mix(batch["draw"].to_numpy().view(np.uint64) + repeats * GOLDEN) / 2.0**64
-            topic = _topics(terms_of(batch["text"]))
-            place = self.topic_edges[topic] * (1 - within) + self.topic_edges[topic + 1] * within
-            shard = np.minimum(place / self.topic_edges[-1] * self.shards, self.shards - 1).astype(np.int64)
-            yield batch.drop_columns("draw").append_column("shard", pa.array(shard))
-
-
-def _topics(terms: Words) -> np.ndarray:
-    """Two texts have the same topic about as often as a term of either is a term of both."""
-    least = np.full(len(terms.counts), 2**64 - 1, np.uint64)
-    np.minimum.at(least, terms.text, terms.hashes)
-    return top_bits(mix(least), TOPIC_BITS)
-
-
-def _measure_corpus(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, _Sharding]:
-    """Count the documents of every term and the bytes of every topic, in one pass."""
-    parts = np.cumsum([2**FREQUENCY_BITS, 2**TOPIC_BITS])
+def retrieval_order(index: ShardIndex | CorpusIndex, sizes: np.ndarray, window: int) -> list[int]:
+    """The order in which the texts of an index, of ``sizes`` ids each, fill the windows of a single chain."""
+    return [text for chain in retrieval_chains(index, sizes, window, np.zeros(len(sizes))) for text in chain]
+
+
+def retrieval_chains(
+    index: ShardIndex | CorpusIndex, sizes: np.ndarray, window: int, shares: np.ndarray
+) -> list[list[int]]:
+    """The texts of each chain, in order. A chain ends when their ``shares`` add up to 1."""
+    unused, neighbours = np.ones(len(sizes), bool), {}
+    openers = (text for text in range(len(sizes)) if unused[text])
+    chains, waiting, most_waiting = [], [], max(math.ceil(shares.sum()), 1)
+
+    def take(chain: _Chain, text: int) -> None:
+        unused[text] = False
+        chain.members.append(text)
+        chain.share += shares[text]
+        filled = chain.filled + int(sizes[text])
+        if not chain.filled or filled >= window:
+            chain.seed = text
+        chain.filled = filled % window
+
+    def finish(chain: _Chain) -> bool:
+        """Extend ``chain`` to its end, unless a seed runs out of neighbours before that."""
+        while chain.share < 1:
+            if chain.filled:
+                best = neighbours[chain.seed]
+                if not len(best := best[unused[best]]):
+                    return False
+                take(chain, int(best[0]))
+            elif (opener := next(openers, None)) is not None:
+                take(chain, opener)
+            else:
+                break
+        return True
+
+    while unused.any():
+        _fetch_neighbours(index, neighbours, unused, [chain.seed for chain in waiting])
+        waiting = [chain for chain in waiting if not finish(chain)]
+        while len(waiting) < most_waiting and unused.any():
+            chains.append(_Chain())
+            if not finish(chains[-1]):
+                waiting.append(chains[-1])
+    return [chain.members for chain in chains]
+
+
+@dataclass
+class _Chain:
+    members: list[int] = field(default_factory=list)
+    share: float = 0.0
+    seed: int = -1
+    filled: int = 0
+    """How many ids the window of ``seed`` holds."""
+
+
+def _fetch_neighbours(
+    index: ShardIndex | CorpusIndex, neighbours: dict[int, np.ndarray], unused: np.ndarray, seeds: list[int]
+) -> None:
+    """Strike the used texts from ``neighbours``, and search anew for each possible seed whose list has run low."""
+    asking, left = unused.copy(), int(unused.sum())
+    asking[seeds] = True
+    depth = min(max(HELD_NEIGHBOURS // int(asking.sum()), MIN_DEPTH), MAX_DEPTH, left)
+    for text in list(neighbours):
+        best = neighbours.pop(text)
+        if asking[text] and 4 * len(best := best[unused[best]]) >= depth:
+            neighbours[text], asking[text] = best, False
+    neighbours.update(index.neighbours(asking, unused, depth))
+
+
+def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, float]:
+    """Count the documents of every term and the bytes of all rows, in one pass."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        frequencies, topic_bytes, sizes = np.split(total, parts)
         terms = terms_of(batch["text"])
-        np.add.at(frequencies, top_bits(Postings.of(terms).term, FREQUENCY_BITS), 1.0)
-        np.add.at(topic_bytes, _topics(terms), pc.binary_length(batch["text"]).to_numpy() + float(ROW_BYTES))
-        sizes += len(batch), len(terms.text)
+        np.add.at(total, top_bits(Postings.of(terms).term, FREQUENCY_BITS), 1.0)
+        total[-3:] += len(batch), len(terms.text), batch.nbytes + ROW_BYTES * len(batch)
+
+    frequencies, (documents, terms, size) = np.split(sum_arrays(texts, add, [2**FREQUENCY_BITS + 3]), [-3])
+    return CorpusStatistics.of(frequencies, documents, terms), size
+
 
-    frequencies, topic_bytes, sizes = np.split(sum_arrays(texts, add, [parts[-1] + 2]), parts)
-    shards = max(math.ceil(topic_bytes.sum() / shard_bytes), 1)
-    return CorpusStatistics.of(frequencies, *sizes), _Sharding(offsets_of(topic_bytes), shards)
+def _in_order(rows: DataFrame, encoder: TokenEncoder, partitions: int) -> DataFrame:
+    """``rows`` stored by ``doc_id``, with their count of ``tokens`` and a ``serial`` that rises in that order."""
+    # The last key spreads the repeats of a row. These are interchangeable, so their order changes no result.
+    keyed = rows.withColumns({"version": F.xxhash64("text"), "repeat": F.monotonically_increasing_id()})
+    ordered = keyed.repartitionByRange(partitions, "doc_id", "version", "repeat")
+    ordered = ordered.sortWithinPartitions("doc_id", "version")
+    numbered = ordered.select("doc_id", "text", F.monotonically_increasing_id().alias("serial"))
+    return checkpoint(numbered.withColumn("tokens", token_count(encoder)))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Small batches that each lie within one shard."""
+    """Small batches that each lie within one chain."""
     for batch in small_batches(batches):
-        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        starts = np.flatnonzero(np.diff(batch["chain"].to_numpy(), prepend=-1))
         yield from (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
 
 
 def _gathered(parts: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A shard as one batch; as several only if chance made it larger than ``limit``."""
+    """The same rows in batches of about ``limit`` bytes."""
     held, size = [], 0
     for part in parts:
         if size >= limit:
@@ -153,25 +212,23 @@ def _gathered(parts: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
             held, size = [], 0
         held.append(part)
         size += part.nbytes + ROW_BYTES * len(part)
-    yield pa.concat_batches(held)
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _pieces(
-    members: pa.RecordBatch, encoder: TokenEncoder, index: ShardIndex, window: int, first_sequence: int
-) -> pa.RecordBatch:
-    """Lay the documents end to end in retrieval order, and cut at the end of each document and each window."""
+def _pieces(members: pa.RecordBatch, encoder: TokenEncoder, window: int, first_sequence: int) -> pa.RecordBatch:
+    """Lay the documents of a chain end to end, and cut at the end of each document and each window."""
     ids, sizes = encoder.encode(members["text"])
-    order = np.array(retrieval_order(index, sizes, window))
-    by_document, offsets = np.split(ids, np.cumsum(sizes)), offsets_of(sizes[order])
+    offsets = offsets_of(sizes)
     cuts = np.union1d(offsets, np.arange(0, offsets[-1], window))
     place = np.searchsorted(offsets, cuts[:-1], side="right") - 1
     return pa.record_batch(
         {
-            "doc_id": members["doc_id"].take(order[place]),
+            "doc_id": members["doc_id"].take(place),
             "start": cuts[:-1] - offsets[place],
             "length": np.diff(cuts),
-            "ids": binaries(np.concatenate([by_document[document] for document in order]), cuts),
-            "doc_tokens": sizes[order[place]],
+            "ids": binaries(ids, cuts),
+            "doc_tokens": sizes[place],
             "sequence_id": first_sequence + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
         }

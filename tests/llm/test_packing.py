@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hireloom.llm import queries, tokens
+from hireloom.llm import packing, queries, tokens
 from hireloom.llm.arrays import top_bits
 from hireloom.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, Postings, ShardIndex, terms_of
 from hireloom.llm.merge_ranks import MergeRanks
@@ -126,6 +126,38 @@ def test_neighbours_in_a_sequence_share_their_topic(spark, encoder, tokenizer):
     assert sorted(tokenizer.decode(stream).split("!")[:-1]) == sorted(texts)
 
 
+def brute_force_scores(texts):
+    """The BM25 score of every text, in a row for each text as the query."""
+    bags = [Counter(text.split()) for text in texts]
+    counts = np.array([[bag[term] for bag in bags] for term in sorted(set().union(*bags))]).T
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+    return (counts > 0) @ (idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
+@pytest.mark.parametrize("depth", [8, 1024])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, encoder, monkeypatch, depth):
+    monkeypatch.setattr(packing, "MAX_DEPTH", depth, raising=False)
+    texts = [f"{prose(seed, 5, 4, 'common')} {prose(seed, 5 + seed % 23, 300)}" for seed in range(400)]
+    pieces = pack(documents(spark, list(enumerate(texts))), encoder, window=128, shard_bytes=8000).collect()
+    chains = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        if piece.start == 0:
+            chains[piece.sequence_id >> 32].append((seed, piece.doc_id))
+
+    # Chains take turns. Replay them, granting a claim only when nothing unused in the corpus scores higher.
+    scores, unused = brute_force_scores(texts), np.ones(len(texts), bool)
+
+    def is_due(seed, text):
+        return text == unused.argmax() if seed == text else scores[seed, text] >= scores[seed, unused].max() - 1e-3
+
+    while due := [claims for claims in chains.values() if claims and is_due(*claims[0])]:
+        unused[[claims.pop(0)[1] for claims in due]] = False
+    assert len(chains) >= 25 and np.count_nonzero(~unused) == len(texts)
+
+
 def test_odd_rows_come_back_whole_and_repeats_are_spread(spark, encoder, tokenizer):
     rows = ODD_ROWS + [(7, "one row repeated very often")] * 600
     pieces = pack(with_clashing_columns(documents(spark, rows), "start"), encoder, 64, shard_bytes=40_000).collect()
