@@ -6,11 +6,13 @@ label of their nearest decided neighbours (after Pomikálek, "Removing boilerpla
 web corpora", 2011).
 
 Reader comments and notices are prose too, and only markup tells them apart. So blocks that the page itself
-marks as furniture, or leaves outside its article, take no part in the passes.
+marks as furniture take no part in the passes. An <article> or <main> is only a hint: if it holds most of the
+page's prose, its undecided blocks lean towards content. Blocks outside it are judged all the same.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -32,6 +34,8 @@ STOP_WORDS = frozenset(
     al como con del el las lo los no para por se su una y""".split()
 )
 PROSE_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
+SENTENCE_END = re.compile(r"[.!?](?!\w)|[。！？।۔؟։።]")
+MAX_KEYWORD_CHARS, MAX_KEYWORD_WORDS = 20, 4
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,33 @@ class BlockRules:
         stops = sum(word.strip(string.punctuation) in self.stop_words for word in words)
         return stops >= self.min_stop_density * len(words)
 
+    def is_keyword_list(self, block: Block) -> bool:
+        """Whether a long block has neither stop words nor sentences, which prose in another language would have.
+
+        A paragraph may also be a table or code, so it counts only if commas part its words.
+        """
+        if len(block.text) < self.long_chars or SENTENCE_END.search(block.text):
+            return False
+        words, tag = block.text.lower().split(), block.element.block_tag
+        if any(word.strip(string.punctuation) in self.stop_words for word in words):
+            return False
+        if tag in PROSE_TAGS:
+            return tag != "pre" and len(words) <= MAX_KEYWORD_WORDS * block.text.count(",")
+        return len(block.text) <= MAX_KEYWORD_CHARS * len(words)
+
+    def prose_chars(self, block: Block) -> int:
+        """The length of a block if it is running text in any language, or else 0."""
+        if len(block.text) < self.short_chars or block.link_density > self.max_link_density:
+            return 0
+        return len(block.text) if SENTENCE_END.search(block.text) or self.is_prose(block, 0) else 0
+
     def label(self, block: Block, min_chars: int) -> bool | None:
         """True for content, False for boilerplate, and None if the block alone doesn't tell."""
         if block.link_density > self.max_link_density and block.element.block_tag != "h1":
             return False
-        return True if self.is_prose(block, min_chars) else None
+        if self.is_prose(block, min_chars):
+            return True
+        return False if self.is_keyword_list(block) else None
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -74,6 +100,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: Page, rules: BlockRules) -> str:
     blocks, declared = _candidates(page, rules)
+    kept = _are_content(blocks, rules, len(declared) == len(blocks))
+    if len(declared) < len(blocks):
+        for place, is_content in zip(declared, _are_content([blocks[place] for place in declared], rules, True)):
+            kept[place] = is_content
+    return "\n\n".join(block.text for block, is_content in zip(blocks, kept) if is_content)
+
+
+def _are_content(blocks: list[Block], rules: BlockRules, declared: bool) -> list[bool]:
     labels = [rules.label(block, rules.long_chars) for block in blocks]
     if not any(labels):
         labels = [rules.label(block, rules.short_chars) for block in blocks]
@@ -82,11 +116,10 @@ def main_text(page: Page, rules: BlockRules) -> str:
     depths = [block.shared_depth for block in blocks]
     before = _nearest_decided(zip(blocks, labels, depths), declared)
     after = list(_nearest_decided(zip(blocks[::-1], labels[::-1], [0, *depths[:0:-1]]), declared))[::-1]
-    return "\n\n".join(
-        block.text
+    return [
+        _inherits_content(block, *neighbours, declared) if label is None else label
         for block, label, *neighbours in zip(blocks, labels, before, after)
-        if label or (label is None and _inherits_content(block, *neighbours, declared))
-    )
+    ]
 
 
 class _Neighbour(NamedTuple):
@@ -115,20 +148,26 @@ def _inherits_content(block: Block, before: _Neighbour, after: _Neighbour, decla
     return declared or is_headline or (content.levels_up <= 1 and (tag in PROSE_TAGS or tag == content.tag))
 
 
-def _candidates(page: Page, rules: BlockRules) -> tuple[list[Block], bool]:
-    """The blocks that may be content, and whether the page declares them to be its article."""
+def _candidates(page: Page, rules: BlockRules) -> tuple[list[Block], list[int]]:
+    """The blocks that may be content, and the places of those that the page credibly declares to be its article."""
     blocks = _outside_furniture(page)
+    sizes = [rules.prose_chars(block) for block in blocks]
+
+    def holds_most_prose(scope: str) -> bool:
+        inside = sum(size for block, size in zip(blocks, sizes) if getattr(block.element, scope))
+        return 2 * inside > sum(sizes) or not any(sizes)
+
     for scope in ("in_article", "in_main"):
-        inside = [block for block in blocks if getattr(block.element, scope)]
-        if any(block.link_density <= rules.max_link_density for block in inside):
-            return inside, True
+        inside = [place for place, block in enumerate(blocks) if getattr(block.element, scope)]
+        if holds_most_prose(scope) and any(blocks[place].link_density <= rules.max_link_density for place in inside):
+            return blocks, inside
 
     # A box that is merely named like content counts for less: it must hold prose, unless the page has none at all.
     boxed = [block for block in blocks if block.element.in_content_box or block.element.block_tag == "h1"]
     prose = [block for block in blocks if rules.label(block, rules.short_chars)]
-    if any(block.element.in_content_box for block in prose or blocks):
-        return boxed, not prose
-    return blocks, False
+    if holds_most_prose("in_content_box") and any(block.element.in_content_box for block in prose or blocks):
+        return boxed, [] if prose else list(range(len(boxed)))
+    return blocks, []
 
 
 def _outside_furniture(page: Page) -> list[Block]:

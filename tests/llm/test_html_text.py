@@ -63,6 +63,24 @@ def test_insertions_in_an_article_are_left_out():
     assert blocks(page) == ["Flood", "Short.", f"{FIRST} See the map.", "End."]
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("teaser", ["<article>", "<article class='post'>"])
+def test_a_teaser_article_does_not_hide_the_story(tag, teaser):
+    assert blocks(f"<{tag}>{STORY}</{tag}>{LINKS}{teaser}<p>Next week: drought</p></article>") == STORY_BLOCKS
+
+
+def test_prose_that_goes_on_outside_the_article_stays():
+    page = f"<article>{STORY}</article><div><p>{SECOND}</p></div>{LINKS}<div>Daily 2025</div>"
+    assert blocks(page) == [*STORY_BLOCKS, SECOND]
+
+
+@pytest.mark.parametrize("tag, keywords", [("div", "shoes boots sandals "), ("p", "cheap shoes, boots, ")])
+def test_a_keyword_list_in_an_article_goes_and_foreign_prose_stays(tag, keywords):
+    foreign = " ".join(["Ночью река вышла из берегов, город затопило."] * 6)
+    page = f"<article>{STORY}<{tag}>{keywords * 20}</{tag}><{tag}>{foreign}</{tag}></article>"
+    assert blocks(page) == [*STORY_BLOCKS, foreign]
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;b\n\t&lt;i&gt; &#233;&#x4e2d; w<b>or</b>d<!-- no --><br>next<p><b>1 < 2<br> <br>last"
     assert blocks(page) == ["a&b <i> é中 word next", "1 < 2", "last"]
