@@ -1,17 +1,18 @@
 """A class-based n-gram language model (Brown and others, "Class-based n-gram models of natural language", 1992).
 
 A token's probability is that of its class after the classes before it, times that of the token within its
-class. Classes come from exchange clustering. Frequent words are clustered one by one. A rare word has too few
-neighbours for that, so rare and unknown words are clustered in pools of those that end alike.
+class. Classes come from exchange clustering. The commonest words shape the classes in several rounds, and
+every other frequent word then moves to the class that suits it best. A rare word has too few neighbours for
+that, so rare and unknown words are clustered in pools of those that end alike.
 
 Every training token is counted, and every word keeps its own count however rare it is. The vocabulary is
-therefore a table. Tasks hold a copy of its most frequent words, and all others are joined to it.
+therefore a table. Tasks hold a copy of its frequent words, and all others are joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from hireloom.llm.arrays import HashIndex, lists, owners, ranges, tally
 from hireloom.llm.batches import small_batches, sum_arrays, with_results
 from hireloom.llm.documents import text_or_empty
-from hireloom.llm.word_classes import count_contexts, exchange_classes
+from hireloom.llm.word_classes import class_bigrams, count_contexts, exchange_classes, place_words
 from hireloom.llm.words import Words
 from hireloom.operators.joins import lookup
 from hireloom.session import materialize
@@ -38,11 +39,12 @@ class ModelShape:
     classes: int = 64
     exchange_rounds: int = 8
     clustered_words: int = 16_384
-    """How many words are clustered one by one, of those that occur ``min_count`` times."""
+    """How many words take part in every round of exchange. Other frequent words move once, after the last."""
     min_count: int = 10
+    """Every word that occurs this often chooses its own class."""
     pools: int = 4096
     cached_words: int = 262_144
-    """How many words the tasks hold. It spares the join their occurrences, and changes no score."""
+    """Tasks hold rare words too, up to so many words in all. It spares the join, and changes no score."""
     smoothing: float = 200.0
     """The weight, in tokens, that each history gives the next shorter one."""
 
@@ -85,8 +87,11 @@ class Lexicon:
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank among the frequent words, or -1, and its entry."""
         ranks = self.index.find(tokens.hashes)
+        return ranks, self.entries(tokens, ranks)
+
+    def entries(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         pool = ((tokens.endings >> 32) * np.uint64(self.pools) >> 32).view(np.int64)
-        return ranks, np.where((ranks >= 0) & (ranks < self.clustered), ranks, self.clustered + pool)
+        return np.where((ranks >= 0) & (ranks < self.clustered), ranks, self.clustered + pool)
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens = Tokens.of(texts)
@@ -150,10 +155,10 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     levels = vocabulary.groupBy(level.alias("level")).agg(F.count("*").alias("types"), F.sum("count").alias("tokens"))
     levels = np.array(sorted(levels.collect(), reverse=True), np.int64).reshape(-1, 3)
     too_many = levels[np.cumsum(levels[:, 1]) > max(shape.cached_words, shape.clustered_words), 0]
-    lexicon = _lexicon(vocabulary.where(level > int(too_many.max(initial=-1))), shape)
+    held = (level > int(too_many.max(initial=-1))) | (F.col("count") >= shape.min_count)
+    lexicon = _lexicon(vocabulary.where(held), shape)
 
-    contexts = count_contexts(texts, lexicon.bigrams, lexicon.size)
-    entry_classes = exchange_classes(contexts, lexicon.size, shape.classes, shape.exchange_rounds)
+    entry_classes = _cluster(texts, lexicon, shape)
     ngrams = _estimate(texts, lexicon, entry_classes, levels[levels[:, 0] == 0, 1].sum(), shape)
     return ClassModel(ngrams, vocabulary, train_tokens=int(levels[:, 2].sum()), train_types=int(levels[:, 1].sum()))
 
@@ -210,8 +215,26 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _lexicon(frequent: DataFrame, shape: ModelShape) -> Lexicon:
     table = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = table["word"].to_numpy().view(np.uint64), table["count"].to_numpy()
-    clustered = min(int(np.count_nonzero(counts >= shape.min_count)), shape.clustered_words)
-    return Lexicon(HashIndex(words), counts, clustered, shape.pools)
+    return Lexicon(HashIndex(words), counts, int(np.count_nonzero(counts >= shape.min_count)), shape.pools)
+
+
+def _cluster(texts: DataFrame, lexicon: Lexicon, shape: ModelShape) -> np.ndarray:
+    """The class of each entry. During the rounds of exchange, words that take no part wait in their pools."""
+    core = replace(lexicon, clustered=min(lexicon.clustered, shape.clustered_words))
+    contexts = count_contexts(texts, core.bigrams, core.size)
+    core_classes = exchange_classes(contexts, core.size, shape.classes, shape.exchange_rounds)
+    if core.size == lexicon.size:
+        return core_classes
+
+    def classed_bigrams(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        tokens = Tokens.of(batch)
+        ranks, entries = lexicon.look_up(tokens)
+        classes = core_classes[core.entries(tokens, ranks)]
+        return tokens.earlier(entries, 1), entries, tokens.earlier(classes, 1), classes
+
+    bigrams = class_bigrams(contexts, core_classes, shape.classes)
+    placed = place_words(texts, classed_bigrams, range(core.clustered, lexicon.clustered), bigrams)
+    return np.insert(core_classes, core.clustered, placed)
 
 
 def _ngram_cells(tokens: Tokens, classes: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:

@@ -26,8 +26,10 @@ from hireloom.session import materialize
 
 CONTEXTS = "word bigint, contexts binary, counts binary"
 MERGED_AT_ONCE = 256
+MIN_GROUPS, WORDS_PER_GROUP = 1024, 4096
 
 Bigrams = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+ClassedBigrams = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def count_contexts(texts: DataFrame, bigrams_of: Bigrams, words: int) -> DataFrame:
@@ -80,10 +82,10 @@ def exchange_classes(contexts: DataFrame, words: int, classes: int, rounds: int)
     likelihood is undone, and later rounds move fewer words.
     """
     assigned = np.minimum(np.arange(words), classes - 1)
-    bigrams, turns = _class_bigrams(contexts, assigned, classes), 2
+    bigrams, turns = class_bigrams(contexts, assigned, classes), 2
     for number in range(rounds):
         proposed = _best_classes(contexts.where(f"word % {turns} = {number % turns}"), assigned, bigrams)
-        proposed_bigrams = _class_bigrams(contexts, proposed, classes)
+        proposed_bigrams = class_bigrams(contexts, proposed, classes)
         if log_likelihood(proposed_bigrams) >= log_likelihood(bigrams):
             assigned, bigrams = proposed, proposed_bigrams
         else:
@@ -91,6 +93,47 @@ def exchange_classes(contexts: DataFrame, words: int, classes: int, rounds: int)
     return assigned
 
 
+def place_words(texts: DataFrame, bigrams_of: ClassedBigrams, words: range, bigrams: np.ndarray) -> np.ndarray:
+    """The best class for each of some ``words`` while all others stay in theirs, or -1 if it never occurs.
+
+    ``bigrams_of`` gives both words of each bigram and then their present classes, which ``bigrams`` counts.
+    Neighbours are counted by class, so a word takes the same room however many words there are.
+    """
+    classes, groups = len(bigrams), max(-(-len(words) // WORDS_PER_GROUP), MIN_GROUPS)
+    # A word's group, its place in that, its class, and a context: a class after it, one before it, or itself.
+    axes = (groups, len(words) // groups + 1, classes, 2 * classes + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keys() -> Iterator[np.ndarray]:
+            for batch in small_batches(batches):
+                first, second, first_class, second_class = bigrams_of(batch["text"])
+                after = (first, first_class, np.where(first == second, 2 * classes, second_class))
+                before = (np.where(first == second, -1, second), second_class, classes + first_class)
+                for word, own, context in (after, before):
+                    wanted = np.flatnonzero((word >= words.start) & (word < words.stop))
+                    place, group = np.divmod(word[wanted] - words.start, groups)
+                    yield group << 32 | np.ravel_multi_index((place, own[wanted], context[wanted]), axes[1:])
+
+        for cells, counts in tally(keys()):
+            yield _context_rows(cells, counts.astype(np.min_scalar_type(counts.max())))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, parts in groupby(_unpacked(batches), itemgetter(0)):
+            total, own = np.zeros((axes[1], axes[3])), np.full(axes[1], -1)
+            for _, cells, counts in parts:
+                place, present, context = np.unravel_index(cells, axes[1:])
+                own[place] = present
+                total[place, context] += counts
+            seen = np.flatnonzero(own >= 0)
+            best = [gains(bigrams, own[at], *total[at, :-1].reshape(2, -1), total[at, -1]).argmax() for at in seen]
+            yield pa.record_batch({"word": seen * groups + group, "target": best})
+
+    grouped = texts.mapInArrow(count, CONTEXTS).repartition("word").sortWithinPartitions("word")
+    moves, placed = grouped.mapInArrow(choose, "word bigint, target bigint").toArrow(), np.full(len(words), -1)
+    placed[moves["word"].to_numpy()] = moves["target"].to_numpy()
+    return placed
+
+
 def log_likelihood(bigrams: np.ndarray) -> float:
     """The part of a class bigram model's log-likelihood that depends on the classes."""
     return _x_log_x(bigrams).sum() - _x_log_x(bigrams.sum(axis=0)).sum() - _x_log_x(bigrams.sum(axis=1)).sum()
@@ -144,7 +187,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield word, contexts, np.frombuffer(counts, f"u{len(counts) // len(contexts)}"), *others
 
 
-def _class_bigrams(rows: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
+def class_bigrams(rows: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for word, contexts, counts in _unpacked([batch]):
             following = slice(np.searchsorted(contexts, len(assigned)))

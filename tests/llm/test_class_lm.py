@@ -77,6 +77,15 @@ def test_exchange_separates_three_parts_of_speech_that_start_in_one_class(spark)
     assert len(set.union(*found)) == sum(map(len, found))
 
 
+def test_frequent_words_outside_the_exchange_choose_their_own_class(spark):
+    choose, parts = random.Random(1), [[f"{part}{no}ing" for no in range(20)] for part in ("who", "does", "what")]
+    texts = [" ".join(choose.choice(part) for part in parts) for _ in range(1000)]
+    shape = replace(SMALL, classes=8, clustered_words=45, cached_words=0)
+    model = fit_class_model(documents(spark, list(enumerate(texts))), shape)
+    found = [set(classes_of(model, " ".join(part))[:-1]) for part in parts]
+    assert len(set.union(*found)) == sum(map(len, found))
+
+
 def test_the_probabilities_after_any_history_add_up_to_one(model, sentences):
     ngrams, counts = model.ngrams, Counter(token for text in sentences for token in tokens(text))
     emitted = 10**ngrams.log_unknown_mass
