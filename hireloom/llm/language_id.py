@@ -11,6 +11,7 @@ into passages, and all of them vote by their length.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,10 @@ SPECTRUM_BITS = 14
 NGRAM_MULTIPLIERS = {1: 2654435761, 2: 2246822519, 3: 3266489917, 4: 668265263}
 # Turns regression outputs, which aim at 1 and 0, into a confidence.
 SHARPNESS = 8.0
+# A floor is this share of the output that all but the weakest few held-out texts reach.
+FLOOR_SHARE, FLOOR_QUANTILE = 0.8, 0.02
+EXCERPT_CHARS = (4, 16, 64, 256, 1024)
+HELD_OUT_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,31 @@ class LanguageModel:
         return np.where(known, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED), confidence * known
 
 
+@dataclass(frozen=True)
+class LanguageScreen:
+    """Tells texts in a model's languages from all others.
+
+    The confidence only compares the learned languages, so the best one's own output must also reach a floor.
+    Outputs rise with a passage's variety of n-grams, and so do the floors.
+    """
+
+    model: LanguageModel
+    min_score: float
+    floors: dict[str, np.ndarray]
+    """Per language, a row of rising passage norms and a row with the least output at each."""
+
+    def accepts(self, texts: pa.Array) -> list[np.ndarray]:
+        outputs, variety = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts))
+        for text, share, presence, norms in _passages(texts):
+            np.add.at(outputs, text, (presence @ self.model.weights) * (share / norms)[:, None])
+            np.add.at(variety, text, share * norms)
+        best, floor = np.array(self.model.languages)[outputs.argmax(axis=1)], np.full(len(texts), -np.inf)
+        for language, curve in self.floors.items():
+            floor[best == language] = np.interp(variety[best == language], *curve)
+        confidence = 1 / np.exp(SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+        return [(confidence >= self.min_score) & (outputs.max(axis=1) >= floor)]
+
+
 def fit_language_model(
     docs: DataFrame, texts_per_language: int = 1000, landmarks: int = 256, ridge: float = 1e-2
 ) -> LanguageModel:
@@ -97,11 +127,45 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_results(docs, model.predict, "lang_pred string, score double", text_or_empty(), has_letter())
 
 
+def drop_unknown_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float, texts_per_language: int = 1000
+) -> DataFrame:
+    """The ``docs`` that have a letter and pass the ``LanguageScreen`` of a ``model`` that was fitted on them.
+
+    A language with too few labelled texts to hold one out has no floor.
+    """
+    screen = LanguageScreen(model, min_score, _held_out_floors(docs, texts_per_language))
+    rows = docs.where(has_letter()).select("text", F.struct("*").alias("row"))
+    return with_results(rows, screen.accepts, "accepted boolean", text_or_empty()).where("accepted").select("row.*")
+
+
 def has_letter() -> Column:
     """Whether the column ``text`` has a letter of any script."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _held_out_floors(docs: DataFrame, texts_per_language: int) -> dict[str, np.ndarray]:
+    """Fit a model on most of the sample, and see what it gives to shorter and longer excerpts of the rest."""
+    labelled = docs.select(text_or_empty().alias("text"), F.col("lang").alias("label"), "doc_id")
+    sample = sample_per_label(labelled.where(has_letter()), texts_per_language, ["doc_id", "text"])
+    held_out = F.col("rank") % HELD_OUT_EVERY == 0
+    model = fit_language_model(sample.where(~held_out).withColumnRenamed("label", "lang"), texts_per_language)
+
+    def measure(texts: pa.Array) -> list[np.ndarray]:
+        variety = np.zeros(len(texts))
+        for text, share, _, norms in _passages(texts):
+            np.add.at(variety, text, share * norms)
+        return [variety, model.outputs(texts).max(axis=1)]
+
+    excerpts = sample.where(held_out).select("label", "text", F.explode(F.lit(list(EXCERPT_CHARS))).alias("chars"))
+    measured = with_results(excerpts, measure, "variety double, output double", F.left("text", "chars"))
+    points = measured.groupBy("label", "chars").agg(F.median("variety"), F.percentile("output", FLOOR_QUANTILE))
+    curves = defaultdict(list)
+    for language, _, variety, output in points.collect():
+        curves[language].append((variety, FLOOR_SHARE * output))
+    return {language: np.array(sorted(curve)).T for language, curve in curves.items()}
+
+
 def _landmark_spectra(sample: DataFrame, per_language: int) -> np.ndarray:
     """The unit-length spectra of one passage from the middle of each language's first sampled texts."""
 

@@ -51,6 +51,20 @@ def test_language_id_drops_texts_without_letters_and_keeps_prose(stages):
     assert {1, 2, 3, 4} <= dropped <= {row[0] for row in ODD_ROWS}
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"], ["en", "de", "fr", "es"]], ids=len)
+def test_language_id_drops_unlearned_languages(spark, small_dir, languages):
+    table = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in table if row["lang"] in languages]
+    known = [(doc_id, text, lang if doc_id % 5 else None) for doc_id, text, lang in known]
+    # These sentences are made up for the test.
+    foreign = [
+        (-1, "Ночью река вышла из берегов, и утром жители города увидели, что старый мост закрыт для движения."),
+        (-2, "夜のうちに川があふれ、朝になると町の人々は古い橋が通行止めになっていることを知った。"),
+    ]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known + foreign), small_dir)
+    assert {row.doc_id for row in kept.collect()} == {row[0] for row in known}
+
+
 def test_one_document_of_each_group_stays(stages):
     texts = [row.text for row in stages["exact_dedup"]]
     assert sorted(map(lowered, texts)) == sorted({lowered(row.text) for row in stages["language_id"]})
