@@ -172,6 +172,19 @@ def test_odd_rows_come_back_whole_and_repeats_are_spread(spark, encoder, tokeniz
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 7).values()) < 150
 
 
+def test_neighbour_lists_are_never_collected_all_at_once(spark, encoder, monkeypatch):
+    docs = documents(spark, [(seed, prose(seed, 8, 50)) for seed in range(200)])
+    to_arrow, collected = type(docs).toArrow, [0]
+
+    def measured(rows):
+        collected.append((table := to_arrow(rows)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    assert {piece.doc_id for piece in pack(docs, encoder, window=128).collect()} == set(range(200))
+    assert max(collected) <= 32 * 200
+
+
 def test_texts_without_terms_are_packed(spark, encoder):
     pieces = pack(documents(spark, [(1, None), (2, "")]), encoder).collect()
     assert [(piece.doc_id, piece.ids, piece.offset) for piece in pieces] == [(1, bytes(4), 0), (2, bytes(4), 1)]
