@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireloom import plain_sql
-from hireloom.learning import queries
+from hireloom.learning import queries, recommendations
 from hireloom.learning.recommendations import Routes, recommend_open_jobs
 from hireloom.sources.datasets import read_raw
 from tests.comparing import assert_rows, database
@@ -125,6 +125,21 @@ def test_recommendations_are_open_jobs_not_yet_applied_to(spark, awkward_dir, as
         assert [row.recommendation_rank for row in rows] in ([1], [1, 2]) and rows[0].score >= rows[-1].score > 0
 
 
+def test_departments_that_cannot_reach_a_candidates_best_are_not_ranked(spark, tmp_path, monkeypatch):
+    jobs = [(f"{team}-{no}", None, f"team{team}", None, "Open", None, None) for team in range(40) for no in range(6)]
+    tables = {
+        "raw_jobs": jobs,
+        "raw_candidates": [(f"c{no}", *[None] * 7) for no in range(20)],
+        "raw_applications": [(f"a{no}", f"{no}-0", f"c{no}", None, None, None) for no in range(20)],
+    }
+    top_k, ranked = recommendations.top_k, []
+    monkeypatch.setattr(recommendations, "top_k", lambda rows, *rest: ranked.append(rows.count()) or top_k(rows, *rest))
+    result = queries.recommend_open_jobs(spark, write_tables(tmp_path, tables), k=2)
+    expected = [(f"c{no}", f"{no}-{rank}", rank) for no in range(20) for rank in (1, 2)]
+    assert_rows(result.select("candidate_id", "job_id", "recommendation_rank"), expected)
+    assert max(ranked) <= 6 * 20
+
+
 def test_recommendations_foresee_later_applications_better_than_popularity(spark, medium_dir):
     raw = read_raw(spark, medium_dir)
     earlier = raw.applications.where("apply_date < '2025-09-10'")
