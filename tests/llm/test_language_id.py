@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hireloom.llm import queries
-from hireloom.llm.language_id import fit_language_model, identify_languages
+from hireloom.llm import language_id, queries
+from hireloom.llm.language_id import drop_unknown_languages, fit_language_model, identify_languages
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, with_clashing_columns
 
 # The syllables of three made-up languages. The first two use the same letters, in another order.
@@ -46,6 +46,19 @@ def test_the_whole_text_decides_and_labels_play_no_part(spark, model):
     assert [row.lang_pred for row in identify_languages(documents(spark, rows), model).collect()] == ["bb", "cc"]
 
 
+def test_every_labelled_text_teaches_the_model_and_every_held_out_one_the_floors(spark, monkeypatch):
+    def counting(name):
+        step, counts = getattr(language_id, name), []
+        monkeypatch.setattr(language_id, name, lambda rows, *rest: counts.append(rows.count()) or step(rows, *rest))
+        return counts
+
+    fitted, measured = counting("sum_arrays"), counting("with_results")
+    docs = documents(spark, [(seed, speak("aa", seed, 8), "aa") for seed in range(1600)])
+    drop_unknown_languages(docs, fit_language_model(docs), 0.5)
+    held_out = docs.where(f"xxhash64(text) % {language_id.HELD_OUT_EVERY} = 0").count()
+    assert fitted == [1600] and held_out > 350 and measured[-2] == held_out * len(language_id.EXCERPT_CHARS)
+
+
 def test_odd_rows(spark, model):
     found = identify_languages(with_clashing_columns(documents(spark, ODD_ROWS), "score"), model).collect()
     assert [(row.lang_pred, row.score) for row in found[:4]] == [("und", 0)] * 4
