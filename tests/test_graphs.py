@@ -11,10 +11,12 @@ import pytest
 from hireloom.analytics import queries
 from hireloom.analytics.hire_chance import hire_chance_by_status
 from hireloom.functions.recruiting import FINAL_STATUSES
+from hireloom.operators import graph
 from hireloom.operators.graph import connected_components, propagate
 from hireloom.sources.datasets import read_raw
 from tests.comparing import assert_rows, database, rows_of
 from tests.made_up import frame, read_rows, write_tables
+from tests.running import sql_settings
 
 
 @pytest.mark.parametrize("last_task_edges", [40, 10_000])
@@ -35,6 +37,16 @@ def test_propagation_refuses_a_flow_that_never_dies_out(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_step_of_a_middling_graph_takes_no_more_tasks_than_there_are_cores(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    nodes = spark.range(20_000 * cores)
+    edges = nodes.selectExpr("id AS source", "id AS node", "0.5d AS weight")
+    monkeypatch.setattr(graph, "_one_hop_further", lambda _, dealt, *rest: tasks.append(dealt.rdd.getNumPartitions()))
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 4 * cores}), pytest.raises(ArithmeticError):
+        propagate(nodes.selectExpr("id AS node", "1d AS seed"), edges, max_steps=1)
+    assert tasks == [cores]
+
+
 def test_job_ranks_are_the_random_walks_limit(spark, awkward_dir, as_if_large):
     jobs = {row["job_id"]: index for index, row in enumerate(read_rows(awkward_dir, "raw_jobs"))}
     usable = [row for row in read_rows(awkward_dir, "raw_applications") if row["apply_date"] and row["job_id"] in jobs]
