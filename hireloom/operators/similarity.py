@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import or_zero, whole_units
+from hireloom.operators.frames import union_all
 from hireloom.operators.joins import lookup
 from hireloom.operators.ranking import top_k
 from hireloom.operators.sequences import Sequences, position
-from hireloom.session import materialize, measure
+from hireloom.operators.skew import HotKeys
+from hireloom.session import materialize, measure, shuffle_partitions
 
 # Sets of up to this many items are indexed under all their subsets, 255 at most.
 SMALL_SET = 8
+# Subsets are searched in these turns, the largest first, as the partners found there rule out most later ones.
+SUBSET_TURNS = ("shared > 4", "shared = 4", "shared < 4")
 # Larger sets are indexed under the beginnings of this many random orders of their items, and later of more.
 FIRST_ORDERINGS = 16
 # The search goes on until it reaches this share of the best similarities of a sample of the sets.
@@ -42,18 +46,18 @@ def nearest_sets(sets: DataFrame, k: int, target_share: float = TARGET_SHARE) ->
     sets = materialize(sets.toDF("name", "items")).where(F.size("items") > 0).withColumn("id", F.xxhash64("name"))
     best, orderings = _best(_likely_partners(sets, k, range(FIRST_ORDERINGS)), sets, k), FIRST_ORDERINGS
 
-    holders = sets.select(F.explode("items").alias("item"), "id", F.size("items").alias("size"))
+    holders = _holders(sets)
     is_audited = F.col("id").isin([row.id for row in sets.select("id").orderBy("id").head(AUDITED_SETS)])
 
     def audited_total(pairs: DataFrame) -> float:
         return measure(pairs.where(is_audited), total=or_zero(F.sum("similarity")))["total"]
 
-    target = target_share * audited_total(_true_partners(holders.where(is_audited), holders, k))
+    target = target_share * audited_total(_true_partners(holders.where(is_audited), sets, k))
     while audited_total(best) < target:
         meetings = measure(holders.groupBy("item").count(), meetings=F.sum(F.pow("count", 2)))["meetings"]
         probes = measure(sets, probes=F.sum(F.size(_prefix_lengths(F.size("items")))))["probes"]
         if probes * orderings * k * (k + 1) >= meetings:
-            best = _best(_true_partners(holders, holders, k).select("id", "other"), sets, k)
+            best = _best(_true_partners(holders, sets, k).select("id", "other"), sets, k)
             break
         further = _likely_partners(sets, k, range(orderings, 2 * orderings))
         best, orderings = _best(further.union(best.select("id", "other")).distinct(), sets, k), 2 * orderings
@@ -66,12 +70,19 @@ def _best(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     shared = F.size(F.array_intersect("items", "other_items"))
     similarity = (shared / (F.size("items") + F.size("other_items") - shared)).alias("similarity")
     scored = pairs.join(sets, "id").select("id", "other", "name", "other_name", similarity)
-    return materialize(top_k(scored, ["name"], [F.desc("similarity"), "other_name"], k, "rank").where("similarity > 0"))
+    ranked = top_k(scored, ["id", "name"], [F.desc("similarity"), "other_name"], k, "rank")
+    return materialize(ranked.where("similarity > 0"))
 
 
-def _true_partners(asking: DataFrame, holders: DataFrame, k: int) -> DataFrame:
+def _holders(sets: DataFrame) -> DataFrame:
+    return sets.select(F.explode("items").alias("item"), "id", F.size("items").alias("size"))
+
+
+def _true_partners(asking: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """The ``k`` most similar sets for certain, by counting shared items through an inverted index."""
-    others = holders.toDF("item", "other", "other_size")
+    # While few sets ask, their meetings are then counted where they arise, and never shuffled.
+    dealt = sets.repartition(shuffle_partitions(sets.sparkSession), "id")
+    others = _holders(dealt).toDF("item", "other", "other_size")
     met = lookup(others, materialize(asking), "item", spread_by="other").where("id != other")
     shared = met.groupBy("id", "size", "other", "other_size").count()
     scored = shared.selectExpr("id", "other", "count / (size + other_size - count) AS similarity")
@@ -82,36 +93,64 @@ def _likely_partners(sets: DataFrame, k: int, orderings: range) -> DataFrame:
     """The pairs worth measuring. Ids and items are hashes here; a collision only adds a pair."""
     hashes = F.transform("items", lambda item: F.xxhash64(item))
     sized = sets.select("id", F.size("items").alias("size"), hashes.alias("hashes"))
-    is_small = F.col("size") <= SMALL_SET
-    # Stored, because the planner takes exploded rows for no larger than their source and might broadcast them.
-    sampled = _sampled_subsets(sized.where(~is_small), orderings)
-    subsets = materialize(_all_subsets(sized.where(is_small)).unionByName(sampled))
-
-    member = F.struct(F.col("id").alias("other"), F.col("size").alias("other_size"))
-    last_size = F.max(F.when(F.col("place") > k, F.col("size")))
-    index = materialize(
-        top_k(subsets.drop("shared"), ["subset"], ["size", "id"], k + 1, "place")
-        .groupBy("subset")
-        .agg(F.collect_list(member).alias("smallest"), last_size.alias("last_size"))
-        .where(F.size("smallest") > 1)
-    )
+    sized, is_small = materialize(sized).withColumn("assured", F.lit(0.0)), F.col("size") <= SMALL_SET
+    small, sampled = sized.where(is_small), materialize(_sampled_subsets(sized.where(~is_small), orderings))
+    subsets = _all_subsets(small).unionByName(sampled)
+    hot = HotKeys.find(subsets, ["subset"])
+    guests = _smallest_in_other_shards(subsets, hot, k)
+
+    # A small set's bounds are tight for its best partners, so once k of them reach a bound, that is
+    # assured and it drops lower ones. A large set's aren't, so it counts votes.
+    promise = F.when(is_small, F.max("promise")).otherwise(F.sum("promise")).alias("promise")
+    order, found, asking = [F.desc("promise"), "other"], [], small
+
+    def merged(partners: DataFrame) -> DataFrame:
+        pairs = partners.groupBy("id", "size", "other").agg(promise)
+        placed = pairs.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
+        return placed.where(~is_small | (F.col("place") <= k))
+
+    for turn in SUBSET_TURNS:
+        members = hot.scatter(_all_subsets(asking).unionByName(sampled), "id").unionByName(guests).where(turn)
+        met = _with_smallest(members, hot.join_keys, k).repartition(shuffle_partitions(sets.sparkSession), "id")
+        partners = met.select("id", "size", "shared", F.inline("smallest"))
+        bound_or_votes = F.when(is_small, _at_least(F.col("other_size"))).otherwise(F.col("shared"))
+        found.append(materialize(merged(partners.withColumn("promise", bound_or_votes))))
+        reached = union_all(found).where(F.col("place") == k).groupBy("id").agg(F.max("promise").alias("reached"))
+        asking = small.join(reached, "id", "left").withColumn("assured", or_zero("reached"))
+    best = merged(union_all(found).drop("place").repartition("id"))
+    return best.where(F.col("place") <= 2 * k * len(orderings)).select("id", "other")
+
+
+def _at_least(other_size: Column) -> Column:
+    """The similarity of a set to one of ``other_size``, if they have no more than a subset in common."""
+    return F.col("shared") / (F.col("size") + other_size - F.col("shared"))
+
+
+def _smallest_in_other_shards(subsets: DataFrame, hot: HotKeys, k: int) -> DataFrame:
+    """Copies of each hot subset's k + 1 smallest sets for the shards that lack them. They seek no partners there."""
+    if not hot.hashes_by_shards:
+        return subsets.limit(0)
+    smallest = top_k(subsets.where(hot.is_hot()), ["subset"], ["size", "id"], k + 1, "place").drop("place")
+    copies = hot.replicate(hot.scatter(smallest, "id").withColumnRenamed("_shard", "home"))
+    return materialize(copies.where("_shard != home").drop("home").withColumn("assured", F.lit(float("inf"))))
+
+
+def _with_smallest(members: DataFrame, subset: list[str], k: int) -> DataFrame:
+    """Each set with those of its subset's k + 1 ``smallest`` that reach what it is ``assured`` of, if any do."""
+    in_order = Window.partitionBy(*subset).orderBy("size", "id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    member = F.when(F.col("place") <= k + 1, F.struct(F.col("id").alias("other"), F.col("size").alias("other_size")))
+
+    def is_promising(partner: Column) -> Column:
+        return (partner["other"] != F.col("id")) & (_at_least(partner["other_size"]) >= F.col("assured"))
 
-    def at_least(other_size: str) -> Column:
-        return F.col("shared") / (F.col("size") + F.col(other_size) - F.col("shared"))
-
-    # A full entry proves that k partners reach its last one's bound. A small set's bounds are tight
-    # for its best partners, so it drops lower ones. A large set's aren't, so it counts votes.
-    assured = or_zero(F.max(at_least("last_size")).over(Window.partitionBy("id")))
-    found = (
-        lookup(subsets, index, "subset", spread_by="id")
-        .withColumn("assured", assured)
-        .select("id", "size", "shared", "assured", F.inline("smallest"))
-        .where((F.col("id") != F.col("other")) & (~is_small | (at_least("other_size") >= F.col("assured"))))
-        .groupBy("id", "size", "other")
-        .agg(F.when(is_small, F.max(at_least("other_size"))).otherwise(F.sum("shared")).alias("promise"))
+    return (
+        members.withColumn("place", F.row_number().over(in_order))
+        .where((F.col("place") <= k + 1) | (_at_least(F.col("shared")) >= F.col("assured")))
+        .withColumn("smallest", F.collect_list(member).over(whole))
+        .where((F.size("smallest") > 1) & (_at_least(F.get("smallest", 0)["other_size"]) >= F.col("assured")))
+        .select("id", "size", "shared", F.filter("smallest", is_promising).alias("smallest"))
     )
-    best = top_k(found, ["id"], [F.desc("promise"), "other"], 2 * k * len(orderings), "place")
-    return best.where(~is_small | (F.col("place") <= k)).select("id", "other")
 
 
 def _all_subsets(sized: DataFrame) -> DataFrame:
@@ -120,7 +159,7 @@ def _all_subsets(sized: DataFrame) -> DataFrame:
     chosen = [F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("hashes", bit)).otherwise(0) for bit in range(SMALL_SET)]
     subset = reduce(lambda combined, item: combined.bitwiseXOR(item), chosen)
     masked = sized.withColumn("mask", F.explode(masks))
-    return masked.select("id", "size", subset.alias("subset"), F.bit_count("mask").alias("shared"))
+    return masked.select("id", "size", "assured", subset.alias("subset"), F.bit_count("mask").alias("shared"))
 
 
 def _prefix_lengths(size: Column) -> Column:
@@ -143,7 +182,7 @@ def _sampled_subsets(sized: DataFrame, orderings: range) -> DataFrame:
 
     orders = F.transform(F.sequence(F.lit(orderings[0]), F.lit(orderings[-1])), shuffled)
     subsets = F.array_append(F.flatten(F.transform(orders, prefixes)), named(F.col("hashes")))
-    return sized.select("id", "size", F.inline(F.array_distinct(subsets)))
+    return sized.select("id", "size", "assured", F.inline(F.array_distinct(subsets)))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from hireloom.operators import similarity
 from hireloom.operators.similarity import nearest_sets, overlapping_sets
 from tests.comparing import assert_rows, database
 from tests.made_up import frame, read_rows
+from tests.running import large_table_paths
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -119,6 +120,17 @@ def test_nearest_sets_of_any_size(spark, sizes, vocabulary, share):
     assert share_of_best_similarity(sets, result.collect()) >= share
 
 
+def test_nearest_sets_store_no_row_per_subset_and_do_not_change_when_hot_ones_are_split(spark, monkeypatch):
+    draw, store, stored = random.Random(8), similarity.materialize, []
+    rows = [(str(no), sorted(map(str, draw.sample(range(14), draw.randint(1, 8))))) for no in range(300)]
+    sets = frame(spark, "id string, items array<string>", rows + [(f"copy{no}", ["0"]) for no in range(1500)])
+    monkeypatch.setattr(similarity, "materialize", lambda table: stored.append(store(table)) or stored[-1])
+    expected = nearest_sets(sets, 2).collect()
+    assert max(table.count() for table in stored) <= 2 * 1800
+    with large_table_paths(spark):
+        assert_rows(nearest_sets(sets, 2), expected)
+
+
 def test_nearest_sets_among_many_large_and_barely_similar_ones(spark):
     draw = random.Random(8)
     sets = {str(no): set(map(str, draw.sample(range(2000), draw.randint(20, 40)))) for no in range(4000)}
