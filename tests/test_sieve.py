@@ -8,7 +8,7 @@ from hireloom.schemas import TableSpec
 from hireloom.session import materialize
 from hireloom.sources.table import Table
 from tests.comparing import assert_rows
-from tests.running import sql_settings
+from tests.running import physical_plan, sql_settings
 
 SPEC = TableSpec("numbers", {"key": "string", "number": "bigint"}, key=("key",))
 
@@ -45,3 +45,18 @@ def test_no_stored_key_is_taken_for_unseen(spark, stored_type):
     stored = numbers(spark, 0, 5000).withColumn("key", F.col("key").cast(stored_type))
     records = numbers(spark, 4800, 5100).withColumn("key", F.col("key").cast("bigint"))
     assert_rows(merge.unseen(stored, records, ["key"], "number"), [(no, no) for no in range(5000, 5100)])
+
+
+def test_a_first_load_groups_only_the_records_whose_key_may_repeat(spark, monkeypatch):
+    first, grouped = merge.first_per_key, []
+    monkeypatch.setattr(merge, "first_per_key", lambda rows, *rest: grouped.append(rows.count()) or first(rows, *rest))
+    records = numbers(spark, 0, 5000).union(numbers(spark, 0, 200, shift=-9000))
+    expected = [(str(no), no - 9000 * (no < 200)) for no in range(5000)]
+    assert_rows(merge.unseen(records.limit(0), records, ["key"], "number"), expected)
+    assert grouped[-1] < 1300
+
+
+def test_a_patched_table_is_read_whole_though_most_rows_bypass_the_shuffle(patched):
+    table, latest = patched
+    assert_rows(table.read(), latest)
+    assert "LeftAnti, BuildRight" in physical_plan(table.read())
