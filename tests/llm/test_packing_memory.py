@@ -3,9 +3,13 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from hireloom.llm import corpus_index
 from hireloom.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, ShardIndex
-from hireloom.llm.packing import retrieval_order
-from tests.llm.corpus import prose
+from hireloom.llm.packing import pack, retrieval_order
+from hireloom.llm.tokens import TokenEncoder
+from hireloom.session import materialize
+from tests.llm.corpus import documents, prose
+from tests.running import physical_plan
 
 
 def with_peak_bytes(action):
@@ -37,3 +41,23 @@ def test_indexing_needs_no_working_memory_for_every_word_of_a_shard():
     index, peak = with_peak_bytes(lambda: ShardIndex(texts, corpus, exact_sums=True))
     assert peak < 3 * texts.nbytes
     assert index.scores(1499)[-2:].tolist() == ShardIndex(texts[-2:], corpus, exact_sums=True).scores(1).tolist()
+
+
+def test_a_search_task_needs_only_one_python_worker(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(corpus_index, "materialize", noting_the_plan)
+    pack(documents(spark, [(seed, prose(seed, 8, 50)) for seed in range(50)]), TokenEncoder(), window=128)
+    assert max(stage.count("MapInArrow") for plan in plans for stage in plan.split("Exchange")) == 1
+
+
+def test_counting_tokens_does_not_gather_their_ids():
+    encoder, texts = TokenEncoder(), pa.array(["", *(prose(seed, 200, 50, "qzxjkv") for seed in range(200))])
+    encoder.encode(texts)
+    (_, expected), encoding_peak = with_peak_bytes(lambda: encoder.encode(texts))
+    (counts,), peak = with_peak_bytes(lambda: encoder.count(texts))
+    assert counts.tolist() == expected.tolist() and peak < 0.6 * encoding_peak
