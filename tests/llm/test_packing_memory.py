@@ -3,13 +3,13 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from hireloom.llm import corpus_index
+from hireloom.llm import corpus_index, packing
 from hireloom.llm.bm25 import FREQUENCY_BITS, CorpusStatistics, ShardIndex
 from hireloom.llm.packing import pack, retrieval_order
 from hireloom.llm.tokens import TokenEncoder
 from hireloom.session import materialize
 from tests.llm.corpus import documents, prose
-from tests.running import physical_plan
+from tests.running import physical_plan, sql_settings
 
 
 def with_peak_bytes(action):
@@ -55,6 +55,46 @@ def test_a_search_task_needs_only_one_python_worker(spark, monkeypatch):
     assert max(stage.count("MapInArrow") for plan in plans for stage in plan.split("Exchange")) == 1
 
 
+def test_no_row_holds_a_whole_shard_or_all_the_queries_of_a_task(spark, monkeypatch):
+    texts = [prose(seed, 4000, 200_000) for seed in range(120)]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    corpus = CorpusStatistics.of(np.arange(2**FREQUENCY_BITS) % 50, len(texts), 4000 * len(texts))
+    map_in_arrow, everything = type(docs).mapInArrow, np.ones(len(texts), bool)
+
+    def small_rows(batches):
+        for batch in batches:
+            assert all(batch.slice(row, 1).nbytes < 200_000 for row in range(len(batch)))
+            yield batch
+
+    def checking_rows(rows, task, schema):
+        return map_in_arrow(rows, lambda batches: small_rows(task(small_rows(batches))), schema)
+
+    def index_partition(batches):
+        return (ShardIndex(batch["text"], corpus, batch["doc_id"].to_numpy(), exact_sums=True) for batch in batches)
+
+    def lists(index):
+        return {text: best.tolist() for text, best in index.neighbours(everything, everything, 20)}
+
+    monkeypatch.setattr(type(docs), "mapInArrow", checking_rows)
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = lists(corpus_index.CorpusIndex(docs, index_partition, np.ones(len(texts))))
+    assert found == lists(ShardIndex(pa.array(texts), corpus, exact_sums=True))
+
+
+def test_a_chain_is_encoded_a_little_at_a_time_into_the_same_pieces(monkeypatch):
+    encoder, texts = TokenEncoder(), [prose(seed, seed % 40, 50) for seed in range(1000)]
+    members = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+
+    def pieces():
+        return packing._pieces((members.slice(start, 10) for start in range(0, len(members), 10)), encoder, 7, 2**32)
+
+    (whole,) = pieces()
+    _, whole_peak = with_peak_bytes(lambda: sum(map(len, pieces())))
+    monkeypatch.setattr(packing, "CUTTING_BYTES", 10_000)
+    _, peak = with_peak_bytes(lambda: sum(map(len, pieces())))
+    assert pa.concat_batches(list(pieces())) == whole and peak < 0.25 * whole_peak
+
+
 def test_counting_tokens_does_not_gather_their_ids():
     encoder, texts = TokenEncoder(), pa.array(["", *(prose(seed, 200, 50, "qzxjkv") for seed in range(200))])
     encoder.encode(texts)
