@@ -5,9 +5,10 @@ from datetime import date, datetime
 import pytest
 
 from hireloom.plans.ingest import Load, ingest, raw_table, trial_installation
+from hireloom.quality.checks import compare_states
 from tests.comparing import assert_rows
-from tests.made_up import write_tables
-from tests.running import sql_settings
+from tests.made_up import frame, write_tables
+from tests.running import physical_plan, sql_settings
 
 AT, DAY = datetime(2026, 1, 1), date(2026, 1, 1)
 
@@ -39,3 +40,23 @@ def test_only_a_delivery_as_large_as_its_table_rewrites_it(spark, tmp_path, stor
         table = loaded(spark, folder, "candidates")
     assert len(patched.current().patches) == 1 and len(table.current().patches) == patches
     assert_rows(table.read(), patched.read())
+
+
+def test_a_log_that_a_rerun_left_alone_is_compared_in_one_scan(spark, awkward_dir):
+    layout, load = trial_installation(spark, awkward_dir), Load(awkward_dir, AT, ["workflow_events"])
+    first, second = (ingest(spark, load, layout)["workflow_events"].after for _ in range(2))
+    comparison = compare_states(first, second)
+    plan = physical_plan(comparison)
+    assert "hashpartitioning" not in plan and plan.count("raw_workflow_events.parquet") == 1
+    assert_rows(comparison, [(first.count(), first.count(), 0)])
+
+
+def test_states_that_share_only_their_folder_or_their_files_are_compared_row_by_row(spark, tmp_path):
+    def append(*values):
+        frame(spark, "value string", [*zip(values)]).write.mode("append").parquet(str(tmp_path))
+        return spark.read.parquet(str(tmp_path))
+
+    first, second = append(None, "x", "x"), append(None, "y")
+    assert_rows(compare_states(first, second), [(3, 5, 1)])
+    assert_rows(compare_states(second.where("value = 'x'"), second), [(2, 5, 3)])
+    assert_rows(compare_states(second.limit(0), second.limit(0)), [(0, 0, 0)])
