resume_stopped_ingest: commit what the stopped load already wrote

Symptom: A restart screened, merged and wrote the remaining tables again, although the stopped load had written them in full and only their commits were missing.
Evidence: On ten times sf0.1, the restart's five largest steps alone read 13.2M rows and shuffled 226 MB, all of it work that had been done before the stop.
Fix: A load puts its written but uncommitted versions on storage beside its journal, and a restart commits them, parents first. If their files are gone or another job has changed a raw table, it loads from the delivery as before.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1527 -> 1027 s, shuffle 4.99 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 2.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 7105 -> 3836 s, shuffle 39.05 -> 21.54 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 15.41 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 554 MB; with hot keys, at 1 GB of input CPU 2051 -> 906 s, shuffle 4.84 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 2.34 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ class ScreenedSource:
         return screening.rejected(self.records.read(REJECTED))
 
 
+@dataclass(frozen=True)
+class StagedTable:
+    """A raw table's next state, written but not committed. It is kept on storage, so that a later run can commit it."""
+
+    version: Version
+    counts: RecordCounts
+    new_folders: list[str]
+    new_bytes: int
+
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> StagedTable:
+        return cls(**entry | {"version": Version(**entry["version"]), "counts": RecordCounts(**entry["counts"])})
+
+
 @dataclass(frozen=True)
 class LoadedTable:
     """What a load did to one raw table."""
@@ -134,12 +149,17 @@ def ingest(
 
 
 def resume_ingest(spark: SparkSession, layout: Layout) -> dict[str, LoadedTable]:
-    """Finish the last load from what is on storage, skipping the tables that it committed."""
+    """Finish the last load from what is on storage, skipping the tables that it committed.
+
+    If it had written the others, they are only committed. Otherwise they are loaded from the delivery.
+    """
     loads = _loads(spark, layout)
     if not (load_no := len(loads)):
         return {}
     entry = loads.read(load_no)
     remaining = [name for name in entry["sources"] if raw_table(spark, layout, name).notes.get("load_no") != load_no]
+    if staged := _still_staged(spark, layout, load_no, remaining):
+        return _commit_in_turn(spark, layout, load_no, staged, None)
     load = Load(**entry | {"load_time": datetime.fromisoformat(entry["load_time"]), "sources": remaining})
     return _run(spark, load, layout, load_no, None)
 
@@ -187,6 +207,10 @@ def _loads(spark: SparkSession, layout: Layout) -> Journal:
     return Journal(spark, f"{layout.raw}/_loads")
 
 
+def _stagings(spark: SparkSession, layout: Layout, load_no: int) -> Journal:
+    return Journal(spark, f"{layout.raw}/_staged/{load_no}")
+
+
 def _run(
     spark: SparkSession, load: Load, layout: Layout, load_no: int, before_commit: Callable[[str], None] | None
 ) -> dict[str, LoadedTable]:
@@ -198,29 +222,66 @@ def _run(
     bases = {name: table.current() for name, table in tables.items()}
     stored = Datasets(lambda name: tables[name].read(bases[name]))
 
-    def write(source: ScreenedSource) -> Version:
+    def write(source: ScreenedSource) -> StagedTable:
         if source.counts.rejected:
             source_quarantine(spark, layout.quarantine, source.name).add(source.rejected())
-        return _stage_changes(tables[source.name], bases[source.name], source, load.load_time)
+        table, base = tables[source.name], bases[source.name]
+        version = _stage_changes(table, base, source, load.load_time)
+        new_folders = [folder for folder in version.folders if folder not in base.folders]
+        return StagedTable(version, source.counts, new_folders, table.size(new_folders))
 
     with scratch_folder(spark):
         sources = _screen_sources(spark, stored, read_delivery(spark, load.delivery, names), names, load.strict)
         _record_load(spark, load, layout, load_no)
         missing = [name for name, base in bases.items() if base.number == 0]
         bases |= {name: tables[name].commit(bases[name]) for name in missing}
-        staged = concurrently(spark, write, sources)
-
+        staged = dict(zip(names, concurrently(spark, write, sources)))
+    if staged:
+        _record_staging(spark, layout, load_no, bases, staged)
+    return _commit_in_turn(spark, layout, load_no, staged, before_commit)
+
+
+def _commit_in_turn(
+    spark: SparkSession,
+    layout: Layout,
+    load_no: int,
+    staged: dict[str, StagedTable],
+    before_commit: Callable[[str], None] | None,
+) -> dict[str, LoadedTable]:
     loaded = {}
-    for source, version in zip(sources, staged):
+    for name, change in staged.items():
         if before_commit:
-            before_commit(source.name)
-        table = tables[source.name]
-        table.commit(version, load_no=load_no, records=asdict(source.counts))
-        loaded[source.name] = LoadedTable(table.spec.name, stored[source.name], table.read(), source.counts)
-        log.info("Loaded %s: %d record(s), %d rejected", table.spec.name, source.counts.read, source.counts.rejected)
+            before_commit(name)
+        table, counts = raw_table(spark, layout, name), change.counts
+        base = table.current()
+        committed = table.commit(change.version, load_no=load_no, records=asdict(counts))
+        loaded[name] = LoadedTable(table.spec.name, table.read(base), table.read(committed), counts)
+        log.info("Loaded %s: %d record(s), %d rejected", table.spec.name, counts.read, counts.rejected)
     return loaded
 
 
+def _record_staging(
+    spark: SparkSession, layout: Layout, load_no: int, bases: dict[str, Version], staged: dict[str, StagedTable]
+) -> None:
+    """Put on storage what a load has written, and the versions of the raw layer that it was derived from."""
+    stagings = _stagings(spark, layout, load_no)
+    numbers = {name: base.number for name, base in bases.items()}
+    stagings.write(len(stagings) + 1, {"bases": numbers, "tables": {name: asdict(staged[name]) for name in staged}})
+
+
+def _still_staged(spark: SparkSession, layout: Layout, load_no: int, names: Sequence[str]) -> dict[str, StagedTable]:
+    """What a load wrote for ``names``, parents first; nothing if files are gone or another job changed a raw table."""
+    if not (entry := _stagings(spark, layout, load_no).latest()):
+        return {}
+    tables = {name: raw_table(spark, layout, name) for name in SOURCES}
+    staged = {name: StagedTable.from_json(change) for name, change in entry["tables"].items() if name in names}
+    committed = entry["tables"].keys() - staged.keys()
+    expected = {name: number + 1 if name in committed else number for name, number in entry["bases"].items()}
+    is_current = all(table.current().number == expected[name] for name, table in tables.items())
+    is_whole = all(tables[name].size(change.new_folders) == change.new_bytes for name, change in staged.items())
+    return staged if is_current and is_whole else {}
+
+
 def _record_load(spark: SparkSession, load: Load, layout: Layout, load_no: int) -> None:
     """Put the load on storage, unless it is being resumed from there."""
     loads = _loads(spark, layout)

@@ -1,14 +1,17 @@
 """A load and the steps after it read no table more often than they must, and give the same rows for it."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from hireloom.plans.ingest import Load, ingest, raw_table, trial_installation
+from hireloom.plans import screening
+from hireloom.plans.ingest import Load, ingest, raw_table, resume_ingest, source_quarantine, trial_installation
 from hireloom.quality.checks import compare_states
+from hireloom.schemas import SOURCES
 from tests.comparing import assert_rows
 from tests.made_up import frame, write_tables
-from tests.running import physical_plan, sql_settings
+from tests.running import Stop, physical_plan, sql_settings
 
 AT, DAY = datetime(2026, 1, 1), date(2026, 1, 1)
 
@@ -60,3 +63,43 @@ def test_states_that_share_only_their_folder_or_their_files_are_compared_row_by_
     assert_rows(compare_states(first, second), [(3, 5, 1)])
     assert_rows(compare_states(second.where("value = 'x'"), second), [(2, 5, 3)])
     assert_rows(compare_states(second.limit(0), second.limit(0)), [(0, 0, 0)])
+
+
+def stopped_before_applications(spark, load):
+    def stop(source):
+        if source == "applications":
+            raise Stop
+
+    layout = trial_installation(spark, load.delivery)
+    with pytest.raises(Stop):
+        ingest(spark, load, layout, before_commit=stop)
+    return layout
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, awkward_dir):
+    layout = trial_installation(spark, awkward_dir)
+    return layout, ingest(spark, Load(awkward_dir, AT), layout)
+
+
+@pytest.mark.parametrize("meanwhile", ["nothing", "files removed", "parent changed"])
+def test_a_resumed_load_screens_again_only_if_it_must(spark, awkward_dir, unbroken, monkeypatch, meanwhile):
+    layout = stopped_before_applications(spark, Load(awkward_dir, AT))
+    if meanwhile == "files removed":
+        for file in list(Path(raw_table(spark, layout, "applications").location).glob("data/*/*.parquet")):
+            file.unlink()
+    elif meanwhile == "parent changed":
+        jobs = raw_table(spark, layout, "jobs")
+        jobs.replace(jobs.read())
+    screen, screened = screening.screen, []
+    monkeypatch.setattr(screening, "screen", lambda name, *rest: screened.append(name) or screen(name, *rest))
+
+    resumed, (other, expected) = resume_ingest(spark, layout), unbroken
+    assert list(resumed) == ["applications", "workflow_events"]
+    assert screened == ([] if meanwhile == "nothing" else list(resumed))
+    for name, table in resumed.items():
+        assert table.counts == expected[name].counts
+        assert_rows(table.before, expected[name].before)
+    for name in SOURCES:
+        assert_rows(raw_table(spark, layout, name).read(), expected[name].after)
+        assert_rows(*[source_quarantine(spark, each.quarantine, name).read() for each in (layout, other)])
