@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hireloom.plans import screening
+from hireloom.plans import screening, stages
 from hireloom.plans.ingest import Load, ingest, raw_table, resume_ingest, source_quarantine, trial_installation
 from hireloom.quality.checks import compare_states
 from hireloom.schemas import SOURCES
@@ -103,3 +103,19 @@ def test_a_resumed_load_screens_again_only_if_it_must(spark, awkward_dir, unbrok
     for name in SOURCES:
         assert_rows(raw_table(spark, layout, name).read(), expected[name].after)
         assert_rows(*[source_quarantine(spark, each.quarantine, name).read() for each in (layout, other)])
+
+
+@pytest.mark.parametrize("copies", [0, 4])
+def test_both_questions_about_applications_share_one_pass(spark, tmp_path, monkeypatch, copies):
+    jobs = [(key, None, name, None, None, None, None) for key, name in [("j", "Data"), ("k", None), (None, "Sales")]]
+    pairs = [("j", "c"), ("j", None), (None, "c"), (None, None), ("k", "j"), ("gone", "d")] * copies
+    tables = {"raw_jobs": jobs, "raw_applications": [("a", *pair, None, None, None) for pair in pairs]}
+    folder = write_tables(tmp_path, tables)
+    publish, files = stages.publish, []
+    monkeypatch.setattr(stages, "publish", lambda rows, *rest: files.extend(rows.inputFiles()) or publish(rows, *rest))
+
+    nightly = stages.NightlyRun(spark, Load(folder, AT), trial_installation(spark, folder))
+    nightly.run(["answers"])
+    assert not [file for file in files if "raw_applications" in file]
+    assert_rows(nightly.report("top_departments"), [("Data", 8), (None, 4)] if copies else [])
+    assert_rows(nightly.report("frequent_applicants"), [("c", 8), (None, 8), ("d", 4), ("j", 4)] if copies else [])
