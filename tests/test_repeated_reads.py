@@ -9,6 +9,7 @@ from hireloom.plans import screening, stages
 from hireloom.plans.ingest import Load, ingest, raw_table, resume_ingest, source_quarantine, trial_installation
 from hireloom.quality.checks import compare_states
 from hireloom.schemas import SOURCES
+from hireloom.sources.table import Table
 from tests.comparing import assert_rows
 from tests.made_up import frame, write_tables
 from tests.running import Stop, physical_plan, sql_settings
@@ -119,3 +120,15 @@ def test_both_questions_about_applications_share_one_pass(spark, tmp_path, monke
     assert not [file for file in files if "raw_applications" in file]
     assert_rows(nightly.report("top_departments"), [("Data", 8), (None, 4)] if copies else [])
     assert_rows(nightly.report("frequent_applicants"), [("c", 8), (None, 8), ("d", 4), ("j", 4)] if copies else [])
+
+
+def test_a_load_opens_its_result_only_when_asked_and_as_it_left_it(spark, tmp_path, monkeypatch):
+    folder = profiles(tmp_path, 5, 3)
+    layout, read, opened = trial_installation(spark, folder), Table.read, []
+    monkeypatch.setattr(Table, "read", lambda *arguments: opened.append(arguments) or read(*arguments))
+    result = ingest(spark, Load(folder, AT, ["candidates"]), layout)["candidates"]
+    assert not opened
+
+    table = raw_table(spark, layout, "candidates")
+    table.replace(table.read().limit(0))
+    assert (result.before.count(), result.after.count()) == (9, 10)
