@@ -1,6 +1,6 @@
 """A load and the steps after it read no table more often than they must, and give the same rows for it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -132,3 +132,34 @@ def test_a_load_opens_its_result_only_when_asked_and_as_it_left_it(spark, tmp_pa
     table = raw_table(spark, layout, "candidates")
     table.replace(table.read().limit(0))
     assert (result.before.count(), result.after.count()) == (9, 10)
+
+
+@pytest.fixture
+def long_log(tmp_path):
+    """A long log and a short delivery: a replay, a repeat, and incomplete events beyond their stored copies."""
+    events = [("Offer", "Hired", AT + timedelta(seconds=no)) for no in range(5000)]
+    events += [("Offer", None, AT), ("Offer", None, AT), (None, "Hired", None), ("Offer", None, None)]
+    records = [(None, "Hired", "2026-01-01"), ("Offer", "Rejected", "2026/01/01"), (None, "Rejected", "20260101")]
+    records += [("Offer", None, "2026-01-01")] * 3 + [(None, "Hired", None), ("Offer", "Hired", ""), (None, None, None)]
+    delivered = [(no, DAY, "a", *record) for no, record in enumerate(records)] + [(99, DAY, None, None, "Hired", None)]
+    tables = {
+        "raw_applications": [("a", "j", "c", None, None, None)],
+        "raw_workflow_events": [(no, "a", *event, None) for no, event in enumerate(events, 1)],
+        "src_workflow_events": delivered,
+    }
+    return write_tables(tmp_path, tables)
+
+
+def test_complete_and_incomplete_events_are_matched_from_one_scan_of_the_log(spark, long_log, monkeypatch):
+    stage, files = Table.stage_append, []
+
+    def note_files(table, rows, *rest):
+        files.extend(rows.inputFiles())
+        return stage(table, rows, *rest)
+
+    monkeypatch.setattr(Table, "stage_append", note_files)
+    with tiny_broadcasts(spark):
+        log = loaded(spark, long_log, "workflow_events")
+    assert not [file for file in files if "raw_workflow_events.parquet" in file]
+    added = [(5006, "Offer", "Rejected"), (5010, "Offer", None), (5012, "Offer", "Hired"), (5013, None, None)]
+    assert_rows(log.read().where("created_at IS NOT NULL").select("event_id", "old_status", "new_status"), added)
