@@ -163,3 +163,17 @@ def test_complete_and_incomplete_events_are_matched_from_one_scan_of_the_log(spa
     assert not [file for file in files if "raw_workflow_events.parquet" in file]
     added = [(5006, "Offer", "Rejected"), (5010, "Offer", None), (5012, "Offer", "Hired"), (5013, None, None)]
     assert_rows(log.read().where("created_at IS NOT NULL").select("event_id", "old_status", "new_status"), added)
+
+
+def test_screened_records_are_counted_once_for_the_report_the_sieves_and_the_dates(spark, long_log, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+
+    def noting(action):
+        return lambda rows: plans.append(rows._jdf.queryExecution().analyzed().toString()) or action(rows)
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    with tiny_broadcasts(spark):
+        ingest(spark, Load(long_log, AT, ["workflow_events"]), trial_installation(spark, long_log))
+    assert not [plan for plan in plans if plan.startswith("Project [xxhash64(application_id")]
+    assert len([plan for plan in plans if " AS day#" in plan or "count(reason" in plan]) == 1
